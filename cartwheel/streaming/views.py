@@ -23,6 +23,7 @@ from cartwheel.streaming.jobs import AppendedView, UpdatedView
 
 EVENT_TOPICS = "|".join(EVENT_TYPES)
 CART_TOPICS = f"{SAVED}|{ORDERED}"
+PRICE_CHECK = "checked_prices"
 
 
 def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -190,7 +191,7 @@ def checked_prices(orders: DataFrame, usual: DataFrame) -> DataFrame:
 def price_check(history: DataFrame) -> AppendedView:
     """The job that checks live orders against `history`, which is summarised once, up front."""
     usual = materialize(usual_prices(history))
-    return AppendedView("checked_prices", ORDERED, partial(checked_prices, usual=usual))
+    return AppendedView(PRICE_CHECK, ORDERED, partial(checked_prices, usual=usual))
 
 
 def _in_sliding_hours(events: DataFrame) -> DataFrame:
@@ -212,3 +213,15 @@ COMPLAINT_ALERTS = UpdatedView(
 OPEN_CARTS = UpdatedView(
     "open_carts", CART_TOPICS, cart_states, ("user_id", "item_id"), delete_if=has_left_cart
 )
+
+# The views that need nothing but the topics.
+ALL = (
+    LOG_PROGRESS,
+    FIRST_DELIVERIES,
+    WINDOW_COUNTS,
+    SLIDING_REVENUE,
+    ITEM_COUNTERS,
+    OPEN_CARTS,
+    COMPLAINT_ALERTS,
+    CART_ORDER_MATCHES,
+)
