@@ -39,7 +39,7 @@ def basket_pairs(events: DataFrame, min_baskets: int = 2) -> DataFrame:
         shared.alias("baskets"),
         (shared / a["degree"]).alias("confidence_ab"),
         (shared / b["degree"]).alias("confidence_ba"),
-        (shared * _basket_count(contents) / (a["degree"].cast("double") * b["degree"])).alias("lift"),
+        (shared * _basket_count(contents) / a["degree"] / b["degree"]).alias("lift"),
     )
 
 
@@ -49,36 +49,31 @@ def frequent_sets(events: DataFrame, min_baskets: int = 3) -> DataFrame:
     Sets grow one item per pass, as in Eclat (Zaki, 2000): two frequent sets with a common stem
     make a larger one if they share enough baskets. That is the search for pairs again, with each
     stem's baskets as the groups, so a huge basket is never expanded or held in one row.
+
+    The result itself has 2**n sets for any n items that keep recurring together. If one account
+    fills huge baskets day after day, leave its events out or raise `min_baskets`.
     """
     contents = basket_contents(events)
-    found = contents.select(
-        F.array().cast("array<long>").alias("stem"),
-        F.col("member").alias("item"),
-        F.col("group").alias("basket"),
-    )
-    levels = [found]
+    no_stem = F.array().cast("array<long>")
+    levels = [contents.select("group", _item_set(no_stem, F.col("member")))]
     while True:
-        candidates = found.select(
-            F.struct("stem", "basket").alias("group"), F.struct("stem", "item").alias("member")
-        )
-        grown = SharedGroups(candidates, min_baskets).occurrences()
+        stem = F.array_append("rare.id.stem", F.col("rare.id.item"))
+        grown = SharedGroups(levels[-1], min_baskets).occurrences()
         level = snapshot(
             grown.select(
-                F.array_append("rare.id.stem", F.col("rare.id.item")).alias("stem"),
-                "common.id.item",
-                "group.basket",
+                F.struct("group", "rare.id.item").alias("group"),
+                _item_set(stem, F.col("common.id.item")),
             ),
             rows=F.count("*"),
         )
         if not level.measures["rows"]:
             break
-        found = level.rows
-        levels.append(found)
+        levels.append(level.rows)
 
-    items = F.sort_array(F.array_append("stem", F.col("item")))
+    items = F.sort_array(F.array_append("member.stem", F.col("member.item")))
     return (
-        union_all(levels)
-        .groupBy("stem", "item")
+        union_all(level.select("member") for level in levels)
+        .groupBy("member")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
         .select(
@@ -171,6 +166,10 @@ def _memberships(events: DataFrame, group: Column, member: Column) -> DataFrame:
     return materialize(events.select(group.alias("group"), member.alias("member")).distinct())
 
 
+def _item_set(stem: Column, item: Column) -> Column:
+    return F.struct(stem.alias("stem"), item.alias("item")).alias("member")
+
+
 def _basket_count(contents: DataFrame) -> Column:
     return contents.select(F.count_distinct("group").cast("double")).scalar()
 

@@ -99,7 +99,7 @@ def funnel(events: DataFrame, horizon: int = WEEK) -> DataFrame:
 
 
 def cart_outcomes(events: DataFrame) -> DataFrame:
-    """The saves whose day is over, with the `next_order_at` of their item and whether it came in time."""
+    """The saves at least a day old, with the item's `next_order_at` and whether it came in time."""
     sequence = events.where(is_type(SAVED, ORDERED)).select(
         "event_id",
         "date",
@@ -154,7 +154,8 @@ def attribute_orders(events: DataFrame, lookback: int = WEEK) -> DataFrame:
         so_far=total(is_touch.cast("int")),
         touch=latest(F.when(is_touch, F.struct("at", "event_id", "event_type"))),
     )
-    last_touch = F.max(F.when((at == instant) & (F.col("touch.at") >= at - lookback), F.col("touch")))
+    is_recent = (at == instant) & (F.col("touch.at") >= instant - lookback)
+    last_touch = F.max(F.when(is_recent, F.col("touch")))
     return (
         counted.where(~is_touch)
         .groupBy("event_id", "date", *_USER_AND_ITEM)

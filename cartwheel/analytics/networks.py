@@ -14,9 +14,10 @@ from cartwheel.scratch import materialize
 
 
 def browsing_steps(events: DataFrame) -> DataFrame:
-    """Each step that a user took, without a long pause, from viewing a `previous` item to another."""
+    """Each step of a user from viewing a `previous` item to another, without a long pause."""
     views = with_previous_in_visit(events.where(is_type(VIEWED)), "item_id")
-    return views.where(F.col("previous") != F.col("item_id")).select("user_id", "previous", "item_id")
+    steps = views.where(F.col("previous") != F.col("item_id"))
+    return steps.select("user_id", "previous", "item_id")
 
 
 def co_view_links(events: DataFrame) -> DataFrame:
@@ -24,8 +25,11 @@ def co_view_links(events: DataFrame) -> DataFrame:
 
     Counting users rather than steps keeps one restless account from forging a strong link.
     """
-    steps = graphs.undirected(browsing_steps(events), F.col("previous"), F.col("item_id"), "user_id")
-    return steps.groupBy("node", "neighbour").agg(F.count_distinct("user_id").alias("weight"))
+    return (
+        graphs.undirected(browsing_steps(events), F.col("previous"), F.col("item_id"), "user_id")
+        .groupBy("node", "neighbour")
+        .agg(F.count_distinct("user_id").alias("weight"))
+    )
 
 
 def viewed_items(events: DataFrame) -> DataFrame:
@@ -87,7 +91,9 @@ def report_rings(events: DataFrame, min_links: int = 3) -> DataFrame:
 def _named_groups(items: DataFrame, labels: DataFrame, noun: str) -> DataFrame:
     """Each item with the smallest id and the size of its group. Unlabelled items stand alone."""
     labels = labels.toDF("item_id", "label")
-    groups = labels.groupBy("label").agg(F.min("item_id").alias("first"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(
+        F.min("item_id").alias("first"), F.count("*").alias("size")
+    )
     return items.join(lookup(labels, groups, ["label"]), "item_id", "left").select(
         "item_id",
         F.coalesce("first", "item_id").alias(f"{noun}_id"),

@@ -7,10 +7,10 @@ from cartwheel.functions.events import is_type
 from cartwheel.functions.money import is_order, total_revenue, total_units
 from cartwheel.functions.times import week_start
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import total, with_preceding
+from cartwheel.operators.ordered import total, with_position
 from cartwheel.operators.ranking import top_per_group
 from cartwheel.schema import CATEGORIES, ORDERED, VIEWED
-from cartwheel.scratch import snapshot
+from cartwheel.scratch import materialize, snapshot
 
 
 def revenue_cube(events: DataFrame) -> DataFrame:
@@ -58,13 +58,7 @@ def revenue_classes(events: DataFrame) -> DataFrame:
         revenue=F.sum(revenue),
     )
     all_revenue = F.lit(items.measures["revenue"])
-    ranked = with_preceding(
-        items.rows.withColumn("descending", -revenue),
-        keys=[],
-        order=["descending", "item_id"],
-        items_ahead=total(F.lit(1)),
-        revenue_ahead=total(revenue),
-    )
+    ranked = with_position(items.rows, [-revenue, F.col("item_id")], revenue_ahead=total(revenue))
     revenue_class = (
         F.when(ahead * 100 < all_revenue * 80, "A")
         .when(ahead * 100 < all_revenue * 95, "B")
@@ -72,7 +66,7 @@ def revenue_classes(events: DataFrame) -> DataFrame:
     )
     return ranked.select(
         "item_id",
-        (F.col("items_ahead") + 1).alias("position"),
+        "position",
         "revenue",
         ((ahead + revenue).cast("double") / all_revenue.cast("double")).alias("cumulative_share"),
         revenue_class.alias("revenue_class"),
@@ -86,13 +80,13 @@ def price_slopes(events: DataFrame) -> DataFrame:
     intercept of its own, so only an item's own price changes bear on the slope.
     """
     item, views = ["category", "item_id"], F.col("views")
-    cells = snapshot(
+    cells = materialize(
         events.where(is_type(VIEWED, ORDERED))
         .where((F.col("price") > 0) & F.col("category").isin(*CATEGORIES))
         .groupBy(*item, "price")
         .agg(F.count_if(is_type(VIEWED)).alias("views"), F.count_if(is_order()).alias("orders"))
         .where(views > 0)
-    ).rows
+    )
     centres = (
         cells.groupBy(*item)
         .agg(

@@ -6,7 +6,8 @@ WITH counts AS (
     SELECT DISTINCT time_bucket(INTERVAL 24 HOUR, hour) AS day FROM counts
 ), grid AS (
     SELECT event_type, day + to_hours(h) AS hour_start, back
-    FROM days, (SELECT DISTINCT event_type FROM counts), range(24) AS hours(h), range(8) AS ago(back)
+    FROM days, (SELECT DISTINCT event_type FROM counts),
+        range(24) AS hours(h), range(8) AS days_ago(back)
     WHERE day >= (SELECT min(day) FROM days) + INTERVAL 168 HOUR
 )
 SELECT grid.event_type, hour_start,

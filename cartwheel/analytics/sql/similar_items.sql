@@ -10,8 +10,7 @@ WITH fans AS (
     GROUP BY a.item_id, b.item_id, a.audience, b.audience
     HAVING count(*) >= 2
 )
-SELECT item_id,
-    row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbour_id)::INT AS position,
-    neighbour_id, shared, similarity
+SELECT item_id, row_number() OVER nearest_first::INT AS position, neighbour_id, shared, similarity
 FROM pairs
+WINDOW nearest_first AS (PARTITION BY item_id ORDER BY similarity DESC, neighbour_id)
 QUALIFY position <= 5

@@ -25,11 +25,12 @@ def hourly_anomalies(events: DataFrame, factor: int = 3, slack: int = 5) -> Data
     )
     days = counts.measures["days"]
     judged_days = [day for day in days if day >= days[0] + _BASELINE_DAYS]
+    midnights = F.lit([24 * day for day in judged_days]).cast("array<long>")
     calendar = (
         counts.rows.select("event_type")
         .distinct()
-        .withColumn("midnight", F.explode(F.lit([24 * day for day in judged_days]).cast("array<long>")))
-        .select("event_type", F.explode(F.sequence("midnight", F.col("midnight") + 23)).alias("hour"))
+        .withColumn("hour", F.explode(midnights))
+        .withColumn("hour", F.explode(F.sequence(hour, hour + 23)))
     )
     # Each count serves its own hour, and the baseline of that hour on each of the next days.
     contributions = counts.rows.withColumn(

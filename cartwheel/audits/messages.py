@@ -10,10 +10,13 @@ from cartwheel.sources.lake import Lake
 from cartwheel.sources.merging import insert_missing
 
 _SCHEMA_PATHS = (*EVENT.names, *(f"payload.{name}" for name in PAYLOAD.names))
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-# A JSON value's type by its first character, once strings have been marked with a leading "s".
-_TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+# Both patterns skip ahead from the previous match, so they never start inside a string.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NEXT_STRING_VALUE = rf'\G(?<skipped>(?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_NEXT_DIGITS = rf'\G(?<skipped>(?:[^"1-9]++|{_STRING})*+)[1-9]\d*+'
+
+_TYPE_BY_INITIAL = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def keep_dead_letters(records: DataFrame, lake: Lake) -> int:
@@ -38,22 +41,33 @@ def keep_dead_letters(records: DataFrame, lake: Lake) -> int:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Per topic, each key and JSON type seen at the top level or in the payload of a message."""
-    # Read as a map of texts, "7" and 7 look alike. Marking every string first keeps them apart.
-    marked = F.regexp_replace(decode_value(F.col("value")), _JSON_STRING, '"s$1"')
-    payload = F.get(F.filter("top", lambda entry: entry["path"] == "payload"), 0)["text"]
+    """Per topic, each key and JSON type seen at the top level or in the payload of a message.
+
+    Billions of messages have only a handful of shapes. They are counted by shape first, map-side,
+    and only the distinct shapes are parsed and taken apart.
+    """
+    shapes = records.groupBy("topic", _shape(decode_value(F.col("value"))).alias("value")).agg(
+        F.count("*").alias("messages"), F.min("broker_ts").alias("first_seen")
+    )
+    payload = F.get(F.filter("top", lambda member: member["path"] == "payload"), 0)["text"]
     return (
-        parse_events(records)
+        parse_events(shapes)
         .where(F.isnotnull("event"))
-        .select("topic", "broker_ts", _members(marked, "").alias("top"))
-        .select("topic", "broker_ts", F.inline(F.concat("top", _members(payload, "payload."))))
+        .withColumn("top", _members(F.col("value"), ""))
+        .select("*", F.inline(F.concat("top", _members(payload, "payload."))))
         .groupBy("topic", "path", _json_type(F.col("text")).alias("json_type"))
-        .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first_seen"))
+        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"))
         .withColumn("in_schema", F.col("path").isin(*_SCHEMA_PATHS))
     )
 
 
-def _members(marked_text: Column, prefix: str) -> Column:
+def _shape(text: Column) -> Column:
+    """A message with empty string values and 1 for its digits. Keys, types and flaws all stay."""
+    without_strings = F.regexp_replace(text, _NEXT_STRING_VALUE, '${skipped}""')
+    return F.regexp_replace(without_strings, _NEXT_DIGITS, "${skipped}1")
+
+
+def _members(shape: Column, prefix: str) -> Column:
     """A JSON object's members as (path, text), a repeated key by its last value; else none."""
 
     def members(pairs: Column) -> Column:
@@ -63,18 +77,18 @@ def _members(marked_text: Column, prefix: str) -> Column:
         return F.transform(
             last_values,
             lambda pair: F.struct(
-                F.concat(F.lit(prefix), F.substr(pair["key"], F.lit(2))).alias("path"),
-                pair["value"].alias("text"),
+                F.concat(F.lit(prefix), pair["key"]).alias("path"), pair["value"].alias("text")
             ),
         )
 
-    last_first = F.reverse(F.map_entries(F.from_json(marked_text, "map<string,string>")))
+    last_first = F.reverse(F.map_entries(F.from_json(shape, "map<string,string>")))
     # Going through a one-element array binds the parsed object, so that it is parsed only once.
     return F.flatten(F.array_compact(F.transform(F.array(last_first), members)))
 
 
-def _json_type(marked_text: Column) -> Column:
-    json_type = F.when(marked_text.isNull(), "null")
+def _json_type(text: Column) -> Column:
+    """The type of a member of a shape, from its text."""
+    json_type = F.when(text.isNull(), "null")
     for initial, name in _TYPE_BY_INITIAL.items():
-        json_type = json_type.when(marked_text.startswith(initial), name)
-    return json_type.when(marked_text.rlike(r"\A-?\d+\z"), "integer").otherwise("decimal")
+        json_type = json_type.when(F.substring(text, 1, 1) == initial, name)
+    return json_type.when(text.rlike(r"\A-?\d+\z"), "integer").otherwise("decimal")

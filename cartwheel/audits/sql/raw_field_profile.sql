@@ -1,6 +1,8 @@
 WITH cells AS (
     SELECT topic,
-        unnest(['user_id', 'item_id', 'category', 'price', 'quantity', 'rating', 'reason']) AS field,
+        unnest([
+            'user_id', 'item_id', 'category', 'price', 'quantity', 'rating', 'reason'
+        ]) AS field,
         unnest([NULL, NULL, category, NULL, NULL, NULL, reason]) AS text,
         unnest([
             user_id, item_id, length(category), CASE WHEN isfinite(price) THEN price::DOUBLE END,

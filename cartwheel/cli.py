@@ -183,9 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
     days.add_argument("--all", action="store_true", help="stage all days and the undated rows")
     command(merge_late, _lake_options, _period_options, _output_option)
     command(user_totals, _lake_options, _period_options)
-    command(load_warehouse, _lake_options, _jdbc_options, table="events")
-    command(load_item_sales, _lake_options, _jdbc_options, _period_options, table="daily_item_sales")
-    command(chain, _lake_options, _topic_options, _jdbc_options, table=DAILY_TOTALS_TABLE)
+    loader = (_lake_options, _jdbc_options)
+    command(load_warehouse, *loader, table="events")
+    command(load_item_sales, *loader, _period_options, table="daily_item_sales")
+    command(chain, *loader, _topic_options, table=DAILY_TOTALS_TABLE)
     command(compact, _lake_options)
     command(expire, _lake_options, _run_date_option).add_argument(
         "--retention-days", type=int, required=True, help="days before the run date to keep"

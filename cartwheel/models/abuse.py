@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwheel.analytics.traffic import peak_rates
 from cartwheel.functions.events import first_instant, is_type
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import total, with_preceding
+from cartwheel.operators.ordered import with_position
 from cartwheel.schema import ORDERED, RATED, REPORTED
 from cartwheel.scratch import materialize, snapshot
 
@@ -46,9 +46,7 @@ def account_suspicion(events: DataFrame) -> DataFrame:
         F.when(score > 0, strongest["aspect"]).otherwise("none").alias("main_signal"),
         *(each.alias(f"{aspect}_score") for aspect, each in aspects.items()),
     )
-    descending = scored.withColumn("descending", -F.col("score"))
-    queue = with_preceding(descending, [], ["descending", "user_id"], ahead=total(F.lit(1)))
-    return queue.select(*scored.columns, (F.col("ahead") + 1).alias("position"))
+    return with_position(scored, [-F.col("score"), F.col("user_id")])
 
 
 def _pace(events: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def forecast_demand(
     """
     day = F.datediff("date", F.lit(cutoff))
     past = F.when(day < 0, F.col("actual_units"))
-    demand = _daily_demand(events, cutoff, days, categories).withColumn("weekday", F.weekday("date"))
+    demand = _daily_demand(events, cutoff, days, categories)
     demand = demand.withColumn("factor", _weekday_factor(demand, past))
 
     adjusted = F.try_divide(past, F.col("factor"))
@@ -66,7 +66,8 @@ def _daily_demand(
         .withColumn("date", F.explode(dates))
     )
     by_day = union_all([ordered.rows, calendar]).groupBy("category", "date")
-    return by_day.agg(sum_or_zero("units").alias("actual_units"))
+    demand = by_day.agg(sum_or_zero("units").alias("actual_units"))
+    return demand.withColumn("weekday", F.weekday("date"))
 
 
 def _weekday_factor(demand: DataFrame, past: Column) -> Column:

@@ -1,55 +1,82 @@
 """Short vectors for items, such that items browsed together point the same way."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.analytics.networks import co_view_links
-from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import total, with_preceding
+from cartwheel.operators.graphs import with_ends
+from cartwheel.operators.ordered import with_position
 from cartwheel.scratch import materialize, snapshot
 from cartwheel.session import task_count
 
+# How much more a link counts than a missing one, and the ridge penalty on the factors.
+_CONFIDENCE = 40.0
+_RIDGE = 0.1
+
 
 def embed_items(
-    events: DataFrame,
-    dimensions: int = 32,
-    iterations: int = 8,
-    confidence: float = 40.0,
-    ridge: float = 0.1,
-    seed: int = 0,
+    events: DataFrame, dimensions: int = 32, iterations: int = 5, seed: int = 0
 ) -> DataFrame:
-    """A unit `vector` for every item that was viewed next to another within a visit."""
+    """A unit `vector` for every item, so that a dot product is a similarity.
+
+    The vectors factorize the matrix of which items are viewed next to which within a visit. That
+    is what word2vec does implicitly, but alternating least squares keeps the factors distributed,
+    where word2vec needs the whole catalogue in every process. `support` is the weight of the links
+    that a vector rests on. An item without any gets the mean direction of the others.
+    """
     links = materialize(co_view_links(events))
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    numbered = with_preceding(degrees, [], ["node"], id=total(F.lit(1)))
-    items = snapshot(numbered, count=F.count("*"))
-    if not items.measures["count"]:
-        return items.rows.select(
-            F.col("node").alias("item_id"), F.lit(None).cast("array<float>").alias("vector")
-        )
-    pairs = lookup(links, items.rows, ["node"])
-    pairs = lookup(pairs, items.rows.toDF("neighbour", "context_degree", "context"), ["neighbour"])
-    strength = F.col("weight") / F.sqrt(F.col("degree") * F.col("context_degree"))
-    blocks = task_count(events.sparkSession)
+    supports = links.groupBy("node").agg(F.sum("weight").alias("support"))
+    # The factorization takes 32-bit ids, so the items are numbered.
+    numbered = with_position(supports, [F.col("node")])
+    linked = materialize(numbered.withColumnRenamed("position", "id"))
+    if linked.isEmpty():
+        factors = linked.select("id", F.array_repeat(F.lit(0.0), dimensions).alias("vector"))
+    else:
+        factors = _factorize(links, linked, dimensions, iterations, seed)
+
+    vectors = linked.withColumnRenamed("node", "item_id").join(factors, "id")
+    means = (F.coalesce(F.avg(F.get("vector", index)), F.lit(1.0)) for index in range(dimensions))
+    learned = snapshot(vectors.select("item_id", "support", _unit("vector")), mean=F.array(*means))
+    return (
+        events.select("item_id")
+        .distinct()
+        .join(learned.rows, "item_id", "left")
+        .withColumn("vector", F.coalesce("vector", F.lit(list(learned.measures["mean"]))))
+        .select("item_id", _unit("vector"), F.zeroifnull("support").alias("support"))
+    )
+
+
+def _factorize(
+    links: DataFrame, items: DataFrame, dimensions: int, iterations: int, seed: int
+) -> DataFrame:
+    """Per `id`, the sum of its row and column factors. Links are discounted for popularity."""
+    popularity = F.sqrt("of_node.support") * F.sqrt("of_neighbour.support")
+    cells = with_ends(links, items.select("node", F.struct("id", "support"))).select(
+        F.col("of_node.id").alias("user"),
+        F.col("of_neighbour.id").alias("item"),
+        (F.col("weight") / popularity).alias("rating"),
+    )
+    blocks = task_count(links.sparkSession)
     model = ALS(
         rank=dimensions,
         maxIter=iterations,
         implicitPrefs=True,
-        alpha=confidence,
-        regParam=ridge,
-        userCol="id",
-        itemCol="context",
+        alpha=_CONFIDENCE,
+        regParam=_RIDGE,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        checkpointInterval=4,
+        checkpointInterval=3,
+        finalStorageLevel="NONE",
         seed=seed,
-    ).fit(pairs.select("id", "context", strength.alias("rating")))
-    both = model.userFactors.join(model.itemFactors.toDF("id", "context"), "id").withColumn(
-        "sum", F.zip_with("features", "context", lambda a, b: a + b)
-    )
-    both = both.withColumn("length", F.sqrt(F.aggregate("sum", F.lit(0.0), lambda s, x: s + x * x)))
-    vector = F.transform("sum", lambda x: F.try_divide(x, F.col("length")).cast("float"))
-    return materialize(
-        both.join(items.rows, "id").select(F.col("node").alias("item_id"), vector.alias("vector"))
-    )
+    ).fit(cells)
+    both = model.userFactors.toDF("id", "row").join(model.itemFactors.toDF("id", "column"), "id")
+    return both.select("id", F.zip_with("row", "column", lambda a, b: a + b).alias("vector"))
+
+
+def _unit(name: str) -> Column:
+    """An array column scaled to length 1."""
+    length = F.sqrt(F.aggregate(name, F.lit(0.0), lambda squares, value: squares + value * value))
+    lengths = F.array_repeat(length, F.size(name))
+    scaled = F.zip_with(name, lengths, lambda value, by: F.when(by > 0, value / by).otherwise(0))
+    return scaled.cast("array<float>").alias(name)

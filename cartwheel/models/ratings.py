@@ -41,7 +41,8 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted` to rows of user and item. Unseen users and items have no offset."""
-        known = lookup(lookup(pairs, self.users, ["user_id"], "left"), self.items, ["item_id"], "left")
+        with_users = lookup(pairs, self.users, ["user_id"], "left")
+        known = lookup(with_users, self.items, ["item_id"], "left")
         estimate = self.mean + F.zeroifnull("user_offset") + F.zeroifnull("item_offset")
         on_scale = F.least(F.greatest(estimate, F.lit(LOWEST)), F.lit(HIGHEST))
         return known.select(*pairs.columns, on_scale.alias("predicted"))

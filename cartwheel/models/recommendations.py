@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.analytics.affinity import interests
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import total, with_preceding
+from cartwheel.operators.ordered import with_position
 from cartwheel.operators.pairs import SharedGroups, both_ways
 from cartwheel.operators.ranking import top_per_group
 from cartwheel.operators.tallies import union_all
@@ -15,7 +15,7 @@ from cartwheel.scratch import materialize, snapshot
 _SHRINKAGE = 5
 # Similarities are summed as whole numbers, so that ties don't depend on the order of addition.
 _SIMILARITY_UNITS = 10**9
-_RANKS_PER_CHUNK = 1_000
+_POSITIONS_PER_CHUNK = 1_000
 
 
 def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
@@ -37,7 +37,7 @@ def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataF
     linked = lookup(known, _item_links(memberships, neighbours), ["item_id"]).select(
         "user_id", F.col("neighbour_id").alias("item_id"), "similarity"
     )
-    popular = lookup(_chart_places(users.rows, count), charts, ["place"])
+    popular = lookup(_chart_positions(users.rows, count), charts, ["position"])
     candidates = (
         union_all([linked, popular.select(*known.columns), known.withColumn("is_own", F.lit(True))])
         .groupBy("user_id", "item_id")
@@ -61,16 +61,17 @@ def _item_links(memberships: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _charts(known: DataFrame) -> DataFrame:
-    """Every item with its number of `fans` and its `place` by popularity, from 0."""
+    """Every item with its number of `fans` and its `position` by popularity."""
     items = known.groupBy("item_id").agg(F.count("*").alias("fans"))
-    descending = items.withColumn("descending", -F.col("fans"))
-    ranked = with_preceding(descending, [], ["descending", "item_id"], place=total(F.lit(1)))
-    return materialize(ranked.drop("descending"))
+    return materialize(with_position(items, [-F.col("fans"), F.col("item_id")]))
 
 
-def _chart_places(users: DataFrame, count: int) -> DataFrame:
-    """The places in the charts that each user needs, listed in chunks so that no row is large."""
-    last = F.col("owned") + count - 1
-    chunk_end = F.least(F.col("chunk") + _RANKS_PER_CHUNK - 1, last)
-    chunks = users.withColumn("chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_CHUNK))))
-    return chunks.select("user_id", F.explode(F.sequence("chunk", chunk_end)).alias("place"))
+def _chart_positions(users: DataFrame, count: int) -> DataFrame:
+    """The chart positions that each user needs, in chunks, so that no task lists a bot's alone."""
+    last, step = F.col("owned") + count, F.lit(_POSITIONS_PER_CHUNK)
+    positions = F.sequence("first", F.least(F.col("first") + step - 1, last))
+    return (
+        users.withColumn("first", F.explode(F.sequence(F.lit(1), last, step)))
+        .repartition(task_count(users.sparkSession), "user_id", "first")
+        .select("user_id", F.explode(positions).alias("position"))
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
 from cartwheel.scratch import Snapshot, materialize, snapshot
-from cartwheel.session import task_count
 
+_ENDS = ("node", "neighbour")
 _LINKS_PER_SHARD = 100_000
 _MOVING_SHARE = 0.75
 
@@ -24,6 +24,13 @@ def undirected(rows: DataFrame, one: Column, other: Column, *keep: str) -> DataF
     return rows.select(F.inline(F.array(*ends)), *keep)
 
 
+def with_ends(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Add `of_node` and `of_neighbour` from (node, value) rows; drop links that lack either."""
+    for end in _ENDS:
+        links = lookup(links, values.toDF(end, f"of_{end}"), [end])
+    return links
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with a `component`: some node it is connected to.
 
@@ -32,16 +39,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     long chain takes only logarithmically many passes.
     """
     merges = []
-    remaining = _counted(links.select("node", "neighbour"))
+    remaining = _counted(links.select(*_ENDS))
     while remaining.measures["rows"]:
         seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in remaining.rows.columns]
+        ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in _ENDS]
         merged = materialize(
             remaining.rows.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component"))
         )
         merges.append(merged)
         contracted = (
-            _with_ends(remaining.rows, merged)
+            with_ends(remaining.rows, merged)
             .select(F.col("of_node").alias("node"), F.col("of_neighbour").alias("neighbour"))
             .where(F.col("node") != F.col("neighbour"))
             .distinct()
@@ -62,7 +69,7 @@ def core(links: DataFrame, min_degree: int) -> DataFrame:
     while True:
         strong = remaining.rows.groupBy("node").count().where(F.col("count") >= min_degree)
         before = remaining.measures["rows"]
-        kept = _with_ends(remaining.rows, strong).select(*links.columns)
+        kept = with_ends(remaining.rows, strong).select(*links.columns)
         remaining = _advance(remaining, _counted(kept))
         if remaining.measures["rows"] in (before, 0):
             return remaining.rows
@@ -106,8 +113,9 @@ def page_rank(
     try:
         for _ in range(iterations):
             shard = F.explode(F.sequence(F.lit(1), "shards")).alias("shard")
+            scores = state.rows.select("node", shard, score.alias("score"))
             received = (
-                routes.join(state.rows.select("node", shard, score.alias("score")), ["node", "shard"])
+                routes.join(scores, ["node", "shard"])
                 .groupBy(F.col("neighbour").alias("node"))
                 .agg(
                     F.sum(F.col("score") * F.col("share")).alias("received"),
@@ -153,8 +161,8 @@ def modularity_communities(
             .groupBy("node", "community")
             .agg(F.sum("weight").alias("weight"))
         )
-        offers = lookup(offers, volumes, ["community"])
-        offers = lookup(offers, state.rows.select("node", "degree", community.alias("own")), ["node"])
+        movers = state.rows.select("node", "degree", community.alias("own"))
+        offers = lookup(lookup(offers, volumes, ["community"]), movers, ["node"])
         may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < 100 * _MOVING_SHARE
         choices = (
             offers.groupBy("node", "degree", "own")
@@ -168,13 +176,6 @@ def modularity_communities(
     return state.rows.select("node", "community")
 
 
-def _with_ends(links: DataFrame, values: DataFrame) -> DataFrame:
-    """Add `of_node` and `of_neighbour` from (node, value) rows; drop links that lack either."""
-    for end in ("node", "neighbour"):
-        links = lookup(links, values.toDF(end, f"of_{end}"), [end])
-    return links
-
-
 def _counted(rows: DataFrame) -> Snapshot:
     return snapshot(rows, rows=F.count("*"))
 

@@ -67,10 +67,6 @@ def with_preceding(
     `order` names columns to sort ascending; rows that tie come in any order. The rows are shuffled
     once but scanned several times, so materialize them first if they are costly to compute.
     """
-    if not keys:
-        whole = materialize(rows.withColumn("_whole", F.lit(0)))
-        return with_preceding(whole, ["_whole"], order, **aggregates).drop("_whole")
-
     place = F.struct(*order)
     sliced = _with_slices(rows, keys, place)
     before = (Window.unboundedPreceding, -1)
@@ -106,6 +102,15 @@ def with_preceding(
     )
 
 
+def with_position(rows: DataFrame, ascending: Sequence[Column], **aggregates: Running) -> DataFrame:
+    """Number the rows of a whole table from 1 in `position`, adding any running aggregates too."""
+    order = {f"_order_{index}": column for index, column in enumerate(ascending)}
+    # The table is one big key. Stored, that key is no constant for the planner to fold away.
+    whole = materialize(rows.withColumns({"_whole": F.lit(0), **order}))
+    ranked = with_preceding(whole, ["_whole"], list(order), _ahead=total(F.lit(1)), **aggregates)
+    return ranked.select(*rows.columns, (F.col("_ahead") + 1).alias("position"), *aggregates)
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
-from cartwheel.scratch import snapshot
+from cartwheel.scratch import materialize, snapshot
 from cartwheel.session import task_count
 
 _PAIR = ["rare", "common"]
@@ -40,12 +40,17 @@ class SharedGroups:
         self._at_least = at_least
         self._tile_size = tile_size
 
+        # Numbers shuffle and intersect much faster than composite keys do.
+        groups = materialize(_sizes(memberships).withColumn("id", F.monotonically_increasing_id()))
         degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+        sized = lookup(memberships, groups, ["group"])
         ranked = snapshot(
-            lookup(_with_sizes(memberships), degrees.where(F.col("degree") >= at_least), ["member"])
-            .withColumn("is_large", F.col("size") > F.greatest("degree", F.lit(small_group)))
-            .withColumn("member", F.struct("degree", F.col("member").alias("id")))
-            .drop("degree"),
+            lookup(sized, degrees.where(F.col("degree") >= at_least), ["member"]).select(
+                F.col("id").alias("group"),
+                "size",
+                F.struct("degree", F.col("member").alias("id")).alias("member"),
+                (F.col("size") > F.greatest("degree", F.lit(small_group))).alias("is_large"),
+            ),
             has_large=F.bool_or("is_large"),
         )
         self._ranked = ranked.rows
@@ -56,8 +61,8 @@ class SharedGroups:
         return self._counted().select(*_PAIR, "shared")
 
     def occurrences(self) -> DataFrame:
-        """Each pair once for every `group` that its members share."""
-        counted = snapshot(self._counted()).rows
+        """Each pair once for every group that its members share, with a number for that `group`."""
+        counted = materialize(self._counted())
         direct = lookup(self._direct_meetings(), counted.select(*_PAIR), _PAIR)
         if not self._has_large:
             return direct
@@ -89,32 +94,40 @@ class SharedGroups:
         )
 
     def _direct_meetings(self) -> DataFrame:
-        return meet_in_tiles(self._ranked.where(~F.col("is_large")), self._ranked, self._tile_size)
+        return _meet_in_tiles(self._ranked.where(~F.col("is_large")), self._ranked, self._tile_size)
 
     def _large_meetings(self, large: DataFrame) -> DataFrame:
         later_groups = F.slice("groups", F.col("index") + 2, F.size("groups"))
-        overlaps = _with_sizes(
+        overlaps = (
             large.repartition(task_count(large.sparkSession), "member")
             .select("member", "groups", F.posexplode("groups").alias("index", "first"))
             .select("member", "first", F.explode(later_groups).alias("second"))
             .select("member", F.struct("first", "second").alias("group"))
         )
-        return meet_in_tiles(overlaps, overlaps, self._tile_size).drop("group")
+        sized = lookup(overlaps, _sizes(overlaps), ["group"])
+        return _meet_in_tiles(sized, sized, self._tile_size).drop("group")
 
 
-def meet_in_tiles(hosts: DataFrame, guests: DataFrame, tile_size: int) -> DataFrame:
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row of `SharedGroups.pairs` twice: once from each member's side, as (own, other)."""
+    sides = [
+        F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
+        for own, other in (_PAIR, _PAIR[::-1])
+    ]
+    return pairs.select(F.inline(F.array(*sides)), "shared")
+
+
+def _meet_in_tiles(hosts: DataFrame, guests: DataFrame, tile_size: int) -> DataFrame:
     """Pair each host, as `common`, with the lower members of its group among `guests`, as `rare`.
 
     Both have the columns group, member and size. A group's guests are dealt into tiles of about
     `tile_size`, and each host visits every tile.
     """
     tiles = F.ceil(F.col("size") / tile_size)
-    visiting = hosts.select(
-        "group", F.col("member").alias("common"), F.explode(F.sequence(F.lit(1), tiles)).alias("tile")
-    )
-    dealt = guests.select(
-        "group", F.col("member").alias("rare"), (F.pmod(F.xxhash64("member"), tiles) + 1).alias("tile")
-    )
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    own_tile = F.pmod(F.xxhash64("member"), tiles).alias("tile")
+    visiting = hosts.select("group", every_tile, F.col("member").alias("common"))
+    dealt = guests.select("group", own_tile, F.col("member").alias("rare"))
     return (
         visiting.repartition(task_count(hosts.sparkSession), "group", "tile")
         .join(dealt.hint("shuffle_hash"), ["group", "tile"])
@@ -123,16 +136,6 @@ def meet_in_tiles(hosts: DataFrame, guests: DataFrame, tile_size: int) -> DataFr
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row of `SharedGroups.pairs` twice: once from each member's side, as (own, other)."""
-    sides = [
-        F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
-        for own, other in (_PAIR, _PAIR[::-1])
-    ]
-    return pairs.select(F.inline(F.array(*sides)), "shared")
-
-
-def _with_sizes(memberships: DataFrame) -> DataFrame:
-    """Add each group's `size`, leaving out the groups that hold no pair."""
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    return lookup(memberships, sizes.where(F.col("size") > 1), ["group"])
+def _sizes(memberships: DataFrame) -> DataFrame:
+    """The `size` of each group that holds a pair."""
+    return memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)

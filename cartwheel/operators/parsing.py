@@ -50,27 +50,28 @@ def parse_events(records: DataFrame, keep_corrupt: bool = False) -> DataFrame:
     text = decode_value(value)
     # from_json stops after the first value. Inside this frame, trailing text is a syntax error.
     framed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
-    # A one-row generator keeps later filters from each getting their own copy of the JSON parse.
-    parsed = records.withColumn(
-        "_frame", F.explode(F.array(F.from_json(framed, _FRAME, _STRICT_JSON)))
-    )
 
-    event = F.get("_frame.values", 0)
-    is_clean = F.col("_frame.rejected").isNull()
-    # Only rejected messages are read again, to tell a broken document from a mistyped field.
-    is_json = is_clean | F.from_json(framed, _SYNTAX_ONLY, _STRICT_JSON)["rejected"].isNull()
-    is_object = event.isNotNull() & (F.size("_frame.values") == 1) & is_json
+    def judged(frame: Column) -> Column:
+        event, is_clean = F.get(frame["values"], 0), frame["rejected"].isNull()
+        # Only rejected messages are read again, to tell a broken document from a mistyped field.
+        is_json = is_clean | F.from_json(framed, _SYNTAX_ONLY, _STRICT_JSON)["rejected"].isNull()
+        is_object = (F.size(frame["values"]) == 1) & is_json
+        return F.struct(F.when(is_object, event).alias("event"), is_clean.alias("_is_clean"))
+
+    # A one-row generator keeps later filters from each getting their own copy of the JSON parse.
+    frames = F.array(F.from_json(framed, _FRAME, _STRICT_JSON))
+    parsed = records.select("*", F.inline(F.transform(frames, judged)))
 
-    added = {"event": F.when(is_object, _without_overflow(event))}
+    added = {"event": _without_overflow(F.col("event"))}
     if keep_corrupt:
         added["message"] = text
         added["problem"] = (
-            F.when(is_object, F.when(~is_clean, "bad_field"))
+            F.when(F.isnotnull("event"), F.when(~F.col("_is_clean"), "bad_field"))
             .when(value.isNull() | text.rlike(r"\A\s*\z"), "empty")
             .when(text.isNull(), "not_utf8")
             .otherwise("not_object")
         )
-    return parsed.withColumns(added).drop("_frame")
+    return parsed.withColumns(added).drop("_is_clean")
 
 
 def flatten_envelope(parsed: DataFrame, keep: Sequence[str] = ("topic",)) -> DataFrame:

@@ -54,7 +54,7 @@ def bounded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_bare_batch(
     spark: SparkSession, data_dir: str, *, today: dt.date = dt.date(2025, 3, 17)
 ) -> DataFrame:
-    """Append a batch without timestamps and topics and one with both; count by partition and type."""
+    """Append a batch without timestamps and topics and one with both; count what was stored."""
     lake = _bulk_lake(spark)
     raw.append_raw(read_table(spark, data_dir, "bare_events"), lake.raw, today)
     raw.append_raw(read_table(spark, data_dir, "raw_events").drop("date"), lake.raw, today)
@@ -172,10 +172,8 @@ def compact_raw_table(
 ) -> DataFrame:
     """Store the raw events in several appends, compact them, and report each partition's files."""
     lake = Lake.scratch(spark)
-    events = read_table(spark, data_dir, "raw_events")
-    turn = F.pmod(F.hash("event_id"), F.lit(appends))
-    for number in range(appends):
-        lake.raw.append(events.where(turn == number))
+    for batch in read_table(spark, data_dir, "raw_events").randomSplit([1.0] * appends, seed=0):
+        lake.raw.append(batch)
     maintenance.compact(lake.raw, max_rows_per_file)
     return maintenance.file_layout(lake.raw)
 

@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cartwheel.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _cleanups: ContextVar[list[Callable[[], object]] | None] = ContextVar("cleanups", default=None)
@@ -68,7 +70,7 @@ class ScratchFolder:
         return self._path
 
     def remove(self) -> None:
-        file_system, path = _resolve(self._spark, self._path)
+        file_system, path = resolve(self._spark, self._path)
         file_system.delete(path, True)
 
 
@@ -99,20 +101,3 @@ def snapshot(rows: DataFrame, /, **measures: Column) -> Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows`, so that they are computed once however often they are read."""
     return snapshot(rows).rows
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Hadoop can address."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
-def ensure_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents if they are missing."""
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schema
-from cartwheel.scratch import path_exists
+from cartwheel.files import path_exists
 
 TABLES = {
     "topic_log": schema.RECORD,

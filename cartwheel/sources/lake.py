@@ -103,9 +103,15 @@ class Lake:
             max_rows_per_file=max_rows_per_file,
         ).create()
 
-    def live_table(self, name: str, schema: T.StructType, keys: Sequence[str]) -> LiveTable:
-        """A mart that a stream keeps current, created if it is missing."""
-        return LiveTable(self.table("marts", name, versioned(schema), [GENERATION]), keys)
+    def live_table(
+        self, name: str, keys: Sequence[str], schema: T.StructType | None = None
+    ) -> LiveTable:
+        """A mart that a stream keeps current. Given a `schema`, it is created if it is missing."""
+        if schema is None:
+            stored_schema = self.spark.table(f"{self.prefix}marts.{name}").schema
+        else:
+            stored_schema = versioned(schema)
+        return LiveTable(self.table("marts", name, stored_schema, [GENERATION]), keys)
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its read position and state."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.scratch import snapshot
+from cartwheel.scratch import Snapshot, snapshot
 from cartwheel.sources.tables import PartitionedTable
 
 
@@ -29,9 +29,7 @@ def upsert(
     table.recover()
     columns = table.schema.names
     incoming = snapshot(rows.select(*columns), partitions=table.partition_set())
-    stored = table.read(incoming.measures["partitions"]).select(
-        *keys, F.struct(*columns).alias("stored")
-    )
+    stored = _matches(table, incoming, keys).select(*keys, F.struct(*columns).alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(
         replaces(F.struct(*columns), F.col("stored")), "updated"
     )
@@ -59,7 +57,16 @@ def insert_missing(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]
     """Append the rows whose keys their partition doesn't hold yet, and return how many."""
     table.recover()
     incoming = snapshot(rows.select(*table.schema.names), partitions=table.partition_set())
-    stored = table.read(incoming.measures["partitions"])
+    stored = _matches(table, incoming, keys)
     added = table.append(incoming.rows.join(stored, list(keys), "left_anti"))
     incoming.folder.remove()
     return added
+
+
+def _matches(table: PartitionedTable, incoming: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with an incoming key.
+
+    In a semi-join Spark can broadcast a batch that it measures to be small, which an outer join
+    from the batch wouldn't allow. The stored partitions are then scanned but not shuffled.
+    """
+    return table.read(incoming.measures["partitions"]).join(incoming.rows, list(keys), "left_semi")

@@ -1,15 +1,19 @@
 """Partitioned catalog tables: create, append, and replace or drop whole partitions."""
 
+import json
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.scratch import ensure_folder, snapshot
+from cartwheel.files import ensure_folder, read_note, write_note
+from cartwheel.scratch import snapshot
 from cartwheel.session import configured
 
 # A partition's values as text, in the order of the table's partition columns.
@@ -22,7 +26,6 @@ FILE_GROUP = "_file_group"
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PENDING_REWRITE = "cartwheel.pendingRewrite"
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,11 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows stored now, by whichever session, in all or some partitions."""
+        if self._pending_rewrite():
+            raise RuntimeError(
+                f"{self.name} is in the middle of a rewrite and may lack rows. "
+                "Wait for that job or, if it has failed, run it again."
+            )
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self.within(partitions))
@@ -100,27 +108,31 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows, reading them once, and return how many there were."""
         self.recover()
-        return self._insert(rows, overwrite=False)["rows"]
+        return self._insert(self._laid_out(rows), overwrite=False, measure=F.count("*"))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), regroup: bool = True
+    ) -> None:
         """Replace the partitions that `rows` belong in, and remove any of `partitions` left empty.
 
         The rows must come from elsewhere, so that an interrupted call can simply be repeated.
+        Without `regroup` they are written by the tasks that hold them, which saves a shuffle.
         """
+        rows = self._laid_out(rows) if regroup else rows.select(*self.schema.names)
         if self._is_transactional:
             replaced = self.within({*partitions, *self.partitions_of(rows)})
-            self._laid_out(rows).writeTo(self.name).overwrite(replaced)
+            rows.writeTo(self.name).overwrite(replaced)
             return
         self.recover()
-        filled = self._insert(rows, overwrite=True)["partitions"]
+        filled = self._insert(rows, overwrite=True, measure=self.partition_set())
         self.drop_partitions(set(partitions) - set(map(tuple, filled)))
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Like `replace_partitions`, for rows that are derived from the partitions they replace.
 
         Overwriting plain files isn't atomic, and a stop halfway would destroy the only copy. So
-        the new rows are stored first and noted in a table property, from which `recover` can
-        finish the job. Call `recover` before reading the rows to be rewritten.
+        the new rows are stored first and a note of them is left among the table's files, from
+        which `recover` can finish the job. Call that before reading the rows to be rewritten.
         """
         if not partitions:
             return
@@ -129,18 +141,14 @@ class PartitionedTable:
             return
         staged = snapshot(rows, partitions=self.partition_set())
         self.drop_partitions(set(partitions) - set(map(tuple, staged.measures["partitions"])))
-        self.spark.sql(
-            f"ALTER TABLE {self.name} "
-            f"SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {sql_text(staged.folder.path)})"
-        )
+        write_note(self.spark, self._rewrite_note, staged.folder.path)
         self._finish_rewrite(staged.rows)
         staged.folder.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _PENDING_REWRITE in properties:
-            self._finish_rewrite(self.spark.read.parquet(properties[_PENDING_REWRITE]))
+        if staged := self._pending_rewrite():
+            self._finish_rewrite(self.spark.read.parquet(staged))
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Have Spark remove partitions from the catalog and from storage."""
@@ -162,9 +170,20 @@ class PartitionedTable:
     def _is_transactional(self) -> bool:
         return self.format in TRANSACTIONAL_FORMATS
 
+    @cached_property
+    def _rewrite_note(self) -> str:
+        return f"{self.location or self._managed_location()}/_pending_rewrite"
+
+    def _managed_location(self) -> str:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        return json.loads(description)["location"]
+
+    def _pending_rewrite(self) -> str:
+        return read_note(self.spark, self._rewrite_note)
+
     def _finish_rewrite(self, staged: DataFrame) -> None:
-        self._insert(staged, overwrite=True)
-        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
+        self._insert(self._laid_out(staged), overwrite=True, measure=F.count("*"))
+        write_note(self.spark, self._rewrite_note, "")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together, so that not every task opens a file in every one."""
@@ -173,23 +192,22 @@ class PartitionedTable:
         # Unlike a repartition, a rebalance spreads a large partition over many tasks.
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> dict:
-        """Write `rows`, and report their number and partitions as measured on the way."""
+    def _insert(self, rows: DataFrame, overwrite: bool, measure: Column) -> Any:
+        """Write `rows`, and return an aggregate of them that is taken on the way."""
         # Inserts into an existing table ignore writer options and follow the session instead.
         settings = {
             "spark.sql.files.maxRecordsPerFile": str(self.max_rows_per_file),
             "spark.sql.parquet.compression.codec": self.compression,
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.sql.sources.partitionOverwriteMode": "dynamic",
             # A small batch spends its time opening files, so even that is shared among the cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         }
         written = Observation()
-        observed = self._laid_out(rows).observe(
-            written, F.count("*").alias("rows"), self.partition_set().alias("partitions")
-        )
+        observed = rows.observe(written, measure.alias("measure"))
         with configured(rows.sparkSession, settings):
             observed.write.insertInto(self.name, overwrite=overwrite)
-        return written.get
+        return written.get["measure"]
 
     def _partition_clause(self, partition: Partition) -> str:
         pairs = (f"{name} = {sql_text(value)}" for name, value in zip(self.partition_by, partition))

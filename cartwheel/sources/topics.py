@@ -7,9 +7,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.files import ensure_folder, path_exists
 from cartwheel.operators.parsing import subscribed
 from cartwheel.schema import ITEM_TOPICS, RECORD
-from cartwheel.scratch import ensure_folder, path_exists
 
 STARTING_POSITIONS = ("latest", "earliest")
 
@@ -95,9 +95,8 @@ class FolderTopics:
         backlog = self._skipped_backlog(subscription, checkpoint)
         if backlog is None:
             return records
-        # The broadcast holds one row per partition of the log.
         return (
-            records.join(F.broadcast(backlog), ["topic", "partition"], "left")
+            records.join(backlog, ["topic", "partition"], "left")
             .where(F.isnull("last_skipped") | (F.col("offset") > F.col("last_skipped")))
             .select(*RECORD.names)
         )

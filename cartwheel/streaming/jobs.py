@@ -3,16 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwheel.operators.parsing import subscribed
-from cartwheel.schema import RECORD
 from cartwheel.scratch import scratch_scope
 from cartwheel.session import configured, not_yet_set
 from cartwheel.sources.lake import Lake
-from cartwheel.sources.live_tables import LiveTable
 from cartwheel.sources.topics import Subscription, Topics
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,7 +80,8 @@ def for_each_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Stateful streams switch adaptive execution off, but the handlers need it against skew.
-        with scratch_scope(), configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, scratch_scope():
             handle(batch, batch_id)
         if pace.before_commit:
             pace.before_commit(batch_id)
@@ -116,18 +116,11 @@ class UpdatedView(StreamJob):
     delete_if: Callable[[], Column] | None = None
 
     def writer(self, records: DataFrame, lake: Lake, pace: Pace) -> DataStreamWriter:
-        table = self._table(lake)
-        delete_if = self.delete_if and self.delete_if()
-        writer = for_each_batch(
-            self.transform(records),
-            pace,
-            lambda changed, batch_id: table.upsert(changed, batch_id, delete_if),
-        )
-        return writer.outputMode("update")
+        rows = self.transform(records)
+        table = lake.live_table(self.name, self.keys, rows.schema.toNullable())
+        delete_if = self.delete_if() if self.delete_if else None
+        upsert = partial(table.upsert, delete_if=delete_if)
+        return for_each_batch(rows, pace, upsert).outputMode("update")
 
     def result(self, lake: Lake) -> DataFrame:
-        return self._table(lake).read()
-
-    def _table(self, lake: Lake) -> LiveTable:
-        schema = self.transform(lake.spark.createDataFrame([], RECORD)).schema
-        return lake.live_table(self.name, schema.toNullable(), self.keys)
+        return lake.live_table(self.name, self.keys).read()

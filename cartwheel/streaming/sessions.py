@@ -60,7 +60,7 @@ class LiveSessions(StreamJob):
         return self._table(lake).read()
 
     def _table(self, lake: Lake) -> LiveTable:
-        return lake.live_table(self.name, SESSION, _KEYS)
+        return lake.live_table(self.name, _KEYS, SESSION)
 
 
 def _merged(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,8 +5,21 @@ import pytest
 
 from cartwheel.session import open_session
 from cartwheel.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import odd_tables
+from tests.support import write_dataset
+
+# The tests run thousands of tiny jobs, whose time goes into setting up rather than into rows.
+QUICK_ON_TINY_DATA = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            **QUICK_ON_TINY_DATA,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +49,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    """A small dataset full of ties, boundary values, nulls and hot keys."""
+    return write_dataset(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark)

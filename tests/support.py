@@ -4,12 +4,14 @@ import datetime as dt
 import itertools
 import json
 import math
+import random
 from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,6 +45,13 @@ def tuples(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     return frame(spark, (dict(zip(struct.names, row)) for row in rows), struct)
 
 
+def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> Path:
+    """Write a dataset folder. Tables that aren't given are empty."""
+    for name, struct in TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), struct), folder / f"{name}.parquet")
+    return folder
+
+
 def silver_row(event_type: str, user: int, item: int, instant: dt.datetime = START, **more) -> dict:
     row = {
         "event_id": f"e{next(_serial_numbers):07d}",
@@ -58,7 +67,17 @@ def silver_row(event_type: str, user: int, item: int, instant: dt.datetime = STA
     return row | more
 
 
-def event(event_id, event_type: str = schema.VIEWED, instant: dt.datetime = START, **payload) -> dict:
+def shelf_visits() -> list[dict]:
+    """Visits that mostly stay on one of eight shelves of ten items, and a bot that roams."""
+    draw = random.Random(4)
+    rows = [silver_row(schema.VIEWED, 999, draw.randrange(80), at(seconds=n)) for n in range(300)]
+    for user, step in itertools.product(range(320), range(8)):
+        item = user % 8 * 10 + draw.randrange(10) if draw.random() < 0.95 else draw.randrange(80)
+        rows.append(silver_row(schema.VIEWED, user, item, at(minutes=step)))
+    return rows
+
+
+def event(event_id, event_type=schema.VIEWED, instant=START, **payload) -> dict:
     """A valid envelope, unless the arguments spoil it."""
     return {
         "event_id": event_id,
@@ -68,7 +87,7 @@ def event(event_id, event_type: str = schema.VIEWED, instant: dt.datetime = STAR
     }
 
 
-def raw_row(event_id, event_type: str = schema.VIEWED, instant: dt.datetime = START, **payload) -> dict:
+def raw_row(event_id, event_type=schema.VIEWED, instant=START, **payload) -> dict:
     filed_under = {"topic": event_type, "date": instant.date()}
     return event(event_id, event_type, instant, **payload) | filed_under
 
