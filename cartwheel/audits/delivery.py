@@ -14,7 +14,7 @@ from cartwheel.scratch import materialize
 NIGHTLY_RUN_TIME = 2 * HOUR
 
 _LOG_PARTITION = ("topic", "partition")
-_BLOCK_BITS = 20
+_BLOCK_BITS = 16
 
 
 def offset_gaps(records: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.functions.times import utc_date
 from cartwheel.operators.parsing import RECORD_PLACE, decode_value, parse_events
-from cartwheel.schema import EVENT, PAYLOAD
+from cartwheel.schema import EVENT, PAYLOAD, struct_of
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.merging import insert_missing
 
@@ -40,6 +41,28 @@ def keep_dead_letters(records: DataFrame, lake: Lake) -> int:
     return insert_missing(lake.dead_letters, letters, RECORD_PLACE)
 
 
+def repair_messages(letters: DataFrame) -> DataFrame:
+    """The events inside dead letters that can be restored without guessing, with their places.
+
+    That covers events wrapped in an array, a payload sent as JSON text, quoted numbers and a
+    decimal comma. An event that would still lose a value stays dead. Published again, a repaired
+    event replaces its damaged twin in silver, since staging prefers a value to a null.
+    """
+    as_text = T.ArrayType(struct_of(**dict.fromkeys(EVENT.names, T.StringType())))
+    payload_as_text = F.from_json("payload", "map<string,string>")
+    unwrapped = letters.select(
+        *RECORD_PLACE, F.inline(F.from_json(decode_value(F.col("value")), as_text))
+    ).withColumn("payload", F.explode(F.array(payload_as_text)))
+
+    fields, is_whole = [], (F.col("event_id") != "") & F.isnotnull("payload")
+    for field in PAYLOAD:
+        text = F.col("payload")[field.name]
+        value = _read_leniently(text, field.dataType)
+        fields.append(value.alias(field.name))
+        is_whole &= text.isNull() | value.isNotNull()
+    return unwrapped.where(is_whole).withColumn("payload", F.struct(*fields))
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """Per topic, each key and JSON type seen at the top level or in the payload of a message.
 
@@ -61,6 +84,15 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def _read_leniently(text: Column, data_type: T.DataType) -> Column:
+    """A text as a value of a payload type; null unless it plainly is one."""
+    if data_type == T.StringType():
+        return text
+    # A comma before three digits might separate thousands, so only up to two are taken as cents.
+    number = F.regexp_extract(text, r"\A-?\d{1,18}(\.\d+|,\d\d?)?\z", 0)
+    return F.translate(number, ",", ".").try_cast(data_type)
+
+
 def _shape(text: Column) -> Column:
     """A message with empty string values and 1 for its digits. Keys, types and flaws all stay."""
     without_strings = F.regexp_replace(text, _NEXT_STRING_VALUE, '${skipped}""')

@@ -27,10 +27,14 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the item topics' broken messages and return them with their text and the cause."""
-    lake = Lake.scratch(spark)
-    messages.keep_dead_letters(subscribed(read_table(spark, data_dir, "topic_log")), lake)
     text = decode_value(F.col("value")).alias("message")
-    return lake.dead_letters.read().select(*RECORD_PLACE, "problem", text, "event_id")
+    return _dead_letters(spark, data_dir).select(*RECORD_PLACE, "problem", text, "event_id")
+
+
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be restored whole from the item topics' broken messages."""
+    repaired = messages.repair_messages(_dead_letters(spark, data_dir))
+    return repaired.select(*RECORD_PLACE, "event_id", "event_type", "timestamp", "payload.*")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +55,9 @@ def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_report_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint's reason code, from whichever field carries it."""
     return raw_rows.complaint_codes(read_table(spark, data_dir, "raw_events"))
+
+
+def _dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake.scratch(spark)
+    messages.keep_dead_letters(subscribed(read_table(spark, data_dir, "topic_log")), lake)
+    return lake.dead_letters.read()

@@ -9,7 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.audits.messages import keep_dead_letters
+from cartwheel.audits.messages import keep_dead_letters, repair_messages
+from cartwheel.operators.envelope import encode_events
 from cartwheel.plans import maintenance, marts, publishing, raw, staging
 from cartwheel.plans.chain import DAILY_TOTALS_TABLE, run_chain
 from cartwheel.registry import named_queries
@@ -72,6 +73,12 @@ def dead_letters(spark: SparkSession, args: Arguments) -> None:
     print(f"{added} dead letters added")
 
 
+def redrive(spark: SparkSession, args: Arguments) -> None:
+    """Repair the dead letters that allow it, and send them to their topics again."""
+    letters = _in_period(_lake(spark, args).dead_letters.read(), args, "arrival_date")
+    _topics(spark, args).publish(encode_events(repair_messages(letters)))
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish flat shop activity as events."""
     activity = spark.read.schema(ACTIVITY).parquet(args.activity)
@@ -176,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
         "positions", help="Parquet path of the crashed consumer's offsets"
     )
     command(dead_letters, *consumer)
+    command(redrive, _lake_options, _topic_options, _period_options)
     command(publish, _topic_options).add_argument("activity", help="Parquet path of the activity")
     command(replay, *consumer, _period_options)
     days = command(stage, _lake_options, _run_date_option).add_mutually_exclusive_group()
@@ -291,11 +299,11 @@ def _follow(job: StreamJob, spark: SparkSession, args: Arguments) -> None:
     job.follow(_topics(spark, args), _lake(spark, args), pace, args.starting).awaitTermination()
 
 
-def _in_period(rows: DataFrame, args: Arguments) -> DataFrame:
+def _in_period(rows: DataFrame, args: Arguments, day: str = "date") -> DataFrame:
     if args.first_day:
-        rows = rows.where(F.col("date") >= args.first_day)
+        rows = rows.where(F.col(day) >= args.first_day)
     if args.last_day:
-        rows = rows.where(F.col("date") <= args.last_day)
+        rows = rows.where(F.col(day) <= args.last_day)
     return rows
 
 

@@ -17,9 +17,12 @@ ASPECTS = {
     "complaints": ("reports", "unbought_reports"),
 }
 
+# Every account is credited with this many harmless actions, so that one odd one doesn't stand out.
+_GOODWILL = 3
+
 
 def account_suspicion(events: DataFrame) -> DataFrame:
-    """A review queue of all accounts, the most unusual at `position` 1.
+    """All accounts as a queue for moderators, the most unusual at `position` 1.
 
     The crowd's mean and spread are learned for every signal, on a logarithmic scale. An aspect's
     score is the account's distance above that crowd in standard deviations; being quieter than
@@ -57,7 +60,10 @@ def _pace(events: DataFrame) -> DataFrame:
 
 
 def _feedback(events: DataFrame) -> DataFrame:
-    """Each account's ratings and reports of items it hadn't ordered, and its dissent in stars."""
+    """Each account's reports and unbought ratings per item it bought, and its dissent in stars.
+
+    Plain counts would put the best customers at the head of the queue.
+    """
 
     def without_purchase(event_type: str) -> Column:
         had_bought = first_instant(ORDERED) <= first_instant(event_type)
@@ -69,6 +75,7 @@ def _feedback(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "item_id")
         .agg(
             F.avg(F.when(is_type(RATED) & rating.between(1, 5), rating)).alias("stars"),
+            F.bool_or(is_type(ORDERED)).alias("is_bought"),
             F.count_if(is_type(REPORTED)).alias("reports"),
             without_purchase(RATED).alias("unbought_ratings"),
             without_purchase(REPORTED).alias("unbought_reports"),
@@ -83,8 +90,7 @@ def _feedback(events: DataFrame) -> DataFrame:
         lookup(opinions, consensus, ["item_id"])
         .groupBy("user_id")
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            # Two imagined agreeing ratings keep a single dissenting one from standing out.
-            (F.sum(dissent) / (F.count(dissent) + 2)).alias("rating_dissent"),
+            *((F.sum(name) / (F.count_if("is_bought") + _GOODWILL)).alias(name) for name in counts),
+            (F.sum(dissent) / (F.count(dissent) + _GOODWILL)).alias("rating_dissent"),
         )
     )

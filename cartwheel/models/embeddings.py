@@ -1,7 +1,9 @@
 """Short vectors for items, such that items browsed together point the same way."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.analytics.networks import co_view_links
@@ -35,15 +37,25 @@ def embed_items(
     else:
         factors = _factorize(links, linked, dimensions, iterations, seed)
 
-    vectors = linked.withColumnRenamed("node", "item_id").join(factors, "id")
-    means = (F.coalesce(F.avg(F.get("vector", index)), F.lit(1.0)) for index in range(dimensions))
-    learned = snapshot(vectors.select("item_id", "support", _unit("vector")), mean=F.array(*means))
+    squares = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value * value)
+    unit = F.transform("vector", lambda value: value / F.col("length"))
+    learned = snapshot(
+        linked.join(factors.withColumn("length", F.sqrt(squares)), "id")
+        .where(F.col("length") > 0)
+        .select(F.col("node").alias("item_id"), "support", unit.alias("vector")),
+        sums=F.array(*(F.sum(F.get("vector", index)) for index in range(dimensions))),
+    )
+    sums = [1.0 if value is None else value for value in learned.measures["sums"]]
+    mean_direction = F.lit([value / math.hypot(*sums) for value in sums])
     return (
         events.select("item_id")
         .distinct()
         .join(learned.rows, "item_id", "left")
-        .withColumn("vector", F.coalesce("vector", F.lit(list(learned.measures["mean"]))))
-        .select("item_id", _unit("vector"), F.zeroifnull("support").alias("support"))
+        .select(
+            "item_id",
+            F.coalesce("vector", mean_direction).cast("array<float>").alias("vector"),
+            F.zeroifnull("support").alias("support"),
+        )
     )
 
 
@@ -67,16 +79,7 @@ def _factorize(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         checkpointInterval=3,
-        finalStorageLevel="NONE",
         seed=seed,
     ).fit(cells)
     both = model.userFactors.toDF("id", "row").join(model.itemFactors.toDF("id", "column"), "id")
     return both.select("id", F.zip_with("row", "column", lambda a, b: a + b).alias("vector"))
-
-
-def _unit(name: str) -> Column:
-    """An array column scaled to length 1."""
-    length = F.sqrt(F.aggregate(name, F.lit(0.0), lambda squares, value: squares + value * value))
-    lengths = F.array_repeat(length, F.size(name))
-    scaled = F.zip_with(name, lengths, lambda value, by: F.when(by > 0, value / by).otherwise(0))
-    return scaled.cast("array<float>").alias(name)

@@ -13,8 +13,8 @@ from cartwheel.scratch import materialize, snapshot
 def segment_users(events: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Give each user a k-means `segment`, and the `distance` to the mean of its members.
 
-    Users are described by the logarithms of their counts of each event type, so that a bot is
-    merely a very active user rather than a segment of its own.
+    Users are described by the logarithms of their counts of each event type, so that the few
+    very active ones don't take up all the segments.
     """
     users = snapshot(
         events.groupBy("user_id").agg(

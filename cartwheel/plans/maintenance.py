@@ -84,7 +84,7 @@ def _erase(table: PartitionedTable, user_column: str, user_ids: Collection[int])
     is_listed = F.col(user_column).isin(list(user_ids))
     affected = table.partitions_of(table.read().where(is_listed))
     kept = table.read(affected).where(F.isnull(user_column) | ~is_listed)
-    table.rewrite_partitions(kept, affected)
+    table.rewrite_partitions(kept, affected, regroup=False)
 
 
 def _file_sizes(table: PartitionedTable) -> DataFrame:

@@ -5,12 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams leave many tiny files beside a few large ones. Spark's default weighs each file as at
+# least 4 MB, which gives most tasks only tiny files and one task all the large ones.
+SMALL_FILE_SCANS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session tuned for these jobs. Whatever the deployment already sets is kept."""
     builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
     spark = builder.getOrCreate()
     tuning = {
+        **SMALL_FILE_SCANS,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Spark's default lists each table partition in a task of its own.

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cartwheel.files import ensure_folder, read_note, write_note
 from cartwheel.scratch import snapshot
-from cartwheel.session import configured
+from cartwheel.session import SMALL_FILE_SCANS, configured, not_yet_set
 
 # A partition's values as text, in the order of the table's partition columns.
 Partition = tuple[str | None, ...]
@@ -22,9 +22,6 @@ Partition = tuple[str | None, ...]
 # Rows written with this extra column share a task exactly when they share its value.
 FILE_GROUP = "_file_group"
 
-# Formats with a transaction log, which replace partitions atomically by themselves.
-TRANSACTIONAL_FORMATS = ("delta", "iceberg")
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -118,7 +115,7 @@ class PartitionedTable:
         The rows must come from elsewhere, so that an interrupted call can simply be repeated.
         Without `regroup` they are written by the tasks that hold them, which saves a shuffle.
         """
-        rows = self._laid_out(rows) if regroup else rows.select(*self.schema.names)
+        rows = self._laid_out(rows, regroup)
         if self._is_transactional:
             replaced = self.within({*partitions, *self.partitions_of(rows)})
             rows.writeTo(self.name).overwrite(replaced)
@@ -127,7 +124,9 @@ class PartitionedTable:
         filled = self._insert(rows, overwrite=True, measure=self.partition_set())
         self.drop_partitions(set(partitions) - set(map(tuple, filled)))
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], regroup: bool = True
+    ) -> None:
         """Like `replace_partitions`, for rows that are derived from the partitions they replace.
 
         Overwriting plain files isn't atomic, and a stop halfway would destroy the only copy. So
@@ -137,12 +136,12 @@ class PartitionedTable:
         if not partitions:
             return
         if self._is_transactional:
-            self.replace_partitions(rows, partitions)
+            self.replace_partitions(rows, partitions, regroup)
             return
         staged = snapshot(rows, partitions=self.partition_set())
         self.drop_partitions(set(partitions) - set(map(tuple, staged.measures["partitions"])))
         write_note(self.spark, self._rewrite_note, staged.folder.path)
-        self._finish_rewrite(staged.rows)
+        self._finish_rewrite(staged.rows, regroup)
         staged.folder.remove()
 
     def recover(self) -> None:
@@ -168,7 +167,8 @@ class PartitionedTable:
 
     @property
     def _is_transactional(self) -> bool:
-        return self.format in TRANSACTIONAL_FORMATS
+        """Whether the format has a transaction log, and so replaces partitions atomically."""
+        return self.format == "delta"
 
     @cached_property
     def _rewrite_note(self) -> str:
@@ -181,21 +181,23 @@ class PartitionedTable:
     def _pending_rewrite(self) -> str:
         return read_note(self.spark, self._rewrite_note)
 
-    def _finish_rewrite(self, staged: DataFrame) -> None:
-        self._insert(self._laid_out(staged), overwrite=True, measure=F.count("*"))
+    def _finish_rewrite(self, staged: DataFrame, regroup: bool = True) -> None:
+        self._insert(self._laid_out(staged, regroup), overwrite=True, measure=F.count("*"))
         write_note(self.spark, self._rewrite_note, "")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Bring a partition's rows together, so that not every task opens a file in every one."""
         if FILE_GROUP in rows.columns:
             return rows.repartition(*self.partition_by, FILE_GROUP).select(*self.schema.names)
+        rows = rows.select(*self.schema.names)
         # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if regroup else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool, measure: Column) -> Any:
         """Write `rows`, and return an aggregate of them that is taken on the way."""
         # Inserts into an existing table ignore writer options and follow the session instead.
         settings = {
+            **not_yet_set(rows.sparkSession, SMALL_FILE_SCANS),
             "spark.sql.files.maxRecordsPerFile": str(self.max_rows_per_file),
             "spark.sql.parquet.compression.codec": self.compression,
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

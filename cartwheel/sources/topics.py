@@ -124,14 +124,15 @@ class FolderTopics:
     def _skipped_backlog(self, subscription: Subscription, checkpoint: str) -> DataFrame | None:
         """Where each partition ended at a consumer's first start; None if it skips nothing."""
         saved = f"{checkpoint}/skipped_backlog"
-        ends = (
-            self.read(subscription.pattern)
-            .groupBy("topic", "partition")
-            .agg(F.max("offset").alias("last_skipped"))
-        )
         if not path_exists(self.spark, f"{saved}/_SUCCESS"):
             has_started = path_exists(self.spark, f"{checkpoint}/metadata")
             if has_started or subscription.starting == "earliest":
                 return None
-            ends.write.parquet(saved, mode="append")
-        return self.spark.read.schema(ends.schema).parquet(saved)
+            _highest_offsets(self.read(subscription.pattern)).write.parquet(saved, mode="append")
+        # A first start that was interrupted may have left rows of its own.
+        ends = _highest_offsets(self.spark.read.schema(RECORD).parquet(saved))
+        return ends.withColumnRenamed("offset", "last_skipped")
+
+
+def _highest_offsets(records: DataFrame) -> DataFrame:
+    return records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))

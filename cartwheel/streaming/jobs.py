@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwheel.operators.parsing import subscribed
+from cartwheel.schema import RECORD
 from cartwheel.scratch import scratch_scope
-from cartwheel.session import configured, not_yet_set
+from cartwheel.session import SMALL_FILE_SCANS, configured, not_yet_set
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.topics import Subscription, Topics
 
@@ -69,7 +70,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
-        with configured(spark, not_yet_set(spark, state_settings)):
+        with configured(spark, not_yet_set(spark, state_settings | SMALL_FILE_SCANS)):
             return writer.start()
 
 
@@ -98,11 +99,13 @@ class AppendedView(StreamJob):
     transform: Callable[[DataFrame], DataFrame]
 
     def writer(self, records: DataFrame, lake: Lake, pace: Pace) -> DataStreamWriter:
-        writer = self.transform(records).writeStream.format(lake.format)
+        writer = self.transform(records).writeStream.format("parquet")
         return writer.option("path", lake.path("marts", self.name))
 
     def result(self, lake: Lake) -> DataFrame:
-        return lake.spark.read.load(lake.path("marts", self.name), format=lake.format)
+        # Before the first row there is no file to take the schema from.
+        schema = self.transform(lake.spark.createDataFrame([], RECORD)).schema
+        return lake.spark.read.schema(schema).parquet(lake.path("marts", self.name))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from cartwheel.sources.topics import FolderTopics, KafkaTopics, Subscription
 from cartwheel.streaming import queries, views
 from cartwheel.streaming.ingest import ContinuousStaging, RawIngest
 from cartwheel.streaming.jobs import UNTIL_STOPPED, Pace
-from cartwheel.streaming.rehearsal import Rehearsal
+from cartwheel.streaming.rehearsal import Rehearsal, instalments
 from cartwheel.streaming.sessions import LiveSessions
 from tests.support import (
     assert_same_rows,
@@ -92,6 +92,11 @@ def test_each_id_is_passed_on_once_across_restarts(spark, odd_dir):
     assert Counter(row[0] for row in emitted) == {row[0]: 1 for row in carriers}
 
 
+@pytest.mark.parametrize("job", [views.FIRST_DELIVERIES, views.WINDOW_COUNTS, RawIngest()])
+def test_a_job_that_has_seen_no_record_has_an_empty_result(spark, lake, job):
+    assert rows_of(Rehearsal(job, lake).play(instalments(log_of(spark)))) == []
+
+
 def test_continuous_staging_keeps_the_earliest_and_quarantines_once(spark, lake):
     first = log_of(spark, event("a", instant=at(hours=2)), event("b", instant=at(hours=2)))
     second = log_of(spark, event("a", instant=at(hours=1)), event("b", instant=at(hours=3)))

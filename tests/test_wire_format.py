@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwheel import schema
-from cartwheel.audits.messages import schema_drift
+from cartwheel.audits.messages import keep_dead_letters, repair_messages, schema_drift
 from cartwheel.functions.money import to_cents
 from cartwheel.functions.times import format_instant, parse_instant, written_date
 from cartwheel.operators import envelope, parsing
@@ -144,6 +144,34 @@ def test_a_message_holds_only_the_fields_of_its_type_in_order(spark):
     ]
 
 
+def test_dead_letters_are_kept_once_and_repaired_only_if_nothing_is_lost(spark, lake):
+    repairs = {
+        b'[{"event_id":"a","payload":{"user_id":1}},{"event_id":"b","payload":{}}]': [
+            ("a", 1, None),
+            ("b", None, None),
+        ],
+        b'{"event_id":"c","payload":"{\\"user_id\\":2,\\"price\\":1.5}"}': [("c", 2, 1.5)],
+        b'{"event_id":"d","payload":{"user_id":"3","price":"329,5"}}': [("d", 3, 329.5)],
+        b'{"event_id":"e","payload":{"price":"1,299"}}': [],
+        b'{"event_id":"f","payload":{"quantity":1.5}}': [],
+        b'{"event_id":"g","payload":{"user_id":3000000000}}': [],
+        b'{"event_id":"h","payload":"oops"}': [],
+        b'{"event_id":"i","payload":{"user_id":': [],
+        b"\xff": [],
+        None: [],
+    }
+    log = frame(spark, [record(value, "item_a") for value in [*repairs, b"{}"]], schema.RECORD)
+    assert [keep_dead_letters(log, lake) for _ in range(2)] == [len(repairs), 0]
+    assert_same_rows(lake.dead_letters.read().select("value"), [(value,) for value in repairs])
+
+    resent = envelope.encode_events(repair_messages(lake.dead_letters.read()))
+    events = parsing.flatten_envelope(parsing.parse_events(resent))
+    assert_same_rows(
+        events.select("event_id", "payload.user_id", "payload.price"),
+        [fields for found in repairs.values() for fields in found],
+    )
+
+
 def test_drift_report_reads_repeated_keys_and_number_forms(spark):
     message = (
         b'{"a": "x", "a": 1, "b": 1.0, "c": 1e2, "d": 123456789012345678901234567890,'
