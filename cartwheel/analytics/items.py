@@ -25,14 +25,18 @@ _COUNTED_TYPES = {
 def engagement(events: DataFrame) -> DataFrame:
     """Per item: its latest category, events by type, distinct users, click rate and time span."""
     counts = {name: F.count_if(is_type(each)) for name, each in _COUNTED_TYPES.items()}
-    return events.groupBy("item_id").agg(
+    totals = events.groupBy("item_id").agg(
         last_value("category", F.isnotnull("category")).alias("category"),
         *(count.alias(name) for name, count in counts.items()),
-        F.count_distinct("user_id").alias("users"),
         F.try_divide(counts["clicks"], counts["views"]).alias("click_rate"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
+    # Counted apart, or all the other aggregates would be shuffled once per item and user.
+    reach = events.groupBy("item_id").agg(F.count_distinct("user_id").alias("users"))
+    return totals.join(reach, "item_id").select(
+        "item_id", "category", *counts, "users", "click_rate", "first_ts", "last_ts"
+    )
 
 
 def price_history(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ They are either reduced to one row per pair first or merged into one ordered seq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.events import is_type
+from cartwheel.functions.events import EVENT_ORDER, is_type
 from cartwheel.functions.money import is_order, total_revenue
 from cartwheel.functions.times import DAY, SECOND, WEEK, utc_date
 from cartwheel.operators.joins import lookup
@@ -15,6 +15,7 @@ from cartwheel.operators.ordered import latest, lowest, total, with_preceding
 from cartwheel.operators.tallies import count_side_by_side
 from cartwheel.operators.visits import with_previous_in_visit, with_visits
 from cartwheel.schema import CLICKED, LIKED, ORDERED, SAVED, VIEWED
+from cartwheel.scratch import materialize
 
 CART_PATIENCE = DAY
 _FUNNEL_STEPS = {"clicked": CLICKED, "saved": SAVED, "ordered": ORDERED}
@@ -137,14 +138,17 @@ def attribute_orders(events: DataFrame, lookback: int = WEEK) -> DataFrame:
     """
     instant = F.unix_micros("event_ts")
     readings = F.when(is_order(), F.array(instant - lookback, instant)).otherwise(F.array(instant))
-    sequence = events.where(is_type(VIEWED, CLICKED, LIKED, SAVED, ORDERED)).select(
-        "event_id",
-        "date",
-        *_USER_AND_ITEM,
-        "event_type",
-        "event_ts",
-        (~is_order()).alias("is_touch"),
-        F.explode(readings).alias("at"),
+    # Most contacts never lead to an order, and needn't be sorted.
+    ordered_pairs = materialize(events.where(is_order()).select(*_USER_AND_ITEM).distinct())
+    contacts_and_orders = events.where(is_type(VIEWED, CLICKED, LIKED, SAVED, ORDERED))
+    sequence = materialize(
+        lookup(contacts_and_orders, ordered_pairs, _USER_AND_ITEM).select(
+            *EVENT_ORDER,
+            *_USER_AND_ITEM,
+            "event_type",
+            (~is_order()).alias("is_touch"),
+            F.explode(readings).alias("at"),
+        )
     )
     is_touch, at = F.col("is_touch"), F.col("at")
     counted = with_preceding(

@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location as a full URI. The catalog would resolve a relative one against its own folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = resolve(spark, location)

@@ -1,7 +1,7 @@
 """Forecasting each category's daily demand from its level, its trend and the day of the week."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,50 +16,49 @@ _PATTERN_UNITS = 5_000
 
 
 def forecast_demand(
-    events: DataFrame, cutoff: dt.date, days: int = 7, categories: Sequence[str] = CATEGORIES
+    events: DataFrame,
+    cutoff: dt.date,
+    days: int = 7,
+    history_days: int = 56,
+    categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """The units ordered per category on each of `days` from `cutoff` on, and their forecast.
 
-    Only earlier days are learned from. Their demand is divided by a weekday factor, and a line is
-    fitted to what is left. Its slope is discounted by its own uncertainty, so that noise in a small
-    category isn't projected forward as growth.
+    The demand of the `history_days` before is divided by a weekday factor, and a line is fitted to
+    what is left. Its slope is discounted by its own uncertainty, so that noise in a small category
+    isn't projected forward as growth. All windows here span one row per category and day.
     """
     day = F.datediff("date", F.lit(cutoff))
+    period = (cutoff - dt.timedelta(days=history_days), cutoff + dt.timedelta(days=days - 1))
     past = F.when(day < 0, F.col("actual_units"))
-    demand = _daily_demand(events, cutoff, days, categories)
+    demand = _daily_demand(events, cutoff, period, categories)
     demand = demand.withColumn("factor", _weekday_factor(demand, past))
 
-    adjusted = F.try_divide(past, F.col("factor"))
-    fit = {
-        name: aggregate(adjusted, day).over(Window.partitionBy("category"))
-        for name, aggregate in {
-            "days": F.regr_count,
-            "middle": F.regr_avgx,
-            "level": F.regr_avgy,
-            "slope": F.regr_slope,
-            "explained": F.regr_r2,
-        }.items()
-    }
-    # One minus the reciprocal of the slope's squared t statistic, and never negative.
-    doubt = F.try_divide(1 - fit["explained"], fit["explained"] * (fit["days"] - 2))
-    trend = F.zeroifnull(fit["slope"] * F.greatest(1 - doubt, F.lit(0)) * (day - fit["middle"]))
-    forecast = F.greatest((fit["level"] + trend) * F.col("factor"), F.lit(0.0))
+    def line(statistic: Callable[[Column, Column], Column]) -> Column:
+        adjusted = F.try_divide(past, F.col("factor"))
+        return statistic(adjusted, day).over(Window.partitionBy("category"))
+
+    # The reciprocal of the slope's squared t statistic.
+    doubt = F.try_divide(1 - line(F.regr_r2), line(F.regr_r2) * (line(F.regr_count) - 2))
+    slope = F.zeroifnull(line(F.regr_slope) * F.greatest(1 - doubt, F.lit(0)))
+    level = line(F.regr_avgy) + slope * (day - line(F.regr_avgx))
+    forecast = F.greatest(level * F.col("factor"), F.lit(0.0))
     fitted = demand.select("category", "date", "actual_units", forecast.alias("forecast_units"))
     return fitted.where(day >= 0)
 
 
 def _daily_demand(
-    events: DataFrame, cutoff: dt.date, days: int, categories: Sequence[str]
+    events: DataFrame, cutoff: dt.date, period: tuple[dt.date, dt.date], categories: Sequence[str]
 ) -> DataFrame:
-    """Units per category and date, with zeros, from the first order to the end of the forecast."""
-    last_day = cutoff + dt.timedelta(days=days - 1)
+    """Units per category and date, with zeros, from the period's first order to its end."""
     ordered = snapshot(
-        events.where(is_order() & F.col("category").isin(*categories) & (F.col("date") <= last_day))
+        events.where(is_order() & F.col("category").isin(*categories))
+        .where(F.col("date").between(*period))
         .groupBy("category", "date")
         .agg(F.sum("quantity").alias("units")),
         first_day=F.least(F.min("date"), F.lit(cutoff)),
     )
-    dates = F.sequence(F.lit(ordered.measures["first_day"]), F.lit(last_day))
+    dates = F.sequence(F.lit(ordered.measures["first_day"]), F.lit(period[1]))
     calendar = (
         events.sparkSession.range(1)
         .select(F.explode(F.lit(list(categories))).alias("category"))

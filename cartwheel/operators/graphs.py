@@ -12,7 +12,7 @@ from cartwheel.scratch import Snapshot, materialize, snapshot
 
 _ENDS = ("node", "neighbour")
 _LINKS_PER_SHARD = 100_000
-_MOVING_SHARE = 0.75
+_MOVING_PERCENT = 75
 
 
 def undirected(rows: DataFrame, one: Column, other: Column, *keep: str) -> DataFrame:
@@ -147,35 +147,44 @@ def modularity_communities(
         weight=F.sum("degree"),
     )
     total_weight = state.measures["weight"] or 1
+    links = materialize(lookup(links, state.rows.drop("community"), ["node"]))
 
-    community, own, degree = F.col("community"), F.col("own"), F.col("degree")
-    others_volume = F.col("volume") - F.when(community == own, degree).otherwise(0)
-    gain = F.col("weight") - degree / total_weight * others_volume
+    is_settled = F.count_if(F.col("best") == F.col("own")) >= settled_share * F.count("*")
     for number in range(max_passes):
-        labels = state.rows.select(F.col("node").alias("neighbour"), "community")
-        volumes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
-        offers = (
-            lookup(links, labels, ["neighbour"])
-            .select("node", "community", "weight")
-            .unionByName(state.rows.select("node", "community", F.lit(0).alias("weight")))
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("weight"))
+        may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT
+        moved = _best_communities(links, state.rows, total_weight).withColumn(
+            "community", F.when(may_move, F.col("best")).otherwise(F.col("own"))
         )
-        movers = state.rows.select("node", "degree", community.alias("own"))
-        offers = lookup(lookup(offers, volumes, ["community"]), movers, ["node"])
-        may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < 100 * _MOVING_SHARE
-        choices = (
-            offers.groupBy("node", "degree", "own")
-            .agg(F.max(F.struct(gain, community == own, community))["community"].alias("best"))
-            .withColumn("community", F.when(may_move, F.col("best")).otherwise(own))
-        )
-        is_settled = F.count_if(F.col("best") == own) >= settled_share * F.count("*")
-        state = _advance(state, snapshot(choices, is_settled=is_settled))
+        state = _advance(state, snapshot(moved, is_settled=is_settled))
         if state.measures["is_settled"]:
             break
     return state.rows.select("node", "community")
 
 
+def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
+    """Each node's `own` community and the `best` one for it. Staying wins a tie."""
+    labels = nodes.select(F.col("node").alias("neighbour"), "community")
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    staying = nodes.select("node", "degree", "community", F.lit(True).alias("is_own"))
+    offers = (
+        lookup(links, labels, ["neighbour"])
+        .unionByName(staying, allowMissingColumns=True)
+        .groupBy("node", "degree", "community")
+        .agg(F.sum("weight").alias("weight"), (F.count("is_own") > 0).alias("is_own"))
+    )
+    degree, is_own = F.col("degree"), F.col("is_own")
+    others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
+    gain = F.zeroifnull("weight") - degree / total_weight * others_volume
+    return (
+        lookup(offers, volumes, ["community"])
+        .groupBy("node", "degree")
+        .agg(
+            F.max(F.when(is_own, F.col("community"))).alias("own"),
+            F.max(F.struct(gain, is_own, "community"))["community"].alias("best"),
+        )
+    )
+
+
 def _counted(rows: DataFrame) -> Snapshot:
     return snapshot(rows, rows=F.count("*"))
 

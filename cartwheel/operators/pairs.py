@@ -130,7 +130,7 @@ def _meet_in_tiles(hosts: DataFrame, guests: DataFrame, tile_size: int) -> DataF
     dealt = guests.select("group", own_tile, F.col("member").alias("rare"))
     return (
         visiting.repartition(task_count(hosts.sparkSession), "group", "tile")
-        .join(dealt.hint("shuffle_hash"), ["group", "tile"])
+        .join(dealt, ["group", "tile"])
         .where(F.col("rare") < F.col("common"))
         .select(*_PAIR, "group")
     )

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from cartwheel.files import absolute
 from cartwheel.schema import DEAD_LETTER, QUARANTINE, RAW, SILVER, STREAM_QUARANTINE
 from cartwheel.scratch import ScratchFolder, when_scope_ends
 from cartwheel.sources.live_tables import GENERATION, LiveTable, versioned
@@ -119,4 +120,8 @@ class Lake:
 
     def path(self, *parts: str) -> str:
         """A location inside the lake."""
-        return "/".join([self.root.rstrip("/"), *parts])
+        return "/".join([self._root_uri, *parts])
+
+    @cached_property
+    def _root_uri(self) -> str:
+        return absolute(self.spark, self.root).rstrip("/")

@@ -33,7 +33,7 @@ class LiveTable:
 
     versions: PartitionedTable
     keys: Sequence[str]
-    batches_per_generation: int = 60
+    batches_per_generation: int = 360
 
     @property
     def columns(self) -> list[str]:

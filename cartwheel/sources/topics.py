@@ -115,7 +115,9 @@ class FolderTopics:
 
     def append(self, records: DataFrame) -> None:
         """Add records that already have their place in the log."""
-        records.select(*RECORD.names).write.parquet(self.path, mode="append", partitionBy="topic")
+        # Small row groups let several tasks share the parsing of a busy topic's file.
+        writer = records.select(*RECORD.names).write.option("parquet.block.size", 2**20)
+        writer.parquet(self.path, mode="append", partitionBy="topic")
 
     def _all_records(self) -> DataFrame:
         ensure_folder(self.spark, self.path)

@@ -141,9 +141,10 @@ def test_the_forecast_beats_the_mean_and_ignores_later_days(shop):
     assert_same_rows(blind.drop("actual_units"), rows_of(result.drop("actual_units")))
 
 
-def test_the_forecast_repeats_a_clean_weekly_pattern(spark):
+def test_the_forecast_repeats_a_weekly_pattern_despite_a_misdated_order(spark):
     pattern = [10, 10, 0, 10, 20, 40, 30]
     rows = [silver_row(ORDERED, 1, 1, at(days=n), quantity=pattern[n % 7]) for n in range(28)]
+    rows.append(silver_row(ORDERED, 1, 1, dt.datetime(1970, 1, 1, tzinfo=dt.UTC)))
     assert_same_rows(
         demand.forecast_demand(frame(spark, rows, SILVER), day(28), categories=["books", "toys"]),
         [("books", day(28 + n), 0, float(units)) for n, units in enumerate(pattern)]
