@@ -112,8 +112,9 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
     )
     next_order = lowest(F.when(~F.col("is_save"), F.col("event_ts")))
     deadline = F.timestamp_micros(F.unix_micros("event_ts") + CART_PATIENCE)
+    latest_first = ["backwards", "is_save", "event_id"]
     return (
-        with_preceding(sequence, _USER_AND_ITEM, ["backwards", "is_save"], next_order_at=next_order)
+        with_preceding(sequence, _USER_AND_ITEM, latest_first, next_order_at=next_order)
         .where(F.col("is_save") & (deadline <= events.select(F.max("event_ts")).scalar()))
         .withColumn("converted", (F.col("next_order_at") <= deadline).eqNullSafe(True))
         .drop("backwards", "is_save")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
 from cartwheel.scratch import Snapshot, materialize, snapshot
+from cartwheel.session import task_count
 
 _ENDS = ("node", "neighbour")
 _LINKS_PER_SHARD = 100_000
@@ -106,7 +107,8 @@ def page_rank(
         F.zeroifnull(F.try_divide("weight", "out_weight")).alias("share"),
         F.when(F.col("node") == F.col("neighbour"), F.col("shards")).alias("shards"),
     )
-    routes = materialize(routes).repartition("node", "shard").persist()
+    tasks = task_count(links.sparkSession)
+    routes = materialize(routes).repartition(tasks, "node", "shard").persist()
 
     # What every node gets alike is whatever didn't travel along a link, since scores sum to 1.
     score = F.lit(1 / node_count)

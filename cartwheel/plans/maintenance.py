@@ -20,17 +20,17 @@ def file_layout(table: PartitionedTable) -> DataFrame:
 
 
 def compact(table: PartitionedTable, max_rows_per_file: int) -> set[Partition]:
-    """Rewrite partitions into the fewest files that the row limit allows, and return which.
+    """Rewrite partitions into full files and at most one for the remainder, and return which.
 
-    Partitions that are already compact are skipped. A row's place in its partition follows from
+    Partitions that are already like that are skipped. A row's place in its partition follows from
     the sizes of the files before its own, so each new file can be given to a different task
     without sorting the partition.
     """
     table.recover()
     files = materialize(_file_sizes(table))
-    has_spare_file = (F.col("files") - 1) * max_rows_per_file >= F.col("row_count")
-    is_oversized = F.col("largest_file") > max_rows_per_file
-    untidy = table.partitions_of(_layout(files, table).where(has_spare_file | is_oversized))
+    misfits = _layout(files.where(F.col("rows") != max_rows_per_file), table)
+    is_untidy = (F.col("files") > 1) | (F.col("largest_file") > max_rows_per_file)
+    untidy = table.partitions_of(misfits.where(is_untidy))
     if not untidy:
         return untidy
 

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartwheel.files import resolve
+from cartwheel.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,11 +30,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks of the session run inside one JVM."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch data made inside a block once the block has succeeded.

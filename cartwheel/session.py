@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Streams leave many tiny files beside a few large ones. Spark's default weighs each file as at
 # least 4 MB, which gives most tasks only tiny files and one task all the large ones.
 SMALL_FILE_SCANS = {"spark.sql.files.openCostInBytes": "128k"}
@@ -47,7 +49,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run inside one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have on this cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage should have where adaptive execution can't decide that."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

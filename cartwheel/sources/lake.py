@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cartwheel.files import absolute
@@ -104,15 +104,20 @@ class Lake:
             max_rows_per_file=max_rows_per_file,
         ).create()
 
-    def live_table(
-        self, name: str, keys: Sequence[str], schema: T.StructType | None = None
-    ) -> LiveTable:
-        """A mart that a stream keeps current. Given a `schema`, it is created if it is missing."""
-        if schema is None:
-            stored_schema = self.spark.table(f"{self.prefix}marts.{name}").schema
-        else:
-            stored_schema = versioned(schema)
-        return LiveTable(self.table("marts", name, stored_schema, [GENERATION]), keys)
+    def live_table(self, name: str, keys: Sequence[str], schema: T.StructType) -> LiveTable:
+        """A mart that a stream keeps current, created if it is missing.
+
+        SQL users find its current rows in the view `marts.NAME`.
+        """
+        versions = self.table("marts", f"{name}_versions", versioned(schema), [GENERATION])
+        table = LiveTable(versions, keys)
+        table.create_view(f"{self.prefix}marts.{name}")
+        return table
+
+    def live_rows(self, name: str) -> DataFrame:
+        """The current rows of a live table, as its stream last left them."""
+        self.spark.catalog.refreshTable(f"{self.prefix}marts.{name}_versions")
+        return self.spark.table(f"{self.prefix}marts.{name}")
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its read position and state."""

@@ -40,6 +40,15 @@ class LiveTable:
         bookkeeping = versioned(T.StructType()).names
         return [name for name in self.versions.schema.names if name not in bookkeeping]
 
+    def create_view(self, name: str) -> None:
+        """Register the current rows as a catalog view, unless there is one."""
+        newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY batch_id DESC"
+        self.versions.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(self.columns)} "
+            f"FROM (SELECT *, row_number() OVER ({newest_first}) AS age FROM {self.versions.name}) "
+            "WHERE age = 1 AND NOT is_deleted"
+        )
+
     def read(self, before_batch: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 

@@ -46,6 +46,8 @@ class PartitionedTable:
         """Create the table if it is missing, adopting any partitions already at its location."""
         if self.spark.catalog.tableExists(self.name):
             return self
+        if self.location:
+            ensure_folder(self.spark, self.location)
         options = "" if self._is_transactional else "OPTIONS (partitionOverwriteMode 'dynamic')"
         location = f"LOCATION {sql_text(self.location)}" if self.location else ""
         self.spark.sql(
@@ -53,7 +55,6 @@ class PartitionedTable:
             f"{options} PARTITIONED BY ({', '.join(self.partition_by)}) {location}"
         )
         if self.location and not self._is_transactional:
-            ensure_folder(self.spark, self.location)
             self.spark.catalog.recoverPartitions(self.name)
         return self
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.scratch import ScratchFolder, is_single_process
+from cartwheel.scratch import ScratchFolder
+from cartwheel.session import is_single_process
 
 URL_SETTING = "spark.cartwheel.warehouse.url"
 
@@ -55,7 +56,10 @@ class Warehouse:
         return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the contents of a table, creating it if it is missing."""
+        """Make `rows` the contents of a table, creating it if it is missing.
+
+        The table itself is swapped, so its grants must come from the schema's defaults.
+        """
         with self._staged(rows, keys=()) as staging, self._transaction() as database:
             if database.has_table(table):
                 database.run(f"DROP TABLE {_quoted(table)}")
@@ -84,9 +88,8 @@ class Warehouse:
 
     def read(self, table: str, split_by: str = "date") -> DataFrame:
         """Read a table in parallel, by ranges of a date or number column."""
-        with self._transaction() as database:
-            column = _quoted(split_by)
-            low, high = database.row(f"SELECT MIN({column}), MAX({column}) FROM {_quoted(table)}")
+        column = _quoted(split_by)
+        low, high = self._summary(table, f"MIN({column}) AS low, MAX({column}) AS high")
         reader = self.spark.read.option("fetchsize", self.batch_size)
         if low is not None:
             reader = reader.options(
@@ -110,7 +113,7 @@ class Warehouse:
         staging = f"staging_{uuid.uuid4().hex}"
         try:
             for _ in range(_STAGING_ATTEMPTS):
-                if self._send(rows, staging, keys) == self._count(staging):
+                if self._send(rows, staging, keys) == self._summary(staging, "COUNT(*) AS n")[0]:
                     break
             else:
                 raise RuntimeError("The warehouse keeps holding other rows than were sent to it.")
@@ -136,9 +139,10 @@ class Warehouse:
         writer.jdbc(self.url, _quoted(table), mode="overwrite", properties=dict(self.properties))
         return sent.get["rows"]
 
-    def _count(self, table: str) -> int:
-        with self._transaction() as database:
-            return int(database.row(f"SELECT COUNT(*) FROM {_quoted(table)}")[0])
+    def _summary(self, table: str, aggregates: str) -> Row:
+        """Aggregates of a whole table, computed by the database."""
+        query = f"(SELECT {aggregates} FROM {_quoted(table)}) summary"
+        return self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
 
     @contextmanager
     def _transaction(self) -> Iterator["_Transaction"]:
@@ -166,13 +170,6 @@ class _Transaction:
         with closing(self.connection.createStatement()) as statement:
             statement.execute(sql)
 
-    def row(self, sql: str) -> list[str | None]:
-        with closing(self.connection.createStatement()) as statement:
-            result = statement.executeQuery(sql)
-            result.next()
-            width = result.getMetaData().getColumnCount()
-            return [result.getString(index + 1) for index in range(width)]
-
     def has_table(self, table: str) -> bool:
         metadata = self.connection.getMetaData()
         with closing(metadata.getTables(None, self.connection.getSchema(), table, None)) as found:

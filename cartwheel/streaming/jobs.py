@@ -11,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartwheel.operators.parsing import subscribed
 from cartwheel.schema import RECORD
 from cartwheel.scratch import scratch_scope
-from cartwheel.session import SMALL_FILE_SCANS, configured, not_yet_set
+from cartwheel.session import (
+    SHUFFLE_PARTITIONS,
+    SMALL_FILE_SCANS,
+    configured,
+    not_yet_set,
+    task_count,
+)
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.topics import Subscription, Topics
 
@@ -67,6 +73,7 @@ class StreamJob(ABC):
         )
         # No job drops late events, so state only grows and has to live on disk, not on the heap.
         state_settings = {
+            SHUFFLE_PARTITIONS: str(task_count(spark)),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
@@ -126,4 +133,4 @@ class UpdatedView(StreamJob):
         return for_each_batch(rows, pace, upsert).outputMode("update")
 
     def result(self, lake: Lake) -> DataFrame:
-        return lake.live_table(self.name, self.keys).read()
+        return lake.live_rows(self.name)

@@ -11,7 +11,6 @@ from cartwheel.operators.parsing import typed_events
 from cartwheel.operators.visits import half_hour_spans, number_visits
 from cartwheel.schema import ORDERED, struct_of
 from cartwheel.sources.lake import Lake
-from cartwheel.sources.live_tables import LiveTable
 from cartwheel.streaming.jobs import Pace, StreamJob, for_each_batch
 from cartwheel.streaming.views import EVENT_TOPICS
 
@@ -37,7 +36,7 @@ class LiveSessions(StreamJob):
     pattern: str = EVENT_TOPICS
 
     def writer(self, records: DataFrame, lake: Lake, pace: Pace) -> DataStreamWriter:
-        table = self._table(lake)
+        table = lake.live_table(self.name, _KEYS, SESSION)
 
         def merge(events: DataFrame, batch_id: int) -> None:
             spans = half_hour_spans(
@@ -57,10 +56,7 @@ class LiveSessions(StreamJob):
         return for_each_batch(events.select("user_id", "event_ts", "topic"), pace, merge)
 
     def result(self, lake: Lake) -> DataFrame:
-        return self._table(lake).read()
-
-    def _table(self, lake: Lake) -> LiveTable:
-        return lake.live_table(self.name, _KEYS, SESSION)
+        return lake.live_rows(self.name)
 
 
 def _merged(fresh: DataFrame, stored: DataFrame) -> DataFrame:

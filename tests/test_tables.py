@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.plans import maintenance
-from cartwheel.schema import RAW, SAVED, SILVER, VIEWED, struct_of
+from cartwheel.schema import LIKED, RAW, SAVED, SILVER, VIEWED, struct_of
 from cartwheel.scratch import materialize, scratch_scope, shared_folder, snapshot
 from cartwheel.session import configured
 from cartwheel.sources.lake import Lake
@@ -63,13 +63,21 @@ def test_compaction_packs_files_and_skips_tidy_partitions(spark, lake):
     tidy = data_files(lake.raw.location)
     for batch in range(4):
         lake.raw.append(frame(spark, [raw_row(f"{batch}-{n}") for n in range(13)] + [{}], RAW))
+    for _ in range(2):
+        lake.raw.append(frame(spark, [raw_row("half full", LIKED)] * 6, RAW))
     before = rows_of(lake.raw.read())
 
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert maintenance.compact(lake.raw, 10) == {(VIEWED, "2025-03-03"), (None, None)}
+        rewritten = maintenance.compact(lake.raw, 10)
+    assert rewritten == {(VIEWED, "2025-03-03"), (LIKED, "2025-03-03"), (None, None)}
     assert_same_rows(
         maintenance.file_layout(lake.raw),
-        [(VIEWED, day(0), 52, 6, 10), (SAVED, day(0), 1, 1, 1), (None, None, 4, 1, 4)],
+        [
+            (VIEWED, day(0), 52, 6, 10),
+            (LIKED, day(0), 12, 2, 10),
+            (SAVED, day(0), 1, 1, 1),
+            (None, None, 4, 1, 4),
+        ],
     )
     assert rows_of(lake.raw.read()) == before
     assert tidy < data_files(lake.raw.location)
@@ -152,7 +160,7 @@ def test_a_live_table_survives_replays_and_clears_old_versions(spark, lake):
         rows = tuples(spark, changes.items(), "key string, value int")
         for _ in range(2):
             table.upsert(rows, batch_id, delete_if=F.col("value") == 0)
-        assert dict(rows_of(table.read())) == expected
+        assert dict(rows_of(lake.live_rows("counters"))) == expected
         assert dict(rows_of(table.read(before_batch=batch_id))) == before
     assert table.versions.partitions() == {("2",)}
     assert table.versions.read().where("key = 'b'").isEmpty()
