@@ -24,8 +24,11 @@ def keep_dead_letters(records: DataFrame, lake: Lake) -> int:
     """Store the records that don't parse cleanly, with their bytes, and return how many were new.
 
     The raw table keeps only what could be read of such a message, so this is the one place from
-    which it can be repaired and sent again.
+    which it can be repaired and sent again. The first user that a message names, however badly, is
+    stored beside it, so that erasing that user finds it.
     """
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    named_user = F.regexp_extract(text, r'user_id[\\"\'\s]*:[\\"\'\s]*(-?\d+)', 1)
     letters = (
         parse_events(records, keep_corrupt=True)
         .where(F.isnotnull("problem"))
@@ -34,7 +37,7 @@ def keep_dead_letters(records: DataFrame, lake: Lake) -> int:
             "problem",
             "value",
             "event.event_id",
-            "event.payload.user_id",
+            named_user.try_cast("bigint").alias("user_id"),
             utc_date("broker_ts").alias("arrival_date"),
         )
     )

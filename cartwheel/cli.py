@@ -96,6 +96,8 @@ def stage(spark: SparkSession, args: Arguments) -> None:
     lake = _lake(spark, args)
     if args.all:
         staging.stage_all(lake)
+    elif args.changed:
+        staging.stage_changes(lake)
     elif args.days:
         staging.stage_days(lake, args.days)
     else:
@@ -127,7 +129,7 @@ def load_item_sales(spark: SparkSession, args: Arguments) -> None:
 
 
 def chain(spark: SparkSession, args: Arguments) -> None:
-    """Ingest what the topics hold, stage every day, and load daily totals into the warehouse."""
+    """Ingest what the topics hold, stage it, and load daily totals into the warehouse."""
     lake = _lake(spark, args)
     from_the_start = Subscription(starting="earliest")
     records = _topics(spark, args).stream(from_the_start, lake.checkpoint(RawIngest.name))
@@ -188,7 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(replay, *consumer, _period_options)
     days = command(stage, _lake_options, _run_date_option).add_mutually_exclusive_group()
     days.add_argument("--days", nargs="+", type=dt.date.fromisoformat, help="stage these instead")
-    days.add_argument("--all", action="store_true", help="stage all days and the undated rows")
+    days.add_argument("--changed", action="store_true", help="stage the days that gained rows")
+    days.add_argument("--all", action="store_true", help="rebuild all days from what raw holds")
     command(merge_late, _lake_options, _period_options, _output_option)
     command(user_totals, _lake_options, _period_options)
     loader = (_lake_options, _jdbc_options)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cartwheel.plans import marts, raw, staging
+from cartwheel.plans import maintenance, marts, raw, staging
 from cartwheel.schema import ORDERED, POSITION, RATED, RAW, RECORD, SILVER, VIEWED
 from tests.support import (
     assert_same_rows,
@@ -75,6 +75,19 @@ def test_a_late_merge_quarantines_each_invalid_row_once(spark, lake):
         assert lake.quarantine.read().count() == 2
 
 
+def test_only_changed_days_are_staged_and_an_expired_day_survives_a_late_event(spark, lake):
+    lake.raw.append(frame(spark, [raw_row("old"), raw_row("kept", instant=at(days=5)), {}], RAW))
+    assert staging.stage_changes(lake) == {("2025-03-03",), ("2025-03-08",), (None,)}
+    assert staging.stage_changes(lake) == set()
+
+    maintenance.expire(lake.raw, day(6), retention_days=2)
+    lake.raw.append(frame(spark, [raw_row("late"), raw_row("new", instant=at(days=6))], RAW))
+    assert staging.stage_changes(lake) == {("2025-03-03",), ("2025-03-09",)}
+    staged = lake.silver.read().select("event_id")
+    assert rows_of(staged) == [("kept",), ("late",), ("new",), ("old",)]
+    assert lake.quarantine.read().count() == 1
+
+
 def test_catching_up_goes_on_from_the_positions_it_saved(spark, lake):
     log = [record(event(f"e{offset}"), offset=offset) for offset in range(6)]
     place = {"topic": VIEWED, "partition": 0}

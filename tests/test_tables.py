@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.audits.messages import keep_dead_letters
 from cartwheel.plans import maintenance
-from cartwheel.schema import LIKED, RAW, SAVED, SILVER, VIEWED, struct_of
+from cartwheel.schema import LIKED, RAW, RECORD, SAVED, SILVER, VIEWED, struct_of
 from cartwheel.scratch import materialize, scratch_scope, shared_folder, snapshot
 from cartwheel.session import configured
 from cartwheel.sources.lake import Lake
@@ -22,6 +23,7 @@ from tests.support import (
     day,
     frame,
     raw_row,
+    record,
     rows_of,
     silver_row,
     tuples,
@@ -126,7 +128,12 @@ def test_erasure_empties_partitions_and_leaves_the_others_untouched(spark, lake)
     lake.raw.append(raw)
     lake.quarantine.append(raw.withColumn("violations", F.array(F.lit("bad_rating"))))
 
+    # Damaged messages, made up for this test.
+    damaged = [b'{"payload": {"user_id": "7"}}', b'{"payload": "{\\"user_id\\": 7}"}', b"oops"]
+    keep_dead_letters(frame(spark, [record(value, VIEWED) for value in damaged], RECORD), lake)
+
     maintenance.erase_users(lake, [7, 2**40])
+    assert rows_of(lake.dead_letters.read().select("value")) == [(b"oops",)]
     assert data_files(lake.silver.location) == untouched
     for table in (lake.raw, lake.quarantine):
         assert rows_of(table.read().select("event_id")) == [("kept",)]
