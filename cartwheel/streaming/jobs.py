@@ -11,13 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartwheel.operators.parsing import subscribed
 from cartwheel.schema import RECORD
 from cartwheel.scratch import scratch_scope
-from cartwheel.session import (
-    SHUFFLE_PARTITIONS,
-    SMALL_FILE_SCANS,
-    configured,
-    not_yet_set,
-    task_count,
-)
+from cartwheel.session import SHUFFLE_PARTITIONS, configured, not_yet_set, task_count
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.topics import Subscription, Topics
 
@@ -77,7 +71,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
-        with configured(spark, not_yet_set(spark, state_settings | SMALL_FILE_SCANS)):
+        with configured(spark, not_yet_set(spark, state_settings)):
             return writer.start()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.parsing import subscribed
+from cartwheel.session import SMALL_FILE_SCANS, configured, not_yet_set
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.topics import FolderTopics
 from cartwheel.streaming.jobs import UNTIL_CAUGHT_UP, Pace, StreamJob
@@ -46,7 +47,9 @@ class Rehearsal:
 
     def catch_up(self, pace: Pace = UNTIL_CAUGHT_UP) -> None:
         """Start the job from its checkpoint, let it read all that has arrived, and stop it."""
-        self.job.follow(self.topics, self.lake, pace, self.starting).awaitTermination()
+        spark = self.lake.spark
+        with configured(spark, not_yet_set(spark, SMALL_FILE_SCANS)):
+            self.job.follow(self.topics, self.lake, pace, self.starting).awaitTermination()
 
     def crash_before_commit(self) -> None:
         """Start the job and make it fail once it has stored a batch that it hasn't committed."""

@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             **QUICK_ON_TINY_DATA,

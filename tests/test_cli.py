@@ -5,11 +5,13 @@ from decimal import Decimal
 import pytest
 
 from cartwheel.cli import build_parser, main
+from cartwheel.plans.marts import user_totals_table
 from cartwheel.registry import named_queries
-from cartwheel.schema import ORDERED
+from cartwheel.schema import ORDERED, RECORD
+from cartwheel.sources.topics import FolderTopics
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming import views
-from tests.support import at, day, rows_of, silver_row, write_dataset
+from tests.support import at, day, event, frame, record, rows_of, silver_row, write_dataset
 
 
 def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
@@ -43,6 +45,41 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, tmp_path, capsys):
     assert rows_of(report.select("item_id", "orders", "users")) == [(5, 2, 2)]
 
 
+def test_a_damaged_order_is_repaired_and_reaches_the_warehouse(spark, lake, tmp_path, capsys):
+    # An order with a quoted quantity, made up for this test.
+    log = [record(event("view")), record(event("order", ORDERED, quantity="2"))]
+    FolderTopics(spark, str(tmp_path / "topics")).append(frame(spark, log, RECORD))
+    write_dataset(tmp_path, {})
+    (tmp_path / "jdbc.properties").write_text("user=shop\n")
+    warehouse = Warehouse(spark, Warehouse.for_session(spark).url, {"user": "shop"})
+    in_lake = ["--lake", lake.root, "--prefix", lake.prefix]
+    consumer = [*in_lake, "--topic-folder", str(tmp_path / "topics")]
+    catch_up = ["catch-up", str(tmp_path / "checkpoint_offsets.parquet"), *consumer]
+
+    main(catch_up)
+    main(["stage", *in_lake, "--days", "2025-03-03"])
+    assert rows_of(lake.quarantine.read().select("violations")) == [(["bad_order"],)]
+
+    main(["dead-letters", *consumer])
+    main(["redrive", *consumer])
+    main(catch_up)
+    main(["load-log", *consumer, "--only-missing"])
+    main(["compact", *in_lake])
+    printed = capsys.readouterr().out.splitlines()
+    assert {"1 dead letters added", "0 rows appended", "1 partitions compacted"} <= set(printed)
+
+    main(["merge-late", *in_lake, "--first-day", "2025-03-03"])
+    main(["user-totals", *in_lake])
+    assert rows_of(user_totals_table(lake).read().select("events", "revenue")) == [(2, 20)]
+    credentials = ["--jdbc-properties", str(tmp_path / "jdbc.properties")]
+    main(["load-warehouse", *in_lake, "--jdbc-url", warehouse.url, *credentials])
+    quantities = dict(rows_of(warehouse.read("events").select("event_id", "quantity")))
+    assert quantities == {"order": 2, "view": None}
+
+    main(["replay", *in_lake, "--topic-folder", str(tmp_path / "replayed")])
+    assert FolderTopics(spark, str(tmp_path / "replayed")).read().count() == 3
+
+
 def test_the_ingest_defaults():
     args = build_parser().parse_args(["ingest", "--lake", "anywhere", "--kafka", "broker:9092"])
     assert (args.pattern, args.starting) == ("item_.*", "latest")
