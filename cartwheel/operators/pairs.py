@@ -97,10 +97,15 @@ class SharedGroups:
         return _meet_in_tiles(self._ranked.where(~F.col("is_large")), self._ranked, self._tile_size)
 
     def _large_meetings(self, large: DataFrame) -> DataFrame:
-        later_groups = F.slice("groups", F.col("index") + 2, F.size("groups"))
+        """The members that share two large groups. A long list of groups is split among tasks."""
+        size, start = F.size("groups"), F.col("start")
+        starts = F.explode(F.sequence(F.lit(1), size, F.lit(self._tile_size)))
+        firsts = F.posexplode(F.slice("groups", start, self._tile_size)).alias("index", "first")
+        later_groups = F.slice("groups", start + F.col("index") + 1, size)
         overlaps = (
-            large.repartition(task_count(large.sparkSession), "member")
-            .select("member", "groups", F.posexplode("groups").alias("index", "first"))
+            large.withColumn("start", starts)
+            .repartition(task_count(large.sparkSession), "member", "start")
+            .select("*", firsts)
             .select("member", "first", F.explode(later_groups).alias("second"))
             .select("member", F.struct("first", "second").alias("group"))
         )

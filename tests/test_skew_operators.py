@@ -101,8 +101,8 @@ def test_gaps_do_not_depend_on_the_block_size(spark, odd_dir):
     assert_same_rows(offset_gaps(log, block_bits=2), rows_of(offset_gaps(log)))
 
 
-@pytest.mark.parametrize("at_least", [2, 3])
-def test_shared_groups_equal_all_pairs(spark, at_least):
+@pytest.mark.parametrize("at_least, tile_size", [(2, 8), (3, 8), (2, 2)])
+def test_shared_groups_equal_all_pairs(spark, at_least, tile_size):
     draw = random.Random(at_least)
     weights = [1 / (member + 1) for member in range(120)]
     groups = [set(draw.choices(range(120), weights, k=size)) for size in [1, 3, 6] * 20 + [150] * 4]
@@ -111,7 +111,7 @@ def test_shared_groups_equal_all_pairs(spark, at_least):
 
     rows = [(number, member) for number, group in enumerate(groups) for member in group]
     memberships = tuples(spark, rows, "group int, member long")
-    shared = SharedGroups(memberships, at_least, small_group=2, tile_size=8)
+    shared = SharedGroups(memberships, at_least, small_group=2, tile_size=tile_size)
     ends = [F.least("rare.id", "common.id"), F.greatest("rare.id", "common.id")]
     assert_same_rows(shared.pairs().select(*ends, "shared"), expected)
     assert_same_rows(shared.occurrences().groupBy(*ends).count(), expected)
