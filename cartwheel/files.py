@@ -30,11 +30,16 @@ def ensure_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def write_note(spark: SparkSession, location: str, line: str) -> None:
-    """Make one line of text the contents of a file."""
+def write_bytes(spark: SparkSession, location: str, contents: bytes) -> None:
+    """Create or replace a small file."""
     file_system, path = resolve(spark, location)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(f"{line}\n".encode())
+        stream.write(contents)
+
+
+def write_note(spark: SparkSession, location: str, line: str) -> None:
+    """Make one line of text the contents of a file."""
+    write_bytes(spark, location, f"{line}\n".encode())
 
 
 def read_note(spark: SparkSession, location: str) -> str:

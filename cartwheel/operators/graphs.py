@@ -4,15 +4,21 @@ Every pass is a few joins and aggregations, and no node's neighbours are ever ga
 Each pass is stored in the shared folder, so a lost executor costs only the pass under way.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
 from cartwheel.scratch import Snapshot, materialize, snapshot
 from cartwheel.session import task_count
+from cartwheel.shipping import ship_package
 
 _ENDS = ("node", "neighbour")
 _LINKS_PER_SHARD = 100_000
+_LINKS_PER_TASK = 1_000_000
 _MOVING_PERCENT = 75
 
 
@@ -32,16 +38,17 @@ def with_ends(links: DataFrame, values: DataFrame) -> DataFrame:
     return links
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each node of an undirected graph with a `component`: some node it is connected to.
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Label each node of an undirected graph with a `component`: the smallest node it can reach.
 
     In every pass each node merges into whichever of itself and its neighbours has the lowest hash
     (Boegeholz, Brand and Todor, 2020). The graph shrinks by a constant factor each time, so even a
-    long chain takes only logarithmically many passes.
+    long chain takes only logarithmically many passes. Once it is counted to have at most
+    `links_per_task` links, one task merges what is left, which saves many passes over few rows.
     """
     merges = []
     remaining = _counted(links.select(*_ENDS))
-    while remaining.measures["rows"]:
+    while remaining.measures["rows"] > links_per_task:
         seed = F.lit(len(merges))
         ends = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in _ENDS]
         merged = materialize(
@@ -56,12 +63,39 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         remaining = _advance(remaining, _counted(contracted))
 
-    labels = remaining.rows.toDF("node", "component")
+    ship_package(links.sparkSession)
+    rest = remaining.rows.toDF("node", "component")
+    labels = materialize(rest.coalesce(1).mapInArrow(_merge_all, rest.schema))
+    if not merges:
+        return labels
     for merged in reversed(merges):
         labels = lookup(merged, labels.toDF("component", "root"), ["component"], "left").select(
             "node", F.coalesce("root", "component").alias("component")
         )
-    return materialize(labels)
+    labels = materialize(labels)
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup(labels, smallest, ["component"])
+    return materialize(named.select("node", F.col("smallest").alias("component")))
+
+
+def lowest_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Within a task: the lowest index that each of `count` indexes reaches over the given links."""
+    labels = np.arange(count)
+    while len(ones):
+        np.minimum.at(labels, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(further := labels[labels], labels):
+            labels = further
+        is_open = labels[ones] != labels[others]
+        ones, others = labels[ones[is_open]], labels[others[is_open]]
+    return labels
+
+
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        links = pa.concat_batches(batches)
+        nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
+        labels = lowest_reachable(len(nodes), *np.split(ends, 2))
+        yield pa.record_batch([nodes, nodes[labels]], schema=links.schema)
 
 
 def core(links: DataFrame, min_degree: int) -> DataFrame:
