@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.selection import whole_row
 from cartwheel.llm.words import WORD_PATTERN
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import total, with_position, with_preceding
@@ -68,8 +69,7 @@ def mix_sources(
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `mix_sources` decided."""
     copies = mix.groupBy("doc_id", "version").agg(F.sum("copies").cast("int").alias("copies"))
-    whole = F.struct(*(docs[index] for index in range(len(docs.columns))))
-    rows = docs.select(F.col("doc_id").cast("long"), _version(), whole.alias("row"))
+    rows = docs.select(F.col("doc_id").cast("long"), _version(), whole_row(docs))
     # Rows that repeat each other share one count, so one of them stands for all.
     distinct = rows.dropDuplicates(["doc_id", "version"])
     return distinct.join(copies, ["doc_id", "version"]).select(

@@ -8,14 +8,22 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import warc
+from cartwheel.llm import token_shards, warc
+from cartwheel.llm.embedding_dedup import near_duplicate_vectors
 from cartwheel.llm.exact_dedup import exact_duplicates
+from cartwheel.llm.jaccard_join import near_duplicates
+from cartwheel.llm.language_id import fit_language_model, identify_languages
 from cartwheel.llm.line_dedup import remove_repeated_lines
 from cartwheel.llm.mixing import mix_sources
+from cartwheel.llm.packing import pack_pieces, token_pieces
+from cartwheel.llm.substring_dedup import remove_repeated_passages
+from cartwheel.llm.tokens import ID_TYPE, DocumentEncoder, tokenizer_file
 from cartwheel.scratch import ScratchFolder
 
 # Sources in code-point order weigh 3, 1, 2, 3, 1, 2, ... and share one and a half corpora.
 TRAINING_MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
+SEQUENCE_TOKENS = 1024
+END_ID = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -53,3 +61,56 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that differ in white space at most."""
     return exact_duplicates(read_corpus(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are connected by 85% of their four-word shingles."""
+    return near_duplicates(read_corpus(spark, data_dir), shingle_words=4, min_percent=85)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    return remove_repeated_passages(read_corpus(spark, data_dir), min_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that hasn't seen the `held_out` quarter of them."""
+    docs = read_corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    languages = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and offset of every piece of every document."""
+    return packing_report(read_corpus(spark, data_dir))
+
+
+def packing_report(docs: DataFrame) -> DataFrame:
+    """Pack documents into training sequences, carrying each piece's checksum for its ids."""
+    encoder = DocumentEncoder.load(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"), END_ID)
+    pieces = token_pieces(docs, encoder, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token shards, and report each as it is read back."""
+    folder = ScratchFolder(spark, "tokens").path
+    encoder = DocumentEncoder.load(spark, tokenizer_file("word_bpe_49k.json"), END_ID)
+    token_shards.write_token_shards(read_corpus(spark, data_dir), folder, encoder)
+    place = ["file", "file_start"]
+    decoded = token_shards.read_documents(spark, folder).select(
+        *place,
+        "doc_id",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    starts = token_shards.read_index(spark, folder).select(*place, "start")
+    return decoded.join(starts, place).select("doc_id", "start", "n_tokens", "ids_crc32")
