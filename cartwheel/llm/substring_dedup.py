@@ -112,19 +112,20 @@ def _block_pairs(texts: DataFrame, min_words: int, block_words: int) -> DataFram
 
 
 def _index_slices(batches: Batches, min_words: int, block_words: int, buckets: int) -> Output:
-    """Each slice's first occurrences as index entries, and its repeats as finished pairs."""
+    """Index entries from a window's first document in each slice, and pairs for its later ones."""
     for batch in tasks.in_slices(batches, _SLICE_BYTES):
         hashes, counts = Words.of(batch["text"]).windows(min_words)
         ids = np.repeat(batch["doc_id"].to_numpy(), counts)
         blocks = (ranges(0, counts) // block_words).astype(np.int32)
         firsts, kinds = first_occurrences(hashes)
-        hashes = hashes[firsts]
-        yield parcels(
-            "bucket", share_of(hashes, buckets), hashes=hashes, ids=ids[firsts], blocks=blocks[firsts]
-        )
         pairs = _pairs(ids, blocks, firsts[kinds])
         yield pairs | {"bucket": (pairs["doc_id"] + pairs["block"]) % buckets}
 
+        sent = np.flatnonzero(ids == ids[firsts][kinds])
+        sent = sent[first_occurrences(kinds[sent] << 32 | blocks[sent])[0]]
+        entries = {"hashes": hashes[sent], "ids": ids[sent], "blocks": blocks[sent]}
+        yield parcels("bucket", share_of(hashes[sent], buckets), **entries)
+
 
 def _pair_in_bucket(entries: pa.Table) -> Output:
     finished = entries.select(_PAIR_FIELDS).drop_null()
