@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import tasks
 from cartwheel.llm.linking import LINK, components_of, spanning_links, with_component
 from cartwheel.llm.tasks import Batches, Output
+from cartwheel.operators.graphs import lowest_reachable
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import total, with_preceding
 
@@ -35,11 +36,13 @@ def near_duplicate_vectors(
     Equal vectors are merged first. Each pass orders the rest by 64 concatenated sign hashes and
     compares every vector with the next `window`. The number of passes follows from the number of
     vectors, so that a pair right at the threshold is found with a probability of about `recall`.
-    The verified links of all passes together give the components.
+    The verified links of all passes together give the groups.
 
-    A window can't hold all of a larger group, so the links within each component are then counted
-    exactly. Members within half the threshold's angle of its centre are all linked with each other
-    and need no comparing. The others are compared in tiles of `block_vectors`; no pair is listed.
+    A window can't hold all of a larger group, and such a crowd can keep an outsider from its one
+    partner. So outsiders near a crowd join its group on trial, and the links within each group are
+    then found exactly. Members within half the threshold's angle of its centre are all linked with
+    each other and need no comparing. The others are compared with the group in tiles of
+    `block_vectors`, which report counts and one link per vector, never all pairs.
 
     Returns per id: vec_id, n_links, component_id (its smallest id) and kept. A vector that is null,
     empty, zero or has a null or non-finite component has no links, and vectors of different lengths
@@ -61,9 +64,11 @@ def near_duplicate_vectors(
     )
     points, passes = stored.rows, passes_needed(stored.measures["count"], min_cosine, window, recall)
 
-    links = _window_links(points, min_cosine, window, passes, seed)
-    components = components_of(links.distinct(), "point")
-    counts = _link_counts(points.join(components, "point"), min_cosine, block_vectors)
+    ties = _window_ties(points, min_cosine, window, passes, seed)
+    groups = components_of(ties.distinct(), "point").toDF("point", "group")
+    found = tasks.store(_links_in_groups(points.join(groups, "point"), min_cosine, block_vectors))
+    counts = found.rows.groupBy("point").agg(F.sum("alike").alias("alike"))
+    components = components_of(found.rows.select("point", "root").toDF("one", "other"), "point")
     judged = with_component(points, components, "point").join(counts, "point", "left")
     component = F.coalesce("component_id", "vec_id")
     return lookup(rows, judged, ["vector"], "left").select(
@@ -93,7 +98,7 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _window_links(
+def _window_ties(
     points: DataFrame, min_cosine: float, window: int, passes: int, seed: int
 ) -> DataFrame:
     """Rank bare keys in each pass's order, then send the vectors to overlapping blocks of ranks."""
@@ -137,46 +142,48 @@ def _keys(batches: Batches, passes: int, seed: int) -> Output:
 
 def _compare_neighbours(block: pa.Table, min_cosine: float, window: int) -> Output:
     block = block.sort_by("rank")
-    matrix, pairs = _unit_rows(block["vector"]), []
+    matrix, pairs, are_links = _unit_rows(block["vector"]), [], []
+    twice_the_angle = 2 * min_cosine**2 - 1
     for start in range(0, len(matrix), window):
         cosines = matrix[start : start + window] @ matrix[start : start + 2 * window].T
-        close = np.argwhere(cosines >= min_cosine - _ROUNDING) + start
-        apart = close[:, 1] - close[:, 0]
-        pairs.append(close[(apart > 0) & (apart <= window)])
-    yield spanning_links(block["point"].to_numpy(), *np.concatenate(pairs).T)
+        is_near = np.tril(np.triu(cosines >= twice_the_angle - _ROUNDING, 1), window)
+        pairs.append(np.argwhere(is_near) + start)
+        are_links.append(cosines[is_near] >= min_cosine - _ROUNDING)
+    pairs, is_link = np.concatenate(pairs), np.concatenate(are_links)
+    is_crowded = 2 * np.bincount(pairs[is_link].ravel(), minlength=len(matrix)) >= window
+    ties = pairs[is_link | is_crowded[pairs].any(axis=1)]
+    yield spanning_links(block["point"].to_numpy(), *ties.T)
 
 
-def _link_counts(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
-    """For each point of a component, in `alike`, how many of its vectors are within the threshold."""
+def _links_in_groups(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """Rows (point, alike, root): some of the vectors within the threshold, and one it reaches."""
     members = tasks.store(_with_core(members, min_cosine)).rows
     is_core = F.col("is_core")
-    shapes = members.groupBy("component_id").agg(
+    shapes = members.groupBy("group").agg(
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(is_core, F.col("point"))).alias("core_root"),
         F.ceil(F.count_if(is_core) / block_vectors).alias("core_blocks"),
         F.ceil(F.count_if(~is_core) / block_vectors).alias("rim_blocks"),
     )
-    members = lookup(members, shapes, ["component_id"])
+    members = lookup(members, shapes, ["group"])
 
     # The rim's blocks are numbered first. They meet all blocks, and the core's meet only them.
     rim, core, spread = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("point")
     block = F.when(is_core, rim + F.pmod(spread, core)).otherwise(F.pmod(spread, rim))
     others = F.sequence(F.lit(0), F.when(is_core, rim).otherwise(rim + core) - 1)
-    visits = members.where(rim > 0).select(
-        "component_id",
-        "point",
-        "copies",
-        "vector",
-        block.alias("block"),
-        F.explode(others).alias("other"),
+    visits = (
+        members.where(rim > 0)
+        .select("group", "point", "copies", "vector", block.alias("block"), F.explode(others))
+        .withColumnRenamed("col", "other")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
     compared = tasks.map_groups(
-        visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}),
-        ["component_id", "low", "high"],
-        partial(_count_in_tile, min_cosine=min_cosine),
-        "point long, alike long",
+        visits,
+        ["group", "low", "high"],
+        partial(_compare_tile, min_cosine=min_cosine),
+        "point long, alike long, root long",
     )
-    within_core = members.where(is_core).select("point", "core_copies")
-    return compared.union(within_core).groupBy("point").agg(F.sum("alike").alias("alike"))
+    return compared.union(members.where(is_core).select("point", "core_copies", "core_root"))
 
 
 def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -185,16 +192,16 @@ def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
     scales = F.array_repeat(largest, F.size("vector"))
     scaled = members.withColumn("scaled", F.zip_with("vector", scales, lambda value, by: value / by))
     centres = (
-        scaled.select("component_id", F.posexplode("scaled"))
-        .groupBy("component_id", "pos")
+        scaled.select("group", F.posexplode("scaled"))
+        .groupBy("group", "pos")
         # Exact sums, so that every attempt finds the same centre.
         .agg(F.sum((F.col("col") * 2**20).cast("long")).cast("double").alias("value"))
-        .groupBy("component_id")
+        .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias("centre"))
     )
     lengths = F.sqrt(_dot("scaled", "scaled") * _dot("centre", "centre"))
     is_core = _dot("scaled", "centre") > (math.sqrt((1 + min_cosine) / 2) + 1e-9) * lengths
-    return lookup(scaled, centres, ["component_id"]).select(
+    return lookup(scaled, centres, ["group"]).select(
         *members.columns, is_core.alias("is_core")
     )
 
@@ -203,11 +210,13 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def _count_in_tile(tile: pa.Table, min_cosine: float) -> Output:
-    matrix, copies = _unit_rows(tile["vector"]), tile["copies"].to_numpy()
-    blocks, others = tile["block"].to_numpy(), tile["other"].to_numpy()
+def _compare_tile(tile: pa.Table, min_cosine: float) -> Output:
+    matrix, points = _unit_rows(tile["vector"]), tile["point"].to_numpy()
+    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    is_link = matrix[low] @ matrix[high].T >= min_cosine - _ROUNDING
     alike = np.zeros(len(tile), np.int64)
-    for other in np.unique(others):
-        cosines = matrix[others == other] @ matrix[blocks == other].T
-        alike[others == other] = (cosines >= min_cosine - _ROUNDING) @ copies[blocks == other]
-    yield {"point": tile["point"].to_numpy(), "alike": alike}
+    alike[low], alike[high] = is_link @ copies[high], copies[low] @ is_link
+    ones, others = np.nonzero(is_link)
+    roots = lowest_reachable(len(tile), low[ones], high[others])
+    yield {"point": points, "alike": alike, "root": points[roots]}
