@@ -101,6 +101,7 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     The targets are smoothed as in Platt scaling, or examples without errors would drive it to 0.
     """
     examples, classes = logits.shape
-    targets = (np.eye(classes)[labels] * examples + 1) / (examples + classes)
+    doubt = 1 / (examples + 2)
+    targets = np.where(np.eye(classes, dtype=bool)[labels], 1 - doubt, doubt / max(classes - 1, 1))
     losses = [-(targets * log_softmax(logits / each)).sum() for each in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])

@@ -78,7 +78,7 @@ def _parse_record(first_line: bytes, stream: BinaryIO) -> dict[str, Any]:
     headers, name = {}, ""
     while line := stream.readline().rstrip(b"\r\n"):
         if line[:1].isspace() and name:
-            headers[name] += b" " + line.strip()
+            headers[name] = (headers[name] + b" " + line.strip()).lstrip()
         else:
             label, _, value = line.partition(b":")
             headers[name := label.lower()] = value.strip()
