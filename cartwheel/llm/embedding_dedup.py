@@ -62,7 +62,8 @@ def near_duplicate_vectors(
         distinct.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")),
         count=F.count("*"),
     )
-    points, passes = stored.rows, passes_needed(stored.measures["count"], min_cosine, window, recall)
+    points = stored.rows
+    passes = passes_needed(stored.measures["count"], min_cosine, window, recall)
 
     ties = _window_ties(points, min_cosine, window, passes, seed)
     groups = components_of(ties.distinct(), "point").toDF("point", "group")
@@ -190,7 +191,7 @@ def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
     """Add `is_core`: whether a member lies within half the threshold's angle of the mean."""
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
     scales = F.array_repeat(largest, F.size("vector"))
-    scaled = members.withColumn("scaled", F.zip_with("vector", scales, lambda value, by: value / by))
+    scaled = members.withColumn("scaled", F.zip_with("vector", scales, lambda a, b: a / b))
     centres = (
         scaled.select("group", F.posexplode("scaled"))
         .groupBy("group", "pos")

@@ -171,7 +171,8 @@ def _links_to_typical(candidates: DataFrame, min_percent: int) -> DataFrame:
         .where(F.col("one") != F.col("other"))
     )
     for end in ("one", "other"):
-        pairs = lookup(pairs, candidates.select("doc_id", "shingles").toDF(end, f"{end}_set"), [end])
+        sets = candidates.select("doc_id", "shingles").toDF(end, f"{end}_set")
+        pairs = lookup(pairs, sets, [end])
     common = F.size(F.array_intersect("one_set", "other_set")).cast("long")
     both = F.size("one_set").cast("long") + F.size("other_set")
     return pairs.where((100 + min_percent) * common >= min_percent * both).select("one", "other")

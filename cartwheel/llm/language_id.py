@@ -52,7 +52,8 @@ def fit_language_model(
     if not tally:
         return model
 
-    sample = _sample(labelled, {language: texts for language, _, texts in tally}, examples_per_language)
+    distinct_texts = {language: texts for language, _, texts in tally}
+    sample = _sample(labelled, distinct_texts, examples_per_language)
     is_kept_back = F.col("rank") % _CALIBRATE_EVERY == 0
     sample = tasks.store(sample, fitted=F.count_if(~is_kept_back))
     shares = max(math.ceil(sample.measures["fitted"] / _EXAMPLES_PER_TASK), 1)
@@ -124,7 +125,12 @@ def _sample(labelled: DataFrame, distinct_texts: dict[str, int], limit: int) ->
 
 
 def _mean_change(
-    examples: DataFrame, model: LanguageModel, ftrl: Ftrl, state: np.ndarray, shares: int, epoch: int
+    examples: DataFrame,
+    model: LanguageModel,
+    ftrl: Ftrl,
+    state: np.ndarray,
+    shares: int,
+    epoch: int,
 ) -> np.ndarray:
     start = examples.sparkSession.sparkContext.broadcast((model.idf, state))
     turn = F.xxhash64("label", "rank", F.lit(epoch))

@@ -89,7 +89,7 @@ def remove_repeated_lines(
         .where(F.col("documents") >= min_documents)
     )
     is_spared = F.lit(keep_first) & (place == F.col("first"))
-    lines = F.when(is_spared, F.array_remove("lines", F.col("first.line"))).otherwise(F.col("lines"))
+    lines = F.array_remove("lines", F.when(is_spared, F.col("first.line")).otherwise(-1))
     dropped = (
         lookup(suspects, repeated, ["key"])
         .groupBy(*_DOCUMENT)

@@ -71,7 +71,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into (sequence_id, ids, doc_ids, offsets); offsets mark the documents."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["ids"], F.lit(b""), lambda done, more: F.concat(done, more)).alias("ids"),
+        F.aggregate(pieces["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )

@@ -92,7 +92,7 @@ def write_token_shards(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's doc_id, file, file_start, n_tokens and `start` among all ids of the corpus."""
+    """Each document's doc_id, file, file_start, n_tokens and `start` in the whole corpus."""
     return spark.read.parquet(f"{folder}/_index/documents")
 
 
@@ -131,13 +131,15 @@ def read_excerpts(requests: DataFrame, folder: str) -> DataFrame:
     reads = queued.groupBy("file", F.floor(F.col("turn") / _REQUESTS_PER_READ)).agg(
         F.collect_list(F.array(*names, start, end)).alias("wanted")
     )
-    shards = lookup(reads.select("file", "wanted"), read_files(spark, folder, f"*{_SUFFIX}"), ["file"])
+    files = read_files(spark, folder, f"*{_SUFFIX}")
+    shards = lookup(reads.select("file", "wanted"), files, ["file"])
     return tasks.map_batches(shards, expand, "doc_id long, offset long, length long, ids binary")
 
 
 def _layout(terminals: int, documents: int, rules: int, symbols: int) -> list[tuple]:
     kind = symbol_type(terminals)
-    return [("<i8", documents), ("<u4", documents), ("<u4", rules), (kind, 2 * rules), (kind, symbols)]
+    tables = [("<i8", documents), ("<u4", documents), ("<u4", rules)]
+    return [*tables, (kind, 2 * rules), (kind, symbols)]
 
 
 def _shards(batches: Batches, encoder: DocumentEncoder, shard_tokens: int) -> Output:
@@ -180,7 +182,9 @@ def _index_of(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id long, file string, file_start long, n_tokens long",
     )
     places = tasks.store(places).rows
-    files = places.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size"))
+    files = places.groupBy("file").agg(
+        F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size")
+    )
     ahead = with_position(files, [F.col("first")], ahead=total(F.col("size")))
     start = (F.col("ahead") + F.col("file_start")).alias("start")
     return places.join(ahead, "file").select(*places.columns, start)

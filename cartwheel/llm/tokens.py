@@ -64,7 +64,7 @@ class DocumentEncoder:
         return cls(shared, end_id, id_count, np.array_equal(in_words, whole))
 
     def encode(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Within a task: for each slice of (doc_id, text), its doc_ids, all ids, and their offsets."""
+        """Within a task: each slice of (doc_id, text) as doc_ids, token ids and their offsets."""
         tokenizer, known = _parsed(self.definition.value), {}
         for batch in in_slices(batches, _SLICE_BYTES):
             if len(known) * _CACHE_ENTRY_BYTES > _CACHE_BYTES:
