@@ -1,7 +1,8 @@
 """Forecasting each category's daily demand from its level, its trend and the day of the week."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,74 +10,101 @@ from pyspark.sql import functions as F
 from cartwheel.functions.money import is_order, sum_or_zero
 from cartwheel.operators.tallies import union_all
 from cartwheel.schema import CATEGORIES
-from cartwheel.scratch import snapshot
+from cartwheel.scratch import materialize, snapshot
 
 # A category's own weekly pattern counts as much as the shop's once it rests on this many units.
 _PATTERN_UNITS = 5_000
+# A longer time without any order means that the shop wasn't trading, not that demand was nil.
+_LONGEST_LULL = dt.timedelta(days=14)
 
 
 def forecast_demand(
     events: DataFrame,
     cutoff: dt.date,
     days: int = 7,
-    history_days: int = 56,
+    half_life_days: float = 56,
     categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """The units ordered per category on each of `days` from `cutoff` on, and their forecast.
 
-    The demand of the `history_days` before is divided by a weekday factor, and a line is fitted to
-    what is left. Its slope is discounted by its own uncertainty, so that noise in a small category
-    isn't projected forward as growth. All windows here span one row per category and day.
+    Every earlier order counts, with a weight that halves every `half_life_days`. Daily demand is
+    divided by a weekday factor, and a weighted line is fitted to what is left. Its slope is
+    discounted by its own uncertainty, so that noise in a small category isn't projected forward as
+    growth. All windows here span one row per category and day.
     """
     day = F.datediff("date", F.lit(cutoff))
-    period = (cutoff - dt.timedelta(days=history_days), cutoff + dt.timedelta(days=days - 1))
-    past = F.when(day < 0, F.col("actual_units"))
-    demand = _daily_demand(events, cutoff, period, categories)
-    demand = demand.withColumn("factor", _weekday_factor(demand, past))
+    demand = _daily_demand(events, cutoff, days, categories)
+    latest_day = F.max(F.when(day < 0, day)).over(Window.partitionBy("category"))
+    demand = demand.withColumn(
+        "weight", F.when(day < 0, F.pow(2.0, (day - latest_day) / half_life_days))
+    )
+    demand = materialize(demand.withColumn("factor", _weekday_factor(demand)))
 
-    def line(statistic: Callable[[Column, Column], Column]) -> Column:
-        adjusted = F.try_divide(past, F.col("factor"))
-        return statistic(adjusted, day).over(Window.partitionBy("category"))
+    adjusted = F.try_divide("actual_units", "factor")
+    centred = demand.withColumn("weight", F.when(adjusted.isNotNull(), F.col("weight"))).select(
+        "*",
+        _mean(adjusted, "category").alias("level"),
+        (day - _mean(day, "category")).alias("lead"),
+    )
+    lead, excess = F.col("lead"), adjusted - F.col("level")
+    moments = centred.select(
+        "*",
+        _mean(lead * excess, "category").alias("covariance"),
+        _mean(lead * lead, "category").alias("day_variance"),
+        _mean(excess * excess, "category").alias("unit_variance"),
+        F.try_divide(
+            F.sum("weight").over(Window.partitionBy("category")), _mean(F.col("weight"), "category")
+        ).alias("effective_days"),
+    )
 
+    fitted_slope = F.try_divide("covariance", "day_variance")
+    explained = F.try_divide(fitted_slope * F.col("covariance"), "unit_variance")
     # The reciprocal of the slope's squared t statistic.
-    doubt = F.try_divide(1 - line(F.regr_r2), line(F.regr_r2) * (line(F.regr_count) - 2))
-    slope = F.zeroifnull(line(F.regr_slope) * F.greatest(1 - doubt, F.lit(0)))
-    level = line(F.regr_avgy) + slope * (day - line(F.regr_avgx))
-    forecast = F.greatest(level * F.col("factor"), F.lit(0.0))
-    fitted = demand.select("category", "date", "actual_units", forecast.alias("forecast_units"))
-    return fitted.where(day >= 0)
+    freedom = F.greatest(F.col("effective_days") - 2, F.lit(0))
+    doubt = F.try_divide(1 - explained, explained * freedom)
+    slope = F.zeroifnull(fitted_slope * F.greatest(1 - doubt, F.lit(0)))
+    forecast = F.greatest((F.col("level") + slope * lead) * F.col("factor"), F.lit(0.0))
+    return moments.where(day >= 0).select(
+        "category", "date", "actual_units", forecast.alias("forecast_units")
+    )
 
 
 def _daily_demand(
-    events: DataFrame, cutoff: dt.date, period: tuple[dt.date, dt.date], categories: Sequence[str]
+    events: DataFrame, cutoff: dt.date, days: int, categories: Sequence[str]
 ) -> DataFrame:
-    """Units per category and date, with zeros, from the period's first order to its end."""
+    """Units per category and date, with zeros, for every trading day and the days to forecast."""
+    end = cutoff + dt.timedelta(days=days)
     ordered = snapshot(
-        events.where(is_order() & F.col("category").isin(*categories))
-        .where(F.col("date").between(*period))
+        events.where(is_order() & F.col("category").isin(*categories) & (F.col("date") < end))
         .groupBy("category", "date")
         .agg(F.sum("quantity").alias("units")),
-        first_day=F.least(F.min("date"), F.lit(cutoff)),
+        dates=F.collect_set(F.when(F.col("date") < cutoff, F.col("date"))),
     )
-    dates = F.sequence(F.lit(ordered.measures["first_day"]), F.lit(period[1]))
+    gaps = itertools.pairwise([*sorted(ordered.measures["dates"]), cutoff])
+    stretches = [(first, until) for first, until in gaps if until - first <= _LONGEST_LULL]
     calendar = (
-        events.sparkSession.range(1)
-        .select(F.explode(F.lit(list(categories))).alias("category"))
-        .withColumn("date", F.explode(dates))
+        events.sparkSession.createDataFrame([*stretches, (cutoff, end)], "first date, until date")
+        .select(F.explode(F.sequence("first", F.date_sub("until", 1))).alias("date"))
+        .withColumn("category", F.explode(F.lit(list(categories))))
     )
     by_day = union_all([ordered.rows, calendar]).groupBy("category", "date")
     demand = by_day.agg(sum_or_zero("units").alias("actual_units"))
     return demand.withColumn("weekday", F.weekday("date"))
 
 
-def _weekday_factor(demand: DataFrame, past: Column) -> Column:
+def _weekday_factor(demand: DataFrame) -> Column:
     """A weekday's demand relative to the mean: the category's own, blended with the shop's."""
-
-    def mean_by(*keys: str) -> Column:
-        return F.avg(past).over(Window.partitionBy(*keys))
-
-    shop = F.try_divide(mean_by("weekday"), demand.select(F.avg(past)).scalar())
-    own = F.try_divide(mean_by("category", "weekday"), mean_by("category"))
-    volume = F.abs(F.sum(past).over(Window.partitionBy("category")))
+    units = F.col("actual_units")
+    weighted = F.sum(F.col("weight") * units)
+    overall = demand.select(F.try_divide(weighted, F.sum("weight"))).scalar()
+    shop = F.try_divide(_mean(units, "weekday"), overall)
+    own = F.try_divide(_mean(units, "category", "weekday"), _mean(units, "category"))
+    volume = F.abs(weighted.over(Window.partitionBy("category")))
     blended = shop + (own - shop) * volume / (volume + _PATTERN_UNITS)
     return F.coalesce(blended, shop, F.lit(1.0))
+
+
+def _mean(value: Column, *keys: str) -> Column:
+    """The mean by `weight` over the rows with the same keys."""
+    group = Window.partitionBy(*keys)
+    return F.try_divide(F.sum(F.col("weight") * value).over(group), F.sum("weight").over(group))
