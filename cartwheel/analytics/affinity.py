@@ -11,6 +11,9 @@ from cartwheel.operators.ranking import top_per_group
 from cartwheel.operators.tallies import union_all
 from cartwheel.schema import LIKED, ORDERED, SAVED, VIEWED
 from cartwheel.scratch import materialize, snapshot
+from cartwheel.session import task_count
+
+_CHOICES_PER_STEP = 10
 
 
 def basket_contents(events: DataFrame) -> DataFrame:
@@ -50,38 +53,43 @@ def frequent_sets(events: DataFrame, min_baskets: int = 3) -> DataFrame:
     make a larger one if they share enough baskets. That is the search for pairs again, with each
     stem's baskets as the groups, so a huge basket is never expanded or held in one row.
 
-    The result itself has 2**n sets for any n items that keep recurring together. If one account
-    fills huge baskets day after day, leave its events out or raise `min_baskets`.
+    An item that is in every basket of a set doesn't make a larger set of its own. It is noted as
+    optional for that set and all that grow from it (Borgelt, 2012), and the choices among optional
+    items are listed last, without their baskets. So n items that always come together cost little
+    beyond the 2**n rows of their result.
     """
     contents = basket_contents(events)
-    no_stem = F.array().cast("array<long>")
-    levels = [contents.select("group", _item_set(no_stem, F.col("member")))]
-    while True:
-        stem = F.array_append("rare.id.stem", F.col("rare.id.item"))
-        grown = SharedGroups(levels[-1], min_baskets).occurrences()
-        level = snapshot(
-            grown.select(
-                F.struct("group", "rare.id.item").alias("group"),
-                _item_set(stem, F.col("common.id.item")),
-            ),
-            rows=F.count("*"),
+    nothing = F.array().cast("array<long>")
+    level = contents.select("group", _item_set(nothing, nothing, F.col("member")))
+    is_implied = F.col("shared") == F.col("rare.degree")
+    found = []
+    while not found or not level.isEmpty():
+        search = SharedGroups(level, min_baskets)
+        implied = (
+            search.pairs()
+            .where(is_implied)
+            .groupBy(F.col("rare.id").alias("member"))
+            .agg(F.sort_array(F.collect_list("common.id.item")).alias("implied"))
         )
-        if not level.measures["rows"]:
-            break
-        levels.append(level.rows)
-
-    items = F.sort_array(F.array_append("member.stem", F.col("member.item")))
-    return (
-        union_all(level.select("member") for level in levels)
-        .groupBy("member")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-        .select(
-            F.array_join(items.cast("array<string>"), ",").alias("item_set"),
-            F.size(items).alias("set_size"),
-            "baskets",
-            (F.col("baskets") / _basket_count(contents)).alias("support"),
+        items = F.array_append("member.stem", F.col("member.item"))
+        optional = F.concat("member.optional", F.coalesce("implied", nothing))
+        frequent = level.groupBy("member").count().where(F.col("count") >= min_baskets)
+        sets = frequent.join(implied, "member", "left").select(items, optional, "count")
+        found.append(sets.toDF("items", "optional", "baskets"))
+
+        grown = search.occurrences(~is_implied).withColumn("member", F.col("rare.id"))
+        level = materialize(
+            lookup(grown, implied, ["member"], "left").select(
+                F.struct("group", "member.item").alias("group"),
+                _item_set(items, optional, F.col("common.id.item")),
+            )
         )
+
+    return _with_every_choice(union_all(found)).select(
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_set"),
+        F.size("items").alias("set_size"),
+        "baskets",
+        (F.col("baskets") / _basket_count(contents)).alias("support"),
     )
 
 
@@ -101,29 +109,20 @@ def look_alike_users(events: DataFrame, min_percent: int = 30, min_items: int =
     """All pairs of users whose viewed items have a Jaccard index of at least `min_percent`.
 
     Prefix filtering (Wang, Li and Feng, 2012) finds them without missing any. Two users who must
-    share n items still share two after each sets aside their n - 2 most popular ones. Best
-    sellers, which would link everybody, thus drop out of the search for candidates.
+    share n items still share two after each sets aside their n - 2 most popular ones. Best sellers,
+    which would link everybody, thus drop out of the search for candidates. Where some remain, users
+    are matched on them only if their sizes and the items they have left allow enough overlap.
     """
     if min_percent * 2 * min_items <= 100 + min_percent:
         raise ValueError("These thresholds would let a single shared item make two users alike.")
-
-    def overlap_needed(size: Column, other_size: Column) -> Column:
-        return F.ceil(min_percent * (size + other_size) / (100 + min_percent))
-
     histories = _histories_by_rarity(events, min_items)
-    size = F.col("user.size")
-    smallest_partner = F.greatest(F.ceil(size * min_percent / 100), F.lit(min_items))
-    is_searched = F.col("rarer") < size - overlap_needed(size, smallest_partner) + 2
-    searched = histories.where(is_searched).select(
-        F.col("item_id").alias("group"), F.col("user").alias("member")
-    )
 
     # Shared items that the search didn't see are all among the ones that one of the two set aside.
     set_aside = [F.col(f"{side}.id.size") - F.col(f"{side}.degree") for side in ("rare", "common")]
     short, long = F.col("short"), F.col("long")
-    needed = overlap_needed(short["size"], long["size"])
+    needed = F.ceil(min_percent * (short["size"] + long["size"]) / (100 + min_percent))
     candidates = (
-        SharedGroups(searched)
+        _prefix_search(histories, min_percent, min_items)
         .pairs()
         .withColumn("short", F.least("rare.id", "common.id"))
         .withColumn("long", F.greatest("rare.id", "common.id"))
@@ -147,6 +146,22 @@ def look_alike_users(events: DataFrame, min_percent: int = 30, min_items: int =
     )
 
 
+def _prefix_search(histories: DataFrame, min_percent: int, min_items: int) -> SharedGroups:
+    """The search for users whose second shared item comes early enough in both their histories."""
+    size = F.col("user.size")
+    most_shared = size - F.col("rarer") + 1
+    largest_partner = F.floor(most_shared * (100 + min_percent) / min_percent) - size
+    smallest_partner = F.greatest(F.ceil(size * min_percent / 100), F.lit(min_items))
+    searched = histories.where(largest_partner >= smallest_partner).select(
+        F.col("item_id").alias("group"),
+        F.col("user").alias("member"),
+        F.struct(size.alias("size"), largest_partner.alias("reach")).alias("kind"),
+    )
+    return SharedGroups(
+        searched, may_meet=lambda a, b: (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
+    )
+
+
 def _histories_by_rarity(events: DataFrame, min_items: int) -> DataFrame:
     """Each `user`, as (size, user_id), with each viewed item and how many of theirs are `rarer`."""
     views = materialize(events.where(is_type(VIEWED)).select("user_id", "item_id").distinct())
@@ -166,8 +181,23 @@ def _memberships(events: DataFrame, group: Column, member: Column) -> DataFrame:
     return materialize(events.select(group.alias("group"), member.alias("member")).distinct())
 
 
-def _item_set(stem: Column, item: Column) -> Column:
-    return F.struct(stem.alias("stem"), item.alias("item")).alias("member")
+def _item_set(stem: Column, optional: Column, item: Column) -> Column:
+    fields = stem.alias("stem"), optional.alias("optional"), item.alias("item")
+    return F.struct(*fields).alias("member")
+
+
+def _with_every_choice(sets: DataFrame) -> DataFrame:
+    """Each set's `items` with every subset of its `optional` ones, a few at a time."""
+    stored = snapshot(sets, most=F.zeroifnull(F.max(F.size("optional"))))
+    sets = stored.rows
+    for first in range(1, stored.measures["most"] + 1, _CHOICES_PER_STEP):
+        some = F.slice("optional", first, _CHOICES_PER_STEP)
+        choices = F.sequence(F.lit(0), F.pow(2.0, F.size(some)).cast("int") - 1)
+        chosen = F.filter(some, lambda _, index: F.getbit("choice", index) == 1)
+        spread = sets.repartition(task_count(sets.sparkSession), "items") if first > 1 else sets
+        sets = spread.withColumn("choice", F.explode(choices))
+        sets = sets.withColumn("items", F.concat("items", chosen))
+    return sets
 
 
 def _basket_count(contents: DataFrame) -> Column:

@@ -10,12 +10,18 @@ than that member has groups. Each pair is found from its higher-ranked, *common*
 - Its large groups are never expanded. A member has at most the square root of all memberships of
   them, so they fit an array, and a pair's shared large groups are an array intersection.
 - Members that share only large groups are matched on two of them at once, so that every match is
-  a pair that does share two groups.
+  a pair that does share two groups. But where many large groups hold the same members, a pair would
+  match once for every two of them. So both costs are counted for each member before any pair is
+  made, and a member for which it is cheaper meets in its large groups directly too.
 
-Nothing is capped or sampled, and both joins are cut into tiles so that no task gets a whole group.
+No member therefore meets more often than in a plain self-join. Nothing is capped or sampled, and
+both joins are cut into tiles so that no task gets a whole group.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
@@ -30,15 +36,25 @@ class SharedGroups:
 
     `memberships` is read three times. Groups of up to `small_group` members never count as large,
     since meeting directly is cheaper for them. `tile_size` is how many members a tile holds.
+
+    A caller that needs only some pairs can spare the others. It adds a column `kind` and passes
+    `may_meet`. Members are then matched on two large groups only if that holds for the lesser of
+    the kinds that each has in them. It is asked once per member and kind, not once per pair.
     """
 
     def __init__(
-        self, memberships: DataFrame, at_least: int = 2, small_group: int = 32, tile_size: int = 256
+        self,
+        memberships: DataFrame,
+        at_least: int = 2,
+        small_group: int = 32,
+        tile_size: int = 256,
+        may_meet: Callable[[Column, Column], Column] | None = None,
     ) -> None:
         if at_least < 2:
             raise ValueError(f"at_least must be 2 or more: {at_least}")
         self._at_least = at_least
         self._tile_size = tile_size
+        self._may_meet = may_meet(F.col("kind"), F.col("other_kind")) if may_meet else F.lit(True)
 
         # Numbers shuffle and intersect much faster than composite keys do.
         groups = materialize(_sizes(memberships).withColumn("id", F.monotonically_increasing_id()))
@@ -49,6 +65,7 @@ class SharedGroups:
                 F.col("id").alias("group"),
                 "size",
                 F.struct("degree", F.col("member").alias("id")).alias("member"),
+                (F.col("kind") if may_meet else F.lit(0)).alias("kind"),
                 (F.col("size") > F.greatest("degree", F.lit(small_group))).alias("is_large"),
             ),
             has_large=F.bool_or("is_large"),
@@ -58,59 +75,98 @@ class SharedGroups:
 
     def pairs(self) -> DataFrame:
         """Each pair once: `rare` and `common`, both structs of (degree, id), and `shared`."""
-        return self._counted().select(*_PAIR, "shared")
+        return self._counted.select(*_PAIR, "shared")
 
-    def occurrences(self) -> DataFrame:
-        """Each pair once for every group that its members share, with a number for that `group`."""
-        counted = materialize(self._counted())
+    def occurrences(self, is_wanted: Column | None = None) -> DataFrame:
+        """Each wanted pair once for every group that it shares, with a number for that `group`."""
+        counted = self._counted if is_wanted is None else self._counted.where(is_wanted)
         direct = lookup(self._direct_meetings(), counted.select(*_PAIR), _PAIR)
         if not self._has_large:
             return direct
         return direct.unionByName(counted.select(*_PAIR, F.explode("large_groups").alias("group")))
 
-    def _counted(self) -> DataFrame:
-        meetings = self._direct_meetings()
+    def meetings(self) -> DataFrame:
+        """A row for every time that two members are brought together: the cost of the search."""
         if not self._has_large:
-            counted = meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
-            return counted.where(F.col("shared") >= self._at_least)
+            return self._direct_meetings()
+        hosts = self._invitations.join(self._matching_hosts, "member", "left_semi")
+        guests = self._invitations.where("is_own_class")
+        matches = _meet_in_tiles(hosts.where("may_meet"), guests, self._tile_size).drop("group")
+        return self._direct_meetings().unionByName(matches, allowMissingColumns=True)
 
-        large = (
+    @cached_property
+    def _counted(self) -> DataFrame:
+        counted = self.meetings().groupBy(*_PAIR).agg(F.count("group").alias("shared"))
+        if self._has_large:
+            for side, members in zip(_PAIR, (self._large, self._matching_hosts)):
+                groups = members.select("member", "groups.group").toDF(side, f"{side}_groups")
+                counted = lookup(counted, groups, [side], "left")
+            both = F.array_intersect("rare_groups", "common_groups")
+            shared = F.col("shared") + F.zeroifnull(F.array_size(both))
+            counted = counted.select(*_PAIR, shared.alias("shared"), both.alias("large_groups"))
+        return materialize(counted.where(F.col("shared") >= self._at_least))
+
+    def _direct_meetings(self) -> DataFrame:
+        hosts = self._ranked.where(~F.col("is_large"))
+        if self._has_large:
+            others = self._ranked.join(self._matching_hosts, "member", "left_anti")
+            hosts = hosts.unionByName(others.where("is_large"))
+        return _meet_in_tiles(hosts, self._ranked, self._tile_size)
+
+    @cached_property
+    def _large(self) -> DataFrame:
+        """Each member's large `groups`, and the `direct_cost` of meeting in them."""
+        return materialize(
             self._ranked.where("is_large")
             .groupBy("member")
-            .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("group", "kind"))).alias("groups"),
+                F.sum("size").alias("direct_cost"),
+            )
         )
-        counted = (
-            meetings.unionByName(self._large_meetings(large), allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(F.count("group").alias("direct"))
-        )
-        for side in _PAIR:
-            counted = lookup(counted, large.toDF(side, f"{side}_groups"), [side], "left")
-        return (
-            counted.withColumn("large_groups", F.array_intersect("rare_groups", "common_groups"))
-            .withColumn("shared", F.col("direct") + F.zeroifnull(F.array_size("large_groups")))
-            .where(F.col("shared") >= self._at_least)
-            .select(*_PAIR, "shared", "large_groups")
-        )
-
-    def _direct_meetings(self) -> DataFrame:
-        return _meet_in_tiles(self._ranked.where(~F.col("is_large")), self._ranked, self._tile_size)
 
-    def _large_meetings(self, large: DataFrame) -> DataFrame:
-        """The members that share two large groups. A long list of groups is split among tasks."""
+    @cached_property
+    def _matching_hosts(self) -> DataFrame:
+        """The rows of `_large` for which matching on two groups is the cheaper way."""
+        visits = self._invitations.where("may_meet")
+        costs = visits.groupBy("member").agg(F.sum("size").alias("cost"))
+        compared = self._large.join(costs, "member", "left")
+        return materialize(compared.where(F.zeroifnull("cost") < F.col("direct_cost")))
+
+    @cached_property
+    def _invitations(self) -> DataFrame:
+        """Each member with the classes that it is in or may meet, as `group`, and their `size`.
+
+        A class is the members of one kind in two large groups. A long list of groups is split among
+        tasks.
+        """
         size, start = F.size("groups"), F.col("start")
         starts = F.explode(F.sequence(F.lit(1), size, F.lit(self._tile_size)))
         firsts = F.posexplode(F.slice("groups", start, self._tile_size)).alias("index", "first")
         later_groups = F.slice("groups", start + F.col("index") + 1, size)
         overlaps = (
-            large.withColumn("start", starts)
-            .repartition(task_count(large.sparkSession), "member", "start")
+            self._large.withColumn("start", starts)
+            .repartition(task_count(self._large.sparkSession), "member", "start")
             .select("*", firsts)
             .select("member", "first", F.explode(later_groups).alias("second"))
-            .select("member", F.struct("first", "second").alias("group"))
+            .select(
+                "member",
+                F.array("first.group", "second.group").alias("both"),
+                F.least("first.kind", "second.kind").alias("kind"),
+            )
+        )
+        classes = overlaps.groupBy("both", "kind").count().toDF("both", "other_kind", "size")
+        return materialize(
+            lookup(overlaps, classes, ["both"])
+            .select(
+                "member",
+                F.struct("both", "other_kind").alias("group"),
+                "size",
+                (F.col("kind") == F.col("other_kind")).alias("is_own_class"),
+                self._may_meet.alias("may_meet"),
+            )
+            .where(F.col("is_own_class") | F.col("may_meet"))
         )
-        sized = lookup(overlaps, _sizes(overlaps), ["group"])
-        return _meet_in_tiles(sized, sized, self._tile_size).drop("group")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.analytics import affinity
 from cartwheel.audits.delivery import offset_gaps
 from cartwheel.operators.dedup import dedup_raw
 from cartwheel.operators.joins import lookup
@@ -20,9 +21,10 @@ from cartwheel.operators.ordered import (
     with_preceding,
 )
 from cartwheel.operators.pairs import SharedGroups
+from cartwheel.schema import SAVED, SILVER, VIEWED
 from cartwheel.session import configured
 from cartwheel.sources.datasets import read_table
-from tests.support import assert_same_rows, final_plan, rows_of, tuples
+from tests.support import assert_same_rows, final_plan, frame, rows_of, silver_row, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -128,3 +130,37 @@ def test_huge_groups_are_not_expanded(spark):
         pairs.select("rare.id", "common.id", "shared"),
         [(*pair, 2) for pair in itertools.combinations(range(99_997, 100_000), 2)],
     )
+
+
+def test_large_groups_with_the_same_members_cost_no_more_than_a_self_join(spark):
+    rows = itertools.product(range(56), range(100))
+    shared = SharedGroups(tuples(spark, rows, "group int, member long"))
+    assert shared.meetings().count() <= 56 * 4_950
+    assert rows_of(shared.pairs().groupBy("shared").count()) == [(56, 4_950)]
+
+
+def test_shared_best_sellers_do_not_bring_all_users_together(spark):
+    """Users of one length share too little, but all of them are like one user with few items."""
+    histories = {user: [*range(3), *range(100 * user, 100 * user + 4)] for user in range(1, 501)}
+    histories |= {n: [*range(6), *range(100 * n, 100 * n + 14)] for n in range(501, 1_001)}
+    histories[0] = range(6)
+    rows = [silver_row(VIEWED, user, item) for user, items in histories.items() for item in items]
+    events = frame(spark, rows, SILVER)
+    search = affinity._prefix_search(affinity._histories_by_rarity(events, 5), 30, 5)
+    assert search.meetings().count() <= 3 * 1_000
+    alike = affinity.look_alike_users(events).select("user_a", "user_b")
+    assert_same_rows(alike, [(0, user) for user in range(1, 1_001)])
+
+
+def test_items_that_always_come_together_are_expanded_without_their_baskets(spark, monkeypatch):
+    levels = []
+    monkeypatch.setattr(
+        affinity, "SharedGroups", lambda at, n: levels.append(at.count()) or SharedGroups(at, n)
+    )
+    rows = [silver_row(SAVED, user, item) for user in range(50) for item in range(14)]
+    sets = affinity.frequent_sets(frame(spark, rows, SILVER))
+    assert_same_rows(
+        sets.groupBy("set_size", "baskets").agg(F.count("*"), F.count_distinct("item_set")),
+        [(size, 50, math.comb(14, size), math.comb(14, size)) for size in range(1, 15)],
+    )
+    assert levels == [len(rows)]
