@@ -3,12 +3,12 @@
 import math
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.analytics.networks import co_view_links
 from cartwheel.operators.graphs import with_ends
-from cartwheel.operators.ordered import with_position
+from cartwheel.operators.ordered import total, with_position
 from cartwheel.scratch import materialize, snapshot
 from cartwheel.session import task_count
 
@@ -18,32 +18,43 @@ _RIDGE = 0.1
 
 
 def embed_items(
-    events: DataFrame, dimensions: int = 32, iterations: int = 5, seed: int = 0
+    events: DataFrame,
+    dimensions: int = 32,
+    iterations: int = 5,
+    seed: int = 0,
+    links_per_row: int = 100_000,
 ) -> DataFrame:
     """A unit `vector` for every item, so that a dot product is a similarity.
 
     The vectors factorize the matrix of which items are viewed next to which within a visit. That
     is what word2vec does implicitly, but alternating least squares keeps the factors distributed,
-    where word2vec needs the whole catalogue in every process. `support` is the weight of the links
-    that a vector rests on. An item without any gets the mean direction of the others.
+    where word2vec needs the whole catalogue in every process. One task solves a row of the matrix,
+    so an item with more than `links_per_row` links gets several rows, whose factors are added up.
+
+    `support` is the weight of the links that a vector rests on. An item without any gets the mean
+    direction of the others.
     """
     links = materialize(co_view_links(events))
-    supports = links.groupBy("node").agg(F.sum("weight").alias("support"))
-    # The factorization takes 32-bit ids, so the items are numbered.
-    numbered = with_position(supports, [F.col("node")])
-    linked = materialize(numbered.withColumnRenamed("position", "id"))
+    supports = links.groupBy("node").agg(
+        F.sum("weight").alias("support"), F.ceil(F.count("*") / links_per_row).alias("rows")
+    )
+    # The factorization takes 32-bit ids, so the rows are numbered.
+    linked = materialize(with_position(supports, [F.col("node")], first_id=total(F.col("rows"))))
     if linked.isEmpty():
-        factors = linked.select("id", F.array_repeat(F.lit(0.0), dimensions).alias("vector"))
+        vectors = linked.withColumn("vector", F.array_repeat(F.lit(0.0), dimensions))
     else:
+        ids = F.explode(F.sequence("first_id", F.col("first_id") + F.col("rows") - 1))
         factors = _factorize(links, linked, dimensions, iterations, seed)
+        by_item = linked.withColumn("id", ids).join(factors, "id").groupBy("node", "support")
+        vectors = by_item.agg(_vector_sum(dimensions).alias("vector"))
 
     squares = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value * value)
     unit = F.transform("vector", lambda value: value / F.col("length"))
     learned = snapshot(
-        linked.join(factors.withColumn("length", F.sqrt(squares)), "id")
+        vectors.withColumn("length", F.sqrt(squares))
         .where(F.col("length") > 0)
         .select(F.col("node").alias("item_id"), "support", unit.alias("vector")),
-        sums=F.array(*(F.sum(F.get("vector", index)) for index in range(dimensions))),
+        sums=_vector_sum(dimensions),
     )
     sums = [1.0 if value is None else value for value in learned.measures["sums"]]
     mean_direction = F.lit([value / math.hypot(*sums) for value in sums])
@@ -59,14 +70,22 @@ def embed_items(
     )
 
 
+def _vector_sum(dimensions: int) -> Column:
+    return F.array(*(F.sum(F.get("vector", index)) for index in range(dimensions)))
+
+
 def _factorize(
     links: DataFrame, items: DataFrame, dimensions: int, iterations: int, seed: int
 ) -> DataFrame:
     """Per `id`, the sum of its row and column factors. Links are discounted for popularity."""
+
+    def row_id(end: str, other_end: str) -> Column:
+        return F.col(f"of_{end}.first_id") + F.pmod(F.xxhash64(other_end), f"of_{end}.rows")
+
     popularity = F.sqrt("of_node.support") * F.sqrt("of_neighbour.support")
-    cells = with_ends(links, items.select("node", F.struct("id", "support"))).select(
-        F.col("of_node.id").alias("user"),
-        F.col("of_neighbour.id").alias("item"),
+    cells = with_ends(links, items.select("node", F.struct("first_id", "rows", "support"))).select(
+        row_id("node", "neighbour").alias("user"),
+        row_id("neighbour", "node").alias("item"),
         (F.col("weight") / popularity).alias("rating"),
     )
     blocks = task_count(links.sparkSession)

@@ -1,70 +1,159 @@
 """Recommending new items with an item-to-item nearest-neighbour model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.analytics.affinity import interests
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import with_position
+from cartwheel.operators.ordered import total, with_position, with_preceding
 from cartwheel.operators.pairs import SharedGroups, both_ways
 from cartwheel.operators.ranking import top_per_group
 from cartwheel.operators.tallies import union_all
-from cartwheel.scratch import materialize, snapshot
+from cartwheel.scratch import materialize
 from cartwheel.session import task_count
 
 # Added to each audience, so that two obscure items with the same two fans don't look identical.
 _SHRINKAGE = 5
-# Similarities are summed as whole numbers, so that ties don't depend on the order of addition.
-_SIMILARITY_UNITS = 10**9
+# Scores are summed as whole numbers, so that ties don't depend on the order of addition.
+_POINTS_PER_UNIT = 10**9
 _POSITIONS_PER_CHUNK = 1_000
+_DEEPENING = 8
 
 
-def recommend(events: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(events: DataFrame, count: int = 10, first_depth: int = 64) -> DataFrame:
     """For each user who liked, saved or ordered anything, the best `count` items new to them.
 
-    The model links every item to its `neighbours` most similar ones, by the cosine of their
-    audiences. An item's score for a user is the sum of its links from the user's own items, plus
-    the share of all users who are interested in it.
+    The model links all items that share two fans, by the cosine of their audiences. An item's score
+    for a user is the sum of all its links from the user's own items, plus the share of all users
+    who are interested in it.
 
-    An item that nothing links to is ranked by that share alone, so the best of those lie among the
-    `count` most popular plus one for each item the user has. The lists are therefore exact over
-    the whole catalogue without ever pairing all users with all items.
+    The lists are exact, yet a best seller's fans aren't paired with all its links. As in the
+    threshold algorithm (Fagin, Lotem and Naor, 2003), each item's strongest `first_depth` links are
+    read first, and more only for the users whose list the unread links could still change.
     """
     memberships = interests(events)
     known = memberships.toDF("user_id", "item_id")
-    users = snapshot(known.groupBy("user_id").agg(F.count("*").alias("owned")), count=F.count("*"))
-    charts = _charts(known)
+    links, charts = _item_links(memberships), _charts(known)
 
-    linked = lookup(known, _item_links(memberships, neighbours), ["item_id"]).select(
-        "user_id", F.col("neighbour_id").alias("item_id"), "similarity"
+    scores, depth = [], first_depth
+    while not scores or not known.isEmpty():
+        settled, known = _read_to_depth(known, links, charts, count, depth)
+        scores.append(settled)
+        depth *= _DEEPENING
+    best = top_per_group(union_all(scores), ["user_id"], [F.desc("points"), "item_id"], count)
+    score = (F.col("points") / _POINTS_PER_UNIT).alias("score")
+    return best.select("user_id", "position", "item_id", score)
+
+
+def _read_to_depth(
+    known: DataFrame, links: DataFrame, charts: DataFrame, count: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The contenders' exact points for the users whom this depth settles, and the other users."""
+    first_unread = links.where(F.col("rank") == depth).select(
+        "item_id", F.col("similarity").alias("unread"), F.col("neighbour_id").alias("unread_id")
+    )
+    owned = materialize(lookup(known, first_unread, ["item_id"], "left"))
+    users = owned.groupBy("user_id").agg(
+        F.count("*").alias("owned"),
+        F.zeroifnull(F.sum("unread")).alias("unread"),
+        F.max("unread_id").alias("unread_id"),
+    )
+    candidates = materialize(
+        _candidates(owned, links.where(F.col("rank") < depth), users, charts, count)
+    )
+
+    # An item can still enter a list if the most it could get beats the list's last entry.
+    leaders = top_per_group(candidates, ["user_id"], [F.desc("points"), "item_id"], count)
+    last = leaders.where(F.col("position") == count).select(
+        "user_id", _standing(F.col("points"), "item_id").alias("last")
+    )
+    next_in_charts = users.withColumn("position", F.col("owned") + count + 1)
+    best_unseen = _standing(F.col("unread") + F.col("popularity"), "unread_id")
+    limits = (
+        lookup(next_in_charts, charts.drop("item_id"), ["position"], "left")
+        .join(last, "user_id", "left")
+        .withColumn("is_closed", F.isnull("popularity") | (best_unseen > F.col("last")))
+        .select("user_id", "unread", "last", "is_closed")
+    )
+    leeway = F.col("unread") - F.col("covered")
+    contenders = materialize(
+        lookup(candidates, limits, ["user_id"])
+        .where(F.isnull("last") | (_standing(F.col("points") + leeway, "item_id") <= F.col("last")))
+        .withColumn("is_doubtful", leeway > 0)
+    )
+
+    # Doubtful contenders are looked up one by one if that is cheaper than reading on.
+    is_cheap = F.count_if("is_doubtful") <= _DEEPENING * depth
+    is_settled = (F.max("unread") == 0) | (F.bool_and("is_closed") & is_cheap)
+    settled = contenders.groupBy("user_id").agg(is_settled.alias("is_settled")).where("is_settled")
+    finalists = lookup(contenders, settled, ["user_id"])
+    questions = lookup(
+        owned.where(F.isnotnull("unread")),
+        finalists.where("is_doubtful").select("user_id", F.col("item_id").alias("neighbour_id")),
+        ["user_id"],
     )
-    popular = lookup(_chart_positions(users.rows, count), charts, ["position"])
-    candidates = (
-        union_all([linked, popular.select(*known.columns), known.withColumn("is_own", F.lit(True))])
+    answers = lookup(questions, links.where(F.col("rank") >= depth), ["item_id", "neighbour_id"])
+    points = (
+        finalists.select("user_id", "item_id", "points")
+        .union(answers.select("user_id", "neighbour_id", "similarity"))
         .groupBy("user_id", "item_id")
-        .agg(F.zeroifnull(F.sum("similarity")).alias("affinity"), F.count("is_own").alias("own"))
+        .agg(F.sum("points").alias("points"))
+    )
+    others = lookup(known, settled, ["user_id"], "left").where(F.isnull("is_settled"))
+    return points, materialize(others.drop("is_settled"))
+
+
+def _candidates(
+    owned: DataFrame, links: DataFrame, users: DataFrame, charts: DataFrame, count: int
+) -> DataFrame:
+    """The `points` so far of the linked and the most popular items that are new to each user.
+
+    `covered` is the part of the user's unread links that can't lead to the item any more.
+    """
+    linked = lookup(owned, links, ["item_id"]).select(
+        "user_id", F.col("neighbour_id").alias("item_id"), "similarity", "unread"
+    )
+    popular = lookup(_chart_positions(users, count), charts, ["position"])
+    own = owned.select("user_id", "item_id", F.lit(True).alias("is_own"))
+    new = (
+        union_all([linked, popular.select("user_id", "item_id"), own])
+        .groupBy("user_id", "item_id")
+        .agg(
+            F.zeroifnull(F.sum("similarity")).alias("affinity"),
+            F.zeroifnull(F.sum("unread")).alias("covered"),
+            F.count("is_own").alias("own"),
+        )
         .where(F.col("own") == 0)
     )
-    score = F.col("affinity") / _SIMILARITY_UNITS + F.col("fans") / max(users.measures["count"], 1)
-    scored = lookup(candidates, charts, ["item_id"]).select(*known.columns, score.alias("score"))
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "item_id"], count)
-    return best.select("user_id", "position", "item_id", "score")
+    points = (F.col("affinity") + F.col("popularity")).alias("points")
+    return lookup(new, charts, ["item_id"]).select("user_id", "item_id", points, "covered")
+
+
+def _standing(points: Column, item: str) -> Column:
+    """A place in a list, the best being the least."""
+    return F.struct((-points).alias("points"), F.col(item).alias("item_id"))
 
 
-def _item_links(memberships: DataFrame, neighbours: int) -> DataFrame:
+def _item_links(memberships: DataFrame) -> DataFrame:
+    """Every link with its `rank`, from 0, among those of its item."""
     norms = [F.sqrt(F.col(f"{side}.degree") + _SHRINKAGE) for side in ("own", "other")]
-    similar = both_ways(SharedGroups(memberships).pairs()).select(
+    similarity = F.floor(F.col("shared") / (norms[0] * norms[1]) * _POINTS_PER_UNIT)
+    links = both_ways(SharedGroups(memberships).pairs()).select(
         F.col("own.id").alias("item_id"),
         F.col("other.id").alias("neighbour_id"),
-        F.floor(F.col("shared") / (norms[0] * norms[1]) * _SIMILARITY_UNITS).alias("similarity"),
+        similarity.alias("similarity"),
     )
-    return top_per_group(similar, ["item_id"], [F.desc("similarity"), "neighbour_id"], neighbours)
+    placed = materialize(links).withColumn("place", _standing(F.col("similarity"), "neighbour_id"))
+    ranked = with_preceding(placed, ["item_id"], ["place"], rank=total(F.lit(1)))
+    return materialize(ranked.drop("place"))
 
 
 def _charts(known: DataFrame) -> DataFrame:
-    """Every item with its number of `fans` and its `position` by popularity."""
-    items = known.groupBy("item_id").agg(F.count("*").alias("fans"))
-    return materialize(with_position(items, [-F.col("fans"), F.col("item_id")]))
+    """Every item with its `popularity` in points, and its `position` by that."""
+    users = known.select(F.count_distinct("user_id")).scalar()
+    popularity = F.floor(F.col("count") / users * _POINTS_PER_UNIT).alias("popularity")
+    items = known.groupBy("item_id").count().select("item_id", popularity)
+    return materialize(with_position(items, [-F.col("popularity"), F.col("item_id")]))
 
 
 def _chart_positions(users: DataFrame, count: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """The models: accuracy on held-out days, no learning from the future, and degenerate inputs."""
 
 import datetime as dt
+import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.analytics.affinity import interests
-from cartwheel.models import abuse, demand, embeddings, propensity, ratings, segments
+from cartwheel.models import (
+    abuse,
+    demand,
+    embeddings,
+    propensity,
+    ratings,
+    recommendations,
+    segments,
+)
 from cartwheel.models.recommendations import recommend
 from cartwheel.schema import EVENT_TYPES, LIKED, ORDERED, RATED, REPORTED, SAVED, SILVER, VIEWED
 from cartwheel.sources.datasets import read_silver
@@ -71,6 +81,40 @@ def test_recommendations_reach_past_a_collector_s_own_items(spark):
     )
 
 
+def test_recommendations_equal_the_sums_over_all_links(spark):
+    draw, fans = random.Random(6), defaultdict(set)
+    weights = [1 / (item + 3) for item in range(90)]
+    owned = {user: set(draw.choices(range(90), weights, k=1 + user % 14)) for user in range(300)}
+    for user, items in owned.items():
+        for item in items:
+            fans[item].add(user)
+    norms = {item: math.sqrt(len(users) + 5) for item, users in fans.items()}
+
+    def points(user: int, item: int) -> int:
+        links = [(len(fans[item] & fans[own]), norms[own] * norms[item]) for own in owned[user]]
+        popularity = math.floor(len(fans[item]) / len(owned) * 1e9)
+        return popularity + sum(math.floor(n / norm * 1e9) for n, norm in links if n > 1)
+
+    expected = []
+    for user, items in owned.items():
+        best = sorted((-points(user, item), item) for item in fans.keys() - items)[:10]
+        expected += [(user, n, item, -score / 1e9) for n, (score, item) in enumerate(best, 1)]
+    rows = [silver_row(LIKED, user, item) for user, items in owned.items() for item in items]
+    assert_same_rows(recommend(frame(spark, rows, SILVER), first_depth=3), expected)
+
+
+def test_a_best_seller_s_fans_read_only_the_top_of_its_links(spark, monkeypatch):
+    read, depths = recommendations._read_to_depth, []
+    monkeypatch.setattr(
+        recommendations, "_read_to_depth", lambda *given: depths.append(given[-1]) or read(*given)
+    )
+    rows = [silver_row(LIKED, user, item) for user in range(2_000) for item in (-1, user // 2)]
+    lists = recommend(frame(spark, rows, SILVER), first_depth=16).where("user_id = 5")
+    best = [row.item_id for row in lists.orderBy("position").collect()]
+    assert best == [0, 1, *range(3, 11)]
+    assert depths == [16]
+
+
 def test_predicted_ratings_beat_the_mean(shop):
     result = table(ratings.rating_predictions(shop, CUTOFF))
     assert len(result) > 1_000
@@ -152,6 +196,18 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_misdated_order(spark):
     )
 
 
+def test_orders_of_any_age_move_the_forecast(spark):
+    old = [silver_row(ORDERED, 1, 1, at(days=n), quantity=8) for n in range(100)]
+    recent = [silver_row(ORDERED, 1, 1, at(days=n), quantity=20) for n in range(146, 160)]
+
+    def forecast(rows: list[dict]) -> float:
+        result = demand.forecast_demand(frame(spark, rows, SILVER), day(160), categories=["books"])
+        return result.agg(F.avg("forecast_units")).first()[0]
+
+    assert forecast(old) == pytest.approx(8)
+    assert forecast(old + recent) != pytest.approx(forecast(recent), abs=0.1)
+
+
 def test_segments_are_tight_and_their_distances_exact(shop):
     result = table(segments.segment_users(shop)).set_index("user_id").sort_index()
     events = table(shop.select("user_id", "event_type"))
@@ -165,9 +221,10 @@ def test_segments_are_tight_and_their_distances_exact(shop):
     assert (result["distance"] ** 2).sum() < 0.35 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
-def test_items_of_one_shelf_get_the_nearest_vectors(spark):
+@pytest.mark.parametrize("links_per_row", [100_000, 22])
+def test_items_of_one_shelf_get_the_nearest_vectors(spark, links_per_row):
     rows = [row | {"item_id": row["item_id"] + 10 * 2**40} for row in shelf_visits()]
-    result = table(embeddings.embed_items(frame(spark, rows, SILVER)))
+    result = table(embeddings.embed_items(frame(spark, rows, SILVER), links_per_row=links_per_row))
     vectors, shelves = np.stack(result["vector"]), result["item_id"].to_numpy() // 10
     assert len(result) == 80
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5)
