@@ -8,7 +8,7 @@ from cartwheel.functions.events import is_type
 from cartwheel.operators import graphs
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.pairs import SharedGroups
-from cartwheel.operators.visits import with_previous_in_visit
+from cartwheel.operators.visits import with_previous_in_visit, with_visits
 from cartwheel.schema import REPORTED, VIEWED
 from cartwheel.scratch import materialize
 
@@ -50,11 +50,14 @@ def navigation_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def browsing_communities(events: DataFrame) -> DataFrame:
-    """Shelves: groups of items that users move between far more often than chance would have it.
+    """Shelves: groups of items that share visits far more often than chance would have it.
 
-    A community is named by its smallest item. An item that is only ever viewed alone is its own.
+    Any two items of a visit count, in whatever order they were viewed. A community is named by its
+    smallest item. An item that is only ever viewed alone is its own.
     """
-    labels = graphs.modularity_communities(co_view_links(events))
+    views = with_visits(events.where(is_type(VIEWED)).select("user_id", "event_ts", "item_id"))
+    visits = views.select(F.xxhash64("user_id", "visit_no"), "item_id").toDF("group", "node")
+    labels = graphs.modularity_communities(visits.distinct())
     return _named_groups(viewed_items(events), labels, "community")
 
 

@@ -4,6 +4,8 @@ Every pass is a few joins and aggregations, and no node's neighbours are ever ga
 Each pass is stored in the shared folder, so a lost executor costs only the pass under way.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
+from cartwheel.operators.ranking import top_per_group
+from cartwheel.operators.tallies import union_all
 from cartwheel.scratch import Snapshot, materialize, snapshot
 from cartwheel.session import task_count
 from cartwheel.shipping import ship_package
@@ -20,6 +24,8 @@ _ENDS = ("node", "neighbour")
 _LINKS_PER_SHARD = 100_000
 _LINKS_PER_TASK = 1_000_000
 _MOVING_PERCENT = 75
+_PROPOSALS_PER_GROUP = 8
+_STALLED_PASSES = 3
 
 
 def undirected(rows: DataFrame, one: Column, other: Column, *keep: str) -> DataFrame:
@@ -93,21 +99,35 @@ def lowest_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.nda
 def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         links = pa.concat_batches(batches)
-        nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
-        labels = lowest_reachable(len(nodes), *np.split(ends, 2))
-        yield pa.record_batch([nodes, nodes[labels]], schema=links.schema)
+        ends = pa.concat_arrays(links.columns)
+        keys = pa.table({"end": ends}).flatten().to_pandas()
+        numbers = keys.groupby(list(keys)).ngroup().to_numpy()
+        nodes = ends.take(np.unique(numbers, return_index=True)[1])
+        labels = lowest_reachable(len(nodes), *np.split(numbers, 2))
+        yield pa.record_batch([nodes, nodes.take(labels)], schema=links.schema)
 
 
 def core(links: DataFrame, min_degree: int) -> DataFrame:
-    """The links of the largest part of an undirected graph where every node has `min_degree`."""
-    remaining = _counted(links)
-    while True:
-        strong = remaining.rows.groupBy("node").count().where(F.col("count") >= min_degree)
-        before = remaining.measures["rows"]
-        kept = with_ends(remaining.rows, strong).select(*links.columns)
-        remaining = _advance(remaining, _counted(kept))
-        if remaining.measures["rows"] in (before, 0):
-            return remaining.rows
+    """The links of the largest part of an undirected graph where every node has `min_degree`.
+
+    The links are stored once. A pass removes the nodes that fall short from a table of degrees, and
+    lowers the degrees of their neighbours only.
+    """
+    links = materialize(links)
+    is_weak = F.col("degree") < min_degree
+    degrees = snapshot(
+        links.groupBy("node").agg(F.count("*").alias("degree")), weak=F.count_if(is_weak)
+    )
+    while degrees.measures["weak"]:
+        cut = links.join(degrees.rows.where(is_weak), "node", "left_semi")
+        losses = cut.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("lost"))
+        lowered = (
+            degrees.rows.where(~is_weak)
+            .join(losses, "node", "left")
+            .select("node", (F.col("degree") - F.zeroifnull("lost")).alias("degree"))
+        )
+        degrees = _advance(degrees, snapshot(lowered, weak=F.count_if(is_weak)))
+    return materialize(with_ends(links, degrees.rows).select(*links.columns))
 
 
 def page_rank(
@@ -166,56 +186,77 @@ def page_rank(
     return state.rows.select("node", score.alias("score"))
 
 
-def modularity_communities(
-    links: DataFrame, max_passes: int = 30, settled_share: float = 0.97
-) -> DataFrame:
-    """Give each node of a weighted, undirected graph a `community`, named after some node.
+def modularity_communities(memberships: DataFrame, min_rise: float = 1e-4) -> DataFrame:
+    """Give a `community`, named after some node, to each node that shares a group with another.
 
-    This is label propagation under modularity (Barber and Clark, 2009): a node joins the community
-    to which it has the most weight beyond what chance would give. Some nodes sit out each pass,
-    or neighbours would swap labels for ever. It ends once `settled_share` of the nodes are content.
+    The distinct (group, node) rows stand for a graph that links all nodes of a group, each
+    spreading a weight of 1 over the others. Those links are never listed: a node's weight towards a
+    community follows from how many of that community's nodes each of its groups holds.
+
+    This is label propagation under modularity (Barber and Clark, 2009): a node joins a community to
+    which it has more weight, beyond what chance would give, than to its own. Some nodes sit out
+    each pass, or neighbours would swap labels for ever. The search ends when no node wants to move,
+    or when modularity has stopped rising by `min_rise`, and returns the best labels it has seen.
     """
-    links = materialize(links)
-    state = snapshot(
-        links.groupBy("node")
-        .agg(F.sum("weight").alias("degree"))
-        .withColumn("community", F.col("node")),
-        weight=F.sum("degree"),
-    )
+    memberships = materialize(memberships)
+    share = F.try_divide(F.lit(1), F.count("*") - 1)
+    shares = memberships.groupBy("group").agg(share.alias("share"))
+    memberships = materialize(lookup(memberships, shares.dropna(subset="share"), ["group"]))
+    degrees = memberships.groupBy("node").agg(F.count("*").alias("degree"))
+    state = snapshot(degrees.withColumn("community", F.col("node")), weight=F.sum("degree"))
     total_weight = state.measures["weight"] or 1
-    links = materialize(lookup(links, state.rows.drop("community"), ["node"]))
 
-    is_settled = F.count_if(F.col("best") == F.col("own")) >= settled_share * F.count("*")
-    for number in range(max_passes):
+    best, highest, stalls = None, -math.inf, 0
+    for number in itertools.count():
         may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT
-        moved = _best_communities(links, state.rows, total_weight).withColumn(
-            "community", F.when(may_move, F.col("best")).otherwise(F.col("own"))
+        judged = _best_communities(memberships, state.rows, total_weight, number)
+        earlier = [state, best]
+        state = snapshot(
+            judged.withColumn("community", F.when(may_move, F.col("best")).otherwise(F.col("own"))),
+            modularity=F.zeroifnull(F.sum("own_gain")) / total_weight,
+            restless=F.count_if(F.col("best") != F.col("own")),
         )
-        state = _advance(state, snapshot(moved, is_settled=is_settled))
-        if state.measures["is_settled"]:
-            break
-    return state.rows.select("node", "community")
-
+        stalls = 0 if state.measures["modularity"] >= highest + min_rise else stalls + 1
+        if state.measures["modularity"] > highest:
+            best, highest = state, state.measures["modularity"]
+        for finished in earlier:
+            if finished and finished is not best:
+                finished.folder.remove()
+        if stalls == _STALLED_PASSES or not state.measures["restless"]:
+            return best.rows.select("node", F.col("own").alias("community"))
+
+
+def _best_communities(
+    memberships: DataFrame, nodes: DataFrame, total_weight: float, number: int
+) -> DataFrame:
+    """Each node's `own` community, its `own_gain`, and the `best` one for it. Staying wins a tie.
 
-def _best_communities(links: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's `own` community and the `best` one for it. Staying wins a tie."""
-    labels = nodes.select(F.col("node").alias("neighbour"), "community")
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    staying = nodes.select("node", "degree", "community", F.lit(True).alias("is_own"))
+    A node's weight towards its own community is exact. For a move, each group proposes its
+    strongest communities, which keeps a huge group linear. That can only understate a move's gain.
+    """
+    labelled = lookup(memberships, nodes.select("node", "degree", "community"), ["node"])
+    tallies = labelled.groupBy("group", "community").agg(F.count("*").alias("present"))
+    strongest = [F.desc("present"), F.xxhash64("community", F.lit(number))]
+    proposals = top_per_group(tallies, ["group"], strongest, _PROPOSALS_PER_GROUP)
+    staying = lookup(labelled, tallies, ["group", "community"]).withColumns(
+        {"own": F.col("community"), "present": F.col("present") - 1}
+    )
+    is_own = F.col("community") == F.col("own")
+    leaving = lookup(labelled.withColumnRenamed("community", "own"), proposals, ["group"])
     offers = (
-        lookup(links, labels, ["neighbour"])
-        .unionByName(staying, allowMissingColumns=True)
-        .groupBy("node", "degree", "community")
-        .agg(F.sum("weight").alias("weight"), (F.count("is_own") > 0).alias("is_own"))
+        union_all([staying, leaving.where(~is_own)])
+        .groupBy("node", "degree", "own", "community")
+        .agg(F.round(F.sum(F.col("share") * F.col("present")), 9).alias("weight"))
     )
-    degree, is_own = F.col("degree"), F.col("is_own")
-    others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    gain = F.zeroifnull("weight") - degree / total_weight * others_volume
+
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") / total_weight * others_volume
     return (
         lookup(offers, volumes, ["community"])
-        .groupBy("node", "degree")
+        .groupBy("node", "degree", "own")
         .agg(
-            F.max(F.when(is_own, F.col("community"))).alias("own"),
+            F.max(F.when(is_own, gain)).alias("own_gain"),
             F.max(F.struct(gain, is_own, "community"))["community"].alias("best"),
         )
     )

@@ -15,6 +15,7 @@ from cartwheel.schema import REPORTED, SILVER, VIEWED
 from cartwheel.sources.datasets import read_silver
 from tests.support import (
     assert_same_rows,
+    at,
     frame,
     rows_of,
     run_sql,
@@ -75,11 +76,24 @@ def test_page_rank_with_a_sharded_hub_dead_ends_and_a_loner(spark):
     assert_same_rows(scores, ranks_of(range(13), weights, 3).items())
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [0, 50, 1_000])
+def test_a_long_chain_is_one_component(spark, links_per_task):
     chain = random.Random(3).sample(range(1_000), 150)
     edges = tuples(spark, [*itertools.pairwise(chain), (-1, -2)], "a long, b long")
-    labels = graphs.connected_components(graphs.undirected(edges, F.col("a"), F.col("b")))
-    assert_same_rows(labels.groupBy("component").count().select("count"), [(150,), (2,)])
+    links = graphs.undirected(edges, F.col("a"), F.col("b"))
+    labels = graphs.connected_components(links, links_per_task)
+    assert_same_rows(labels.groupBy("component").count(), [(min(chain), 150), (-2, 2)])
+
+
+def test_a_long_tail_is_peeled_without_rewriting_the_links(spark, monkeypatch):
+    store, stored = graphs.snapshot, []
+    monkeypatch.setattr(
+        graphs, "snapshot", lambda rows, **more: stored.append(rows.columns) or store(rows, **more)
+    )
+    edges = tuples(spark, [*itertools.pairwise(range(15)), (0, 2)], "a long, b long")
+    core = graphs.core(graphs.undirected(edges, F.col("a"), F.col("b")), 2)
+    assert_same_rows(core, itertools.permutations(range(3), 2))
+    assert stored == [["node", "degree"]] * 13
 
 
 def test_basket_groups_equal_merged_pairs(spark, data_root):
@@ -123,6 +137,37 @@ def test_communities_recover_planted_shelves(spark):
     assert sizes == {first: len(items) for first, items in members.items()}
 
 
+def test_items_that_share_visits_without_being_adjacent_share_a_community(spark):
+    rows = [
+        silver_row(VIEWED, user, item, at(minutes=step))
+        for user in range(120)
+        for step, item in enumerate([user % 6, 100 + user // 6, 10 + user % 6])
+    ]
+    result = networks.browsing_communities(frame(spark, rows, SILVER))
+    community = dict(rows_of(result.select("item_id", "community_id")))
+    assert all(community[item] == community[10 + item] == item for item in range(6))
+
+
+def test_the_search_for_communities_ends_where_no_move_raises_modularity(spark):
+    draw = random.Random(5)
+    groups = [{(start + draw.randrange(9)) % 40 for _ in range(3)} for start in range(120)]
+    rows = [(number, node) for number, group in enumerate(groups) for node in group]
+    found = dict(rows_of(graphs.modularity_communities(tuples(spark, rows, "group int, node int"))))
+
+    def modularity(labels: dict) -> float:
+        inside, volumes = 0, Counter()
+        for group in groups:
+            for a, b in itertools.permutations(group, 2):
+                inside += (labels[a] == labels[b]) / (len(group) - 1)
+                volumes[labels[a]] += 1 / (len(group) - 1)
+        total = volumes.total()
+        return inside / total - sum((each / total) ** 2 for each in volumes.values())
+
+    moves = itertools.product(found, set(found.values()))
+    best = max(modularity(found | {node: label}) for node, label in moves)
+    assert best < modularity(found) + 1e-4
+
+
 @pytest.mark.parametrize(
     "job", [networks.navigation_rank, networks.browsing_communities, networks.basket_groups]
 )
