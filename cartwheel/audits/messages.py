@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.functions.times import utc_date
-from cartwheel.operators.parsing import RECORD_PLACE, decode_value, parse_events
+from cartwheel.operators.parsing import RECORD_PLACE, decode_value, json_objects, parse_events
 from cartwheel.schema import EVENT, PAYLOAD, struct_of
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.merging import insert_missing
 
 _SCHEMA_PATHS = (*EVENT.names, *(f"payload.{name}" for name in PAYLOAD.names))
 
-# Both patterns skip ahead from the previous match, so they never start inside a string.
+# These patterns skip ahead from the previous match, so they never start inside a string.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NEXT_STRING_VALUE = rf'\G(?<skipped>(?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
 _NEXT_DIGITS = rf'\G(?<skipped>(?:[^"1-9]++|{_STRING})*+)[1-9]\d*+'
+_NEXT_SEAM = rf'\G(?<skipped>(?:[^"}}]++|{_STRING}|\}}(?!\s*+\{{))*+)\}}'
 
 _TYPE_BY_INITIAL = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -47,23 +48,35 @@ def keep_dead_letters(records: DataFrame, lake: Lake) -> int:
 def repair_messages(letters: DataFrame) -> DataFrame:
     """The events inside dead letters that can be restored without guessing, with their places.
 
-    That covers events wrapped in an array, a payload sent as JSON text, quoted numbers and a
-    decimal comma. An event that would still lose a value stays dead. Published again, a repaired
-    event replaces its damaged twin in silver, since staging prefers a value to a null.
+    That covers events wrapped in an array or sent one after the other, a payload sent as JSON text,
+    quoted numbers and a decimal comma. A letter stays dead unless all its events are restored
+    without losing a value. Published again, a repaired event replaces its damaged twin in silver,
+    since staging prefers a value to a null.
     """
-    as_text = T.ArrayType(struct_of(**dict.fromkeys(EVENT.names, T.StringType())))
-    payload_as_text = F.from_json("payload", "map<string,string>")
-    unwrapped = letters.select(
-        *RECORD_PLACE, F.inline(F.from_json(decode_value(F.col("value")), as_text))
-    ).withColumn("payload", F.explode(F.array(payload_as_text)))
-
-    fields, is_whole = [], (F.col("event_id") != "") & F.isnotnull("payload")
-    for field in PAYLOAD:
-        text = F.col("payload")[field.name]
-        value = _read_leniently(text, field.dataType)
-        fields.append(value.alias(field.name))
-        is_whole &= text.isNull() | value.isNotNull()
-    return unwrapped.where(is_whole).withColumn("payload", F.struct(*fields))
+    bare = F.regexp_replace(decode_value(F.col("value")), r"(?s)\A\s*\[(.*)\]\s*\z", "$1")
+    listed = F.regexp_replace(bare, _NEXT_SEAM, "${skipped}},")
+    envelopes = json_objects(listed, _as_text(EVENT), strict=False)["objects"]
+
+    def with_payloads(envelope: Column) -> Column:
+        read = json_objects(envelope["payload"], _as_text(PAYLOAD), strict=False)
+        return envelope.withField("payload", read["objects"])
+
+    def restored(envelope: Column) -> Column:
+        fields, is_whole = [], (envelope["event_id"] != "") & (F.size(envelope["payload"]) == 1)
+        texts = F.get(envelope["payload"], 0)
+        for field in PAYLOAD:
+            value = _read_leniently(texts[field.name], field.dataType)
+            fields.append(value.alias(field.name))
+            is_whole &= texts[field.name].isNull() | value.isNotNull()
+        event = envelope.withField("payload", F.struct(*fields))
+        return F.when(is_whole & texts.isNotNull(), event)
+
+    events = F.transform(F.transform(envelopes, with_payloads), restored)
+    return (
+        letters.select(*RECORD_PLACE, F.explode(F.array(events)).alias("events"))
+        .where(F.forall("events", F.isnotnull))
+        .select(*RECORD_PLACE, F.inline("events"))
+    )
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -87,6 +100,10 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(schema: T.StructType) -> T.StructType:
+    return struct_of(**dict.fromkeys(schema.names, T.StringType()))
+
+
 def _read_leniently(text: Column, data_type: T.DataType) -> Column:
     """A text as a value of a payload type; null unless it plainly is one."""
     if data_type == T.StringType():

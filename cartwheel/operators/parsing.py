@@ -1,6 +1,8 @@
 """From broker records to rows of the raw table. Everything here takes batches and streams alike."""
 
 import datetime as dt
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +15,11 @@ from cartwheel.schema import EVENT, ITEM_TOPICS, UNKNOWN_TOPIC, struct_of
 
 RECORD_PLACE = ("topic", "partition", "offset")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_ANY_JSON = {"columnNameOfCorruptRecord": "rejected"}
+_STRICT_JSON = {**_ANY_JSON, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SYNTAX_ONLY = struct_of(rejected=T.StringType())
-_FRAME = struct_of(*_SYNTAX_ONLY, values=T.ArrayType(EVENT))
+# No producer can know this text, so no message can imitate the frame that it is parsed in.
+_SEAL = secrets.token_hex(8)
 
 
 def is_subscribed(pattern: str = ITEM_TOPICS) -> Column:
@@ -37,7 +37,36 @@ def decode_value(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_events(records: DataFrame, keep_corrupt: bool = False) -> DataFrame:
+def json_objects(text: Column, schema: T.StructType, strict: bool = True) -> Column:
+    """Read a whole text as JSON objects between commas, under a schema whose first field is text.
+
+    Gives a struct of the `objects`, null if the text is anything else, and whether it `is_clean` of
+    values of the wrong type. Unless `strict`, single quotes and NaN are accepted.
+
+    from_json stops after the first value, so the text is put between two sealed objects in a list.
+    Trailing text is then a syntax error, and a text that closes the list itself cuts off a seal.
+    """
+    options = _STRICT_JSON if strict else _ANY_JSON
+    seal = json.dumps({schema.names[0]: _SEAL})
+    framed = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
+
+    def judged(frame: Column) -> Column:
+        values, is_clean = frame["values"], frame["rejected"].isNull()
+        first, last = (F.try_element_at(values, F.lit(end))[schema.names[0]] for end in (1, -1))
+        # Only rejected messages are read again, to tell a broken document from a mistyped field.
+        is_json = is_clean | F.from_json(framed, _SYNTAX_ONLY, options)["rejected"].isNull()
+        is_whole = (first == _SEAL) & (last == _SEAL) & (F.size(values) > 2) & is_json
+        objects = F.when(is_whole, F.slice(values, 2, F.size(values) - 2))
+        return F.struct(objects.alias("objects"), is_clean.alias("is_clean"))
+
+    frame_schema = struct_of(*_SYNTAX_ONLY, values=T.ArrayType(schema))
+    # Going through a one-element array binds the parsed frame, so that it is parsed only once.
+    return F.get(F.transform(F.array(F.from_json(framed, frame_schema, options)), judged), 0)
+
+
+def parse_events(
+    records: DataFrame, keep_corrupt: bool = False, schema: T.StructType = EVENT
+) -> DataFrame:
     """Add the struct `event`: each record's `value` read as JSON under the event schema.
 
     No record is dropped. Absent keys and values of the wrong type become null while their siblings
@@ -48,19 +77,13 @@ def parse_events(records: DataFrame, keep_corrupt: bool = False) -> DataFrame:
     """
     value = F.col("value")
     text = decode_value(value)
-    # from_json stops after the first value. Inside this frame, trailing text is a syntax error.
-    framed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
 
-    def judged(frame: Column) -> Column:
-        event, is_clean = F.get(frame["values"], 0), frame["rejected"].isNull()
-        # Only rejected messages are read again, to tell a broken document from a mistyped field.
-        is_json = is_clean | F.from_json(framed, _SYNTAX_ONLY, _STRICT_JSON)["rejected"].isNull()
-        is_object = (F.size(frame["values"]) == 1) & is_json
-        return F.struct(F.when(is_object, event).alias("event"), is_clean.alias("_is_clean"))
+    def single(read: Column) -> Column:
+        event = F.when(F.size(read["objects"]) == 1, F.get(read["objects"], 0))
+        return F.struct(event.alias("event"), read["is_clean"].alias("_is_clean"))
 
     # A one-row generator keeps later filters from each getting their own copy of the JSON parse.
-    frames = F.array(F.from_json(framed, _FRAME, _STRICT_JSON))
-    parsed = records.select("*", F.inline(F.transform(frames, judged)))
+    parsed = records.select("*", F.inline(F.transform(F.array(json_objects(text, schema)), single)))
 
     added = {"event": _without_overflow(F.col("event"))}
     if keep_corrupt:

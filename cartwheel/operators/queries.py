@@ -31,10 +31,8 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's envelope beside its topic, and whether a payload came with it."""
-    parsed = parsing.parse_events(read_table(spark, data_dir, "topic_log"))
-    envelopes = parsing.flatten_envelope(parsed)
-    return envelopes.withColumn("has_payload", F.isnotnull("payload")).drop("payload")
+    """Every message's four envelope fields beside its topic. The payload stays nested."""
+    return parsing.flatten_envelope(parsing.parse_events(read_table(spark, data_dir, "topic_log")))
 
 
 def event_date(spark: SparkSession, data_dir: str) -> DataFrame:

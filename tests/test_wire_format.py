@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwheel import schema
+from cartwheel.audits import queries as audit_queries
 from cartwheel.audits.messages import keep_dead_letters, repair_messages, schema_drift
 from cartwheel.functions.money import to_cents
 from cartwheel.functions.times import format_instant, parse_instant, written_date
@@ -37,6 +38,12 @@ MESSAGES = {
     b'{"event_id":"a","payload":{"user_id":1}': (None, None, None, None, "not_object"),
     b'{"event_id":"a"},{"event_id":"b"}': (None, None, None, None, "not_object"),
     b'{"event_id":"a"}}': (None, None, None, None, "not_object"),
+    b'{"event_id":"a"}]}': (None, None, None, None, "not_object"),
+    b'{"event_id":"a"}]} junk': (None, None, None, None, "not_object"),
+    b'{"event_id":"a"},{}]}': (None, None, None, None, "not_object"),
+    b'{"event_id":"a"}],"x":[1': (None, None, None, None, "not_object"),
+    b'1],"values":[{"event_id":"a"}': (None, None, None, None, "not_object"),
+    b'{}],"values":[{},{"event_id":"a"}': (None, None, None, None, "not_object"),
     b'[{"event_id":"a"}]': (None, None, None, None, "not_object"),
     b"null": (None, None, None, None, "not_object"),
     b'{"event_id":"\xff"}': (None, None, None, None, "not_utf8"),
@@ -152,6 +159,13 @@ def test_dead_letters_are_kept_once_and_repaired_only_if_nothing_is_lost(spark,
         ],
         b'{"event_id":"c","payload":"{\\"user_id\\":2,\\"price\\":1.5}"}': [("c", 2, 1.5)],
         b'{"event_id":"d","payload":{"user_id":"3","price":"329,5"}}': [("d", 3, 329.5)],
+        b'{"event_id":"j}{","payload":{}}\n{"event_id":"k","payload":{"user_id":4}}': [
+            ("j}{", None, None),
+            ("k", 4, None),
+        ],
+        b'{"event_id":"l","payload":{}}\n{"event_id":"m","payload":{"quantity":1.5}}': [],
+        b'{"event_id":"n","payload":{}} {"event_id":"o","pay': [],
+        b'{"event_id":"p","payload":"{}{\\"user_id\\":5}"}': [],
         b'{"event_id":"e","payload":{"price":"1,299"}}': [],
         b'{"event_id":"f","payload":{"quantity":1.5}}': [],
         b'{"event_id":"g","payload":{"user_id":3000000000}}': [],
@@ -172,6 +186,15 @@ def test_dead_letters_are_kept_once_and_repaired_only_if_nothing_is_lost(spark,
     )
 
 
+def test_the_log_s_repaired_events_come_from_its_dead_letters(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    places = list(parsing.RECORD_PLACE)
+    repaired = audit_queries.repair_dead_letters(spark, data_dir)
+    letters = rows_of(audit_queries.dead_letter_messages(spark, data_dir).select(places))
+    assert set() < set(rows_of(repaired.select(places))) < set(letters)
+    assert repaired.where(F.isnull("event_id")).isEmpty()
+
+
 def test_drift_report_reads_repeated_keys_and_number_forms(spark):
     message = (
         b'{"a": "x", "a": 1, "b": 1.0, "c": 1e2, "d": 123456789012345678901234567890,'
