@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.audits.messages import keep_dead_letters, repair_messages
 from cartwheel.operators.envelope import encode_events
-from cartwheel.plans import maintenance, marts, publishing, raw, staging
+from cartwheel.plans import maintenance, marts, publishing, raw, staging, star
 from cartwheel.plans.chain import DAILY_TOTALS_TABLE, run_chain
+from cartwheel.plans.release import release_mended
 from cartwheel.registry import named_queries
 from cartwheel.schema import ACTIVITY, ITEM_TOPICS, POSITION
 from cartwheel.scratch import scratch_scope
@@ -63,8 +64,7 @@ def load_log(spark: SparkSession, args: Arguments) -> None:
 def catch_up(spark: SparkSession, args: Arguments) -> None:
     """Ingest what lies after a crashed consumer's last committed offsets."""
     positions = spark.read.schema(POSITION).parquet(args.positions)
-    records = _topics(spark, args).read(args.pattern)
-    _emit(raw.catch_up(records, positions, _lake(spark, args), args.pattern), args)
+    _emit(raw.catch_up(_topics(spark, args), positions, _lake(spark, args), args.pattern), args)
 
 
 def dead_letters(spark: SparkSession, args: Arguments) -> None:
@@ -111,6 +111,17 @@ def merge_late(spark: SparkSession, args: Arguments) -> None:
     _emit(changes.groupBy("date", "action").count(), args)
 
 
+def release(spark: SparkSession, args: Arguments) -> None:
+    """Mend the quarantined events whose meaning is clear, and move them into silver."""
+    _emit(release_mended(_lake(spark, args)).groupBy("date", "outcome").count(), args)
+
+
+def merge_marts(spark: SparkSession, args: Arguments) -> None:
+    """Add staged days to the marts of user totals, visits, open carts and item sales."""
+    lake = _lake(spark, args)
+    marts.merge_marts(_in_period(lake.silver.read(), args), lake)
+
+
 def user_totals(spark: SparkSession, args: Arguments) -> None:
     """Add staged days to the lifetime totals per user."""
     lake = _lake(spark, args)
@@ -128,6 +139,11 @@ def load_item_sales(spark: SparkSession, args: Arguments) -> None:
     marts.load_item_sales(events, _warehouse(spark, args), args.table)
 
 
+def load_sales_mart(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the warehouse's order facts and their date, user and item dimensions."""
+    star.load_sales_mart(_lake(spark, args).silver.read(), _warehouse(spark, args))
+
+
 def chain(spark: SparkSession, args: Arguments) -> None:
     """Ingest what the topics hold, stage it, and load daily totals into the warehouse."""
     lake = _lake(spark, args)
@@ -149,12 +165,17 @@ def expire(spark: SparkSession, args: Arguments) -> None:
 
 
 def erase(spark: SparkSession, args: Arguments) -> None:
-    """Delete all events of some users. The ingest must be stopped meanwhile."""
+    """Delete some users from the tables and marts. The streams must be stopped meanwhile."""
     maintenance.erase_users(_lake(spark, args), args.user_ids)
 
 
+def widen(spark: SparkSession, args: Arguments) -> None:
+    """Let the raw table keep the newer producers' fields. The ingest must be stopped meanwhile."""
+    maintenance.widen_events(_lake(spark, args))
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a dataset folder or on the root of a Parquet lake."""
+    """Run a named query on a dataset folder or on the root of a lake."""
     _emit(named_queries()[args.name](spark, args.data_dir), args)
 
 
@@ -193,16 +214,20 @@ def build_parser() -> argparse.ArgumentParser:
     days.add_argument("--changed", action="store_true", help="stage the days that gained rows")
     days.add_argument("--all", action="store_true", help="rebuild all days from what raw holds")
     command(merge_late, _lake_options, _period_options, _output_option)
+    command(release, _lake_options, _output_option)
+    command(merge_marts, _lake_options, _period_options)
     command(user_totals, _lake_options, _period_options)
-    loader = (_lake_options, _jdbc_options)
+    loader = (_lake_options, _jdbc_options, _table_option)
     command(load_warehouse, *loader, table="events")
     command(load_item_sales, *loader, _period_options, table="daily_item_sales")
+    command(load_sales_mart, _lake_options, _jdbc_options)
     command(chain, *loader, _topic_options, table=DAILY_TOTALS_TABLE)
     command(compact, _lake_options)
     command(expire, _lake_options, _run_date_option).add_argument(
         "--retention-days", type=int, required=True, help="days before the run date to keep"
     )
     command(erase, _lake_options).add_argument("user_ids", nargs="+", type=int)
+    command(widen, _lake_options)
 
     named = command(query, _output_option)
     named.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -229,6 +254,7 @@ def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--rows-per-file", type=int, default=STREAMED_ROWS_PER_FILE, help="limit for raw files"
     )
+    parser.add_argument("--silver-buckets", type=int, default=1, help="per day, if silver is new")
 
 
 def _topic_options(parser: argparse.ArgumentParser) -> None:
@@ -255,6 +281,9 @@ def _jdbc_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", required=True)
     parser.add_argument("--jdbc-properties", type=Path, help="file of KEY=VALUE lines, for secrets")
     parser.add_argument("--connections", type=int, default=Warehouse.connections)
+
+
+def _table_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", help="the warehouse table (default: %(default)s)")
 
 
@@ -282,7 +311,8 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.lake, args.prefix, args.format, raw_rows_per_file=args.rows_per_file)
+    layout = {"raw_rows_per_file": args.rows_per_file, "silver_buckets": args.silver_buckets}
+    return Lake(spark, args.lake, args.prefix, args.format, **layout)
 
 
 def _topics(spark: SparkSession, args: Arguments) -> Topics:

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a glob matches."""
+    file_system, path = resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+
 def ensure_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents if they are missing."""
     file_system, path = resolve(spark, location)

@@ -5,6 +5,8 @@ map-side, to one span per user and half hour. The window that joins spans into v
 most 48 rows per user and day, however many events a bot sends.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,34 @@ def number_visits(spans: DataFrame) -> DataFrame:
     )
 
 
+def merge_visits(
+    fresh: DataFrame, stored: DataFrame, **totals: Callable[[str], Column]
+) -> DataFrame:
+    """The visits that fresh spans create or change, and the stored ones that they absorb.
+
+    Both have user_id, start_ts, end_ts and the columns of `totals`, which says how to combine each.
+    The result has one row per user and start_ts, with the mark `is_absorbed`.
+    """
+    spans = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
+        stored.withColumn("is_fresh", F.lit(False))
+    )
+    visit = Window.partitionBy("user_id", "visit_no")
+    return (
+        number_visits(spans)
+        .select(
+            "user_id",
+            "start_ts",
+            "is_fresh",
+            F.max("end_ts").over(visit).alias("end_ts"),
+            *(combine(name).over(visit).alias(name) for name, combine in totals.items()),
+            F.max("is_fresh").over(visit).alias("is_changed"),
+            (F.col("start_ts") > F.min("start_ts").over(visit)).alias("is_absorbed"),
+        )
+        .where(F.col("is_changed") & ~(F.col("is_fresh") & F.col("is_absorbed")))
+        .dropDuplicates(["user_id", "start_ts"])
+    )
+
+
 def with_visits(events: DataFrame) -> DataFrame:
     """Add to each event the `visit_no` of its user's visit."""
     keys = ["user_id", "half_hour"]

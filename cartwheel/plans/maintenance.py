@@ -1,4 +1,4 @@
-"""Housekeeping for stored tables: compaction, retention and erasure."""
+"""Housekeeping for stored tables: compaction, retention, erasure and wider schemas."""
 
 import datetime as dt
 from collections.abc import Collection
@@ -6,11 +6,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import total, with_preceding
+from cartwheel.plans import marts
+from cartwheel.schema import EVENT, EXTENDED_EVENT, QUARANTINE, RAW, struct_of
 from cartwheel.scratch import materialize
 from cartwheel.sources.lake import Lake
+from cartwheel.sources.merging import delete_where
 from cartwheel.sources.tables import FILE_GROUP, Partition, PartitionedTable
 
 
@@ -67,24 +71,37 @@ def expire(table: PartitionedTable, run_date: dt.date, retention_days: int) -> s
 
 
 def erase_users(lake: Lake, user_ids: Collection[int]) -> None:
-    """Delete all events of some users from the tables of the raw and silver layers.
+    """Delete some users from the lake's tables and marts, and keep later loads from adding them.
 
-    Marts and the state of streaming jobs aren't touched; rebuild those that name users.
+    The users go on the erasure list first, and silver is cleared after the item totals that are
+    mended from it, so an interrupted call is finished by repeating it. The checkpoints of streams
+    and their appended views belong to Spark and can't be edited; start those afresh.
     """
-    _erase(lake.raw, "payload.user_id", user_ids)
-    _erase(lake.dead_letters, "user_id", user_ids)
-    _erase(lake.silver, "user_id", user_ids)
-    _erase(lake.quarantine, "payload.user_id", user_ids)
-    _erase(lake.stream_quarantine, "payload.user_id", user_ids)
-
-
-def _erase(table: PartitionedTable, user_column: str, user_ids: Collection[int]) -> None:
-    """Rewrite only those partitions that hold a row of one of the users."""
-    table.recover()
-    is_listed = F.col(user_column).isin(list(user_ids))
-    affected = table.partitions_of(table.read().where(is_listed))
-    kept = table.read(affected).where(F.isnull(user_column) | ~is_listed)
-    table.rewrite_partitions(kept, affected, regroup=False)
+    user_ids = list(user_ids)
+    requests = lake.spark.createDataFrame([(each,) for each in set(user_ids)], "erased_id long")
+    new = requests.join(lake.erasures.read(), "erased_id", "left_anti")
+    lake.erasures.append(new.withColumn("requested", F.current_date()))
+
+    is_listed = F.col("user_id").isin(user_ids)
+    versions = lake.mart_versions()
+    if marts.ITEM_SALES in versions:
+        lake.silver.recover()
+        marts.withdraw_orders(lake, is_listed)
+    for table in (*versions.values(), lake.silver, lake.dead_letters):
+        if "user_id" in table.schema.names:
+            delete_where(table, is_listed)
+    for table in (lake.raw, lake.quarantine, lake.stream_quarantine):
+        delete_where(table, F.col("payload.user_id").isin(user_ids))
+
+
+def widen_events(lake: Lake, event: T.StructType = EXTENDED_EVENT) -> Lake:
+    """Let raw and its quarantine keep a wider event, and return the lake as it is afterwards.
+
+    Old rows stay where they are and read as null in the new fields. Stop the ingest meanwhile.
+    """
+    for table, others in ((lake.quarantine, QUARANTINE), (lake.raw, RAW)):
+        table.widen(struct_of(*event, *others[len(EVENT) :]))
+    return replace(lake)
 
 
 def _file_sizes(table: PartitionedTable) -> DataFrame:

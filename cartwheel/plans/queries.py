@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from cartwheel.operators.dedup import SILVER_KEY
 from cartwheel.operators.parsing import decode_value
 from cartwheel.operators.tallies import union_all
-from cartwheel.plans import maintenance, marts, publishing, raw, staging
+from cartwheel.plans import maintenance, marts, publishing, raw, release, staging, star
 from cartwheel.plans.chain import DAILY_TOTALS_TABLE, run_chain
 from cartwheel.schema import EVENT, ITEM_TOPICS, SILVER, WIDE_PAYLOAD, struct_of
 from cartwheel.scratch import ScratchFolder, materialize
 from cartwheel.sources.datasets import read_silver, read_table, stream_table
 from cartwheel.sources.lake import BULK_ROWS_PER_FILE, STREAMED_ROWS_PER_FILE, Lake
-from cartwheel.sources.topics import FolderTopics
+from cartwheel.sources.topics import FolderTopics, RecordedLog
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.ingest import RawIngest
 from cartwheel.streaming.jobs import UNTIL_CAUGHT_UP
@@ -64,7 +64,7 @@ def append_bare_batch(
 
 def resume_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up from a crashed consumer's committed offsets; report each partition's backlog."""
-    log = read_table(spark, data_dir, "topic_log")
+    log = RecordedLog(read_table(spark, data_dir, "topic_log"))
     return raw.catch_up(log, read_table(spark, data_dir, "checkpoint_offsets"), _bulk_lake(spark))
 
 
@@ -261,9 +261,64 @@ def user_summary_upsert(
         remaining = remaining.where(F.col("date") >= start)
     for _ in range(2):
         marts.merge_user_totals(remaining, table)
-    active_days = F.size("dates").cast("bigint").alias("active_days")
     return table.read().select(
-        "user_id", "first_ts", "last_ts", "events", active_days, "orders", "revenue"
+        "user_id", "first_ts", "last_ts", "events", "active_days", "orders", "revenue"
+    )
+
+
+def erase_users_from_marts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user_ids: Collection[int] = (77, 1003, 1012),
+    erased_on: dt.date = dt.date(2025, 2, 24),
+) -> DataFrame:
+    """Build the four marts, erase some users, load the later days, and return every mart row."""
+    lake, events = Lake.scratch(spark), read_silver(spark, data_dir)
+    marts.import_days(events.where(F.col("date") < erased_on), lake)
+    maintenance.erase_users(lake, user_ids)
+    marts.import_days(events.where(F.col("date") >= erased_on), lake)
+    tables = {
+        "user_totals": marts.user_totals_table(lake),
+        "sessions": marts.visits_table(lake),
+        "open_carts": marts.carts_table(lake),
+        "item_sales": marts.item_sales_table(lake),
+    }
+    rows = union_all(table.read().withColumn("mart", F.lit(name)) for name, table in tables.items())
+    return rows.select("mart", "user_id", "item_id", *marts.SUMMARY.names)
+
+
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw events, release what can be mended, and give each quarantined row's outcome."""
+    lake = _lake_with_raw(spark, data_dir)
+    staging.stage_all(lake)
+    return release.release_mended(lake).select(
+        "event_id", "event_type", "event_ts", "rating", "reason", "date", "outcome"
+    )
+
+
+def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a filled raw table, twice, stream the log into it, and return all rows flattened."""
+    lake = _lake_with_raw(spark, data_dir)
+    for _ in range(2):
+        lake = maintenance.widen_events(lake)
+    records = stream_table(spark, data_dir, "topic_log")
+    RawIngest().start(records, lake, UNTIL_CAUGHT_UP).awaitTermination()
+    client = [F.col("client")[name].alias(f"client_{name}") for name in ("app", "build")]
+    flat = lake.raw.read().select(
+        *EVENT.names[:-1], "schema_version", *client, "payload.*", "topic", "date"
+    )
+    return flat.withColumn("tags", F.array_join("tags", ","))
+
+
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales mart into the warehouse; return its facts with their dimensions' values."""
+    warehouse = Warehouse.for_session(spark)
+    star.load_sales_mart(read_silver(spark, data_dir), warehouse)
+    when = ["date", "week_start", "event_ts"]
+    item = ["item_id", "item_version", "category", "valid_from", "valid_to"]
+    return star.read_sales(warehouse).select(
+        "event_id", *when, "user_id", "user_since", *item, "quantity", "revenue"
     )
 
 

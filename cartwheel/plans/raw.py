@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.parsing import (
@@ -17,10 +18,11 @@ from cartwheel.operators.parsing import (
     with_event_date,
 )
 from cartwheel.operators.ranking import first_per_group
-from cartwheel.schema import EVENT, ITEM_TOPICS, POSITION
-from cartwheel.scratch import materialize, snapshot
+from cartwheel.schema import ITEM_TOPICS, POSITION
+from cartwheel.scratch import materialize
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.tables import PartitionedTable
+from cartwheel.sources.topics import Log
 
 BatchReport = Callable[[int, int], None]
 
@@ -33,35 +35,49 @@ def log_batch(batch_id: int, rows: int) -> None:
     _LOG.info("batch %d appended %d rows", batch_id, rows)
 
 
-def append_raw(batch: DataFrame, table: PartitionedTable, today: dt.date | None = None) -> int:
+def event_schema(table: PartitionedTable) -> T.StructType:
+    """The fields of a message that a raw table keeps."""
+    return table.schema[: -len(table.partition_by)]
+
+
+def append_raw(
+    events: DataFrame,
+    table: PartitionedTable,
+    today: dt.date | None = None,
+    batch: tuple[str, int] | None = None,
+) -> int:
     """Append events under their topic and their own date, and return how many there were.
 
     Nothing is validated or deduplicated, and a late event goes to the partition of its own day.
-    `today` is the date for a batch without a timestamp column, by default the current one.
+    `today` is the date for events without a timestamp column, by default the current one. Fields
+    that the events lack are null.
     """
-    filed = with_default_topic(with_event_date(batch, today))
-    absent = {
-        field.name: F.lit(None).cast(field.dataType)
-        for field in EVENT
-        if field.name not in batch.columns
-    }
-    return table.append(filed.withColumns(absent))
+    filed = with_default_topic(with_event_date(events, today))
+    return table.append(filed.to(table.schema), batch)
 
 
 def write_batch(
-    batch: DataFrame, batch_id: int, table: PartitionedTable, report: BatchReport = log_batch
+    batch: DataFrame,
+    batch_id: int,
+    table: PartitionedTable,
+    report: BatchReport = log_batch,
+    writer_id: str | None = None,
 ) -> int:
-    """Append one micro-batch and report its size. An empty one is neither written nor reported."""
+    """Append one micro-batch and report its size. An empty one is neither written nor reported.
+
+    By `writer_id` a transactional format recognises a batch that is replayed.
+    """
     if batch.isEmpty():
         return 0
-    rows = append_raw(batch, table)
+    rows = append_raw(batch, table, batch=(writer_id, batch_id) if writer_id else None)
     report(batch_id, rows)
     return rows
 
 
 def load_log(records: DataFrame, table: PartitionedTable, pattern: str = ITEM_TOPICS) -> int:
     """Parse and append the matching topics' records as one bounded batch."""
-    return append_raw(flatten_envelope(parse_events(subscribed(records, pattern))), table)
+    parsed = parse_events(subscribed(records, pattern), schema=event_schema(table))
+    return append_raw(flatten_envelope(parsed), table)
 
 
 def backfill_from_log(
@@ -69,56 +85,63 @@ def backfill_from_log(
 ) -> int:
     """Append the first delivery of each event id that the table lacks, and return how many."""
     arrival = ("broker_ts", *RECORD_PLACE)
-    events = flatten_envelope(parse_events(subscribed(records, pattern)), keep=arrival)
+    parsed = parse_events(subscribed(records, pattern), schema=event_schema(table))
+    events = flatten_envelope(parsed, keep=arrival)
     first_deliveries = first_per_group(events.where(F.col("event_id") != ""), ["event_id"], arrival)
     table.recover()
     stored_ids = table.read().select("event_id").distinct()
     return append_raw(first_deliveries.join(stored_ids, "event_id", "left_anti"), table)
 
 
-def catch_up(
-    records: DataFrame, positions: DataFrame, lake: Lake, pattern: str = ITEM_TOPICS
-) -> DataFrame:
+def catch_up(log: Log, positions: DataFrame, lake: Lake, pattern: str = ITEM_TOPICS) -> DataFrame:
     """Ingest everything after a crashed consumer's last committed `positions`.
 
-    The new positions are saved in the lake once the rows are written, and a later call goes on
-    from them. Returns a row per partition of the log: where it resumed, how many records were
-    ingested, how many of those the crashed run may have stored already, and where to resume next.
+    The log is read once, from those offsets on. The new positions are saved in the lake once the
+    rows are written, and a later call goes on from them. Returns a row per partition of the log:
+    where it resumed, how many records were ingested, how many of those the crashed run may have
+    stored already, and where to resume next.
     """
     saved = lake.table("raw", "positions", POSITION, ["batch_id"])
     committed, offset = F.col("committed"), F.col("offset")
-    marks = snapshot(
+    marks = materialize(
         positions.unionByName(saved.read())
         .groupBy(*_LOG_PARTITION)
         .agg(
             F.max_by("end_offset", F.when(committed, F.col("batch_id"))).alias("resume_offset"),
             F.max(F.when(~committed, F.col("end_offset"))).alias("attempted_offset"),
             F.max("batch_id").alias("last_batch"),
-        ),
-        next_batch=F.coalesce(F.max("last_batch") + 1, F.lit(0)),
+        )
     )
-
-    log = subscribed(records, pattern)
-    is_outstanding = F.isnull("resume_offset") | (offset >= F.col("resume_offset"))
-    report = materialize(
-        lookup(log, marks.rows, _LOG_PARTITION, "left")
-        .groupBy(*_LOG_PARTITION, "resume_offset")
+    by_partition = marks.collect()
+    resume_at = {(mark.topic, mark.partition): mark.resume_offset for mark in by_partition}
+    starts = {partition: resume_at.get(partition) for partition in log.partitions(pattern)}
+
+    # Stored, so that the report and the table agree although records keep arriving.
+    outstanding = materialize(log.read_from(starts))
+    counts = (
+        lookup(outstanding, marks, _LOG_PARTITION, "left")
+        .groupBy(*_LOG_PARTITION)
         .agg(
-            F.count_if(is_outstanding).alias("ingested"),
-            F.count_if(is_outstanding & (offset < F.col("attempted_offset"))).alias("redelivered"),
-            F.greatest(F.max(offset) + 1, "resume_offset").alias("next_offset"),
+            F.count("*").alias("ingested"),
+            F.count_if(offset < F.col("attempted_offset")).alias("redelivered"),
+            (F.max(offset) + 1).alias("next_offset"),
         )
     )
-
-    # Bounded by the report, so that records which arrive meanwhile wait for the next call.
-    outstanding = lookup(log, report, _LOG_PARTITION).where(
-        is_outstanding & (offset < F.col("next_offset"))
+    partitions = lake.spark.createDataFrame(
+        [(*partition, start) for partition, start in starts.items()],
+        "topic string, partition int, resume_offset long",
     )
+    report = materialize(
+        partitions.join(counts, _LOG_PARTITION, "left")
+        .fillna(0, ["ingested", "redelivered"])
+        .withColumn("next_offset", F.coalesce("next_offset", "resume_offset"))
+    )
+
     load_log(outstanding, lake.raw, pattern)
     reached = {
         "end_offset": F.col("next_offset"),
         "committed": F.lit(True),
-        "batch_id": F.lit(marks.measures["next_batch"]),
+        "batch_id": F.lit(max((mark.last_batch + 1 for mark in by_partition), default=0)),
     }
     saved.append(report.withColumns(reached))
     return report

@@ -47,6 +47,20 @@ EVENT = struct_of(
     payload=PAYLOAD,
 )
 
+# The wider format that newer producers send. A raw table keeps it once it has been widened.
+EXTENDED_EVENT = struct_of(
+    *EVENT[:-1],
+    payload=struct_of(
+        T.StructField("user_id", T.LongType()),
+        *PAYLOAD[1:],
+        gift=T.BooleanType(),
+        tags=T.ArrayType(T.StringType()),
+        comment=T.StringType(),
+    ),
+    schema_version=T.IntegerType(),
+    client=struct_of(app=T.StringType(), build=T.IntegerType()),
+)
+
 # A message as the broker holds it. `topic` is last because topic folders are partitioned by it.
 RECORD = struct_of(
     partition=T.IntegerType(),
@@ -100,3 +114,5 @@ DEAD_LETTER = struct_of(
     user_id=T.LongType(),
     arrival_date=T.DateType(),
 )
+
+ERASURE = struct_of(erased_id=T.LongType(), requested=T.DateType())

@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartwheel.files import resolve
+from cartwheel.files import absolute, resolve
 from cartwheel.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,23 +18,21 @@ _cleanups: ContextVar[list[Callable[[], object]] | None] = ContextVar("cleanups"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach: the configured one, or one in Spark's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_single_process(spark):
+    warehouse = absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not is_single_process(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-"))
+    context.setCheckpointDir(f"{warehouse}/_scratch")
     return context.getCheckpointDir()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch data made inside a block once the block has succeeded.
-
-    After a failure it stays, because an interrupted table rewrite is finished from it.
-    """
+    """Remove the scratch data made inside a block once the block has succeeded."""
     cleanups: list[Callable[[], object]] = []
     token = _cleanups.set(cleanups)
     try:
@@ -54,12 +51,17 @@ def when_scope_ends(cleanup: Callable[[], object]) -> None:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder. It is the only kind of path that the library deletes."""
+    """A new, uniquely named folder. It is the only kind of path that the library deletes.
+
+    It lies in the shared folder and goes with the enclosing scope. Given a `parent` instead, it
+    stays there until it is removed.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark
-        self._path = f"{shared_folder(spark)}/cartwheel-{purpose}-{uuid.uuid4().hex}"
-        when_scope_ends(self.remove)
+        self._path = f"{parent or shared_folder(spark)}/cartwheel-{purpose}-{uuid.uuid4().hex}"
+        if not parent:
+            when_scope_ends(self.remove)
 
     @property
     def path(self) -> str:
@@ -79,14 +81,14 @@ class Snapshot:
     folder: ScratchFolder
 
 
-def snapshot(rows: DataFrame, /, **measures: Column) -> Snapshot:
-    """Compute `rows` once into the shared folder, evaluating aggregates in the same pass.
+def snapshot(rows: DataFrame, parent: str | None = None, /, **measures: Column) -> Snapshot:
+    """Compute `rows` once into the shared folder, or `parent`, with aggregates in the same pass.
 
     Unlike an RDD checkpoint, a Parquet copy lets later reads prune columns and tells the planner
     the true size, which matters when the result is joined again and again.
     """
     spark = rows.sparkSession
-    folder = ScratchFolder(spark, "rows")
+    folder = ScratchFolder(spark, "rows", parent)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     (rows.observe(observation, *named) if named else rows).write.parquet(folder.path)

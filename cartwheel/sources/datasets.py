@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schema
 from cartwheel.files import path_exists
+from cartwheel.sources.tables import read_folder
 
 TABLES = {
     "topic_log": schema.RECORD,
@@ -14,16 +15,15 @@ TABLES = {
     "shop_activity": schema.ACTIVITY,
 }
 
-# The root of a Parquet lake can stand in for a dataset folder, for the tables that it holds.
+# The root of a lake can stand in for a dataset folder, for the tables that it holds.
 _LAKE_FOLDERS = {"raw_events": "raw/events", "silver_events": "silver/events"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the dataset's tables under its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
     if name in _LAKE_FOLDERS and path_exists(spark, f"{data_dir}/{_LAKE_FOLDERS[name]}"):
-        path = f"{data_dir}/{_LAKE_FOLDERS[name]}"
-    return spark.read.schema(TABLES[name]).parquet(path)
+        return read_folder(spark, f"{data_dir}/{_LAKE_FOLDERS[name]}", TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """The lake's layout: which tables there are, what they are called and where they lie."""
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.files import absolute
-from cartwheel.schema import DEAD_LETTER, QUARANTINE, RAW, SILVER, STREAM_QUARANTINE
+from cartwheel.files import absolute, names_matching, path_exists, read_note, write_note
+from cartwheel.schema import DEAD_LETTER, ERASURE, QUARANTINE, RAW, SILVER, STREAM_QUARANTINE
 from cartwheel.scratch import ScratchFolder, when_scope_ends
+from cartwheel.sources.buckets import BucketedTable
+from cartwheel.sources.daily_marts import LEDGER, DailyMart
 from cartwheel.sources.live_tables import GENERATION, LiveTable, versioned
 from cartwheel.sources.tables import PartitionedTable, sql_text
 
@@ -20,6 +24,8 @@ LAYERS = ("raw", "silver", "marts")
 STREAMED_ROWS_PER_FILE = 1_000
 BULK_ROWS_PER_FILE = 5_000_000
 
+_MERGES_PER_GENERATION = 30
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -28,6 +34,9 @@ class Lake:
     `raw` holds events as they came, `silver` the valid and unique ones, and `marts` what is derived
     from them. A table and its namespace are created on first use. `prefix` goes before the names of
     the namespaces, to keep several lakes in one catalog. Tables are external unless `managed`.
+
+    `silver_buckets` spreads each day of a new silver table over that many hash buckets of the event
+    id, which suits continuous staging. A table keeps the number that it was created with.
     """
 
     spark: SparkSession
@@ -36,6 +45,7 @@ class Lake:
     format: str = "parquet"
     managed: bool = False
     raw_rows_per_file: int = STREAMED_ROWS_PER_FILE
+    silver_buckets: int = 1
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options) -> "Lake":
@@ -58,7 +68,12 @@ class Lake:
     @cached_property
     def silver(self) -> PartitionedTable:
         """Flat, typed, valid events, unique within their date."""
-        return self.table("silver", "events", SILVER, ["date"])
+        note = self.path("silver", "_event_buckets")
+        if not path_exists(self.spark, self.path("silver", "events")):
+            write_note(self.spark, note, str(self.silver_buckets))
+        buckets = int(read_note(self.spark, note) or 1)
+        bucketing = {"bucket_by": "event_id", "buckets": buckets} if buckets > 1 else {}
+        return self.table("silver", "events", SILVER, ["date"], **bucketing)
 
     @cached_property
     def quarantine(self) -> PartitionedTable:
@@ -75,6 +90,18 @@ class Lake:
         """The original bytes of the messages that didn't parse cleanly."""
         return self.table("raw", "dead_letters", DEAD_LETTER, ["arrival_date"])
 
+    @cached_property
+    def erasures(self) -> PartitionedTable:
+        """The users who have been erased, and must stay so."""
+        return self.table("silver", "erasures", ERASURE, ["requested"])
+
+    def without_erased(self, rows: DataFrame, user_column: str = "user_id") -> DataFrame:
+        """The rows that don't belong to an erased user."""
+        if not path_exists(self.spark, self.path("silver", "erasures")):
+            return rows
+        is_erased = F.col(user_column) == F.col("erased_id")
+        return rows.join(self.erasures.read(), is_erased, "left_anti")
+
     def namespace(self, layer: str) -> str:
         """Create a layer's namespace if it is missing, check that it is listed, and name it."""
         name = f"{self.prefix}{layer}"
@@ -92,9 +119,10 @@ class Lake:
         schema: T.StructType,
         partition_by: Sequence[str],
         max_rows_per_file: int = BULK_ROWS_PER_FILE,
+        **bucketing: str | int,
     ) -> PartitionedTable:
         """A partitioned table of a layer, created if it is missing."""
-        return PartitionedTable(
+        return (BucketedTable if bucketing else PartitionedTable)(
             self.spark,
             f"{self.namespace(layer)}.{name}",
             schema,
@@ -102,18 +130,42 @@ class Lake:
             location=None if self.managed else self.path(layer, name),
             format=self.format,
             max_rows_per_file=max_rows_per_file,
+            **bucketing,
         ).create()
 
-    def live_table(self, name: str, keys: Sequence[str], schema: T.StructType) -> LiveTable:
-        """A mart that a stream keeps current, created if it is missing.
+    def live_table(
+        self,
+        name: str,
+        keys: Sequence[str],
+        schema: T.StructType,
+        layout: Sequence[T.StructField] = (),
+    ) -> LiveTable:
+        """A mart that a job keeps current, partitioned by `layout` and created if it is missing.
 
         SQL users find its current rows in the view `marts.NAME`.
         """
-        versions = self.table("marts", f"{name}_versions", versioned(schema), [GENERATION])
-        table = LiveTable(versions, keys)
+        stored, note = versioned(schema, layout), self.path("marts", "_schemas", name)
+        if not read_note(self.spark, note):
+            write_note(self.spark, note, stored.json())
+        table = LiveTable(self._versions(name, stored), keys)
         table.create_view(f"{self.prefix}marts.{name}")
         return table
 
+    def daily_mart(self, name: str, keys: Sequence[str], schema: T.StructType) -> DailyMart:
+        """A mart that staged days are merged into, created if it is missing."""
+        rows = self.live_table(name, keys, schema)
+        ledger = self.table("marts", f"{name}_ledger", LEDGER, ["batch_id"])
+        return DailyMart(replace(rows, batches_per_generation=_MERGES_PER_GENERATION), ledger)
+
+    def mart_versions(self) -> dict[str, PartitionedTable]:
+        """The stored versions of every live table and daily mart, whichever job has made it."""
+        folder = self.path("marts", "_schemas")
+        return {
+            name: self._versions(name, T.StructType.fromJson(json.loads(note)))
+            for name in names_matching(self.spark, f"{folder}/*")
+            if (note := read_note(self.spark, f"{folder}/{name}"))
+        }
+
     def live_rows(self, name: str) -> DataFrame:
         """The current rows of a live table, as its stream last left them."""
         self.spark.catalog.refreshTable(f"{self.prefix}marts.{name}_versions")
@@ -127,6 +179,10 @@ class Lake:
         """A location inside the lake."""
         return "/".join([self._root_uri, *parts])
 
+    def _versions(self, name: str, stored: T.StructType) -> PartitionedTable:
+        partition_by = stored.names[stored.names.index(GENERATION) :]
+        return self.table("marts", f"{name}_versions", stored, partition_by)
+
     @cached_property
     def _root_uri(self) -> str:
         return absolute(self.spark, self.root).rstrip("/")

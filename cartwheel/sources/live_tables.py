@@ -1,5 +1,6 @@
 """Keyed tables that a stream updates after every batch."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,21 +15,25 @@ from cartwheel.sources.tables import PartitionedTable
 GENERATION = "generation"
 
 
-def versioned(schema: T.StructType) -> T.StructType:
+def versioned(schema: T.StructType, layout: Sequence[T.StructField] = ()) -> T.StructType:
     """The schema under which a live table stores rows of `schema`."""
-    return struct_of(
-        *schema, is_deleted=T.BooleanType(), batch_id=T.LongType(), **{GENERATION: T.LongType()}
+    bookkeeping = struct_of(
+        is_deleted=T.BooleanType(), batch_id=T.LongType(), **{GENERATION: T.LongType()}
     )
+    return struct_of(*schema, *bookkeeping, *layout)
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one current row per key, written by the batches of one streaming checkpoint.
+    """A table with one current row per key, written by the numbered batches of one job.
 
     Rewriting a large table every few seconds isn't affordable. A batch therefore appends only the
     rows it inserts, updates or deletes, marked with its id, and readers take the newest version
     of each key. A replayed batch appends the same versions again, which changes nothing. After
     every `batches_per_generation` batches the superseded versions are cleared out.
+
+    Further partition columns may follow the generation. The first must depend on the key alone, and
+    only those of its values that are still being written are cleared out.
     """
 
     versions: PartitionedTable
@@ -37,8 +42,8 @@ class LiveTable:
 
     @property
     def columns(self) -> list[str]:
-        bookkeeping = versioned(T.StructType()).names
-        return [name for name in self.versions.schema.names if name not in bookkeeping]
+        names = self.versions.schema.names
+        return names[: names.index("is_deleted")]
 
     def create_view(self, name: str) -> None:
         """Register the current rows as a catalog view, unless there is one."""
@@ -49,14 +54,22 @@ class LiveTable:
             "WHERE age = 1 AND NOT is_deleted"
         )
 
-    def read(self, before_batch: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before_batch: int | None = None,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
-        `among` narrows the read to its values of some of the key columns.
+        `among` narrows the read to its values of some of the key columns. `where` prunes the scan;
+        once it holds for a version of a key, it must hold for all later ones.
         """
         versions = self.versions.read()
         if before_batch is not None:
             versions = versions.where(F.col("batch_id") < before_batch)
+        if where is not None:
+            versions = versions.where(where)
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
         return self._newest(versions).where(~F.col("is_deleted")).select(*self.columns)
@@ -77,14 +90,22 @@ class LiveTable:
 
     def _clear_superseded(self, generation: int) -> None:
         """Carry the newest versions of earlier generations forward, then drop those generations."""
-        earlier = {each for each in self.versions.partitions() if int(each[0]) < generation}
-        if not earlier:
+        by_generation = defaultdict(set)
+        for partition in self.versions.partitions():
+            by_generation[int(partition[0])].add(partition)
+        active = {partition[1:2] for partition in by_generation[generation]}
+        earlier = [
+            {partition for partition in partitions if partition[1:2] in active}
+            for number, partitions in sorted(by_generation.items())
+            if number < generation
+        ]
+        if not any(earlier):
             return
         # A deletion is carried once, so that a half-finished drop can't bring its row back.
         was_carried = F.col("batch_id") < F.col(GENERATION) * self.batches_per_generation
-        carried = self._newest(self.versions.read(earlier)).where(
+        carried = self._newest(self.versions.read(set().union(*earlier))).where(
             ~(F.col("is_deleted") & was_carried)
         )
         self.versions.append(carried.withColumn(GENERATION, F.lit(generation)))
-        for partition in sorted(earlier, key=lambda each: int(each[0])):
-            self.versions.drop_partitions([partition])
+        for partitions in earlier:
+            self.versions.drop_partitions(partitions)

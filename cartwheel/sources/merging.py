@@ -1,4 +1,4 @@
-"""Row-level upserts into a partitioned table whose format has no MERGE."""
+"""Row-level upserts and deletes in a partitioned table whose format has no MERGE."""
 
 from collections.abc import Callable, Sequence
 
@@ -23,12 +23,15 @@ def upsert(
     """Insert rows with new keys, and replace a stored row wherever `replaces(incoming, stored)`.
 
     `rows` must be unique by `keys`, and a key must never move between partitions. Only partitions
-    in which a row is replaced are rewritten; plain inserts are appended. Repeating a call, also an
-    interrupted one, is harmless. Returns the rows written, with `action` inserted or updated.
+    in which a row is replaced are rewritten, and of a bucketed table only those buckets; plain
+    inserts are appended. Repeating a call, also an interrupted one, is harmless. Returns the rows
+    written, with `action` inserted or updated.
     """
     table.recover()
+    returned = [*table.schema.names, "action"]
+    table, rows = table.finest(rows)
     columns = table.schema.names
-    incoming = snapshot(rows.select(*columns), partitions=table.partition_set())
+    incoming = snapshot(rows, partitions=table.partition_set())
     stored = _matches(table, incoming, keys).select(*keys, F.struct(*columns).alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(
         replaces(F.struct(*columns), F.col("stored")), "updated"
@@ -50,19 +53,28 @@ def upsert(
         table.rewrite_partitions(kept.unionByName(fresh), rewritten)
     if appended:
         table.append(changes.rows.where(table.within(appended)))
-    return changes.rows
+    return changes.rows.select(*returned)
 
 
 def insert_missing(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append the rows whose keys their partition doesn't hold yet, and return how many."""
     table.recover()
-    incoming = snapshot(rows.select(*table.schema.names), partitions=table.partition_set())
+    table, rows = table.finest(rows)
+    incoming = snapshot(rows, partitions=table.partition_set())
     stored = _matches(table, incoming, keys)
     added = table.append(incoming.rows.join(stored, list(keys), "left_anti"))
     incoming.folder.remove()
     return added
 
 
+def delete_where(table: PartitionedTable, condition: Column) -> None:
+    """Remove the rows that meet `condition`, rewriting only the partitions that hold any."""
+    table.recover()
+    affected = table.partitions_of(table.read().where(condition))
+    kept = table.read(affected).where(~condition.eqNullSafe(True))
+    table.rewrite_partitions(kept, affected, regroup=False)
+
+
 def _matches(table: PartitionedTable, incoming: Snapshot, keys: Sequence[str]) -> DataFrame:
     """The stored rows with an incoming key.
 

@@ -1,18 +1,19 @@
 """Partitioned catalog tables: create, append, and replace or drop whole partitions."""
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.files import ensure_folder, read_note, write_note
+from cartwheel.files import ensure_folder, names_matching, path_exists, read_note, write_note
 from cartwheel.scratch import snapshot
 from cartwheel.session import SMALL_FILE_SCANS, configured, not_yet_set
 
@@ -23,6 +24,10 @@ Partition = tuple[str | None, ...]
 FILE_GROUP = "_file_group"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REWRITE_NOTE = "_pending_rewrite"
+_SCHEMA_NOTES = "_schema_"
+
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -42,33 +47,71 @@ class PartitionedTable:
     compression: str = "snappy"
     max_rows_per_file: int = 0
 
-    def create(self) -> "PartitionedTable":
-        """Create the table if it is missing, adopting any partitions already at its location."""
-        if self.spark.catalog.tableExists(self.name):
-            return self
-        if self.location:
-            ensure_folder(self.spark, self.location)
-        options = "" if self._is_transactional else "OPTIONS (partitionOverwriteMode 'dynamic')"
-        location = f"LOCATION {sql_text(self.location)}" if self.location else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING {self.format} "
-            f"{options} PARTITIONED BY ({', '.join(self.partition_by)}) {location}"
-        )
-        if self.location and not self._is_transactional:
-            self.spark.catalog.recoverPartitions(self.name)
-        return self
+    def create(self) -> Self:
+        """Create the table if it is missing, adopting any partitions already at its location.
+
+        Returns it with the schema that it has now, which is wider if it has been widened.
+        """
+        widened = self.location and _widened_schema(self.spark, self.location)
+        table = replace(self, schema=widened) if widened else self
+        if not self.spark.catalog.tableExists(self.name):
+            table._register(self.name)
+        elif widened and self.spark.table(self.name).schema.toDDL() != widened.toDDL():
+            # The successor is complete before it takes the name, so a stop hides no partition.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}_widened")
+            table._register(f"{self.name}_widened")
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self.spark.sql(f"ALTER TABLE {self.name}_widened RENAME TO {self.name}")
+        return table
+
+    def widen(self, schema: T.StructType) -> Self:
+        """Add fields at any depth and turn 32-bit integers into 64-bit ones; return the new table.
+
+        No file is rewritten, since Spark reads old Parquet under the wider schema. That is noted
+        among the files first, from where `create` finishes an interrupted call, in any catalog.
+        """
+        if not self.location or self.format != "parquet":
+            raise ValueError(f"Only external Parquet tables can be widened, not {self.name}.")
+        current = self.create()
+        if not _is_widening(current.schema, schema):
+            raise ValueError(f"The new schema of {self.name} would lose fields or values.")
+        if schema != current.schema:
+            notes = f"{self.location}/{_SCHEMA_NOTES}"
+            version = len(names_matching(self.spark, f"{notes}*"))
+            write_note(self.spark, f"{notes}{version:06d}", schema.json())
+        return self.create()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows stored now, by whichever session, in all or some partitions."""
-        if self._pending_rewrite():
-            raise RuntimeError(
-                f"{self.name} is in the middle of a rewrite and may lack rows. "
-                "Wait for that job or, if it has failed, run it again."
-            )
+        _refuse_during_rewrite(self.spark, self.folder)
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self.within(partitions))
 
+    def finest(self, rows: DataFrame) -> tuple["PartitionedTable", DataFrame]:
+        """The table by the smallest parts that can be rewritten, and `rows` in its columns."""
+        return self, rows.select(*self.schema.names)
+
+    def file_marks(self, column: str) -> dict[str | None, str]:
+        """For each value of a partition column, a text that changes whenever its files do.
+
+        The files are only listed, never opened.
+        """
+        _refuse_during_rewrite(self.spark, self.folder)
+        files = self.spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
+        part = F.regexp_extract("path", f".*/({column}=[^/]*)/", 1)
+        mark = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length"))
+        marks = files.where(part != "").groupBy(part).agg(F.concat_ws(":", F.count("*"), mark))
+        return {_partition_value(folder): text for folder, text in marks.collect()}
+
+    @cached_property
+    def folder(self) -> str:
+        """Where the table's files lie."""
+        if self.location:
+            return self.location
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        return json.loads(description)["location"]
+
     def partitions(self) -> set[Partition]:
         """The table's partitions, from its metadata."""
         if self._is_transactional:
@@ -103,52 +146,66 @@ class PartitionedTable:
             selected |= branch
         return selected
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, reading them once, and return how many there were."""
+    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:
+        """Add rows and return how many there were.
+
+        `batch` is a writer's id and its batch number. A transactional format skips a batch that it
+        has already; plain files take it again.
+        """
         self.recover()
+        if batch and self._is_transactional:
+            self._write(self._laid_out(rows), False, txnAppId=batch[0], txnVersion=batch[1])
+            return rows.count()
         return self._insert(self._laid_out(rows), overwrite=False, measure=F.count("*"))
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition] = (), regroup: bool = True
-    ) -> None:
-        """Replace the partitions that `rows` belong in, and remove any of `partitions` left empty.
+    ) -> set[Partition]:
+        """Replace and return the partitions that `rows` belong in; remove other `partitions` given.
 
         The rows must come from elsewhere, so that an interrupted call can simply be repeated.
         Without `regroup` they are written by the tasks that hold them, which saves a shuffle.
         """
         rows = self._laid_out(rows, regroup)
         if self._is_transactional:
-            replaced = self.within({*partitions, *self.partitions_of(rows)})
-            rows.writeTo(self.name).overwrite(replaced)
-            return
+            filled = self.partitions_of(rows)
+            rows.writeTo(self.name).overwrite(self.within({*partitions, *filled}))
+            return filled
         self.recover()
-        filled = self._insert(rows, overwrite=True, measure=self.partition_set())
-        self.drop_partitions(set(partitions) - set(map(tuple, filled)))
+        filled = set(map(tuple, self._insert(rows, overwrite=True, measure=self.partition_set())))
+        self.drop_partitions(set(partitions) - filled)
+        return filled
 
     def rewrite_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], regroup: bool = True
     ) -> None:
         """Like `replace_partitions`, for rows that are derived from the partitions they replace.
 
-        Overwriting plain files isn't atomic, and a stop halfway would destroy the only copy. So
-        the new rows are stored first and a note of them is left among the table's files, from
-        which `recover` can finish the job. Call that before reading the rows to be rewritten.
+        Overwriting plain files isn't atomic, and a stop halfway would destroy the only copy. So the
+        new rows are first stored beside the table, as safely as the table itself, and a note of
+        them is left among its files. From that, `recover` can finish the job. Call it before
+        reading the rows to be rewritten.
         """
         if not partitions:
             return
         if self._is_transactional:
             self.replace_partitions(rows, partitions, regroup)
             return
-        staged = snapshot(rows, partitions=self.partition_set())
-        self.drop_partitions(set(partitions) - set(map(tuple, staged.measures["partitions"])))
-        write_note(self.spark, self._rewrite_note, staged.folder.path)
-        self._finish_rewrite(staged.rows, regroup)
+        beside = f"{self.folder.rpartition('/')[0]}/_rewrites"
+        staged = snapshot(rows, beside, partitions=self.partition_set())
+        emptied = set(partitions) - set(map(tuple, staged.measures["partitions"]))
+        note = json.dumps({"rows": staged.folder.path, "emptied": list(emptied)})
+        write_note(self.spark, f"{self.folder}/{_REWRITE_NOTE}", note)
+        self._finish_rewrite(staged.rows, emptied, regroup)
         staged.folder.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted, if there is one."""
-        if staged := self._pending_rewrite():
-            self._finish_rewrite(self.spark.read.parquet(staged))
+        if note := read_note(self.spark, f"{self.folder}/{_REWRITE_NOTE}"):
+            pending = json.loads(note)
+            staged = self.spark.read.parquet(pending["rows"])
+            self._finish_rewrite(staged, set(map(tuple, pending["emptied"])))
+            _LOG.warning("%s is whole again. You can delete %s.", self.name, pending["rows"])
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Have Spark remove partitions from the catalog and from storage."""
@@ -171,20 +228,24 @@ class PartitionedTable:
         """Whether the format has a transaction log, and so replaces partitions atomically."""
         return self.format == "delta"
 
-    @cached_property
-    def _rewrite_note(self) -> str:
-        return f"{self.location or self._managed_location()}/_pending_rewrite"
-
-    def _managed_location(self) -> str:
-        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
-        return json.loads(description)["location"]
-
-    def _pending_rewrite(self) -> str:
-        return read_note(self.spark, self._rewrite_note)
+    def _register(self, name: str) -> None:
+        if self.location:
+            ensure_folder(self.spark, self.location)
+        options = "" if self._is_transactional else "OPTIONS (partitionOverwriteMode 'dynamic')"
+        location = f"LOCATION {sql_text(self.location)}" if self.location else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING {self.format} "
+            f"{options} PARTITIONED BY ({', '.join(self.partition_by)}) {location}"
+        )
+        if self.location and not self._is_transactional:
+            self.spark.catalog.recoverPartitions(name)
 
-    def _finish_rewrite(self, staged: DataFrame, regroup: bool = True) -> None:
+    def _finish_rewrite(
+        self, staged: DataFrame, emptied: Collection[Partition], regroup: bool = True
+    ) -> None:
         self._insert(self._laid_out(staged, regroup), overwrite=True, measure=F.count("*"))
-        write_note(self.spark, self._rewrite_note, "")
+        self.drop_partitions(emptied)
+        write_note(self.spark, f"{self.folder}/{_REWRITE_NOTE}", "")
 
     def _laid_out(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """Bring a partition's rows together, so that not every task opens a file in every one."""
@@ -196,7 +257,12 @@ class PartitionedTable:
 
     def _insert(self, rows: DataFrame, overwrite: bool, measure: Column) -> Any:
         """Write `rows`, and return an aggregate of them that is taken on the way."""
-        # Inserts into an existing table ignore writer options and follow the session instead.
+        written = Observation()
+        self._write(rows.observe(written, measure.alias("measure")), overwrite)
+        return written.get["measure"]
+
+    def _write(self, rows: DataFrame, overwrite: bool, **options: Any) -> None:
+        # Inserts into a table of plain files ignore writer options and follow the session instead.
         settings = {
             **not_yet_set(rows.sparkSession, SMALL_FILE_SCANS),
             "spark.sql.files.maxRecordsPerFile": str(self.max_rows_per_file),
@@ -206,17 +272,23 @@ class PartitionedTable:
             # A small batch spends its time opening files, so even that is shared among the cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         }
-        written = Observation()
-        observed = rows.observe(written, measure.alias("measure"))
         with configured(rows.sparkSession, settings):
-            observed.write.insertInto(self.name, overwrite=overwrite)
-        return written.get["measure"]
+            rows.write.options(**options).insertInto(self.name, overwrite=overwrite)
 
     def _partition_clause(self, partition: Partition) -> str:
         pairs = (f"{name} = {sql_text(value)}" for name, value in zip(self.partition_by, partition))
         return f"PARTITION ({', '.join(pairs)})"
 
 
+def read_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A table's rows by its location alone, with the safeguards of `PartitionedTable.read`."""
+    if path_exists(spark, f"{folder}/_delta_log"):
+        return spark.read.load(folder, format="delta").select(*schema.names)
+    _refuse_during_rewrite(spark, folder)
+    schema = _widened_schema(spark, folder) or schema
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 def sql_text(value: str | None) -> str:
     """A text, or null, as a Spark SQL literal."""
     if value is None:
@@ -225,6 +297,30 @@ def sql_text(value: str | None) -> str:
     return f"'{escaped}'"
 
 
+def _refuse_during_rewrite(spark: SparkSession, folder: str) -> None:
+    if read_note(spark, f"{folder}/{_REWRITE_NOTE}"):
+        raise RuntimeError(
+            f"The table at {folder} is in the middle of a rewrite and may lack rows. "
+            "Wait for that job or, if it has failed, run it again."
+        )
+
+
+def _widened_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    for name in sorted(names_matching(spark, f"{folder}/{_SCHEMA_NOTES}*"), reverse=True):
+        if note := read_note(spark, f"{folder}/{name}"):
+            return T.StructType.fromJson(json.loads(note))
+    return None
+
+
+def _is_widening(old: T.DataType, new: T.DataType) -> bool:
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        return all(
+            field.name in new.names and _is_widening(field.dataType, new[field.name].dataType)
+            for field in old
+        )
+    return old == new or (old, new) == (T.IntegerType(), T.LongType())
+
+
 def _partition_value(folder: str) -> str | None:
     value = folder.split("=", 1)[1]
     return None if value == _NULL_PARTITION else unquote(value)

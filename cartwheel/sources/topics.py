@@ -1,10 +1,14 @@
 """Topics, on a Kafka cluster or as a folder of Parquet files with the same records."""
 
-from collections.abc import Mapping
+import json
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.files import ensure_folder, path_exists
@@ -13,6 +17,12 @@ from cartwheel.schema import ITEM_TOPICS, RECORD
 
 STARTING_POSITIONS = ("latest", "earliest")
 
+# A topic with the number of one of its partitions.
+LogPartition = tuple[str, int]
+
+# The connector's code for the beginning of a partition.
+_KAFKA_EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -26,7 +36,36 @@ class Subscription:
             raise ValueError(f"starting must be one of {STARTING_POSITIONS}: {self.starting!r}")
 
 
-class Topics(Protocol):
+class Log(Protocol):
+    """Records that can be read from given offsets on, without reading those before."""
+
+    def partitions(self, pattern: str = ITEM_TOPICS) -> list[LogPartition]:
+        """The partitions of the matching topics."""
+
+    def read_from(self, starts: Mapping[LogPartition, int | None]) -> DataFrame:
+        """The records of some partitions, each from its offset on, or from its beginning."""
+
+
+@dataclass(frozen=True)
+class RecordedLog:
+    """A log that is given as a table of records."""
+
+    records: DataFrame
+
+    def partitions(self, pattern: str = ITEM_TOPICS) -> list[LogPartition]:
+        found = subscribed(self.records.select("topic", "partition").distinct(), pattern)
+        return sorted(map(tuple, found.collect()))
+
+    def read_from(self, starts: Mapping[LogPartition, int | None]) -> DataFrame:
+        """The offsets are literals, so the scan skips the row groups that lie before them."""
+        ranges = []
+        for (topic, partition), offset in starts.items():
+            is_inside = (F.col("topic") == topic) & (F.col("partition") == partition)
+            ranges.append(is_inside if offset is None else is_inside & (F.col("offset") >= offset))
+        return self.records.where(_any_of(ranges))
+
+
+class Topics(Log, Protocol):
     """A log of records with the columns of `schema.RECORD`."""
 
     def read(self, pattern: str = ITEM_TOPICS) -> DataFrame:
@@ -52,10 +91,33 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, pattern: str = ITEM_TOPICS) -> DataFrame:
-        return self._load(self.spark.read, Subscription(pattern, "earliest"))
+        return self._load(self.spark.read, subscribePattern=pattern, startingOffsets="earliest")
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
-        return self._load(self.spark.readStream, subscription)
+        pattern, starting = subscription.pattern, subscription.starting
+        return self._load(self.spark.readStream, subscribePattern=pattern, startingOffsets=starting)
+
+    def partitions(self, pattern: str = ITEM_TOPICS) -> list[LogPartition]:
+        """Asks the brokers, through the client that comes with the connector."""
+        settings = {
+            key.removeprefix("kafka."): value
+            for key, value in self._connection().items()
+            if key.startswith("kafka.")
+        }
+        client = self.spark._jvm.org.apache.kafka.clients.admin.AdminClient
+        with closing(client.create(settings)) as admin:
+            names = list(filter(re.compile(pattern).fullmatch, admin.listTopics().names().get()))
+            topics = admin.describeTopics(names).allTopicNames().get()
+            return [(name, one.partition()) for name in names for one in topics[name].partitions()]
+
+    def read_from(self, starts: Mapping[LogPartition, int | None]) -> DataFrame:
+        if not starts:
+            return self.spark.createDataFrame([], RECORD)
+        offsets = defaultdict(dict)
+        for (topic, partition), offset in starts.items():
+            offsets[topic][partition] = _KAFKA_EARLIEST if offset is None else offset
+        assigned = json.dumps({topic: list(partitions) for topic, partitions in offsets.items()})
+        return self._load(self.spark.read, assign=assigned, startingOffsets=json.dumps(offsets))
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select("topic", "value").write.mode("append")
@@ -64,13 +126,8 @@ class KafkaTopics:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _load(self, reader, subscription: Subscription) -> DataFrame:
-        records = reader.load(
-            format="kafka",
-            subscribePattern=subscription.pattern,
-            startingOffsets=subscription.starting,
-            **self._connection(),
-        )
+    def _load(self, reader, **selection: str) -> DataFrame:
+        records = reader.load(format="kafka", **selection, **self._connection())
         return records.withColumnRenamed("timestamp", "broker_ts").select(*RECORD.names)
 
 
@@ -88,6 +145,12 @@ class FolderTopics:
     def read(self, pattern: str = ITEM_TOPICS) -> DataFrame:
         return subscribed(self._all_records(), pattern)
 
+    def partitions(self, pattern: str = ITEM_TOPICS) -> list[LogPartition]:
+        return RecordedLog(self.read(pattern)).partitions(pattern)
+
+    def read_from(self, starts: Mapping[LogPartition, int | None]) -> DataFrame:
+        return RecordedLog(self._all_records()).read_from(starts)
+
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         ensure_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(RECORD).options(**self.options)
@@ -136,5 +199,13 @@ class FolderTopics:
         return ends.withColumnRenamed("offset", "last_skipped")
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow for thousands of conditions."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+
+
 def _highest_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))

@@ -1,13 +1,15 @@
 """Loading a relational warehouse over JDBC, with every row arriving exactly once.
 
-Executors write in parallel to a private staging table. One transaction then swaps or merges it
-into the target, so readers never see half a load and a failed load leaves the target as it was.
-The statements are valid on PostgreSQL 15 and later and on the Derby that ships with Spark.
+Executors write in parallel to private staging tables, a checked chunk at a time. One transaction
+then moves these into the target, so readers never see half a load, a failed load leaves the target
+as it was, and the target keeps its indexes, grants and views. The statements are valid on
+PostgreSQL 15 and later and on the Derby that ships with Spark.
 """
 
+import datetime as dt
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlparse
@@ -16,10 +18,11 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.scratch import ScratchFolder
-from cartwheel.session import is_single_process
+from cartwheel.scratch import ScratchFolder, snapshot
+from cartwheel.session import configured, is_single_process
 
 URL_SETTING = "spark.cartwheel.warehouse.url"
+CONNECTIONS_SETTING = "spark.cartwheel.warehouse.connections"
 
 # The widest decimal that all supported databases store.
 WAREHOUSE_MONEY = T.DecimalType(31, 2)
@@ -33,58 +36,81 @@ _STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database. `connections` caps how many tasks talk to it at once."""
+    """A database. A chunk of a load is `connections` tasks of up to `rows_per_task` rows each."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 5_000
+    rows_per_task: int = 1_000_000
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> "Warehouse":
         """The database that the session names or, in local mode, a new in-process one."""
         url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
-        if not is_single_process(spark):
-            raise ValueError(f"Executors can't reach an in-process database. Set {URL_SETTING}.")
-        # Left alone, Derby would put its log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        folder = urlparse(ScratchFolder(spark, "warehouse").path)
-        storage = "directory" if folder.scheme in ("", "file") else "memory"
-        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the contents of a table, creating it if it is missing.
-
-        The table itself is swapped, so its grants must come from the schema's defaults.
-        """
-        with self._staged(rows, keys=()) as staging, self._transaction() as database:
-            if database.has_table(table):
-                database.run(f"DROP TABLE {_quoted(table)}")
-            database.rename(staging, table)
+        if not url:
+            folder = urlparse(ScratchFolder(spark, "warehouse").path)
+            if not is_single_process(spark) or folder.scheme not in ("", "file"):
+                raise ValueError(f"An in-process database needs a local folder. Set {URL_SETTING}.")
+            # Left alone, Derby would put its log file in the working directory.
+            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+            url = f"jdbc:derby:directory:{folder.path};create=true"
+        connections = spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))
+        return cls(spark, url, connections=int(connections))
+
+    def has_table(self, table: str) -> bool:
+        with self._transaction() as database:
+            return database.has_table(table)
+
+    def replace(
+        self, table: str, rows: DataFrame, dates: Collection[dt.date] | None = None
+    ) -> None:
+        """Make `rows` the contents of a table, or of some of its `dates`. A missing one is made."""
+        self.replace_all({table: rows}, dates)
+
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], dates: Collection[dt.date] | None = None
+    ) -> None:
+        """Like `replace`, for several tables at once. A table may refer to those before it."""
+        with ExitStack() as stack:
+            staged = {
+                table: stack.enter_context(self._staged(rows, keys=()))
+                for table, rows in tables.items()
+            }
+            with self._transaction() as database:
+                for table in filter(database.has_table, reversed(staged)):
+                    database.run(f"DELETE FROM {_quoted(table)}{_on_dates(dates)}")
+                for table, chunks in staged.items():
+                    if not database.has_table(table):
+                        database.rename(chunks.pop(), table)
+                    columns = ", ".join(map(_quoted, _with_exact_instants(tables[table]).columns))
+                    for chunk in chunks:
+                        database.run(
+                            f"INSERT INTO {_quoted(table)} ({columns}) "
+                            f"SELECT {columns} FROM {_quoted(chunk)}"
+                        )
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update the rows whose `keys` exist and insert the rest, creating a missing table."""
         columns = [_quoted(name) for name in _with_exact_instants(rows).columns]
         key_columns = [_quoted(key) for key in keys]
-        with self._staged(rows, keys) as staging, self._transaction() as database:
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in key_columns)
+        updates = ", ".join(f"{name} = s.{name}" for name in columns if name not in key_columns)
+        with self._staged(rows, keys) as chunks, self._transaction() as database:
             if not database.has_table(table):
-                database.rename(staging, table)
+                database.rename(chunks.pop(), table)
                 database.run(
                     f"CREATE UNIQUE INDEX {_quoted(f'{table}_key')} "
                     f"ON {_quoted(table)} ({', '.join(key_columns)})"
                 )
-                return
-            same_key = " AND ".join(f"t.{name} = s.{name}" for name in key_columns)
-            updates = ", ".join(f"{name} = s.{name}" for name in columns if name not in key_columns)
-            database.run(
-                f"MERGE INTO {_quoted(table)} t USING {_quoted(staging)} s ON {same_key} "
-                f"WHEN MATCHED THEN UPDATE SET {updates} "
-                f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
-                f"VALUES ({', '.join(f's.{name}' for name in columns)})"
-            )
+            for chunk in chunks:
+                database.run(
+                    f"MERGE INTO {_quoted(table)} t USING {_quoted(chunk)} s ON {same_key} "
+                    f"WHEN MATCHED THEN UPDATE SET {updates} "
+                    f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
+                    f"VALUES ({', '.join(f's.{name}' for name in columns)})"
+                )
 
     def read(self, table: str, split_by: str = "date") -> DataFrame:
         """Read a table in parallel, by ranges of a date or number column."""
@@ -104,31 +130,41 @@ class Warehouse:
         return rows.withColumns(instants).drop(*exact)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
-        """Hold `rows` in a table of their own for the length of a block.
+    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[list[str]]:
+        """Hold `rows` in one or more tables of their own for the length of a block.
 
         An executor lost just after its commit has its task run again, which sends those rows a
-        second time. The staging table then counts more rows than Spark did, and is filled anew.
+        second time. That chunk's table then counts more rows than Spark did, and is filled anew.
         """
-        staging = f"staging_{uuid.uuid4().hex}"
+        even_files = {
+            "spark.sql.files.maxRecordsPerFile": str(self.rows_per_task),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        }
+        with configured(self.spark, even_files):
+            stored = snapshot(rows.hint("rebalance"))
+        files, chunks = sorted(stored.rows.inputFiles()), []
         try:
-            for _ in range(_STAGING_ATTEMPTS):
-                if self._send(rows, staging, keys) == self._summary(staging, "COUNT(*) AS n")[0]:
-                    break
-            else:
-                raise RuntimeError("The warehouse keeps holding other rows than were sent to it.")
-            yield staging
+            for start in range(0, len(files), self.connections):
+                some = files[start : start + self.connections]
+                part = self.spark.read.schema(rows.schema).parquet(*some)
+                chunks.append(chunk := f"staging_{uuid.uuid4().hex}")
+                for _ in range(_STAGING_ATTEMPTS):
+                    if self._send(part, chunk, keys) == self._summary(chunk, "COUNT(*) AS n")[0]:
+                        break
+                else:
+                    raise RuntimeError("The warehouse keeps holding other rows than it was sent.")
+            yield chunks
         finally:
+            stored.folder.remove()
             with self._transaction() as database:
-                if database.has_table(staging):
-                    database.run(f"DROP TABLE {_quoted(staging)}")
+                for chunk in filter(database.has_table, chunks):
+                    database.run(f"DROP TABLE {_quoted(chunk)}")
 
     def _send(self, rows: DataFrame, table: str, keys: Sequence[str]) -> int:
         sent = Observation()
         writer = (
             _with_exact_instants(rows)
-            # A shuffle, because coalescing would also squeeze the work before it into few tasks.
-            .repartition(self.connections)
+            .coalesce(self.connections)
             .observe(sent, F.count("*").alias("rows"))
             .write.option("batchsize", self.batch_size)
         )
@@ -190,5 +226,12 @@ def _with_exact_instants(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"{name}{_EXACT}": F.unix_micros(name) for name in instants})
 
 
+def _on_dates(dates: Collection[dt.date] | None) -> str:
+    if dates is None:
+        return ""
+    literals = ", ".join(f"CAST('{date.isoformat()}' AS DATE)" for date in dates)
+    return f' WHERE "date" IN ({literals or "CAST(NULL AS DATE)"})'
+
+
 def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -123,7 +122,11 @@ class UpdatedView(StreamJob):
         rows = self.transform(records)
         table = lake.live_table(self.name, self.keys, rows.schema.toNullable())
         delete_if = self.delete_if() if self.delete_if else None
-        upsert = partial(table.upsert, delete_if=delete_if)
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            kept = lake.without_erased(batch) if "user_id" in self.keys else batch
+            table.upsert(kept, batch_id, delete_if)
+
         return for_each_batch(rows, pace, upsert).outputMode("update")
 
     def result(self, lake: Lake) -> DataFrame:

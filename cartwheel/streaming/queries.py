@@ -97,9 +97,10 @@ def ingest_batch_reports(
     return spark.createDataFrame(reports, "batch_id long, row_count long")
 
 
-def stream_stage_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_silver(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
     """The silver table that continuous staging leaves, one batch having been replayed."""
-    return _played(spark, data_dir, ContinuousStaging(), crash_in=2)
+    rehearsal = Rehearsal(ContinuousStaging(), Lake.scratch(spark, silver_buckets=buckets))
+    return rehearsal.play(instalments(read_table(spark, data_dir, "topic_log")), crash_in=2)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Users' visits, kept current from the live stream."""
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartwheel.functions.times import utc_date
 from cartwheel.operators.parsing import typed_events
-from cartwheel.operators.visits import half_hour_spans, number_visits
+from cartwheel.operators.visits import MAX_PAUSE, half_hour_spans, merge_visits
 from cartwheel.schema import ORDERED, struct_of
 from cartwheel.sources.lake import Lake
 from cartwheel.streaming.jobs import Pace, StreamJob, for_each_batch
@@ -22,6 +25,7 @@ SESSION = struct_of(
     ordered=T.BooleanType(),
 )
 _KEYS = ("user_id", "start_ts")
+_LAYOUT = struct_of(start_day=T.DateType(), end_day=T.DateType())
 
 
 @dataclass(frozen=True)
@@ -29,26 +33,28 @@ class LiveSessions(StreamJob):
     """One row per visit, open ones included. A late event may extend a visit or join two.
 
     Spark's session windows either drop late events or emit all sessions in every batch. Here the
-    stored table is the state: a batch is merged with the stored visits of its own users.
+    stored table is the state. It is partitioned by the UTC days on which a visit starts and ends,
+    so a batch reads only the days that its events come near, and of those only its own users.
     """
 
     name: str = "sessions"
     pattern: str = EVENT_TOPICS
 
     def writer(self, records: DataFrame, lake: Lake, pace: Pace) -> DataStreamWriter:
-        table = lake.live_table(self.name, _KEYS, SESSION)
+        table = lake.live_table(self.name, _KEYS, SESSION, _LAYOUT)
 
         def merge(events: DataFrame, batch_id: int) -> None:
             spans = half_hour_spans(
-                events,
+                lake.without_erased(events),
                 F.count("*").alias("events"),
                 F.bool_or(F.col("topic") == ORDERED).alias("ordered"),
             ).persist()
             try:
                 # Read as of the previous batch, so that a replay doesn't count its events twice.
-                stored = table.read(before_batch=batch_id, among=spans.select("user_id"))
-                changes = _merged(spans.select(*SESSION.names), stored)
-                table.upsert(changes, batch_id, delete_if=F.col("is_absorbed"))
+                stored = table.read(batch_id, spans.select("user_id"), _covers(_days_near(spans)))
+                changes = merge_visits(spans.drop("half_hour"), stored, events=F.sum, ordered=F.max)
+                days = {"start_day": utc_date("start_ts"), "end_day": utc_date("end_ts")}
+                table.upsert(changes.withColumns(days), batch_id, delete_if=F.col("is_absorbed"))
             finally:
                 spans.unpersist()
 
@@ -59,23 +65,14 @@ class LiveSessions(StreamJob):
         return lake.live_rows(self.name)
 
 
-def _merged(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The visits that fresh spans create or change, and the stored ones absorbed into them."""
-    spans = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-        stored.withColumn("is_fresh", F.lit(False))
-    )
-    visit = Window.partitionBy("user_id", "visit_no")
-    return (
-        number_visits(spans)
-        .select(
-            *_KEYS,
-            "is_fresh",
-            F.max("end_ts").over(visit).alias("end_ts"),
-            F.sum("events").over(visit).alias("events"),
-            F.max("ordered").over(visit).alias("ordered"),
-            F.max("is_fresh").over(visit).alias("is_changed"),
-            (F.col("start_ts") > F.min("start_ts").over(visit)).alias("is_absorbed"),
-        )
-        .where(F.col("is_changed") & ~(F.col("is_fresh") & F.col("is_absorbed")))
-        .dropDuplicates(list(_KEYS))
-    )
+def _days_near(spans: DataFrame) -> list[dt.date]:
+    """The days that lie within a pause of any span."""
+    reach = F.unix_micros("start_ts") - MAX_PAUSE, F.unix_micros("end_ts") + MAX_PAUSE
+    days = [F.collect_set(utc_date(F.timestamp_micros(end))) for end in reach]
+    return spans.agg(F.array_union(*days)).first()[0]
+
+
+def _covers(days: Collection[dt.date]) -> Column:
+    """Whether a stored visit extends over one of `days`. Later versions only extend further."""
+    listed = F.array(*map(F.lit, days)).cast("array<date>")
+    return F.arrays_overlap(F.sequence("start_day", "end_day"), listed)

@@ -140,11 +140,12 @@ def complaint_alerts(reports: DataFrame, min_reporters: int = 3) -> DataFrame:
     )
 
 
-def cart_order_matches(records: DataFrame) -> DataFrame:
+def cart_order_matches(records: DataFrame, salts: int = 8) -> DataFrame:
     """Each save with every order of the same user and item that follows within an hour.
 
     The clock hour is part of the join key, so a busy user's history is spread over many keys and
-    an event is compared only with those of the neighbouring hours.
+    an event is compared only with those of the neighbouring hours. Even one hour's saves are spread
+    over `salts` keys, each of which gets all the orders.
     """
     events = typed_events(records, "user_id", "item_id", "event_ts").where(F.col("event_id") != "")
 
@@ -160,11 +161,14 @@ def cart_order_matches(records: DataFrame) -> DataFrame:
 
     this_and_next = F.explode(F.array("hour", F.col("hour") + 1))
     saves = side(SAVED, "save_id", "saved_at").withColumn("hour", this_and_next)
+    saves = saves.withColumn("salt", F.pmod(F.hash("save_id", "saved_at"), F.lit(salts)))
+    every_salt = F.explode(F.lit(list(range(salts))))
+    orders = side(ORDERED, "order_id", "ordered_at").withColumn("salt", every_salt)
     wait = F.unix_micros("ordered_at") - F.unix_micros("saved_at")
     return (
-        saves.join(side(ORDERED, "order_id", "ordered_at"), ["user_id", "item_id", "hour"])
+        saves.join(orders, ["user_id", "item_id", "hour", "salt"])
         .where(wait.between(0, HOUR))
-        .drop("hour")
+        .drop("hour", "salt")
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cartwheel.cli import build_parser, main
 from cartwheel.plans.marts import user_totals_table
+from cartwheel.plans.star import read_sales
 from cartwheel.registry import named_queries
 from cartwheel.schema import ORDERED, RECORD
 from cartwheel.sources.topics import FolderTopics
@@ -69,12 +70,16 @@ def test_a_damaged_order_is_repaired_and_reaches_the_warehouse(spark, lake, tmp_
     assert {"1 dead letters added", "0 rows appended", "1 partitions compacted"} <= set(printed)
 
     main(["merge-late", *in_lake, "--first-day", "2025-03-03"])
-    main(["user-totals", *in_lake])
+    for command in ("widen", "release", "user-totals", "merge-marts"):
+        main([command, *in_lake])
     assert rows_of(user_totals_table(lake).read().select("events", "revenue")) == [(2, 20)]
     credentials = ["--jdbc-properties", str(tmp_path / "jdbc.properties")]
     main(["load-warehouse", *in_lake, "--jdbc-url", warehouse.url, *credentials])
     quantities = dict(rows_of(warehouse.read("events").select("event_id", "quantity")))
     assert quantities == {"order": 2, "view": None}
+    for _ in range(2):
+        main(["load-sales-mart", *in_lake, "--jdbc-url", warehouse.url, *credentials])
+    assert rows_of(read_sales(warehouse).select("category", "revenue")) == [("books", 20)]
 
     main(["replay", *in_lake, "--topic-folder", str(tmp_path / "replayed")])
     assert FolderTopics(spark, str(tmp_path / "replayed")).read().count() == 3

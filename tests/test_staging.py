@@ -1,9 +1,14 @@
-"""Nightly staging, late merges, catch-up and the per-user totals, with reruns."""
+"""Nightly staging, late merges, catch-up and releases from quarantine, with reruns."""
 
-from pyspark.sql import functions as F
+from unittest.mock import MagicMock
 
-from cartwheel.plans import maintenance, marts, raw, staging
+import pytest
+
+from cartwheel.plans import maintenance, raw, staging
+from cartwheel.plans.release import release_mended
 from cartwheel.schema import ORDERED, POSITION, RATED, RAW, RECORD, SILVER, VIEWED
+from cartwheel.sources.tables import PartitionedTable
+from cartwheel.sources.topics import RecordedLog
 from tests.support import (
     assert_same_rows,
     at,
@@ -97,8 +102,8 @@ def test_catching_up_goes_on_from_the_positions_it_saved(spark, lake):
     ]
 
     def catch_up(records: list[dict]) -> list[tuple]:
-        report = raw.catch_up(frame(spark, records, RECORD), frame(spark, crashed, POSITION), lake)
-        return rows_of(report.drop(*place))
+        retained = RecordedLog(frame(spark, records, RECORD))
+        return rows_of(raw.catch_up(retained, frame(spark, crashed, POSITION), lake).drop(*place))
 
     assert catch_up(log[:5]) == [(2, 3, 1, 5)]
     assert catch_up(log) == [(5, 1, 0, 6)]
@@ -106,10 +111,24 @@ def test_catching_up_goes_on_from_the_positions_it_saved(spark, lake):
     assert rows_of(lake.raw.read().select("event_id")) == [("e2",), ("e3",), ("e4",), ("e5",)]
 
 
-def test_user_totals_take_overlapping_stretches_in_any_order(spark, lake):
-    events = frame(spark, [silver_row(ORDERED, 1, 1, at(days=n)) for n in (0, 1, 1, 2)], SILVER)
-    table = marts.user_totals_table(lake)
-    marts.merge_user_totals(events.where(F.col("date") >= day(1)), table)
-    marts.merge_user_totals(events.where(F.col("date") <= day(1)), table)
-    totals = table.read().select("first_ts", "last_ts", "events", "dates", "revenue")
-    assert rows_of(totals) == [(at(), at(days=2), 4, [day(0), day(1), day(2)], 40)]
+def test_a_release_that_is_interrupted_loses_and_repeats_nothing(spark, lake, monkeypatch):
+    rows = [
+        raw_row("staged"),
+        raw_row("staged", rating=3),
+        *[raw_row("padded") | {"event_type": " Item_Viewed "}] * 2,
+        raw_row("epoch") | {"timestamp": "1741046400000", "date": None},
+        raw_row("hopeless", user_id=None, rating=3),
+    ]
+    lake.raw.append(frame(spark, rows, RAW))
+    staging.stage_all(lake)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop = MagicMock(side_effect=ConnectionError)
+        patch.setattr(PartitionedTable, "rewrite_partitions", stop)
+        release_mended(lake)
+
+    for outcomes in ([("duplicate", 4), ("invalid", 1)], [("invalid", 1)]):
+        assert rows_of(release_mended(lake).groupBy("outcome").count()) == outcomes
+        staged = lake.silver.read().select("event_id", "date")
+        assert rows_of(staged) == [("epoch", day(1)), ("padded", day(0)), ("staged", day(0))]
+        held = lake.quarantine.read().select("payload.rating", "violations")
+        assert rows_of(held) == [(3, ["missing_keys", "bad_rating"])]

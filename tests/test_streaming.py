@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.raw import write_batch
 from cartwheel.registry import expected_sql
-from cartwheel.schema import EVENT, ORDERED, RECORD, SAVED, VIEWED
-from cartwheel.sources.topics import FolderTopics, KafkaTopics, Subscription
+from cartwheel.schema import EVENT, ORDERED, RECORD, SAVED, SILVER, VIEWED
+from cartwheel.session import configured
+from cartwheel.sources.topics import FolderTopics, Subscription
 from cartwheel.streaming import queries, views
 from cartwheel.streaming.ingest import ContinuousStaging, RawIngest
-from cartwheel.streaming.jobs import UNTIL_STOPPED, Pace
+from cartwheel.streaming.jobs import UNTIL_CAUGHT_UP, UNTIL_STOPPED, Pace
 from cartwheel.streaming.rehearsal import Rehearsal, instalments
 from cartwheel.streaming.sessions import LiveSessions
 from tests.support import (
@@ -21,10 +22,12 @@ from tests.support import (
     data_files,
     day,
     event,
+    final_plan,
     frame,
     record,
     rows_of,
     run_sql,
+    silver_row,
     tuples,
 )
 
@@ -141,23 +144,46 @@ def test_published_messages_get_rising_offsets(spark, lake):
     assert topics.read().select("partition", "offset").distinct().count() == 40
 
 
-def test_kafka_gets_the_subscription_as_connector_options():
-    spark, messages = MagicMock(), MagicMock()
-    options = {"minPartitions": "64"}
-    topics = KafkaTopics(spark, "broker:9092", options)
-    connection = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", **options}
+def test_saved_offsets_reach_the_scan_of_a_topic_folder(spark, lake):
+    topics = FolderTopics(spark, lake.path("topics"))
+    log = [record(event("a"), partition=number // 5, offset=number) for number in range(10)]
+    topics.append(frame(spark, log, RECORD))
+    outstanding = topics.read_from({(VIEWED, 0): 3, (VIEWED, 1): None}).select("offset")
+    assert topics.partitions() == [(VIEWED, 0), (VIEWED, 1)]
+    assert "GreaterThanOrEqual(offset,3)" in final_plan(outstanding).split("PushedFilters")[1]
+    assert rows_of(outstanding) == [(number,) for number in range(3, 10)]
 
-    topics.stream(Subscription(), "unused")
-    spark.readStream.load.assert_called_once_with(
-        subscribePattern="item_.*", startingOffsets="latest", **connection
-    )
-    topics.read("item_rated")
-    spark.read.load.assert_called_once_with(
-        subscribePattern="item_rated", startingOffsets="earliest", **connection
-    )
-    topics.publish(messages)
-    messages.select.assert_called_once_with("topic", "value")
-    messages.select().write.mode().save.assert_called_once_with(**connection)
+
+def test_a_batch_of_sessions_reads_only_the_days_near_its_events(spark, lake):
+    rehearsal = Rehearsal(LiveSessions(), lake)
+    evenings = [event("a", instant=at(days=number, minutes=-10)) for number in (0, 5, 9)]
+    rehearsal.play([log_of(spark, *evenings)])
+    files = data_files(lake.path("marts"))
+    far = {file: file.read_bytes() for file in files if f"={day(4)}" not in str(file)}
+    # Made unreadable for a moment, so that any scan of them fails.
+    for file, contents in far.items():
+        file.write_bytes(bytes(len(contents)))
+    sessions = rehearsal.play([log_of(spark, event("b", instant=at(days=5, minutes=10)))])
+    for file, contents in far.items():
+        file.write_bytes(contents)
+    assert len(far) == 2
+    assert rows_of(sessions.select("events")) == [(1,), (1,), (2,)]
+
+
+def test_the_price_check_splits_the_orders_of_a_best_seller(spark, lake):
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    topics = FolderTopics(spark, lake.path("topics"))
+    topics.append(log_of(spark, *[event("a", ORDERED)] * 3_000).repartition(4))
+    job = views.price_check(frame(spark, [silver_row(VIEWED, 1, 2)], SILVER))
+    with configured(spark, small_limits):
+        query = job.follow(topics, lake, UNTIL_CAUGHT_UP, starting="earliest")
+        query.awaitTermination()
+    assert "skew=true" in query._jsq.explainInternal(False)
+    assert rows_of(job.result(lake).groupBy("verdict").count()) == [("ok", 3_000)]
 
 
 def test_an_unknown_starting_position_is_refused():

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.audits.messages import keep_dead_letters
-from cartwheel.plans import maintenance
+from cartwheel.plans import maintenance, queries, raw, staging
 from cartwheel.schema import LIKED, RAW, RECORD, SAVED, SILVER, VIEWED, struct_of
 from cartwheel.scratch import materialize, scratch_scope, shared_folder, snapshot
 from cartwheel.session import configured
+from cartwheel.sources.datasets import read_table
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.merging import upsert
 from cartwheel.sources.tables import PartitionedTable
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     data_files,
     day,
+    event,
     frame,
     raw_row,
     record,
@@ -46,6 +48,12 @@ def test_files_are_bounded_snappy_and_filed_by_topic_then_date(spark, lake):
     assert rows_of(maintenance.file_layout(lake.raw)) == [(VIEWED, day(0), 2_500, 3, 1_000)]
 
 
+def test_the_file_report_accounts_for_every_raw_row(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    totals = queries.bounded_files(spark, data_dir).agg(F.sum("row_count"), F.max("largest_file"))
+    assert rows_of(totals) == [(read_table(spark, data_dir, "raw_events").count(), 1_000)]
+
+
 def test_a_new_catalog_adopts_the_files_of_an_existing_lake(spark, lake):
     lake.raw.append(frame(spark, [raw_row("a"), {}], RAW))
     assert spark.catalog.getTable(lake.raw.name).tableType == "EXTERNAL"
@@ -94,7 +102,8 @@ def test_a_rewrite_that_stops_after_losing_the_old_files_is_finished(spark, lake
         table.drop_partitions(table.partitions())
         raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(Stop), scratch_scope():
+    # The scope ends well, so the stopped run's scratch data is gone before the recovery.
+    with scratch_scope(), monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(PartitionedTable, "_insert", stop_halfway)
         maintenance.compact(lake.raw, 10)
     assert not data_files(lake.raw.location)
@@ -102,6 +111,9 @@ def test_a_rewrite_that_stops_after_losing_the_old_files_is_finished(spark, lake
     restarted = Lake(spark, lake.root, prefix=f"restarted_{lake.prefix}")
     with pytest.raises(RuntimeError, match="middle of a rewrite"):
         restarted.raw.read()
+    with pytest.raises(RuntimeError, match="middle of a rewrite"):
+        read_table(spark, lake.root, "raw_events")
+    assert data_files(lake.path("raw", "_rewrites"))
     restarted.raw.append(frame(spark, [raw_row("c")], RAW))
     restarted.raw.recover()
     assert rows_of(restarted.raw.read().select("event_id")) == [("a",), ("b",), ("c",)]
@@ -124,9 +136,9 @@ def test_erasure_empties_partitions_and_leaves_the_others_untouched(spark, lake)
     lake.silver.append(frame(spark, [silver_row(VIEWED, 1, 1, at(days=2))], SILVER))
     untouched = data_files(lake.silver.location)
     lake.silver.append(frame(spark, [silver_row(VIEWED, 7, 1)], SILVER))
-    raw = frame(spark, [raw_row("gone", user_id=7), raw_row("kept", user_id=None)], RAW)
-    lake.raw.append(raw)
-    lake.quarantine.append(raw.withColumn("violations", F.array(F.lit("bad_rating"))))
+    events = frame(spark, [raw_row("gone", user_id=7), raw_row("kept", user_id=None)], RAW)
+    lake.raw.append(events)
+    lake.quarantine.append(events.withColumn("violations", F.array(F.lit("bad_rating"))))
 
     # Damaged messages, made up for this test.
     damaged = [b'{"payload": {"user_id": "7"}}', b'{"payload": "{\\"user_id\\": 7}"}', b"oops"]
@@ -157,6 +169,65 @@ def test_an_upsert_rewrites_only_partitions_with_a_replaced_row(spark, lake):
     assert data_files(lake.silver.location) == after
 
 
+def test_a_correction_touches_one_bucket_and_a_day_is_still_replaced_whole(spark):
+    created = Lake.scratch(spark, silver_buckets=8)
+    stored = [silver_row(VIEWED, user, 1) for user in range(400)]
+    created.silver.append(frame(spark, stored, SILVER))
+    lake = Lake(spark, created.root, prefix=f"other_{created.prefix}")
+    before = data_files(lake.silver.location)
+
+    correction = frame(spark, [stored[0] | {"category": "toys"}], SILVER)
+    buckets, placed = lake.silver.finest(correction)
+    ((_, bucket),) = buckets.partitions_of(placed)
+    others = {file: file.read_bytes() for file in before if file.parent.name != f"bucket={bucket}"}
+    # Made unreadable for a moment, so that any scan of them fails.
+    for file, contents in others.items():
+        file.write_bytes(bytes(len(contents)))
+    upsert(lake.silver, correction, ["event_id", "date"])
+    assert len(others) == 7 and data_files(lake.silver.location) & before == set(others)
+    for file, contents in others.items():
+        file.write_bytes(contents)
+    silver = read_table(spark, lake.root, "silver_events")
+    assert silver.columns == lake.silver.read().columns == SILVER.names
+    assert rows_of(silver.groupBy("category").count()) == [("books", 399), ("toys", 1)]
+
+    maintenance.erase_users(lake, range(3, 400))
+    assert lake.silver.read().count() == 3
+    lake.silver.replace_partitions(correction)
+    assert rows_of(lake.silver.read()) == rows_of(correction)
+
+
+def test_widening_rewrites_nothing_and_is_finished_after_a_stop(spark, lake, monkeypatch):
+    lake.raw.append(frame(spark, [raw_row("old"), raw_row(None)], RAW))
+    staging.stage_all(lake)
+    files, sql = data_files(lake.root), spark.sql
+
+    def stop_before_the_rename(statement: str):
+        if f"RENAME TO {lake.raw.name}" in statement:
+            raise Stop
+        return sql(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(spark, "sql", stop_before_the_rename)
+        maintenance.widen_events(lake)
+    lake = maintenance.widen_events(replace(lake))
+    assert data_files(lake.root) == files
+
+    log = [record(event("new", user_id=2**40, tags=["a"], gift="yes") | {"client": {"build": 3}})]
+    raw.load_log(frame(spark, log, RECORD), lake.raw)
+    raw.append_raw(frame(spark, [raw_row("narrow")], RAW), lake.raw)
+    stored = read_table(spark, lake.root, "raw_events").dropna(subset="event_id")
+    assert_same_rows(
+        stored.select("event_id", "payload.tags", "payload.gift", "client.build"),
+        [("new", ["a"], None, 3), ("narrow", None, None, None), ("old", None, None, None)],
+    )
+    staging.stage_changes(lake)
+    assert rows_of(lake.silver.read().select("user_id")) == [(1,), (1,), (2**40,)]
+    assert lake.quarantine.read().count() == 1
+    with pytest.raises(ValueError, match="would lose"):
+        lake.raw.widen(RAW)
+
+
 def test_a_live_table_survives_replays_and_clears_old_versions(spark, lake):
     table = replace(lake.live_table("counters", ["key"], COUNTER), batches_per_generation=2)
     batches = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": 0}, {"c": 3}, {}, {"a": 5}]

@@ -1,15 +1,21 @@
 """Warehouse loads, against the in-process database."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
+from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from cartwheel.schema import SILVER, VIEWED
+from cartwheel.plans import star
+from cartwheel.plans.chain import run_chain
+from cartwheel.schema import RECORD, SILVER, VIEWED
+from cartwheel.sources.topics import FolderTopics, Subscription
 from cartwheel.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, silver_row, tuples
+from tests.support import at, day, event, frame, record, rows_of, silver_row, tuples
 
 STOCK = "id int, shelf string, units int"
 
@@ -54,20 +60,60 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(warehouse.read("kept", "id")) == rows_of(rows)
 
 
-def test_rows_that_a_retried_task_sent_twice_are_not_published(spark, warehouse, monkeypatch):
+def test_only_the_chunk_that_a_retried_task_sent_twice_is_sent_again(spark, warehouse, monkeypatch):
     send, attempts = Warehouse._send, []
 
     def send_twice_at_first(self, rows, table, keys) -> int:
-        sent = send(self, rows, table, keys)
-        if not attempts:
+        attempts.append(send(self, rows, table, keys))
+        if len(attempts) == 1:
             rows.write.jdbc(self.url, f'"{table}"', mode="append")
-        attempts.append(table)
-        return sent
+        return attempts[-1]
 
     monkeypatch.setattr(Warehouse, "_send", send_twice_at_first)
-    warehouse.replace("once", tuples(spark, [(1, "a", 1)], STOCK))
-    assert len(attempts) == 2
-    assert rows_of(warehouse.read("once", "id")) == [(1, "a", 1)]
+    rows = tuples(spark, [(number, "a", 1) for number in range(12)], STOCK)
+    replace(warehouse, connections=2, rows_per_task=2).replace("once", rows)
+    assert attempts == [4] * 4
+    assert rows_of(warehouse.read("once", "id")) == rows_of(rows)
+
+
+def test_an_index_and_a_view_survive_later_loads(spark, warehouse):
+    warehouse.replace("served", tuples(spark, [(1, "a", 1)], STOCK))
+    with warehouse._transaction() as database:
+        database.run('CREATE UNIQUE INDEX "served_id" ON "served" ("id")')
+        database.run('CREATE VIEW "served_ids" AS SELECT "id" FROM "served"')
+    for number in (2, 3):
+        warehouse.replace("served", tuples(spark, [(number, "a", 1)], STOCK))
+    with pytest.raises(Py4JJavaError, match="served_id"):
+        warehouse.replace("served", tuples(spark, [(4, "a", 1), (4, "b", 1)], STOCK))
+    assert rows_of(warehouse.read("served_ids", "id")) == [(3,)]
+
+
+def test_the_chain_sends_only_changed_days_even_after_failing(spark, warehouse, lake, monkeypatch):
+    topics, send, sent = FolderTopics(spark, lake.path("topics")), Warehouse._send, []
+
+    def run(*days: int) -> None:
+        log = [record(event(f"{days} {number}", instant=at(days=number))) for number in days]
+        topics.append(frame(spark, log, RECORD))
+        run_chain(topics.stream(Subscription(starting="earliest"), lake.root), lake, warehouse)
+
+    run(0, 1, 2)
+    monkeypatch.setattr(Warehouse, "_send", MagicMock(side_effect=ConnectionError))
+    with pytest.raises(ConnectionError):
+        run(1)
+    monkeypatch.setattr(Warehouse, "_send", lambda *given: sent.append(send(*given)) or sent[-1])
+    run()
+    assert sent == [1]
+    totals = warehouse.read("daily_totals").select("date", "events")
+    assert rows_of(totals) == [(day(0), 1), (day(1), 2), (day(2), 1)]
+
+
+@pytest.mark.parametrize("users", [[(2,)], [(1,), (1,)], [(1,), (2,), (2,)]])
+def test_a_sales_mart_with_a_missing_or_repeated_key_is_refused(spark, users):
+    schema = "date date, user_id int, item_id int, item_version int"
+    facts = tuples(spark, [(day(0), 1, 1, 0)], schema)
+    tables = dict.fromkeys([star.FACTS, *star.DIMENSION_KEYS], facts)
+    with pytest.raises(ValueError, match="dim_user"):
+        star.check_keys(tables | {"dim_user": tuples(spark, users, "user_id int")})
 
 
 def test_an_empty_load_empties_the_table(spark, warehouse):
