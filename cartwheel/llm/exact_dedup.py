@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from cartwheel.llm import tasks
 from cartwheel.llm.patricia import PatriciaTrie
 from cartwheel.llm.tasks import Batches, Output
 from cartwheel.operators.joins import lookup
+from cartwheel.session import task_count
 
 # An entry is open (it has a text), follows the entry of its `leader`, or is settled (`keep_id`).
 _ENTRY = "ids array<long>, rows long, text binary, text_sha256 string, leader long, keep_id long"
@@ -41,11 +44,16 @@ def exact_duplicates(docs: DataFrame, trie_bytes: int = 64 << 20) -> DataFrame:
     ordered = texts.sortWithinPartitions("doc_id", "text")
     pending = tasks.map_batches(ordered, partial(_merge_in_task, trie_bytes=trie_bytes), _ENTRY)
 
-    generations = []
+    generations, task_total = [], task_count(docs.sparkSession)
     while open_bytes is not None:
-        owners = tasks.share_count(docs, open_bytes, max(trie_bytes // 2, _BATCH_BYTES))
-        content = F.xxhash64("text", "leader", F.lit(len(generations)))
-        owned = pending.repartition(owners, F.octet_length("text"), content)
+        # A task plays as many owners, one after the other, as it takes for their tries to fit.
+        owners = 2 * open_bytes // (task_total * max(trie_bytes, _BATCH_BYTES)) + 1
+        keys = F.octet_length("text"), F.xxhash64("text", "leader", F.lit(len(generations)))
+        owned = (
+            pending.withColumn("owner", F.pmod(F.xxhash64(*keys), F.lit(owners)))
+            .repartition(task_total, *keys)
+            .sortWithinPartitions("owner")
+        )
         stored = tasks.store(
             tasks.map_batches(owned, partial(_settle, trie_bytes=trie_bytes), _ENTRY),
             spilled=F.sum(F.octet_length("text")),
@@ -93,18 +101,19 @@ def _leaders_and_followers(trie: PatriciaTrie) -> Iterator[dict]:
 
 
 def _settle(batches: Batches, trie_bytes: int) -> Output:
-    return _in_batches(_settled_and_spilled(batches, trie_bytes))
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for _, owned in groupby(entries, itemgetter("owner")):
+        yield from _in_batches(_settled_and_spilled(owned, trie_bytes))
 
 
-def _settled_and_spilled(batches: Batches, trie_bytes: int) -> Iterator[dict]:
+def _settled_and_spilled(entries: Iterable[dict], trie_bytes: int) -> Iterator[dict]:
     trie = PatriciaTrie()
-    for batch in batches:
-        for entry in batch.to_pylist():
-            if entry["text"] is None or not trie.insert(entry["text"], entry["ids"], entry["rows"]):
-                yield entry
-            elif trie.weight > trie_bytes:
-                for text, terminal in trie.spill():
-                    yield {"ids": terminal.ids, "rows": terminal.rows, "text": text}
+    for entry in entries:
+        if entry["text"] is None or not trie.insert(entry["text"], entry["ids"], entry["rows"]):
+            yield entry
+        elif trie.weight > trie_bytes:
+            for text, terminal in trie.spill():
+                yield {"ids": terminal.ids, "rows": terminal.rows, "text": text}
     for text, terminal in trie.items():
         yield {
             "ids": terminal.ids,

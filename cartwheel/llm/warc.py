@@ -1,5 +1,6 @@
 """Web archives that hold each payload once: writing them, reading them, resolving revisits."""
 
+import math
 from functools import partial
 from itertools import islice
 
@@ -18,11 +19,13 @@ from cartwheel.llm.warc_records import (
     parse_records,
 )
 from cartwheel.operators.joins import lookup
+from cartwheel.session import task_count
 
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _UNKNOWN_URL = "about:blank"
 _PLAIN_HEAD = b"HTTP/1.1 200 OK"
 _HTML_HEAD = _PLAIN_HEAD + b"\r\nContent-Type: text/html; charset=utf-8"
+_HEADER_BYTES = 500
 _RECORDS_PER_BATCH = 256
 
 
@@ -49,7 +52,7 @@ def write_archives(
     Of captures with the same SHA-1 payload digest and at least `min_payload_bytes`, the one with
     the largest page_id becomes a response, and the others revisits that refer to it. Only headers
     are shuffled by digest, after each task has reduced its own. Every record gets fresh headers,
-    and a file holds about `archive_bytes` of payloads. To deduplicate existing archives, pass
+    and a file holds up to about `archive_bytes` of them. To deduplicate existing archives, pass
     `resolve_revisits(read_archives(...))` without the revisits that it couldn't resolve.
 
     A null payload is empty, and a payload may be of any length. A null or empty url becomes
@@ -58,9 +61,8 @@ def write_archives(
     capture. Other columns are ignored, and no rows give a folder without records.
     """
     records = _with_fresh_headers(captures)
-    headers = tasks.store(
-        records.drop("http_head", "payload"), size=F.zeroifnull(F.sum("payload_bytes"))
-    )
+    mean_size = F.zeroifnull(F.avg("payload_bytes")) + _HEADER_BYTES
+    headers = tasks.store(records.drop("http_head", "payload"), mean_size=mean_size)
     eligible = headers.rows.where(F.col("payload_bytes") >= min_payload_bytes)
     originals = eligible.groupBy("payload_digest").agg(
         F.max(F.struct("page_id", "record_id", "url", "date")).alias("original"),
@@ -77,17 +79,17 @@ def write_archives(
         )
     )
 
-    files = tasks.share_count(captures, headers.measures["size"], archive_bytes)
     is_response = F.isnull("original_id")
     decided = (
-        records.repartition(files, "record_id")
+        records.repartition(task_count(captures.sparkSession), "record_id")
         .join(revisits.distinct(), "record_id", "left")
         .withColumn("record_type", F.when(is_response, RESPONSE).otherwise(REVISIT))
         .withColumn("payload", F.when(is_response, F.col("payload")))
         .sortWithinPartitions("record_id")
     )
     members = tasks.map_batches(decided, partial(_members, level=gzip_level), "content binary")
-    write_files(members, folder, ".warc.gz")
+    records_per_file = math.ceil(archive_bytes / headers.measures["mean_size"])
+    write_files(members, folder, ".warc.gz", records_per_file)
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
