@@ -40,10 +40,9 @@ def first_occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """A binary column that holds the bytes of `values` between each two offsets."""
-    values = np.ascontiguousarray(values)
-    bounds = pa.py_buffer(offsets.astype(np.int64) * values.itemsize)
-    buffers = [None, bounds, pa.py_buffer(values)]
+    """A binary column that holds the bytes of the values, or rows, between each two offsets."""
+    bounds = offsets.astype(np.int64) * values[:1].nbytes
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values.ravel())]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
@@ -65,7 +64,6 @@ def parcels(key: str, addresses: np.ndarray, **contents: np.ndarray) -> dict[str
     """
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    sizes = np.bincount(addresses)
-    used = np.flatnonzero(sizes)
-    offsets = offsets_of(sizes[used])
+    starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+    used, offsets = addresses[order[starts]], np.append(starts, len(order))
     return {key: used, **{name: pack(values[order], offsets) for name, values in contents.items()}}

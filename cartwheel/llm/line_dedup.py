@@ -21,6 +21,7 @@ _DOCUMENT = ["doc_id", "version"]
 _SUSPECT = "doc_id long, version long, key binary, lines array<int>"
 _SLICE_BYTES = 4 << 20
 _LINES_PER_SHARD = 2_000_000
+_HASHES_PER_STEP = 1_024
 # 16 bits a key and four probes let through about one in 200 of the lines that occur once.
 _KEYS_PER_CELL = 4
 _PROBES = 4
@@ -174,13 +175,14 @@ def _sightings(batches: Batches, min_length: int, shards: int) -> Output:
 
 
 def _seen_twice(sightings: pa.Table) -> Output:
-    hashes, offsets = unpack(sightings["hashes"], np.uint64)
-    is_repeat = unpack(sightings["is_repeat"], bool)[0].copy()
+    hashes = unpack(sightings["hashes"], np.uint64)[0]
+    repeats = [hashes[unpack(sightings["is_repeat"], bool)[0]]]
     once = BloomFilter.sized_for(len(hashes))
-    for start, end in zip(offsets, offsets[1:]):
-        is_repeat[start:end] |= once.might_hold(hashes[start:end])
-        once.add(hashes[start:end])
-    repeats = np.unique(hashes[is_repeat])
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        some, counts = np.unique(hashes[start : start + _HASHES_PER_STEP], return_counts=True)
+        repeats.append(some[(counts > 1) | once.might_hold(some)])
+        once.add(some)
+    repeats = np.unique(np.concatenate(repeats))
     twice = BloomFilter.sized_for(len(repeats))
     twice.add(repeats)
     yield {"shard": [sightings["shard"][0].as_py()], "cells": [twice.cells.tobytes()]}
