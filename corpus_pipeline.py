@@ -5,16 +5,20 @@ last return the columns of `documents`. A stage's handling of nulls, ties, repea
 tables and extra columns is that of its operator; extra columns pass through the first four.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import tasks
 from cartwheel.llm.exact_dedup import exact_duplicates
 from cartwheel.llm.jaccard_join import near_duplicates
 from cartwheel.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from cartwheel.llm.mixing import apply_mix, mix_sources
 from cartwheel.llm.queries import TRAINING_MIX, packing_report, read_corpus
 from cartwheel.llm.selection import keep_documents
+from cartwheel.scratch import ScratchFolder, scratch_scope
+from cartwheel.session import open_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -59,9 +63,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each reads its input from Parquet in the shared folder."""
     docs, previous = read_corpus(spark, sf_dir), None
-    for _, stage in STAGES:
-        stored = tasks.store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = ScratchFolder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(output.path)
         if previous:
-            previous.folder.remove()
-        docs, previous = stored.rows, stored
+            previous.remove()
+        docs, previous = spark.read.parquet(output.path), output
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a dataset folder, and write its result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args(argv)
+    with scratch_scope():
+        run(open_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
