@@ -57,6 +57,7 @@ def test_every_stage_s_decisions_take_effect(spark):
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
+    result = spark.read.parquet(str(tmp_path / "packed"))
     assert result.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert rows_of(result) == []
