@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, asking it once for each distinct word that a task meets."""
+"""Token ids from a `tokenizers` file, asking it once for each distinct word a worker meets."""
 
 import os
 from collections.abc import Iterator
@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,17 +19,16 @@ from cartwheel.llm.tasks import Batches, in_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 2 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 10_000
+_SLICE_BYTES = 4 << 20
+_LEXICON_BYTES = 64 << 20
+_WORDS_PER_CALL = 500
 
 _ALL_BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _ALL_BYTES])
 _ENDS_WORD = np.isin(_ALL_BYTES, list(b"\n!,.:;?"))
 # White space outside ASCII starts with one of these four bytes.
 _IS_SURELY_VISIBLE = (_ALL_BYTES > ord(" ")) & ~np.isin(_ALL_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's  a test, isn't it?\n\n Yes.\tNo!\nA\n\nb\n c 12 345 d.e,f  g é ́ ΟΔΟΣ x. \n"
+_PROBE = "It's  a test, isn't it?\n\n Yes.\tNo!\nA\n\nb\n c 12 345 d.e,f \xa0 g é ΟΔΟΣ x. \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,60 +56,72 @@ class DocumentEncoder:
         one by one. A tokenizer for which that changes the ids of a probe is given whole texts.
         """
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = _parsed(definition)
-        probe = pa.array([_PROBE.encode()])
-        in_words, whole = (_encode(tokenizer, probe, {}, each)[0] for each in (True, False))
-        id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
+        lexicon, probe = _Lexicon(definition), pa.array([_PROBE.encode()])
+        in_words, whole = (lexicon.encode(probe, by_words)[0] for by_words in (True, False))
+        id_count = max(*lexicon.tokenizer.get_vocab().values(), end_id) + 1
         shared = spark.sparkContext.broadcast(definition)
         return cls(shared, end_id, id_count, np.array_equal(in_words, whole))
 
     def encode(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Within a task: each slice of (doc_id, text) as doc_ids, token ids and their offsets."""
-        tokenizer, known = _parsed(self.definition.value), {}
         for batch in in_slices(batches, _SLICE_BYTES):
-            if len(known) * _CACHE_ENTRY_BYTES > _CACHE_BYTES:
-                known.clear()
-            ids, offsets = _encode(tokenizer, batch["text"], known, self.by_words)
+            ids, offsets = _worker_lexicon(self.definition).encode(batch["text"], self.by_words)
             ended = np.insert(ids, offsets[1:], self.end_id)
             yield batch["doc_id"].to_numpy(), ended, offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=2)
-def _parsed(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_str(definition)
-
-
-def _encode(
-    tokenizer: Tokenizer, texts: pa.Array, known: dict[bytes, bytes], by_words: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and their offsets. `known` keeps the packed ids of short words."""
-    data, bounds = unpack(texts, np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_words and len(data):
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _IS_SURELY_VISIBLE[data[1:]]
-        stops = np.flatnonzero(_ENDS_WORD[data[1:]])
-        is_cut[stops[_IS_LETTER[data[stops]]] + 1] = True
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    words = pack(data, cuts).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(known.get, distinct))
-    missing = [index for index, ids in enumerate(encoded) if ids is None]
-    for start in range(0, len(missing), _WORDS_PER_CALL):
-        asked = missing[start : start + _WORDS_PER_CALL]
-        for index, ids in zip(asked, _packed_ids(tokenizer, [distinct[each] for each in asked])):
-            encoded[index] = ids
-            if len(distinct[index]) + len(ids) < _CACHE_ENTRY_BYTES:
-                known[distinct[index]] = ids
-    ids, offsets = unpack(pa.array(encoded, pa.large_binary()).take(words.indices), ID_TYPE)
-    return ids, offsets[np.searchsorted(cuts, bounds)]
-
-
-def _packed_ids(tokenizer: Tokenizer, words: list[bytes]) -> np.ndarray:
-    texts = [word.decode(errors="replace") for word in words]
-    ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-    return pack(flat, offsets_of(list(map(len, ids)))).to_numpy(zero_copy_only=False)
+class _Lexicon:
+    """A tokenizer, with the packed ids of as many words as fit a fixed amount of memory."""
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their offsets."""
+        data, bounds = unpack(texts, np.uint8)
+        is_cut = _word_starts(data) if by_words else np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pack(data, cuts).dictionary_encode()
+        ids, offsets = unpack(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
+        return ids, offsets[np.searchsorted(cuts, bounds)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._ask, calls)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        # The words that came first tend to be the frequent ones.
+        while self._words.nbytes + self._ids.nbytes > _LEXICON_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        return ids.take(entries).cast(pa.large_binary())
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [each.ids for each in encodings]
+        return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of([*map(len, ids)]))
+
+
+@lru_cache(maxsize=1)
+def _worker_lexicon(definition: Broadcast) -> _Lexicon:
+    """The lexicon that a worker's tasks share for as long as they use the same encoder."""
+    return _Lexicon(definition.value)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks each space before a visible character, and each stop after a letter."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = (data[:-1] == ord(" ")) & _IS_SURELY_VISIBLE[data[1:]]
+    stops = np.flatnonzero(_ENDS_WORD[data[1:]])
+    is_start[stops[_IS_LETTER[data[stops]]] + 1] = True
+    return is_start

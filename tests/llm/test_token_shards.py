@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cartwheel.llm import token_shards
+from cartwheel.llm import token_shards, tokens
 from cartwheel.llm.grammar import compress
 from cartwheel.llm.token_shards import Shard
 from cartwheel.llm.tokens import DocumentEncoder, tokenizer_file
@@ -18,7 +18,8 @@ from tests.llm.corpus import documents, odd_texts, prose
 from tests.support import assert_same_rows, rows_of, tuples
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*" \n\t\r\v\x1c\x85\xa0 　.,!?'aZé́Σİ1語🎁", " ", "'s", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\v\x1c\x85\xa0\u2003\u3000.,!?'aZé\u0301Σİ1語🎁"]
+TRICKY += [" ", "'s", "the", "<|endoftext|>"]
 
 
 def packed(ids: list[int]) -> bytes:
@@ -114,3 +115,12 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, tmp_path, name, by_word
     assert encoder.by_words == by_words
     for text, own in zip(texts, np.split(ids, offsets[1:-1])):
         assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_a_lexicon_that_overflows_still_gives_the_right_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_LEXICON_BYTES", 2_000)
+    draw, lexicon = random.Random(4), tokens._Lexicon(Path(tokenizer_file(BYTE_BPE)).read_text())
+    for words in [0, *[60] * 20, 500, 60]:
+        text = " ".join(prose(draw, words, 300))
+        ids, _ = lexicon.encode(pa.array([text.encode()]), by_words=True)
+        assert ids.tolist() == lexicon.tokenizer.encode(text).ids
