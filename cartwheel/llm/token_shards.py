@@ -32,6 +32,7 @@ from cartwheel.llm.tasks import Batches, Output
 from cartwheel.llm.tokens import DocumentEncoder
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import total, with_position, with_preceding
+from cartwheel.session import task_count
 
 _MAGIC = b"CWRP"
 _HEADER = struct.Struct("<4s4I")
@@ -82,10 +83,8 @@ def write_token_shards(
     an id are left out, and rows that repeat one follow each other in the order of their texts.
     Other columns are ignored, and no rows give an empty index.
     """
-    texts = tasks.texts_of(docs)
-    # A task's cache of words pays off over about ten shards, at some three bytes a token.
-    ranges = tasks.share_count(texts, tasks.total_bytes(texts), 32 * shard_tokens)
-    ordered = texts.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = tasks.texts_of(docs).repartitionByRange(task_count(docs.sparkSession), "doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     build = partial(_shards, encoder=encoder, shard_tokens=shard_tokens)
     write_files(tasks.map_batches(ordered, build, "content binary"), folder, _SUFFIX, 1)
     _index_of(docs.sparkSession, folder).write.parquet(f"{folder}/_index/documents")
