@@ -153,7 +153,7 @@ class Warehouse:
                         break
                 else:
                     raise RuntimeError("The warehouse keeps holding other rows than it was sent.")
-            yield chunks
+            yield list(chunks)
         finally:
             stored.folder.remove()
             with self._transaction() as database:
