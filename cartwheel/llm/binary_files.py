@@ -20,11 +20,13 @@ def write_files(records: DataFrame, folder: str, suffix: str, records_per_file:
     writer = records.select(body).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep=LAST_BYTE.decode())
 
-    file_system, parts = resolve(records.sparkSession, f"{folder}/part-*.txt")
-    for status in file_system.globStatus(parts):
-        written = status.getPath()
-        name = written.toString().removesuffix(".txt") + suffix
-        file_system.rename(written, resolve(records.sparkSession, name)[1])
+    file_system, path = resolve(records.sparkSession, folder)
+    for status in file_system.listStatus(path):
+        stem, _, extension = status.getPath().toString().rpartition(".")
+        if extension == "txt":
+            _, renamed = resolve(records.sparkSession, stem + suffix)
+            if not file_system.rename(status.getPath(), renamed):
+                raise OSError(f"{stem}.txt can't be given its suffix {suffix}.")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

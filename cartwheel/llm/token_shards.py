@@ -184,6 +184,6 @@ def _index_of(spark: SparkSession, folder: str) -> DataFrame:
     files = places.groupBy("file").agg(
         F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size")
     )
-    ahead = with_position(files, [F.col("first")], ahead=total(F.col("size")))
+    ahead = with_position(files, [F.col("first"), F.col("file")], ahead=total(F.col("size")))
     start = (F.col("ahead") + F.col("file_start")).alias("start")
     return places.join(ahead, "file").select(*places.columns, start)
