@@ -24,8 +24,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that probably aren't in one of them."""
-    verdicts = identify_languages(docs, fit_language_model(docs))
+    """Learn the labelled languages, and drop the documents that probably aren't in one of them.
+
+    Without any labelled text there is nothing to judge by, and all documents stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    verdicts = identify_languages(docs, model)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return keep_documents(docs, verdicts.where(is_known))
 
