@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
-from cartwheel.llm.arrays import first_occurrences, parcels, ranges, share_of, unpack
+from cartwheel.llm.arrays import first_occurrences, mix, parcels, ranges, share_of, unpack
 from cartwheel.llm.tasks import Batches, Output
 from cartwheel.llm.words import Words
 from cartwheel.operators.joins import lookup
 
-_PAIR = "doc_id long, block int, reference_id long, reference_block int"
-_PAIR_FIELDS = ["doc_id", "block", "reference_id", "reference_block"]
+_PAIR = ["doc_id", "block", "reference_id", "reference_block"]
 _SLICE_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 
@@ -101,14 +100,26 @@ def remove_repeated_passages(
 
 
 def _block_pairs(texts: DataFrame, min_words: int, block_words: int) -> DataFrame:
+    """The distinct pairs of a block and an earlier one that it has to be factored against.
+
+    Every bucket that holds one of their common windows finds a pair again, so pairs stay packed
+    until the owner of the later block has merged them.
+    """
     buckets = tasks.share_count(texts, tasks.total_bytes(texts), _TEXT_BYTES_PER_BUCKET)
     # Sorted, so that a slice's first occurrence is its earliest, and the same in every attempt.
     entries = tasks.map_batches(
         texts.sortWithinPartitions("doc_id", "version"),
         partial(_index_slices, min_words=min_words, block_words=block_words, buckets=buckets),
-        f"bucket long, hashes binary, ids binary, blocks binary, {_PAIR}",
+        "bucket long, hashes binary, ids binary, blocks binary, pairs binary",
+    )
+    pair_up = partial(_pair_in_bucket, buckets=buckets)
+    found = tasks.map_groups(entries, ["bucket"], pair_up, "bucket long, pairs binary")
+    return tasks.map_groups(
+        found,
+        ["bucket"],
+        lambda owned: [dict(zip(_PAIR, _distinct(_unpacked_pairs(owned)).T))],
+        ", ".join(f"{name} long" for name in _PAIR),
     )
-    return tasks.map_groups(entries, ["bucket"], _pair_in_bucket, _PAIR).distinct()
 
 
 def _index_slices(batches: Batches, min_words: int, block_words: int, buckets: int) -> Output:
@@ -118,8 +129,7 @@ def _index_slices(batches: Batches, min_words: int, block_words: int, buckets: i
         ids = np.repeat(batch["doc_id"].to_numpy(), counts)
         blocks = (ranges(0, counts) // block_words).astype(np.int32)
         firsts, kinds = first_occurrences(hashes)
-        pairs = _pairs(ids, blocks, firsts[kinds])
-        yield pairs | {"bucket": (pairs["doc_id"] + pairs["block"]) % buckets}
+        yield _for_owners(_pairs(ids, blocks, firsts[kinds]), buckets)
 
         sent = np.flatnonzero(ids == ids[firsts][kinds])
         sent = sent[first_occurrences(kinds[sent] << 32 | blocks[sent])[0]]
@@ -127,25 +137,35 @@ def _index_slices(batches: Batches, min_words: int, block_words: int, buckets: i
         yield parcels("bucket", share_of(hashes[sent], buckets), **entries)
 
 
-def _pair_in_bucket(entries: pa.Table) -> Output:
-    finished = entries.select(_PAIR_FIELDS).drop_null()
-    yield {name: finished[name].to_numpy() for name in _PAIR_FIELDS}
-
-    entries = entries.select(["hashes", "ids", "blocks"]).drop_null()
+def _pair_in_bucket(bucket: pa.Table, buckets: int) -> Output:
+    entries = bucket.select(["hashes", "ids", "blocks"]).drop_null()
     kinds = pd.factorize(unpack(entries["hashes"], np.uint64)[0])[0]
     ids, blocks = unpack(entries["ids"], np.int64)[0], unpack(entries["blocks"], np.int32)[0]
     shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
     shared = shared[np.lexsort((blocks[shared], ids[shared]))]
     firsts, kinds = first_occurrences(kinds[shared])
-    yield _pairs(ids[shared], blocks[shared], firsts[kinds])
+    pairs = _pairs(ids[shared], blocks[shared], firsts[kinds])
+    yield _for_owners(np.concatenate([pairs, _unpacked_pairs(bucket)]), buckets)
 
 
-def _pairs(ids: np.ndarray, blocks: np.ndarray, earliest: np.ndarray) -> dict[str, np.ndarray]:
-    """The distinct pairs of a window's block and the block of its `earliest` occurrence."""
+def _pairs(ids: np.ndarray, blocks: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+    """A row for each window whose `earliest` occurrence is in another document."""
     later = np.flatnonzero(ids != ids[earliest])
-    ends = (ids[later], blocks[later], ids[earliest[later]], blocks[earliest[later]])
-    distinct = pd.DataFrame(dict(zip(_PAIR_FIELDS, ends))).drop_duplicates()
-    return {name: distinct[name].to_numpy() for name in _PAIR_FIELDS}
+    first = earliest[later]
+    return np.column_stack([ids[later], blocks[later], ids[first], blocks[first]])
+
+
+def _for_owners(pairs: np.ndarray, buckets: int) -> dict:
+    pairs = _distinct(pairs)
+    return parcels("bucket", share_of(mix(pairs[:, 0] + (pairs[:, 1] << 40)), buckets), pairs=pairs)
+
+
+def _unpacked_pairs(bucket: pa.Table) -> np.ndarray:
+    return unpack(bucket["pairs"].drop_null(), np.int64)[0].reshape(-1, len(_PAIR))
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    return rows[~pd.DataFrame(rows).duplicated().to_numpy()]
 
 
 def _paired_blocks(
