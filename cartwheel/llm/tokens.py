@@ -21,7 +21,8 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
 _LEXICON_BYTES = 64 << 20
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
+_SEPARATOR = b" ~"
 
 _ALL_BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _ALL_BYTES])
@@ -77,6 +78,9 @@ class _Lexicon:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._separator = self._tokenize([_SEPARATOR])[0]
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -86,31 +90,48 @@ class _Lexicon:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        ids, offsets = unpack(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
+        ids, offsets = unpack(self._ids_of(words.dictionary, by_words).take(words.indices), ID_TYPE)
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def _ids_of(self, distinct: pa.Array, by_words: bool) -> pa.Array:
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._ask, calls)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        is_spaced = pc.starts_with(distinct, " ").to_numpy(zero_copy_only=False) & by_words
+        words, answers = [self._words], [self._ids]
+        for ask, is_asked in ((self._ask_together, is_spaced), (self._ask_each, ~is_spaced)):
+            new = np.flatnonzero(is_asked & (entries < 0))
+            entries[new] = sum(map(len, words)) + np.arange(len(new))
+            words.append(distinct.take(new))
+            starts = range(0, len(new), _WORDS_PER_CALL)
+            answers += [ask(words[-1].slice(start, _WORDS_PER_CALL)) for start in starts]
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(answers)
+        found = self._ids.take(entries).cast(pa.large_binary())
+
         # The words that came first tend to be the frequent ones.
         while self._words.nbytes + self._ids.nbytes > _LEXICON_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        return ids.take(entries).cast(pa.large_binary())
-
-    def _ask(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [each.ids for each in encodings]
+        return found
+
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        """One text with a separator after each word costs much less than a text for each."""
+        ids = np.array(self._tokenize([_SEPARATOR.join([*words.to_pylist(), b""])])[0], ID_TYPE)
+        ends = np.flatnonzero(ids == ids[-1])
+        if len(ends) != len(words) or [ids[-1]] != self._separator:
+            return self._ask_each(words)
+        return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _ask_each(self, words: pa.Array) -> pa.Array:
+        ids = self._tokenize(words.to_pylist())
         return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of([*map(len, ids)]))
 
+    def _tokenize(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [each.ids for each in encodings]
+
 
 @lru_cache(maxsize=1)
 def _worker_lexicon(definition: Broadcast) -> _Lexicon:

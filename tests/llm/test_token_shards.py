@@ -109,6 +109,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, tmp_path, name, by_word
     tokenizer.save(str(tmp_path / name))
     encoder = DocumentEncoder.load(spark, str(tmp_path / name), end_id=2)
     texts = ["".join(draw.choices(TRICKY, k=draw.randrange(30))) for _ in range(5_000)]
+    texts[::1_000] = ["a ~ b ~~ c~"] * 5
     batch = pa.record_batch({"doc_id": range(5_000), "text": [text.encode() for text in texts]})
     ((_, ids, offsets),) = encoder.encode(iter([batch]))
 
