@@ -61,10 +61,14 @@ def store(rows: DataFrame, /, **measures: Column) -> Snapshot:
 def map_batches(rows: DataFrame, step: Callable[[Batches], Output], schema: str) -> DataFrame:
     """Stream each partition through `step`."""
     convert = _converter(rows, schema)
-    return rows.mapInArrow(
-        lambda batches: (part for each in step(batches) for part in convert([each]).to_batches()),
-        schema,
-    )
+
+    def run(batches: Batches) -> Batches:
+        for values in step(batches):
+            yield from convert([values]).to_batches()
+            # Arrow would keep a step's freed buffers, which count against the executor's memory.
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
