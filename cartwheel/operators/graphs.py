@@ -24,7 +24,7 @@ _ENDS = ("node", "neighbour")
 _LINKS_PER_SHARD = 100_000
 _LINKS_PER_TASK = 1_000_000
 _MOVING_PERCENT = 75
-_PROPOSALS_PER_GROUP = 8
+_DEPTH_STEP = 8
 _STALLED_PASSES = 3
 
 
@@ -197,6 +197,9 @@ def modularity_communities(memberships: DataFrame, min_rise: float = 1e-4) -> Da
     which it has more weight, beyond what chance would give, than to its own. Some nodes sit out
     each pass, or neighbours would swap labels for ever. The search ends when no node wants to move,
     or when modularity has stopped rising by `min_rise`, and returns the best labels it has seen.
+
+    While modularity rises, a node looks at just the most attractive communities of each group,
+    which keeps a huge group linear. Only passes that overlook no better community end the search.
     """
     memberships = materialize(memberships)
     share = F.try_divide(F.lit(1), F.count("*") - 1)
@@ -206,10 +209,10 @@ def modularity_communities(memberships: DataFrame, min_rise: float = 1e-4) -> Da
     state = snapshot(degrees.withColumn("community", F.col("node")), weight=F.sum("degree"))
     total_weight = state.measures["weight"] or 1
 
-    best, highest, stalls = None, -math.inf, 0
+    best, highest, stalls, is_thorough = None, -math.inf, 0, False
     for number in itertools.count():
         may_move = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT
-        judged = _best_communities(memberships, state.rows, total_weight, number)
+        judged = _best_communities(memberships, state.rows, total_weight, number, is_thorough)
         earlier = [state, best]
         state = snapshot(
             judged.withColumn("community", F.when(may_move, F.col("best")).otherwise(F.col("own"))),
@@ -222,44 +225,101 @@ def modularity_communities(memberships: DataFrame, min_rise: float = 1e-4) -> Da
         for finished in earlier:
             if finished and finished is not best:
                 finished.folder.remove()
-        if stalls == _STALLED_PASSES or not state.measures["restless"]:
+        is_settled = not state.measures["restless"]
+        if is_thorough and (is_settled or stalls == _STALLED_PASSES):
             return best.rows.select("node", F.col("own").alias("community"))
+        is_thorough = is_settled or stalls > 0
 
 
 def _best_communities(
-    memberships: DataFrame, nodes: DataFrame, total_weight: float, number: int
+    memberships: DataFrame, nodes: DataFrame, total_weight: float, number: int, is_thorough: bool
 ) -> DataFrame:
-    """Each node's `own` community, its `own_gain`, and the `best` one for it. Staying wins a tie.
+    """Each node's `own` community, its `own_gain`, and the `best` one found. Staying wins a tie.
 
-    A node's weight towards its own community is exact. For a move, each group proposes its
-    strongest communities, which keeps a huge group linear. That can only understate a move's gain.
+    A community's `pull` in a group is its weight there beyond chance, and a node's gain from it is
+    the sum of its pulls in the node's groups. Groups list their communities by pull. Reading only
+    the tops of the lists can understate a move's gain, but never overstates it. In a thorough pass
+    a node reads ever deeper, until it finds a move or what is unread is too little to give one.
     """
-    labelled = lookup(memberships, nodes.select("node", "degree", "community"), ["node"])
-    tallies = labelled.groupBy("group", "community").agg(F.count("*").alias("present"))
-    strongest = [F.desc("present"), F.xxhash64("community", F.lit(number))]
-    proposals = top_per_group(tallies, ["group"], strongest, _PROPOSALS_PER_GROUP)
-    staying = lookup(labelled, tallies, ["group", "community"]).withColumns(
-        {"own": F.col("community"), "present": F.col("present") - 1}
+    members = lookup(memberships, nodes.select("node", "degree", "community"), ["node"])
+    chances = nodes.groupBy("community").agg((F.sum("degree") / total_weight).alias("chance"))
+    weights = members.groupBy("group", "community").agg(
+        (F.count("*") * F.max("share")).alias("weight")
     )
+    tallies = lookup(weights, chances, ["community"])
+    pull = F.col("weight") - F.col("chance")
+    by_pull, depth = [pull.desc(), F.xxhash64("community", F.lit(number))], _DEPTH_STEP
+    if not is_thorough:
+        read = top_per_group(tallies, ["group"], by_pull, depth)
+        return _choices(_offers(members, tallies, read, total_weight))
+
+    tallies, verdicts = materialize(tallies), []
+    while True:
+        listed = top_per_group(tallies, ["group"], by_pull, depth + 1)
+        is_read = F.col("position") <= depth
+        floors = listed.where(~is_read).select("group", F.greatest(pull, F.lit(0)).alias("floor"))
+        readers = lookup(members, floors, ["group"], "left")
+        judged = snapshot(
+            _choices_and_doubts(readers, tallies, listed.where(is_read), total_weight),
+            unsure=F.count_if("is_unsure"),
+        )
+        verdicts.append(judged.rows.where(~F.col("is_unsure")).drop("is_unsure"))
+        if not judged.measures["unsure"]:
+            return union_all(verdicts)
+        members = members.join(judged.rows.where("is_unsure"), "node", "left_semi")
+        depth *= _DEPTH_STEP
+
+
+def _offers(
+    members: DataFrame, tallies: DataFrame, read: DataFrame, total_weight: float, *more: Column
+) -> DataFrame:
+    """A node's exact `gain` from its own community, and from others as far as they are `read`."""
+    staying = lookup(members, tallies, ["group", "community"]).withColumns(
+        {
+            "own": F.col("community"),
+            "weight": F.col("weight") - F.col("share"),
+            "chance": F.col("chance") - F.col("degree") / total_weight,
+        }
+    )
+    leaving = lookup(members.withColumnRenamed("community", "own"), read, ["group"])
+    gain = F.round(F.sum("weight"), 9) - F.col("degree") * F.col("chance")
+    return (
+        union_all([staying, leaving.where(F.col("community") != F.col("own"))])
+        .groupBy("node", "degree", "own", "community", "chance")
+        .agg(F.round(gain, 12).alias("gain"), *more)
+    )
+
+
+def _choices(offers: DataFrame, *more: Column) -> DataFrame:
     is_own = F.col("community") == F.col("own")
-    leaving = lookup(labelled.withColumnRenamed("community", "own"), proposals, ["group"])
-    offers = (
-        union_all([staying, leaving.where(~is_own)])
-        .groupBy("node", "degree", "own", "community")
-        .agg(F.round(F.sum(F.col("share") * F.col("present")), 9).alias("weight"))
+    return offers.groupBy("node", "degree", "own").agg(
+        F.max(F.when(is_own, F.col("gain"))).alias("own_gain"),
+        F.max(F.struct("gain", is_own, "community"))["community"].alias("best"),
+        *more,
     )
 
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / total_weight * others_volume
-    return (
-        lookup(offers, volumes, ["community"])
-        .groupBy("node", "degree", "own")
-        .agg(
-            F.max(F.when(is_own, gain)).alias("own_gain"),
-            F.max(F.struct(gain, is_own, "community"))["community"].alias("best"),
-        )
+
+def _choices_and_doubts(
+    members: DataFrame, tallies: DataFrame, read: DataFrame, total_weight: float
+) -> DataFrame:
+    """Add `is_unsure`: the node would stay, but what it hasn't read could make it move.
+
+    A member has a `floor` if its group's list goes on. Nothing further down pulls more than that.
+    """
+    floors, lists = F.zeroifnull(F.sum("floor")), F.count("floor")
+    offers = _offers(
+        members, tallies, read, total_weight, floors.alias("floors"), lists.alias("lists")
+    )
+    unread = members.groupBy("node").agg(floors.alias("all_floors"), lists.alias("all_lists"))
+    missed = F.col("all_lists") - F.col("lists")
+    partly_read = F.col("gain") + F.col("all_floors") - F.col("floors") + missed * F.col("chance")
+    ceiling = F.greatest(
+        F.when(missed > 0, partly_read), F.when(F.col("all_lists") > 0, F.col("all_floors"))
     )
+    choices = _choices(lookup(offers, unread, ["node"]), F.max(ceiling).alias("ceiling"))
+    has_room = F.zeroifnull(F.round(F.col("ceiling") - F.col("own_gain"), 8)) > 0
+    is_unsure = (F.col("best") == F.col("own")) & has_room
+    return choices.withColumn("is_unsure", is_unsure).drop("ceiling")
 
 
 def _counted(rows: DataFrame) -> Snapshot:

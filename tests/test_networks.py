@@ -168,6 +168,47 @@ def test_the_search_for_communities_ends_where_no_move_raises_modularity(spark):
     assert best < modularity(found) + 1e-4
 
 
+def judge_once(spark, groups: list[list[int]], community_of, is_thorough: bool) -> dict:
+    """The best community of every node after one pass."""
+    degrees = Counter(itertools.chain(*groups))
+    rows = [(n, node, 1 / (len(group) - 1)) for n, group in enumerate(groups) for node in group]
+    nodes = [(node, degree, community_of(node)) for node, degree in degrees.items()]
+    judged = graphs._best_communities(
+        tuples(spark, rows, "group int, node int, share double"),
+        tuples(spark, nodes, "node int, degree long, community int"),
+        degrees.total(),
+        0,
+        is_thorough,
+    )
+    return dict(rows_of(judged.select("node", "best")))
+
+
+def test_a_community_that_is_last_in_every_group_can_be_the_best_in_sum(spark):
+    # Each group holds node 0, one node of community 1, and three each of ten further communities.
+    groups = [
+        [0, 10 + n, *(100 * n + 10 * other + k for other in range(10) for k in range(3))]
+        for n in range(1, 7)
+    ]
+    groups += [[5_000, 5_001]] * 2_000
+    assert judge_once(spark, groups, lambda node: node // 10, False)[0] != 1
+
+    # Two more groups give node 0 more reason to stay than any one of the sixty has.
+    groups += [[0, 1, *range(6_000 + 100 * n, 6_140 + 100 * n, 10)] for n in (0, 2)]
+    assert judge_once(spark, groups, lambda node: node // 10, False)[0] == 0
+    assert judge_once(spark, groups, lambda node: node // 10, True)[0] == 1
+
+
+def test_nodes_that_are_sure_of_their_place_read_no_deeper_into_a_huge_group(spark, monkeypatch):
+    top, depths = graphs.top_per_group, []
+    monkeypatch.setattr(
+        graphs, "top_per_group", lambda *args: depths.append(args[-1]) or top(*args)
+    )
+    groups = [list(range(2_000)), *([node, node + 1] for node in range(0, 2_000, 2))]
+    best = judge_once(spark, groups, lambda node: node // 2, True)
+    assert best == {node: node // 2 for node in range(2_000)}
+    assert depths == [9]
+
+
 @pytest.mark.parametrize(
     "job", [networks.navigation_rank, networks.browsing_communities, networks.basket_groups]
 )
