@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from cartwheel.llm import tasks
 from cartwheel.llm.linking import LINK, components_of, spanning_links, with_component
 from cartwheel.llm.tasks import Batches, Output
-from cartwheel.operators.graphs import lowest_reachable
+from cartwheel.operators.graphs import lowest_reachable, undirected, with_ends
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import total, with_preceding
 
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 8
 _PASSES_PER_SHUFFLE = 8
+# Between vectors with this many links in a pass, links are counted in tiles instead of listed.
+_DENSE_LINKS = 16
 # Lets a cosine that equals the threshold link, whichever way its last digit was rounded.
 _ROUNDING = 1e-15
 
@@ -36,13 +38,15 @@ def near_duplicate_vectors(
     Equal vectors are merged first. Each pass orders the rest by 64 concatenated sign hashes and
     compares every vector with the next `window`. The number of passes follows from the number of
     vectors, so that a pair right at the threshold is found with a probability of about `recall`.
-    The verified links of all passes together give the groups.
+    The verified pairs of all passes are united.
 
-    A window can't hold all of a larger group, and such a crowd can keep an outsider from its one
-    partner. So outsiders near a crowd join its group on trial, and the links within each group are
-    then found exactly. Members within half the threshold's angle of its centre are all linked with
-    each other and need no comparing. The others are compared with the group in tiles of
-    `block_vectors`, which report counts and one link per vector, never all pairs.
+    A window can't hold all of a larger crowd, and a crowd can keep an outsider from its one
+    partner. So densely linked vectors form a group, which outsiders near a crowd join on trial, and
+    the links within it are found exactly. Members within half the threshold's angle of its centre
+    are all linked with each other and need no comparing. The others are compared with the group in
+    tiles of `block_vectors`, which report counts and one link per vector, never all pairs. A
+    component that fits one tile is a group too. Chains and bridges in a larger one, however far it
+    sprawls, cost only their own pairs.
 
     Returns per id: vec_id, n_links, component_id (its smallest id) and kept. A vector that is null,
     empty, zero or has a null or non-finite component has no links, and vectors of different lengths
@@ -65,16 +69,17 @@ def near_duplicate_vectors(
     points = stored.rows
     passes = passes_needed(stored.measures["count"], min_cosine, window, recall)
 
-    ties = _window_ties(points, min_cosine, window, passes, seed)
-    groups = components_of(ties.distinct(), "point").toDF("point", "group")
-    found = tasks.store(_links_in_groups(points.join(groups, "point"), min_cosine, block_vectors))
+    ties = tasks.store(_window_ties(points, min_cosine, window, passes, seed).distinct()).rows
+    groups = tasks.store(_groups(ties, block_vectors)).rows
+    inside = _links_in_groups(points.join(groups, "point"), min_cosine, block_vectors)
+    found = tasks.store(inside.union(_links_outside_groups(ties, points, groups)))
     counts = found.rows.groupBy("point").agg(F.sum("alike").alias("alike"))
     components = components_of(found.rows.select("point", "root").toDF("one", "other"), "point")
     judged = with_component(points, components, "point").join(counts, "point", "left")
     component = F.coalesce("component_id", "vec_id")
     return lookup(rows, judged, ["vector"], "left").select(
         "vec_id",
-        (F.coalesce("alike", "copies", F.lit(1)) - 1).alias("n_links"),
+        (F.zeroifnull("alike") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
@@ -102,7 +107,10 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _window_ties(
     points: DataFrame, min_cosine: float, window: int, passes: int, seed: int
 ) -> DataFrame:
-    """Rank bare keys in each pass's order, then send the vectors to overlapping blocks of ranks."""
+    """Rank bare keys in each pass's order, then send the vectors to overlapping blocks of ranks.
+
+    A tie (one, other) either `is_link`, a verified pair, or says that both belong to one group.
+    """
     keys = tasks.map_batches(
         points, partial(_keys, passes=passes, seed=seed), "point long, size int, pass int, key long"
     )
@@ -117,10 +125,10 @@ def _window_ties(
     visits = placed.select("point", "vector", F.size("vector").alias("size"), F.inline("places"))
     visits = visits.withColumn("block", F.explode(blocks))
     compare = partial(_compare_neighbours, min_cosine=min_cosine, window=window)
-    found = []
+    found, tie = [], f"{LINK}, is_link boolean"
     for first in range(0, passes, _PASSES_PER_SHUFFLE):
         wave = visits.where(F.col("pass").between(first, first + _PASSES_PER_SHUFFLE - 1))
-        found.append(tasks.store(tasks.map_groups(wave, ["size", "pass", "block"], compare, LINK)))
+        found.append(tasks.store(tasks.map_groups(wave, ["size", "pass", "block"], compare, tie)))
     return reduce(DataFrame.union, [each.rows for each in found])
 
 
@@ -151,13 +159,36 @@ def _compare_neighbours(block: pa.Table, min_cosine: float, window: int) -> Outp
         pairs.append(np.argwhere(is_near) + start)
         are_links.append(cosines[is_near] >= min_cosine - _ROUNDING)
     pairs, is_link = np.concatenate(pairs), np.concatenate(are_links)
-    is_crowded = 2 * np.bincount(pairs[is_link].ravel(), minlength=len(matrix)) >= window
-    ties = pairs[is_link | is_crowded[pairs].any(axis=1)]
-    yield spanning_links(block["point"].to_numpy(), *ties.T)
+    degrees = np.bincount(pairs[is_link].ravel(), minlength=len(matrix))[pairs]
+    is_crowded = (2 * degrees >= window).any(axis=1)
+    is_grouped = is_crowded | (is_link & (degrees >= _DENSE_LINKS).all(axis=1))
+    points = block["point"].to_numpy()
+    ones, others = points[pairs[is_link & ~is_grouped]].T
+    yield {"one": ones, "other": others, "is_link": np.ones(len(ones), bool)}
+    grouped = spanning_links(points, *pairs[is_grouped].T)
+    yield grouped | {"is_link": np.zeros(len(grouped["one"]), bool)}
+
+
+def _groups(ties: DataFrame, block_vectors: int) -> DataFrame:
+    """The `group` of each point that has one: its component if that is small, or a dense part."""
+    wholes = components_of(ties, "point").toDF("point", "whole")
+    parts = components_of(ties.where(~F.col("is_link")), "point").toDF("point", "part")
+    sized = lookup(wholes, wholes.groupBy("whole").count(), ["whole"])
+    group = F.when(F.col("count") <= block_vectors, F.col("whole")).otherwise(F.col("part"))
+    return sized.join(parts, "point", "left").select("point", group.alias("group")).dropna()
+
+
+def _links_outside_groups(ties: DataFrame, points: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (point, alike, root) for both ends of each verified pair that no one group holds."""
+    links = undirected(ties.where("is_link"), F.col("one"), F.col("other")).distinct()
+    facts = points.join(groups, "point", "left").select("point", F.struct("group", "copies"))
+    is_inside = F.col("of_node.group") == F.col("of_neighbour.group")
+    outside = with_ends(links, facts).where(~is_inside.eqNullSafe(True))
+    return outside.select("node", "of_neighbour.copies", "neighbour").toDF("point", "alike", "root")
 
 
 def _links_in_groups(members: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
-    """Rows (point, alike, root): some of the vectors within the threshold, and one it reaches."""
+    """Rows (point, alike, root): some of the unequal vectors it links with, and one it reaches."""
     members = tasks.store(_with_core(members, min_cosine)).rows
     is_core = F.col("is_core")
     shapes = members.groupBy("group").agg(
@@ -184,7 +215,8 @@ def _links_in_groups(members: DataFrame, min_cosine: float, block_vectors: int)
         partial(_compare_tile, min_cosine=min_cosine),
         "point long, alike long, root long",
     )
-    return compared.union(members.where(is_core).select("point", "core_copies", "core_root"))
+    in_core = F.col("core_copies") - F.col("copies")
+    return compared.union(members.where(is_core).select("point", in_core, "core_root"))
 
 
 def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -215,7 +247,7 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> Output:
     matrix, points = _unit_rows(tile["vector"]), tile["point"].to_numpy()
     blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    is_link = matrix[low] @ matrix[high].T >= min_cosine - _ROUNDING
+    is_link = (matrix[low] @ matrix[high].T >= min_cosine - _ROUNDING) & (low[:, None] != high)
     alike = np.zeros(len(tile), np.int64)
     alike[low], alike[high] = is_link @ copies[high], copies[low] @ is_link
     ones, others = np.nonzero(is_link)

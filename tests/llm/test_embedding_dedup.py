@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from cartwheel.llm import embedding_dedup
 from cartwheel.llm.embedding_dedup import near_duplicate_vectors, passes_needed
 from tests.llm.corpus import smallest_connected, with_clashes
 from tests.support import assert_same_rows, rows_of, tuples
@@ -54,6 +55,26 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert found[False] == 0
 
 
+def test_a_sprawling_component_is_compared_in_tiles_only_where_it_is_dense(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    chain = [np.eye(64)[0]]
+    for step in draw.standard_normal((1_499, 64)):
+        aside = step - step @ chain[-1] * chain[-1]
+        chain.append(math.cos(0.13) * chain[-1] + math.sin(0.13) * aside / np.linalg.norm(aside))
+    knots = [chain[at] + draw.standard_normal((40, 64)) * 0.022 for at in (100, 1_400)]
+    matrix = np.concatenate([chain, *knots, [chain[700]] * 3]).astype(np.float32)
+    links = links_of(matrix)
+    compare = embedding_dedup._compare_tile
+
+    def compare_knots(tile, min_cosine):
+        assert not any(200 < point < 1_300 for point in tile["point"].to_pylist())
+        return compare(tile, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_tile", compare_knots)
+    result = near_duplicate_vectors(table_of(spark, enumerate(matrix.tolist())), recall=1 - 1e-7)
+    assert_same_rows(result, [(n, int(row.sum()) - 1, 0, n == 0) for n, row in enumerate(links)])
+
+
 def test_passes_grow_slowly_with_the_table():
     counts = [passes_needed(vectors, 0.95, 256, 0.999) for vectors in (0, 256, 10**5, 10**9)]
     assert counts == sorted(counts) and counts[1] == 1 and counts[-1] < 100
