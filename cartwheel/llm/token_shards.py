@@ -1,6 +1,6 @@
 """A corpus as binary shards of grammar-compressed token ids, with random access.
 
-A shard is a file `*.tokens` of little-endian integers:
+A file `*.tokens` holds shards end to end. Each has its own grammar, in little-endian integers:
 
     header      "CWRP", then as uint32 the numbers of terminals, documents, rules and symbols
     doc_ids     int64 per document, ascending
@@ -16,11 +16,14 @@ the shards says where each document lies. It is written last, so it also marks a
 
 import struct
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +41,13 @@ _MAGIC = b"CWRP"
 _HEADER = struct.Struct("<4s4I")
 _TRAILER = struct.Struct("<Ic")
 _SUFFIX = ".tokens"
-_REQUESTS_PER_READ = 1_000
+_REQUESTS_PER_READ = 32_000
+_EXCERPTS_PER_BATCH = 1_000
 
 
 @dataclass(frozen=True)
 class Shard:
-    """The contents of one file."""
+    """A run of whole documents under one grammar."""
 
     doc_ids: np.ndarray
     sizes: np.ndarray
@@ -73,20 +77,42 @@ class Shard:
         return cls(doc_ids, sizes, Grammar(terminals, rules.reshape(-1, 2), lengths, sequence))
 
 
+def shards_in(content: bytes | pa.Buffer) -> Iterator[Shard]:
+    """The shards of a file, in order. A damaged or truncated one raises ValueError."""
+    rest = memoryview(content)
+    while rest:
+        if len(rest) < _HEADER.size:
+            raise ValueError("This is no token shard, or it is damaged.")
+        layout = _layout(*_HEADER.unpack_from(rest)[1:])
+        size = _HEADER.size + sum(np.dtype(kind).itemsize * n for kind, n in layout) + _TRAILER.size
+        yield Shard.from_bytes(bytes(rest[:size]))
+        rest = rest[size:]
+
+
 def write_token_shards(
-    docs: DataFrame, folder: str, encoder: DocumentEncoder, shard_tokens: int = 1 << 20
+    docs: DataFrame,
+    folder: str,
+    encoder: DocumentEncoder,
+    shard_tokens: int = 1 << 20,
+    shards_per_file: int = 32,
 ) -> None:
     """Encode each (doc_id, text) and write the ids, in ascending doc_id order, to a new folder.
 
     Tasks take ranges of ids and close a shard once it has `shard_tokens`. A document is never cut,
-    so a very long one makes a larger shard. A null or empty text is just the end id. Rows without
-    an id are left out, and rows that repeat one follow each other in the order of their texts.
-    Other columns are ignored, and no rows give an empty index.
+    so a very long one makes a larger shard. Shards are small to bound the memory of compression;
+    `shards_per_file` keeps the files large and few.
+
+    A null or empty text is just the end id. Rows without an id are left out, and rows that repeat
+    one follow each other in the order of their texts. Other columns are ignored, and no rows give
+    an empty index.
     """
+    if shard_tokens < 1 or shards_per_file < 1:
+        raise ValueError("shard_tokens and shards_per_file must be positive.")
     ranges = tasks.texts_of(docs).repartitionByRange(task_count(docs.sparkSession), "doc_id")
     ordered = ranges.sortWithinPartitions("doc_id", "text")
     build = partial(_shards, encoder=encoder, shard_tokens=shard_tokens)
-    write_files(tasks.map_batches(ordered, build, "content binary"), folder, _SUFFIX, 1)
+    shards = tasks.map_batches(ordered, build, "content binary")
+    write_files(shards, folder, _SUFFIX, shards_per_file)
     _index_of(docs.sparkSession, folder).write.parquet(f"{folder}/_index/documents")
 
 
@@ -115,9 +141,10 @@ def read_excerpts(requests: DataFrame, folder: str) -> DataFrame:
     def expand(batches: Batches) -> Output:
         for batch in batches:
             for content, wanted in zip(batch["content"], batch["wanted"].to_pylist()):
-                decode = Shard.from_bytes(content.as_py()).grammar.decode
+                decode = _decoder(content.as_buffer())
                 rows = ((*request, decode(start, end).tobytes()) for *request, start, end in wanted)
-                yield tasks.columns(rows, *names, "ids")
+                while some := list(islice(rows, _EXCERPTS_PER_BATCH)):
+                    yield tasks.columns(some, *names, "ids")
 
     names, spark = ["doc_id", "offset", "length"], requests.sparkSession
     asked = requests.select(*(F.col(name).cast("long") for name in names)).dropna().distinct()
@@ -160,18 +187,32 @@ def _shards(batches: Batches, encoder: DocumentEncoder, shard_tokens: int) -> Ou
         yield close(pending)
 
 
+def _decoder(content: pa.Buffer) -> Callable[[int, int], np.ndarray]:
+    """A function that expands the ids [start, end) of a file, which lie within one document."""
+    shards = list(shards_in(content))
+    starts = offsets_of(np.array([shard.sizes.sum() for shard in shards]))[:-1].tolist()
+
+    def decode(start: int, end: int) -> np.ndarray:
+        number = bisect_right(starts, start) - 1
+        return shards[number].grammar.decode(start - starts[number], end - starts[number])
+
+    return decode
+
+
 def _opened(batches: Batches) -> Iterator[tuple[Shard, dict]]:
-    """Each file's shard, with columns that say where its documents lie."""
+    """Each shard of each file, with columns that say where its documents lie."""
     for batch in batches:
         for file, content in zip(batch["file"], batch["content"]):
-            shard = Shard.from_bytes(content.as_py())
-            places = {
-                "doc_id": shard.doc_ids,
-                "file": [file.as_py()] * len(shard.sizes),
-                "file_start": offsets_of(shard.sizes)[:-1],
-                "n_tokens": shard.sizes,
-            }
-            yield shard, places
+            offsets = [0]
+            for shard in shards_in(content.as_buffer()):
+                offsets = offsets[-1] + offsets_of(shard.sizes)
+                places = {
+                    "doc_id": shard.doc_ids,
+                    "file": [file.as_py()] * len(shard.sizes),
+                    "file_start": offsets[:-1],
+                    "n_tokens": shard.sizes,
+                }
+                yield shard, places
 
 
 def _index_of(spark: SparkSession, folder: str) -> DataFrame:

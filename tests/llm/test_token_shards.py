@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from cartwheel.llm import token_shards, tokens
 from cartwheel.llm.grammar import compress
-from cartwheel.llm.token_shards import Shard
+from cartwheel.llm.token_shards import Shard, shards_in
 from cartwheel.llm.tokens import DocumentEncoder, tokenizer_file
 from tests.llm.corpus import documents, odd_texts, prose
 from tests.support import assert_same_rows, rows_of, tuples
@@ -31,7 +31,8 @@ def encoder(spark):
     return DocumentEncoder.load(spark, tokenizer_file(WORD_BPE), end_id=2)
 
 
-def test_shards_give_back_every_document_and_any_excerpt(spark, encoder, tmp_path):
+@pytest.mark.parametrize("per_file", [1, 3])
+def test_shards_give_back_every_document_and_any_excerpt(spark, encoder, tmp_path, per_file):
     draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(WORD_BPE))
     rows = [(n, " ".join(prose(draw, draw.randrange(200), 50))) for n in range(500)] + odd_texts()
     draw.shuffle(rows)
@@ -42,15 +43,17 @@ def test_shards_give_back_every_document_and_any_excerpt(spark, encoder, tmp_pat
         start += len(ids)
 
     folder = str(tmp_path / "corpus")
-    token_shards.write_token_shards(documents(spark, rows), folder, encoder, shard_tokens=5_000)
+    token_shards.write_token_shards(documents(spark, rows), folder, encoder, 5_000, per_file)
     stored = token_shards.read_documents(spark, folder).join(
         token_shards.read_index(spark, folder), ["doc_id", "file", "file_start"]
     )
     assert_same_rows(stored.select("doc_id", "start", "n_tokens", "ids"), expected)
-    sizes = [file.stat().st_size for file in Path(folder).glob("*.tokens")]
-    assert len(sizes) > 20 and sum(sizes) < 1.2 * start
+    files = [file.read_bytes() for file in Path(folder).glob("*.tokens")]
+    counts = [len(list(shards_in(content))) for content in files]
+    assert sum(counts) > 20 and max(counts) == per_file and sum(map(len, files)) < 1.2 * start
 
     asked = [(7, 0, 3), (7, 5, 10**6), (300, 11, 20), (300, 10**6, 1), (9_009, 100_000, 50)]
+    asked += [(n, at, 4) for n in range(10, 200) for at in (0, 10**6)]
     useless = [(7, 0, 3), (-5, 0, 1), (7, None, 1)]
     requests = tuples(spark, asked + useless, "doc_id long, offset int, length int")
     ids_of = {row[0]: row[-1] for row in expected}
@@ -99,6 +102,9 @@ def test_a_damaged_shard_is_refused():
     for damaged in (content[:-1], content[:30] + b"\xff" + content[31:], b""):
         with pytest.raises(ValueError, match="damaged"):
             Shard.from_bytes(damaged)
+    for tail in (content[:-1], content[:5], b"\xff" * 40):
+        with pytest.raises(ValueError, match="damaged"):
+            list(shards_in(content + tail))
 
 
 @pytest.mark.parametrize("name, by_words", [(WORD_BPE, True), (BYTE_BPE, True), (BYTE_BPE, False)])
