@@ -7,12 +7,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
 from cartwheel.llm.language_model import CharacterGrams, Ftrl, LanguageModel, best_temperature
 from cartwheel.llm.tasks import Batches, Output
+from cartwheel.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -71,22 +72,34 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages the first in code-point order wins. Every row gets its own answer, also if its id is
     null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        tasks.utf8("text").alias("text"),
-        (_has_letter() & F.lit(bool(model.languages))).alias("is_readable"),
-    )
+    verdicts = docs.select("doc_id", _verdict(docs.sparkSession, model).alias("verdict"))
+    return verdicts.select(F.col("doc_id").cast("long"), "verdict.*")
 
-    def predict(batches: Batches) -> Output:
-        for batch in tasks.in_slices(batches, _SLICE_BYTES):
-            answers = (
-                shared.value.predict(_decoded(text)) if is_readable else (UNDETERMINED, 0.0)
-                for text, is_readable in tasks.tuples(batch, "text", "is_readable")
-            )
-            yield {"doc_id": batch["doc_id"], **tasks.columns(answers, "lang_pred", "score")}
 
-    return tasks.map_batches(texts, predict, "doc_id long, lang_pred string, score double")
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows whose `text` is in one of the model's languages with a score of `min_score` or more.
+
+    Each row is judged as by `identify_languages` while it is scanned, and keeps all its columns.
+    Texts that are null or have no letter go, repeated rows stay, and no rows give no rows.
+    """
+    verdict = _verdict(docs.sparkSession, model)
+    return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
+
+
+def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+    """The lang_pred and score of the column `text`."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        answers = [
+            shared.value.predict(_decoded(text.as_py())) if text.is_valid else (UNDETERMINED, 0.0)
+            for text in texts
+        ]
+        return pa.array(answers, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+
+    return predict(F.when(_has_letter() & F.lit(bool(model.languages)), tasks.utf8("text")))
 
 
 def _has_letter() -> Column:
