@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.exact_dedup import exact_duplicates
 from cartwheel.llm.jaccard_join import near_duplicates
-from cartwheel.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from cartwheel.llm.language_id import fit_language_model, keep_identified
 from cartwheel.llm.mixing import apply_mix, mix_sources
 from cartwheel.llm.queries import TRAINING_MIX, packing_report, read_corpus
 from cartwheel.llm.selection import keep_documents
@@ -31,9 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    verdicts = identify_languages(docs, model)
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return keep_documents(docs, verdicts.where(is_known))
+    return keep_identified(docs.where(F.isnotnull("doc_id")), model, MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
