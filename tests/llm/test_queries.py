@@ -10,7 +10,7 @@ import corpus_pipeline
 from cartwheel.llm import queries
 from cartwheel.scratch import materialize
 from tests.llm.corpus import documents, edited, odd_texts, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -55,6 +55,16 @@ def test_every_stage_s_decisions_take_effect(spark):
     assert rows_of(packed.where(F.col("piece") == 0).groupBy("doc_id").count()) == copies
 
 
+def test_the_language_stage_predicts_once_and_shuffles_nothing(spark):
+    draw = random.Random(2)
+    rows = [(n, " ".join(prose(draw, 30)), "xx") for n in range(20)]
+    docs = materialize(documents(spark, [*rows, rows[0], (20, None), (21, "1 2")]))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    plan = final_plan(kept)
+    assert "Exchange" not in plan and plan.count("predict(") == plan.count("FileScan") == 1
+    assert_same_rows(kept.select("doc_id", "text", "lang"), [*rows, rows[0]])
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
