@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.events import EVENT_ORDER, first_instant, is_type, last_value
 from cartwheel.functions.money import is_order
+from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import latest, total, with_preceding
 from cartwheel.operators.ranking import first_per_group, top_overall
 from cartwheel.operators.tallies import union_all
@@ -24,19 +25,45 @@ _COUNTED_TYPES = {
 
 def engagement(events: DataFrame) -> DataFrame:
     """Per item: its latest category, events by type, distinct users, click rate and time span."""
-    counts = {name: F.count_if(is_type(each)) for name, each in _COUNTED_TYPES.items()}
-    totals = events.groupBy("item_id").agg(
-        last_value("category", F.isnotnull("category")).alias("category"),
-        *(count.alias(name) for name, count in counts.items()),
-        F.try_divide(counts["clicks"], counts["views"]).alias("click_rate"),
+    # With the category as a key, all aggregates have a fixed width, so no event has to be sorted.
+    by_category = events.groupBy("item_id", "category").agg(
+        *(F.count_if(is_type(each)).alias(name) for name, each in _COUNTED_TYPES.items()),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
+    sighting = F.when(F.isnotnull("category"), F.struct("last_ts", "category"))
+    by_age = F.when(F.isnotnull("category"), F.struct(-F.unix_micros("last_ts"), "category"))
+    totals = snapshot(
+        by_category.groupBy("item_id").agg(
+            *(F.sum(name).alias(name) for name in _COUNTED_TYPES),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max(sighting).alias("newest"),
+            (F.max(sighting)["category"] != F.min(by_age)["category"]).alias("is_tied"),
+        ),
+        tied=F.count_if("is_tied"),
+    )
+    items = totals.rows.withColumn("category", F.col("newest.category"))
+    if totals.measures["tied"]:
+        items = _with_ties_decided(items, events)
     # Counted apart, or all the other aggregates would be shuffled once per item and user.
     reach = events.groupBy("item_id").agg(F.count_distinct("user_id").alias("users"))
-    return totals.join(reach, "item_id").select(
-        "item_id", "category", *counts, "users", "click_rate", "first_ts", "last_ts"
+    click_rate = F.try_divide("clicks", "views").alias("click_rate")
+    return items.join(reach, "item_id").select(
+        "item_id", "category", *_COUNTED_TYPES, "users", click_rate, "first_ts", "last_ts"
+    )
+
+
+def _with_ties_decided(items: DataFrame, events: DataFrame) -> DataFrame:
+    """Where several categories share an item's newest instant, let the events of it decide."""
+    ties = items.where("is_tied").select("item_id", F.col("newest.last_ts").alias("event_ts"))
+    winners = (
+        lookup(events, materialize(ties), ["item_id", "event_ts"])
+        .groupBy("item_id")
+        .agg(last_value("category", F.isnotnull("category")).alias("winner"))
     )
+    decided = items.join(winners, "item_id", "left")
+    return decided.withColumn("category", F.coalesce("winner", "category"))
 
 
 def price_history(events: DataFrame) -> DataFrame:
