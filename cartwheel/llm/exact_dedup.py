@@ -7,13 +7,16 @@ from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
 from cartwheel.llm.patricia import PatriciaTrie
+from cartwheel.llm.selection import whole_row
 from cartwheel.llm.tasks import Batches, Output
 from cartwheel.operators.joins import lookup
+from cartwheel.operators.ranking import first_per_group
 from cartwheel.session import task_count
 
 # An entry is open (it has a text), follows the entry of its `leader`, or is settled (`keep_id`).
@@ -75,6 +78,43 @@ def exact_duplicates(docs: DataFrame, trie_bytes: int = 64 << 20) -> DataFrame:
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each group that `exact_duplicates` finds.
+
+    The row with the smallest id stays, and of a group's rows with that id, the greatest text. Rows
+    that share an id but not their text are judged apart, so no text is lost. Rows without an id go,
+    and no rows give no rows.
+    """
+    verdicts = exact_duplicates(docs)
+    by_id = verdicts.groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), (F.count("*") > 1).alias("is_shared")
+    )
+    # Most rows stay, so the exceptions are the smaller side, which Spark may measure and broadcast.
+    exceptions = tasks.store(
+        by_id.where(~F.col("kept") | F.col("is_shared")), shared=F.count_if("is_shared")
+    )
+    rows = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_row(docs))
+    staying = rows.join(exceptions.rows, "doc_id", "left_anti").select("row")
+    if exceptions.measures["shared"]:
+        shared = rows.join(exceptions.rows.where("is_shared"), "doc_id", "left_semi")
+        staying = staying.union(_kept_by_digest(shared, verdicts.where("kept")))
+    return staying.select("row.*")
+
+
+def _kept_by_digest(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Of (doc_id, row), one `row` for each id and digest in `kept`."""
+
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        digests = [hashlib.sha256(_normalised(text.as_py())).hexdigest() for text in texts]
+        return pa.array(digests, pa.string())
+
+    keys = ["doc_id", "text_sha256"]
+    digested = rows.withColumn("text_sha256", digest(tasks.utf8("row.text")))
+    distinct = first_per_group(digested, keys, [F.desc("row.text")])
+    return distinct.join(kept, keys, "left_semi").select("row")
+
+
 def _normalised(text: bytes) -> bytes:
     text = text.translate(_TO_SPACES)
     return _SPACE_RUN.sub(b" ", text) if b"  " in text else text

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartwheel.llm import exact_dedup
-from cartwheel.llm.exact_dedup import exact_duplicates
+from cartwheel.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from cartwheel.llm.patricia import PatriciaTrie
 from cartwheel.llm.selection import keep_documents
 from tests.llm.corpus import documents, odd_texts, prose
@@ -74,3 +74,19 @@ def test_a_trie_holds_a_key_with_all_its_ids_or_has_spilled_them_all(steps):
     assert {key: terminal.ids for key, terminal in held.items()} | spilled == expected
     assert all(each.smallest_id == min(each.ids) for each in held.values())
     assert all(each.rows == len(each.ids) for each in held.values())
+
+
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
+    staying = [(1, "z z"), (2, "a"), (3, "b c"), (3, "d"), (4, "e"), (5, ""), (7, "f")]
+    going = [(2, "z\tz"), (3, "b  c"), (4, "e"), (5, None), (6, "a"), (None, "g")]
+    docs = documents(spark, going + staying)
+    result = drop_exact_duplicates(docs)
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result.select("doc_id", "text"), staying)
+
+
+def test_rows_with_ids_of_their_own_are_dropped_by_id(spark):
+    rows = [(3, "a b"), (2, "a\nb"), (1, None), (4, ""), (5, "c"), (None, "d")]
+    result = drop_exact_duplicates(documents(spark, rows))
+    assert_same_rows(result.select("doc_id", "text"), [(1, None), (2, "a\nb"), (5, "c")])
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
