@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.exact_dedup import exact_duplicates
+from cartwheel.llm.exact_dedup import drop_exact_duplicates
 from cartwheel.llm.jaccard_join import near_duplicates
 from cartwheel.llm.language_id import fit_language_model, keep_identified
 from cartwheel.llm.mixing import apply_mix, mix_sources
@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep the one with the smallest id."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
