@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
-from cartwheel.llm.arrays import first_occurrences, offsets_of, parcels, ranges, share_of, unpack
+from cartwheel.llm.arrays import first_occurrences, offsets_of, ranges, share_of, unpack
 from cartwheel.llm.linking import LINK, components_of, spanning_links, with_component
 from cartwheel.llm.partenum import PartEnum
+from cartwheel.llm.routing import Route
 from cartwheel.llm.tasks import Output
 from cartwheel.llm.words import Words
 from cartwheel.operators.joins import lookup
 
+_CENSUS_ENTRY = ("senders", "tags", "counts", "leaders")
 _SHARD_BYTES = 4 << 20
 _MAX_BLOCK_DOCUMENTS = 512
 _MATRIX_COLUMNS = 4_096
@@ -62,44 +64,47 @@ class _Census:
 
     shingle_words: int
     scheme: PartEnum
-    buckets: int
+    to_buckets: Route
+    to_shards: Route
 
     def report(self, shard: pa.Table) -> Output:
         ids, shingles, offsets = self._sets(shard)
         signatures = self.scheme.signatures(shingles, offsets)
         keys = self._keys(signatures.values)
         firsts, kinds = first_occurrences(keys)
-        reports = parcels(
-            "bucket",
+        sender = shard["shard"][0].as_py()
+        yield self.to_buckets.send(
             keys[firsts] >> 32,
+            sender,
+            senders=np.full(len(firsts), sender, np.int32),
             tags=keys[firsts].astype(np.uint32),
             counts=np.bincount(kinds).astype(np.uint32),
             leaders=ids[signatures.owners()[firsts]],
         )
-        yield reports | {"sender": pa.repeat(shard["shard"][0], len(reports["bucket"]))}
 
     def answer(self, reports: pa.Table) -> Output:
-        tags, offsets = unpack(reports["tags"], np.uint32)
+        tags = unpack(reports["tags"], np.uint32)[0]
         firsts, kinds = first_occurrences(tags)
         counts = np.bincount(kinds, unpack(reports["counts"], np.uint32)[0])
         proposed = unpack(reports["leaders"], np.int64)[0]
         leaders = proposed[firsts]
         np.minimum.at(leaders, kinds, proposed)
         shared = np.flatnonzero(counts[kinds] > 1)
-        answers = parcels(
-            "shard",
-            np.repeat(reports["sender"].to_numpy(), np.diff(offsets))[shared],
+        sender = reports["bucket"][0].as_py()
+        yield self.to_shards.send(
+            unpack(reports["senders"], np.int32)[0][shared],
+            sender,
+            senders=np.full(len(shared), sender, np.int32),
             tags=tags[shared],
             counts=counts[kinds[shared]].astype(np.float32),
             leaders=leaders[kinds[shared]],
         )
-        yield answers | {"sender": pa.repeat(reports["bucket"][0], len(answers["shard"]))}
 
     def choose_circles(self, shard: pa.Table, answers: pa.Table) -> Output:
         ids, shingles, offsets = self._sets(shard)
         signatures = self.scheme.signatures(shingles, offsets)
-        tags, bounds = unpack(answers["tags"], np.uint32)
-        keys = np.repeat(answers["sender"].to_numpy() << 32, np.diff(bounds)) | tags
+        buckets = unpack(answers["senders"], np.int32)[0].astype(np.int64)
+        keys = buckets << 32 | unpack(answers["tags"], np.uint32)[0]
         leaders = unpack(answers["leaders"], np.int64)[0]
         rarest_first = np.lexsort((keys, leaders, unpack(answers["counts"], np.float32)[0]))
         ranks = pd.Index(keys[rarest_first]).get_indexer(self._keys(signatures.values)) + 1
@@ -135,21 +140,23 @@ class _Census:
 
     def _keys(self, signatures: np.ndarray) -> np.ndarray:
         """Bucket and tag as one number."""
-        return (share_of(signatures, self.buckets) << 32 | signatures.astype(np.uint32)).ravel()
+        buckets = share_of(signatures, self.to_buckets.addresses)
+        return (buckets << 32 | signatures.astype(np.uint32)).ravel()
 
 
 def _sets_and_circles(docs: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
     """Every document's set size and, if it may have a partner, its circles and its shingles."""
     texts = tasks.texts_of(docs)
     shards = tasks.share_count(texts, tasks.total_bytes(texts), _SHARD_BYTES)
-    census = _Census(shingle_words, scheme, shards)
+    to_buckets, to_shards = (Route.to(key, shards, *_CENSUS_ENTRY) for key in ("bucket", "shard"))
+    census = _Census(shingle_words, scheme, to_buckets, to_shards)
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    parcel = "sender long, tags binary, counts binary, leaders binary"
-    reports = tasks.map_groups(sharded, ["shard"], census.report, f"bucket long, {parcel}")
-    answers = tasks.map_groups(reports, ["bucket"], census.answer, f"shard long, {parcel}")
+    reports = tasks.map_groups(sharded, ["shard"], census.report, to_buckets.schema)
+    arrived = to_buckets.deliver(reports)
+    answers = tasks.map_groups(arrived, ["bucket"], census.answer, to_shards.schema)
     return tasks.map_cogroups(
         sharded,
-        answers,
+        to_shards.deliver(answers),
         "shard",
         census.choose_circles,
         "doc_id long, n_shingles long, is_candidate boolean, oddness double, "

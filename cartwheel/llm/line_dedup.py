@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
-from cartwheel.llm.arrays import mix, offsets_of, parcels, share_of, unpack
+from cartwheel.llm.arrays import mix, offsets_of, share_of, unpack
+from cartwheel.llm.routing import Route
 from cartwheel.llm.tasks import Batches, Output
 from cartwheel.operators.joins import lookup
 
@@ -108,13 +109,11 @@ def _suspects(texts: DataFrame, min_length: int, max_broadcast_bytes: int) -> Da
     """A row for each document and key that may occur in another document too."""
     # Lines short enough to break this estimate are so few that the tasks merge them.
     shards = tasks.share_count(texts, tasks.total_bytes(texts) // 16, _LINES_PER_SHARD)
-    sightings = tasks.map_batches(
-        texts,
-        partial(_sightings, min_length=min_length, shards=shards),
-        "shard int, hashes binary, is_repeat binary",
-    )
+    route = Route.to("shard", shards, "hashes", "is_repeat")
+    sight = partial(_sightings, min_length=min_length, route=route)
+    sightings = route.deliver(tasks.map_batches(texts, sight, route.schema))
     filters = tasks.store(
-        tasks.map_groups(sightings, ["shard"], _seen_twice, "shard int, cells binary"),
+        tasks.map_groups(sightings, ["shard"], _seen_twice, "shard long, cells binary"),
         size=F.zeroifnull(F.sum(F.octet_length("cells"))),
     )
     if filters.measures["size"] > max_broadcast_bytes:
@@ -129,10 +128,12 @@ def _suspects(texts: DataFrame, min_length: int, max_broadcast_bytes: int) -> Da
 def _suspects_by_shard(
     texts: DataFrame, filters: DataFrame, min_length: int, shards: int
 ) -> DataFrame:
+    route = Route.to("shard", shards, "hashes", "ids")
+
     def ask(batches: Batches) -> Output:
         for _, keyed, hashes in _keyed_lines(batches, min_length):
             ids = np.array([row[0] for row in keyed], np.int64)
-            yield parcels("shard", share_of(hashes, shards), hashes=hashes, ids=ids)
+            yield route.send(share_of(hashes, shards), hashes=hashes, ids=ids)
 
     def answer(questions: pa.Table, shard: pa.Table) -> Output:
         hashes, ids = unpack(questions["hashes"], np.uint64)[0], unpack(questions["ids"], "<i8")[0]
@@ -143,7 +144,7 @@ def _suspects_by_shard(
         for batch, keyed, hashes in _keyed_lines(batches, min_length):
             yield _chosen(keyed, np.isin(hashes.view(np.int64), batch["held"].flatten()))
 
-    questions = tasks.map_batches(texts, ask, "shard int, hashes binary, ids binary")
+    questions = route.deliver(tasks.map_batches(texts, ask, route.schema))
     answers = tasks.map_cogroups(questions, filters, "shard", answer, "doc_id long, hash long")
     held = answers.groupBy("doc_id").agg(F.collect_set("hash").alias("held"))
     return tasks.map_batches(texts.join(held, "doc_id"), pick, _SUSPECT)
@@ -167,11 +168,11 @@ def _keyed_lines(
         yield batch, keyed, np.array([xxhash.xxh3_64_intdigest(row[2]) for row in keyed], np.uint64)
 
 
-def _sightings(batches: Batches, min_length: int, shards: int) -> Output:
+def _sightings(batches: Batches, min_length: int, route: Route) -> Output:
     """Each slice's distinct hashes: the sparse form of its own two filters."""
     for _, _, hashes in _keyed_lines(batches, min_length):
         distinct, counts = np.unique(hashes, return_counts=True)
-        yield parcels("shard", share_of(distinct, shards), hashes=distinct, is_repeat=counts > 1)
+        yield route.send(share_of(distinct, route.addresses), hashes=distinct, is_repeat=counts > 1)
 
 
 def _seen_twice(sightings: pa.Table) -> Output:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
-from cartwheel.llm.arrays import first_occurrences, mix, parcels, ranges, share_of, unpack
+from cartwheel.llm.arrays import first_occurrences, mix, ranges, share_of, unpack
+from cartwheel.llm.routing import Route
 from cartwheel.llm.tasks import Batches, Output
 from cartwheel.llm.words import Words
 from cartwheel.operators.joins import lookup
@@ -106,38 +107,40 @@ def _block_pairs(texts: DataFrame, min_words: int, block_words: int) -> DataFram
     until the owner of the later block has merged them.
     """
     buckets = tasks.share_count(texts, tasks.total_bytes(texts), _TEXT_BYTES_PER_BUCKET)
+    to_index = Route.to("bucket", buckets, "hashes", "ids", "blocks", "pairs")
+    to_owners = Route.to("bucket", buckets, "pairs")
     # Sorted, so that a slice's first occurrence is its earliest, and the same in every attempt.
     entries = tasks.map_batches(
         texts.sortWithinPartitions("doc_id", "version"),
-        partial(_index_slices, min_words=min_words, block_words=block_words, buckets=buckets),
-        "bucket long, hashes binary, ids binary, blocks binary, pairs binary",
+        partial(_index_slices, min_words=min_words, block_words=block_words, route=to_index),
+        to_index.schema,
     )
-    pair_up = partial(_pair_in_bucket, buckets=buckets)
-    found = tasks.map_groups(entries, ["bucket"], pair_up, "bucket long, pairs binary")
+    pair_up = partial(_pair_in_bucket, route=to_owners)
+    found = tasks.map_groups(to_index.deliver(entries), ["bucket"], pair_up, to_owners.schema)
     return tasks.map_groups(
-        found,
+        to_owners.deliver(found),
         ["bucket"],
         lambda owned: [dict(zip(_PAIR, _distinct(_unpacked_pairs(owned)).T))],
         ", ".join(f"{name} long" for name in _PAIR),
     )
 
 
-def _index_slices(batches: Batches, min_words: int, block_words: int, buckets: int) -> Output:
+def _index_slices(batches: Batches, min_words: int, block_words: int, route: Route) -> Output:
     """Index entries from a window's first document in each slice, and pairs for its later ones."""
     for batch in tasks.in_slices(batches, _SLICE_BYTES):
         hashes, counts = Words.of(batch["text"]).windows(min_words)
         ids = np.repeat(batch["doc_id"].to_numpy(), counts)
         blocks = (ranges(0, counts) // block_words).astype(np.int32)
         firsts, kinds = first_occurrences(hashes)
-        yield _for_owners(_pairs(ids, blocks, firsts[kinds]), buckets)
+        yield _for_owners(_pairs(ids, blocks, firsts[kinds]), route)
 
         sent = np.flatnonzero(ids == ids[firsts][kinds])
         sent = sent[first_occurrences(kinds[sent] << 32 | blocks[sent])[0]]
         entries = {"hashes": hashes[sent], "ids": ids[sent], "blocks": blocks[sent]}
-        yield parcels("bucket", share_of(hashes[sent], buckets), **entries)
+        yield route.send(share_of(hashes[sent], route.addresses), **entries)
 
 
-def _pair_in_bucket(bucket: pa.Table, buckets: int) -> Output:
+def _pair_in_bucket(bucket: pa.Table, route: Route) -> Output:
     entries = bucket.select(["hashes", "ids", "blocks"]).drop_null()
     kinds = pd.factorize(unpack(entries["hashes"], np.uint64)[0])[0]
     ids, blocks = unpack(entries["ids"], np.int64)[0], unpack(entries["blocks"], np.int32)[0]
@@ -145,7 +148,7 @@ def _pair_in_bucket(bucket: pa.Table, buckets: int) -> Output:
     shared = shared[np.lexsort((blocks[shared], ids[shared]))]
     firsts, kinds = first_occurrences(kinds[shared])
     pairs = _pairs(ids[shared], blocks[shared], firsts[kinds])
-    yield _for_owners(np.concatenate([pairs, _unpacked_pairs(bucket)]), buckets)
+    yield _for_owners(np.concatenate([pairs, _unpacked_pairs(bucket)]), route)
 
 
 def _pairs(ids: np.ndarray, blocks: np.ndarray, earliest: np.ndarray) -> np.ndarray:
@@ -155,9 +158,10 @@ def _pairs(ids: np.ndarray, blocks: np.ndarray, earliest: np.ndarray) -> np.ndar
     return np.column_stack([ids[later], blocks[later], ids[first], blocks[first]])
 
 
-def _for_owners(pairs: np.ndarray, buckets: int) -> dict:
+def _for_owners(pairs: np.ndarray, route: Route) -> dict:
     pairs = _distinct(pairs)
-    return parcels("bucket", share_of(mix(pairs[:, 0] + (pairs[:, 1] << 40)), buckets), pairs=pairs)
+    owners = share_of(mix(pairs[:, 0] + (pairs[:, 1] << 40)), route.addresses)
+    return route.send(owners, pairs=pairs)
 
 
 def _unpacked_pairs(bucket: pa.Table) -> np.ndarray:

@@ -40,6 +40,7 @@ def by_all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("width, percent, block_shingles", [(4, 85, 1 << 19), (5, 80, 1_500)])
+@pytest.mark.usefixtures("either_route")
 def test_components_equal_those_of_all_pairs(spark, width, percent, block_shingles):
     draw, texts = random.Random(width), []
     for size in (3, 8, 30, 150, 400):
@@ -99,5 +100,6 @@ def test_sets_at_the_threshold_keep_a_common_signature_in_any_order(percent):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
+@pytest.mark.usefixtures("either_route")
 def test_a_corpus_without_words_has_no_links(spark, rows):
     assert rows_of(near_duplicates(documents(spark, rows))) == [(n, 0, n) for n, _ in rows]

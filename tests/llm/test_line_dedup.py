@@ -36,6 +36,7 @@ def cleaned(rows, min_documents, min_length, keep_first) -> list[tuple]:
 @pytest.mark.parametrize(
     "rule, max_broadcast_bytes", [((10, 1, False), 1 << 20), ((2, 3, True), 0)]
 )
+@pytest.mark.usefixtures("either_route")
 def test_lines_go_as_counting_says_with_or_without_a_broadcast(spark, rule, max_broadcast_bytes):
     draw = random.Random(2)
     stock = ["", " ", "Menu", " menu\r", "ÉÉ", "éé", "ééé", *(f"line {n}" for n in range(150))]
@@ -60,6 +61,7 @@ def test_a_filter_misses_nothing_and_lets_little_through():
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+@pytest.mark.usefixtures("either_route")
 def test_a_corpus_without_any_key_stays_as_it_is(spark, rows):
     result = remove_repeated_lines(documents(spark, rows))
     assert rows_of(result) == [(doc_id, "", 1, 0) for doc_id, _ in rows]

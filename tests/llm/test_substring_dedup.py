@@ -24,6 +24,7 @@ def cleaned(rows: list[tuple], width: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("width, block_words", [(13, 256), (5, 7)])
+@pytest.mark.usefixtures("either_route")
 def test_removed_words_equal_those_under_repeated_windows(spark, width, block_words):
     draw = random.Random(width)
     passage, texts = prose(draw, 60), [prose(draw, 700), ["ha"] * 600, ["ha"] * 30]
@@ -52,5 +53,6 @@ def test_a_match_that_a_greedy_boundary_cuts_is_found():
     assert list(reference.duplicate_spans(b"a b c d e f".split())) == [(0, 4), (2, 5)]
 
 
+@pytest.mark.usefixtures("either_route")
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
