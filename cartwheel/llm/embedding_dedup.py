@@ -19,10 +19,12 @@ from cartwheel.operators.ordered import total, with_preceding
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 8
 _PASSES_PER_SHUFFLE = 8
+_PASSES_PER_RANKING = 64
 # Between vectors with this many links in a pass, links are counted in tiles instead of listed.
 _DENSE_LINKS = 16
 # Lets a cosine that equals the threshold link, whichever way its last digit was rounded.
 _ROUNDING = 1e-15
+_TIE = f"{LINK}, is_link boolean"
 
 
 def near_duplicate_vectors(
@@ -36,9 +38,10 @@ def near_duplicate_vectors(
     """Link the (vec_id, embedding) whose cosine, in double precision, is at least `min_cosine`.
 
     Equal vectors are merged first. Each pass orders the rest by 64 concatenated sign hashes and
-    compares every vector with the next `window`. The number of passes follows from the number of
-    vectors, so that a pair right at the threshold is found with a probability of about `recall`.
-    The verified pairs of all passes are united.
+    compares every vector with the next `window`. A vector takes part in passes until a partner
+    right at the threshold would have been found with a probability of about `recall`, judged by the
+    key prefix that it shares with the vectors a window away. Dense regions thus get more passes, or
+    are compared exactly once that is cheaper. All verified pairs are united.
 
     A window can't hold all of a larger crowd, and a crowd can keep an outsider from its one
     partner. So densely linked vectors form a group, which outsiders near a crowd join on trial, and
@@ -67,9 +70,10 @@ def near_duplicate_vectors(
         count=F.count("*"),
     )
     points = stored.rows
-    passes = passes_needed(stored.measures["count"], min_cosine, window, recall)
+    passes = range(passes_needed(stored.measures["count"], min_cosine, window, recall))
 
-    ties = tasks.store(_window_ties(points, min_cosine, window, passes, seed).distinct()).rows
+    ties = _all_ties(points, min_cosine, window, recall, block_vectors, passes, seed)
+    ties = tasks.store(ties.distinct()).rows
     groups = tasks.store(_groups(ties, block_vectors)).rows
     inside = _links_in_groups(points.join(groups, "point"), min_cosine, block_vectors)
     found = tasks.store(inside.union(_links_outside_groups(ties, points, groups)))
@@ -86,12 +90,16 @@ def near_duplicate_vectors(
 
 
 def passes_needed(vectors: int, min_cosine: float, window: int, recall: float) -> int:
-    """A pair shares a window if it agrees on the bits that narrow all vectors down to a window."""
-    agreement = 1 - math.acos(min_cosine) / math.pi
-    miss = 1 - agreement ** math.log2(max(vectors / window, 1))
+    """The passes to start with: enough for evenly spread vectors, which every key bit halves."""
+    miss = 1 - _agreement(min_cosine) ** math.log2(max(vectors / window, 1))
     return max(math.ceil(math.log(1 - recall) / math.log(miss)), 1) if miss > 0 else 1
 
 
+def _agreement(cosine: float) -> float:
+    """The probability that two vectors with this cosine agree on a key bit."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return is_finite & F.exists(vector, lambda value: value != 0)
@@ -104,20 +112,62 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _window_ties(
-    points: DataFrame, min_cosine: float, window: int, passes: int, seed: int
+def _all_ties(
+    points: DataFrame,
+    min_cosine: float,
+    window: int,
+    recall: float,
+    block_vectors: int,
+    passes: range,
+    seed: int,
 ) -> DataFrame:
-    """Rank bare keys in each pass's order, then send the vectors to overlapping blocks of ranks.
+    """Search until every vector's `miss`, its chance to have missed a partner, is small enough.
 
     A tie (one, other) either `is_link`, a verified pair, or says that both belong to one group.
+    Either end vouches for a pair, so the vectors that still wait need only meet each other.
+    """
+    waiting, found = points.select("point", "vector", F.lit(1.0).alias("miss")), []
+    while True:
+        ties, chances = _window_ties(waiting, min_cosine, window, passes, seed)
+        found.append(ties)
+        ties = reduce(DataFrame.union, found)
+        miss = F.col("miss") * (1 - F.col("chance")) ** len(passes)
+        judged = waiting.join(chances, "point").withColumn("miss", miss)
+        left = tasks.store(judged.where(F.col("miss") > 1 - recall), count=F.count("*"))
+        if not left.measures["count"]:
+            return ties
+
+        waiting = _with_largest_group_as_core(left.rows, ties)
+        further = F.try_divide(F.log((1 - recall) / F.col("miss")), F.log1p(-F.col("chance")))
+        further = F.ceil(F.least(further, F.lit(left.measures["count"])))
+        rim, needed = waiting.where(~F.col("is_core")).agg(F.count("*"), F.median(further)).first()
+        if not rim:
+            return ties
+        # A vector is sent once for each pass, or once for each block that it meets in tiles.
+        if needed >= rim / block_vectors:
+            core = left.measures["count"] - rim
+            return ties.union(_tile_ties(waiting, rim, core, min_cosine, block_vectors))
+        count = math.ceil((needed + 1) / _PASSES_PER_SHUFFLE) * _PASSES_PER_SHUFFLE
+        passes = range(passes.stop, passes.stop + min(count, _PASSES_PER_RANKING))
+        waiting = waiting.select("point", "vector", "miss")
+
+
+def _window_ties(
+    points: DataFrame, min_cosine: float, window: int, passes: range, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Rank bare keys in each pass's order, then send the vectors to overlapping blocks of ranks.
+
+    Returns the ties, and each point's `chance` that one such pass finds a partner at the threshold.
     """
+    points = points.select("point", "vector")
     keys = tasks.map_batches(
         points, partial(_keys, passes=passes, seed=seed), "point long, size int, pass int, key long"
     )
     ranked = with_preceding(
         tasks.store(keys).rows, ["size", "pass"], ["key", "point"], rank=total(F.lit(1))
     )
-    places = ranked.groupBy("point").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
+    place = F.struct("pass", "rank", "key")
+    places = ranked.groupBy("point").agg(F.collect_list(place).alias("places"))
     placed = tasks.store(points.join(places, "point")).rows
 
     span, rank = _WINDOWS_PER_BLOCK * window, F.col("rank")
@@ -125,20 +175,36 @@ def _window_ties(
     visits = placed.select("point", "vector", F.size("vector").alias("size"), F.inline("places"))
     visits = visits.withColumn("block", F.explode(blocks))
     compare = partial(_compare_neighbours, min_cosine=min_cosine, window=window)
-    found, tie = [], f"{LINK}, is_link boolean"
-    for first in range(0, passes, _PASSES_PER_SHUFFLE):
+    waves, schema = [], f"{_TIE}, point long, pass int, shared_bits int"
+    for first in passes[::_PASSES_PER_SHUFFLE]:
         wave = visits.where(F.col("pass").between(first, first + _PASSES_PER_SHUFFLE - 1))
-        found.append(tasks.store(tasks.map_groups(wave, ["size", "pass", "block"], compare, tie)))
-    return reduce(DataFrame.union, [each.rows for each in found])
+        compared = tasks.map_groups(wave, ["size", "pass", "block"], compare, schema)
+        waves.append(tasks.store(compared).rows)
+    found = reduce(DataFrame.union, waves)
+    ties = found.where(F.isnull("point")).select("one", "other", "is_link")
+    return ties, _chances(found.where(F.isnotnull("point")), min_cosine)
+
 
+def _chances(prefixes: DataFrame, min_cosine: float) -> DataFrame:
+    """A partner is in the window if it shares a bit more than the vectors at the window's ends.
 
-def _keys(batches: Batches, passes: int, seed: int) -> Output:
+    The mean over the passes is harmonic, since a plane that parts a vector from its cluster early
+    tends to part it from its partner too. Equal keys that overflow a window promise nothing.
+    """
+    bits = prefixes.groupBy("point", "pass").agg((F.max("shared_bits") + 1).alias("bits"))
+    chance = 1 / F.avg(F.pow(_agreement(min_cosine), -F.col("bits")))
+    return bits.groupBy("point").agg(
+        F.when(F.max("bits") <= _KEY_BITS, chance).otherwise(0.0).alias("chance")
+    )
+
+
+def _keys(batches: Batches, passes: range, seed: int) -> Output:
     for batch in batches:
         sizes = batch["vector"].value_lengths().to_numpy()
         for size in np.unique(sizes):
             alike = batch.filter(sizes == size)
             matrix = _unit_rows(alike["vector"])
-            for number in range(passes):
+            for number in passes:
                 planes = np.random.default_rng([seed, number]).standard_normal((size, _KEY_BITS))
                 keys = np.packbits(matrix @ planes > 0, axis=1).view(">i8").astype(np.int64)
                 yield {
@@ -163,10 +229,58 @@ def _compare_neighbours(block: pa.Table, min_cosine: float, window: int) -> Outp
     is_crowded = (2 * degrees >= window).any(axis=1)
     is_grouped = is_crowded | (is_link & (degrees >= _DENSE_LINKS).all(axis=1))
     points = block["point"].to_numpy()
-    ones, others = points[pairs[is_link & ~is_grouped]].T
+    yield from _as_ties(points, pairs[is_link & ~is_grouped], pairs[is_grouped])
+    shared_bits = _shared_bits(block["key"].to_numpy(), window)
+    yield {"point": points, "pass": block["pass"].to_numpy(), "shared_bits": shared_bits}
+
+
+def _shared_bits(keys: np.ndarray, window: int) -> np.ndarray:
+    """The longest prefix that each sorted key shares with one `window` away; -1 without any."""
+    differences = (keys[window:] ^ keys[:-window]).astype(">i8")
+    differs = np.unpackbits(differences.view(np.uint8)).reshape(-1, _KEY_BITS)
+    prefixes = np.where(differences == 0, _KEY_BITS, differs.argmax(axis=1))
+    shared = np.full(len(keys), -1, np.int32)
+    shared[:-window] = prefixes
+    shared[window:] = np.maximum(shared[window:], prefixes)
+    return shared
+
+
+def _as_ties(points: np.ndarray, listed: np.ndarray, grouped: np.ndarray) -> Output:
+    ones, others = points[listed].T
     yield {"one": ones, "other": others, "is_link": np.ones(len(ones), bool)}
-    grouped = spanning_links(points, *pairs[is_grouped].T)
-    yield grouped | {"is_link": np.zeros(len(grouped["one"]), bool)}
+    spanning = spanning_links(points, *grouped.T)
+    yield spanning | {"is_link": np.zeros(len(spanning["one"]), bool)}
+
+
+def _with_largest_group_as_core(waiting: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add `is_core`. A group's own links are counted later, so its members needn't meet here."""
+    parts = components_of(ties.where(~F.col("is_link")), "point")
+    sizes = parts.join(waiting, "point", "left_semi").groupBy("component_id").count()
+    largest = sizes.agg(F.max(F.struct("count", "component_id"))["component_id"]).first()[0]
+    is_core = F.coalesce(F.col("component_id") == F.lit(largest), F.lit(False))
+    return waiting.join(parts, "point", "left").select(*waiting.columns, is_core.alias("is_core"))
+
+
+def _tile_ties(
+    waiting: DataFrame, rim: int, core: int, min_cosine: float, block_vectors: int
+) -> DataFrame:
+    """Ties for every link among the vectors, except those within the core."""
+    shape = {
+        "group": F.size("vector"),
+        "rim_blocks": F.lit(math.ceil(rim / block_vectors)),
+        "core_blocks": F.lit(math.ceil(core / block_vectors)),
+    }
+    compare = partial(_ties_in_tile, min_cosine=min_cosine)
+    visits = _tile_visits(waiting.withColumns(shape))
+    return tasks.map_groups(visits, ["group", "low", "high"], compare, _TIE)
+
+
+def _ties_in_tile(tile: pa.Table, min_cosine: float) -> Output:
+    low, high, is_link = _tile_links(tile, min_cosine)
+    ones, others = np.nonzero(np.triu(is_link) if np.array_equal(low, high) else is_link)
+    pairs = np.column_stack([low[ones], high[others]])
+    is_dense = (np.bincount(pairs.ravel())[pairs] >= _DENSE_LINKS).all(axis=1)
+    yield from _as_ties(tile["point"].to_numpy(), pairs[~is_dense], pairs[is_dense])
 
 
 def _groups(ties: DataFrame, block_vectors: int) -> DataFrame:
@@ -198,25 +312,29 @@ def _links_in_groups(members: DataFrame, min_cosine: float, block_vectors: int)
         F.ceil(F.count_if(~is_core) / block_vectors).alias("rim_blocks"),
     )
     members = lookup(members, shapes, ["group"])
+    compared = tasks.map_groups(
+        _tile_visits(members, "copies"),
+        ["group", "low", "high"],
+        partial(_compare_tile, min_cosine=min_cosine),
+        "point long, alike long, root long",
+    )
+    in_core = F.col("core_copies") - F.col("copies")
+    return compared.union(members.where(is_core).select("point", in_core, "core_root"))
+
 
+def _tile_visits(members: DataFrame, *keep: str) -> DataFrame:
+    """Each member once for every tile (group, low, high) that its `block` is part of."""
     # The rim's blocks are numbered first. They meet all blocks, and the core's meet only them.
+    is_core = F.col("is_core")
     rim, core, spread = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("point")
     block = F.when(is_core, rim + F.pmod(spread, core)).otherwise(F.pmod(spread, rim))
     others = F.sequence(F.lit(0), F.when(is_core, rim).otherwise(rim + core) - 1)
-    visits = (
+    return (
         members.where(rim > 0)
-        .select("group", "point", "copies", "vector", block.alias("block"), F.explode(others))
+        .select("group", "point", *keep, "vector", block.alias("block"), F.explode(others))
         .withColumnRenamed("col", "other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    compared = tasks.map_groups(
-        visits,
-        ["group", "low", "high"],
-        partial(_compare_tile, min_cosine=min_cosine),
-        "point long, alike long, root long",
-    )
-    in_core = F.col("core_copies") - F.col("copies")
-    return compared.union(members.where(is_core).select("point", in_core, "core_root"))
 
 
 def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -243,11 +361,17 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def _compare_tile(tile: pa.Table, min_cosine: float) -> Output:
-    matrix, points = _unit_rows(tile["vector"]), tile["point"].to_numpy()
-    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+def _tile_links(tile: pa.Table, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the tile's two blocks, and which of the one link with which of the other."""
+    matrix, blocks = _unit_rows(tile["vector"]), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     is_link = (matrix[low] @ matrix[high].T >= min_cosine - _ROUNDING) & (low[:, None] != high)
+    return low, high, is_link
+
+
+def _compare_tile(tile: pa.Table, min_cosine: float) -> Output:
+    points, copies = tile["point"].to_numpy(), tile["copies"].to_numpy()
+    low, high, is_link = _tile_links(tile, min_cosine)
     alike = np.zeros(len(tile), np.int64)
     alike[low], alike[high] = is_link @ copies[high], copies[low] @ is_link
     ones, others = np.nonzero(is_link)

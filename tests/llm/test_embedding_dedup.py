@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.llm import embedding_dedup
@@ -20,6 +21,21 @@ def links_of(matrix: np.ndarray) -> np.ndarray:
     return units @ units.T >= 0.95
 
 
+def turned(draw: np.random.Generator, units: np.ndarray, cosine: float) -> np.ndarray:
+    aside = draw.standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def clustered(rows: int, pairs: int, mutual_cosine: float) -> np.ndarray:
+    """The first third of the rows is one cluster, which holds pairs just above the threshold."""
+    draw = np.random.default_rng(4)
+    cluster = turned(draw, np.full((rows // 3 - pairs, 64), 1 / 8), math.sqrt(mutual_cosine))
+    spread = draw.standard_normal((rows - rows // 3, 64))
+    return np.concatenate([cluster, turned(draw, cluster[:pairs], 0.951), spread]).astype("f4")
+
+
 def test_groups_wider_than_the_window_and_odd_vectors_get_their_exact_links(spark):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((3, 16))
@@ -55,6 +71,18 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert found[False] == 0
 
 
+@pytest.mark.parametrize("mutual_cosine, block_vectors", [(0.92, 1_024), (0.8, 16)])
+def test_lone_pairs_in_a_cluster_below_the_threshold_are_found(spark, mutual_cosine, block_vectors):
+    """With small blocks, further passes are cheaper than tiles."""
+    matrix = clustered(6_000, 500, mutual_cosine)
+    expected = links_of(matrix).sum(axis=1) - 1
+    table = table_of(spark, enumerate(matrix.tolist()))
+    result = near_duplicate_vectors(table, window=8, block_vectors=block_vectors)
+    found = result.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() > 0.995
+
+
 def test_a_sprawling_component_is_compared_in_tiles_only_where_it_is_dense(spark, monkeypatch):
     draw = np.random.default_rng(3)
     chain = [np.eye(64)[0]]
