@@ -90,14 +90,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    return packing_report(read_corpus(spark, data_dir))
+    return packed_pieces(read_corpus(spark, data_dir)).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack documents into training sequences, carrying each piece's checksum for its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents into training sequences: each piece's place, its `ids` and their checksum."""
     encoder = DocumentEncoder.load(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    pieces = token_pieces(docs, encoder, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    placed = pack_pieces(token_pieces(docs, encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

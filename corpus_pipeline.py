@@ -15,7 +15,7 @@ from cartwheel.llm.exact_dedup import drop_exact_duplicates
 from cartwheel.llm.jaccard_join import near_duplicates
 from cartwheel.llm.language_id import fit_language_model, keep_identified
 from cartwheel.llm.mixing import apply_mix, mix_sources
-from cartwheel.llm.queries import TRAINING_MIX, packing_report, read_corpus
+from cartwheel.llm.queries import TRAINING_MIX, packed_pieces, read_corpus
 from cartwheel.llm.selection import keep_documents
 from cartwheel.scratch import ScratchFolder, scratch_scope
 from cartwheel.session import open_session
@@ -51,8 +51,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A document taken twice is placed twice."""
-    return packing_report(docs)
+    """Place every piece, with its ids, in a sequence. A document taken twice is placed twice."""
+    return packed_pieces(docs)
 
 
 STAGES = [

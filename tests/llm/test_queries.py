@@ -1,13 +1,18 @@
 """The corpus queries against their SQL, and the pipeline from end to end."""
 
 import random
+import zlib
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cartwheel.llm import queries
+from cartwheel.llm.packing import assemble_sequences
+from cartwheel.llm.tokens import tokenizer_file
 from cartwheel.scratch import materialize
 from tests.llm.corpus import documents, edited, odd_texts, prose
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -55,6 +60,21 @@ def test_every_stage_s_decisions_take_effect(spark):
     assert rows_of(packed.where(F.col("piece") == 0).groupBy("doc_id").count()) == copies
 
 
+def test_the_packing_stage_returns_the_ids_that_make_up_the_sequences(spark):
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = [" ".join(prose(draw, words)) for words in (0, 5, 90, 200, 900)]
+    docs = documents(spark, enumerate(texts))
+    packed = materialize(corpus_pipeline.pack_into_sequences(spark, docs, "unused"))
+    sequences = dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids")))
+
+    restored = [[] for _ in texts]
+    for piece in packed.orderBy("start").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset)
+        assert zlib.crc32(ids) == piece.ids_crc32
+        restored[piece.doc_id] += ids.tolist()
+    assert restored == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+
+
 def test_the_language_stage_predicts_once_and_shuffles_nothing(spark):
     draw = random.Random(2)
     rows = [(n, " ".join(prose(draw, 30)), "xx") for n in range(20)]
@@ -69,5 +89,5 @@ def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
     result = spark.read.parquet(str(tmp_path / "packed"))
-    assert result.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
+    assert result.columns == "doc_id piece start length ids_crc32 sequence_id offset ids".split()
     assert rows_of(result) == []
