@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
 from cartwheel.llm.arrays import offsets_of
 
 # A rule costs four symbols to store and saves one for each use.
 _MIN_USES = 5
 _FREQUENCY_SPREAD = 16
-_MIN_SAVING = 0.01
-_SLOT_BITS = 18
+_SLOT_BITS = 20
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -54,61 +54,79 @@ class Grammar:
         return offsets_of(self._spans[self.sequence])
 
 
-def symbol_type(terminals: int) -> np.dtype:
-    """Two bytes a symbol if that leaves room for some thousand rules, else four."""
-    return np.dtype("<u2" if terminals <= 60_000 else "<u4")
-
-
 def compress(ids: np.ndarray, terminals: int) -> Grammar:
-    """Replace frequent pairs by new symbols until that hardly shortens `ids` any more."""
-    kind = symbol_type(terminals)
-    sequence, bits = ids.astype(kind), 8 * kind.itemsize
-    wide = np.dtype(f"<u{2 * kind.itemsize}")
-    spans, rules = np.ones(terminals, np.uint32), np.empty(0, wide)
-    # A hash table from pairs to symbols, 0 for none. A pair whose slot is taken gets no rule.
-    slot_pairs, slot_symbols = np.zeros(1 << _SLOT_BITS, wide), np.zeros(1 << _SLOT_BITS, kind)
-
-    def slots_of(pairs: np.ndarray) -> np.ndarray:
-        return (pairs * (_ODD_FACTOR >> 64 - 2 * bits) >> 2 * bits - _SLOT_BITS).astype(np.intp)
+    """Replace frequent pairs by new symbols until no pair is worth a rule any more."""
+    sequence = ids.astype("<u4")
+    spans, rules = np.ones(terminals, np.uint32), np.empty(0, "<u8")
+    # A sweep reads only the open places: those whose pair was frequent or has just changed.
+    is_open = np.ones(len(sequence), bool)
 
     needed = len(sequence)
     while len(sequence) > 1:
-        pairs = sequence[1:].astype(wide) << bits | sequence[:-1]
+        places = np.flatnonzero(is_open[:-1])
+        pairs = sequence[1:][places].astype("<u8") << 32 | sequence[places]
         repeated, uses = _repeated(pairs)
-        is_new = slot_symbols[slots_of(repeated)] == 0
+        is_new = pd.Index(rules).get_indexer(repeated) < 0
         needed = max(min(needed, uses[is_new].max(initial=0)) // _FREQUENCY_SPREAD, _MIN_USES)
         chosen = repeated[is_new & (uses >= needed)]
-        chosen = chosen[np.sort(np.unique(slots_of(chosen), return_index=True)[1])]
-        chosen = chosen[: (1 << bits) - len(spans)]
-
-        slot_pairs[slots_of(chosen)] = chosen
-        slot_symbols[slots_of(chosen)] = len(spans) + np.arange(len(chosen))
-        spans = np.append(spans, spans[chosen.view(kind)].reshape(-1, 2).sum(1, dtype=np.uint32))
-        rules = np.append(rules, chosen)
-
-        slots, before = slots_of(pairs), len(sequence)
-        places = np.flatnonzero(slot_pairs[slots] == pairs)
-        symbols = slot_symbols[slots[places]]
-        sequence = _replaced(sequence, places[symbols > 0], symbols[symbols > 0])
-        if needed == _MIN_USES and len(sequence) > (1 - _MIN_SAVING) * before:
-            break
-    return Grammar(terminals, rules.view(kind).reshape(-1, 2), spans[terminals:], sequence)
+        offered = np.append(rules, chosen)
+
+        slots = _slots_of(pairs)
+        is_open[places] = _may_be_among(repeated, slots)
+        suspects = np.flatnonzero(_may_be_among(offered, slots))
+        numbers = pd.Index(offered).get_indexer(pairs[suspects])
+        places, numbers = _winners(places[suspects[numbers >= 0]], numbers[numbers >= 0])
+
+        # A pair that lost its uses to overlapping ones is counted again. A run overlaps itself.
+        halves = offered.view("<u4").reshape(-1, 2)
+        is_rule = np.bincount(numbers, minlength=len(offered)) >= _MIN_USES
+        is_rule |= (np.arange(len(offered)) < len(rules)) | (halves[:, 0] == halves[:, 1])
+        rules = offered[is_rule]
+        spans = np.append(spans[:terminals], spans[halves[is_rule]].sum(1, dtype=np.uint32))
+        places, numbers = places[is_rule[numbers]], offsets_of(is_rule)[numbers[is_rule[numbers]]]
+        if needed == _MIN_USES and not len(places):
+            if len(pairs) == len(sequence) - 1:
+                break
+            # A pair whose uses arose in different sweeps shows only in a count of all places.
+            is_open[:] = True
+            continue
+        sequence[places] = terminals + numbers
+        is_open[places] = is_open[places - 1] = True
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        staying = np.flatnonzero(stays)
+        sequence, is_open = sequence[staying], is_open[staying]
+    return Grammar(terminals, rules.view("<u4").reshape(-1, 2), spans[terminals:], sequence)
+
+
+def _slots_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * _ODD_FACTOR >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _may_be_among(pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether one of `pairs` hashes to each slot. A collision only costs an exact look-up."""
+    is_taken = np.zeros(1 << _SLOT_BITS, bool)
+    is_taken[_slots_of(pairs)] = True
+    return is_taken[slots]
 
 
 def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that are worth a rule and their counts, most frequent first."""
+    """The pairs that are worth a rule and their counts, most frequent first.
+
+    Ties go by hash. In the order of their ids, an ascending passage would lose one pair a sweep.
+    """
     distinct, counts = np.unique(pairs, return_counts=True)
     worthy = np.flatnonzero(counts >= _MIN_USES)
-    worthy = worthy[np.argsort(-counts[worthy], kind="stable")]
+    order = _slots_of(distinct[worthy]) - (counts[worthy] << _SLOT_BITS)
+    worthy = worthy[np.argsort(order, kind="stable")]
     return distinct[worthy], counts[worthy]
 
 
-def _replaced(sequence: np.ndarray, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """Put `symbols` for the pairs at `places`. Of overlapping pairs the older rule wins."""
+def _winners(places: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places to replace and their rules' numbers. Of overlapping pairs the older rule wins."""
     # In a run of one symbol all pairs have the same rule, and every second one wins.
-    priority = 2 * symbols.astype(np.int64) + (places & 1)
+    priority = 2 * numbers + (places & 1)
     overlaps = np.flatnonzero(np.diff(places) == 1)
     is_winner = np.ones(len(places), bool)
     is_winner[overlaps + (priority[overlaps] < priority[overlaps + 1])] = False
-    sequence[places[is_winner]] = symbols[is_winner]
-    return np.delete(sequence, places[is_winner] + 1)
+    return places[is_winner], numbers[is_winner]

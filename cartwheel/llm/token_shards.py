@@ -8,10 +8,12 @@ A file `*.tokens` holds shards end to end. Each has its own grammar, in little-e
     lengths     uint32 per rule: the number of ids that it expands to
     rules       two symbols per rule
     sequence    the symbols that expand to the ids of all documents, end to end
+    high bits   a bitmap over the symbols of rules and sequence for each bit beyond their type
     trailer     the CRC-32 of all the above as uint32, and a zero byte
 
-Symbols are uint16 for up to 60,000 terminals, and uint32 beyond. The Parquet table `_index` beside
-the shards says where each document lies. It is written last, so it also marks a complete corpus.
+Symbols are uint16 for up to 60,000 terminals, and uint32 beyond. A shard with more rules than that
+leaves room for widens them by as many high bits as it needs. The Parquet table `_index` beside the
+shards says where each document lies. It is written last, so it also marks a complete corpus.
 """
 
 import struct
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import tasks
 from cartwheel.llm.arrays import offsets_of, pack
 from cartwheel.llm.binary_files import LAST_BYTE, read_files, write_files
-from cartwheel.llm.grammar import Grammar, compress, symbol_type
+from cartwheel.llm.grammar import Grammar, compress
 from cartwheel.llm.tasks import Batches, Output
 from cartwheel.llm.tokens import DocumentEncoder
 from cartwheel.operators.joins import lookup
@@ -56,7 +58,10 @@ class Shard:
     def to_bytes(self) -> bytes:
         grammar = self.grammar
         counts = len(self.doc_ids), len(grammar.rules), len(grammar.sequence)
-        arrays = self.doc_ids, self.sizes, grammar.lengths, grammar.rules, grammar.sequence
+        symbols = np.concatenate([grammar.rules.ravel(), grammar.sequence])
+        high_bits = _high_bits(grammar.terminals, len(grammar.rules))
+        bitmaps = [np.packbits(symbols & 1 << bit > 0) for bit in high_bits]
+        arrays = self.doc_ids, self.sizes, grammar.lengths, symbols, *bitmaps
         body = _HEADER.pack(_MAGIC, grammar.terminals, *counts) + b"".join(
             array.astype(kind).tobytes()
             for array, (kind, _) in zip(arrays, _layout(grammar.terminals, *counts))
@@ -73,7 +78,10 @@ class Shard:
         for kind, count in _layout(terminals, *counts):
             arrays.append(np.frombuffer(body, kind, count, place).copy())
             place += arrays[-1].nbytes
-        doc_ids, sizes, lengths, rules, sequence = arrays
+        doc_ids, sizes, lengths, symbols, *bitmaps = arrays
+        for bit, bitmap in zip(_high_bits(terminals, len(lengths)), bitmaps):
+            symbols = symbols | np.unpackbits(bitmap, count=len(symbols)).astype(np.uint32) << bit
+        rules, sequence = np.split(symbols, [2 * len(lengths)])
         return cls(doc_ids, sizes, Grammar(terminals, rules.reshape(-1, 2), lengths, sequence))
 
 
@@ -162,10 +170,20 @@ def read_excerpts(requests: DataFrame, folder: str) -> DataFrame:
     return tasks.map_batches(shards, expand, "doc_id long, offset long, length long, ids binary")
 
 
+def _symbol_type(terminals: int) -> np.dtype:
+    """Two bytes a symbol if that leaves room for some thousand rules, else four."""
+    return np.dtype("<u2" if terminals <= 60_000 else "<u4")
+
+
+def _high_bits(terminals: int, rules: int) -> range:
+    return range(8 * _symbol_type(terminals).itemsize, int(terminals + rules - 1).bit_length())
+
+
 def _layout(terminals: int, documents: int, rules: int, symbols: int) -> list[tuple]:
-    kind = symbol_type(terminals)
+    count = 2 * rules + symbols
     tables = [("<i8", documents), ("<u4", documents), ("<u4", rules)]
-    return [*tables, (kind, 2 * rules), (kind, symbols)]
+    bitmaps = [("u1", -(-count // 8)) for _ in _high_bits(terminals, rules)]
+    return [*tables, (_symbol_type(terminals), count), *bitmaps]
 
 
 def _shards(batches: Batches, encoder: DocumentEncoder, shard_tokens: int) -> Output:

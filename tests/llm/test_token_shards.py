@@ -1,6 +1,8 @@
 """Token shards: exact round trips, random access, and encoding by words against whole texts."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -85,17 +87,35 @@ def test_a_grammar_expands_to_its_ids_wholly_and_in_part(runs, terminals, draw):
     assert grammar.decode(start, end).tolist() == ids[start:end]
 
 
-def test_repeats_become_nested_rules_until_the_symbols_run_out():
+def test_repeats_become_nested_rules_even_beyond_two_byte_symbols():
     draw = np.random.default_rng(2)
     refrain = compress(np.tile(draw.integers(0, 1_000, 500), 64), 1_000)
     assert len(refrain.sequence) < 64 and refrain.lengths.max() >= 500
 
     ids = np.tile(draw.integers(0, 60_000, 20_000), 6)
     crowded = compress(ids, 60_000)
-    assert len(crowded.rules) == 2**16 - 60_000
+    assert len(crowded.rules) > 2**16 - 60_000 and len(crowded.sequence) <= 6
     assert np.array_equal(crowded.decode(), ids)
 
 
+@pytest.mark.parametrize("passage", [20_000, 100_000])
+def test_shards_with_widened_symbols_are_read_back(passage):
+    ids = np.tile(np.random.default_rng(5).integers(0, 49_406, passage), 5)
+    content = Shard(np.array([1]), np.array([len(ids)]), compress(ids, 49_406)).to_bytes()
+    _, second = shards_in(content * 2)
+    assert len(second.grammar.rules) >= passage and len(second.grammar.sequence) == 5
+    assert np.array_equal(second.grammar.decode(), ids)
+    assert np.array_equal(second.grammar.decode(777, 30_000), ids[777:30_000])
+
+
+def test_no_frequent_pair_is_left_even_if_all_hash_slots_collide(monkeypatch):
+    monkeypatch.setattr("cartwheel.llm.grammar._SLOT_BITS", 2)
+    ids = np.random.default_rng(6).integers(0, 60, 50_000)
+    grammar = compress(ids, 60)
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < 5
+    assert np.array_equal(grammar.decode(), ids)
+
+
 def test_a_damaged_shard_is_refused():
     content = Shard(np.array([1]), np.array([3]), compress(np.arange(3), 3)).to_bytes()
     # Corrupted on purpose.
