@@ -14,9 +14,11 @@ from cartwheel.llm.arrays import first_occurrences, offsets_of, ranges, share_of
 from cartwheel.llm.linking import LINK, components_of, spanning_links, with_component
 from cartwheel.llm.partenum import PartEnum
 from cartwheel.llm.routing import Route
+from cartwheel.llm.selection import whole_row
 from cartwheel.llm.tasks import Output
 from cartwheel.llm.words import Words
 from cartwheel.operators.joins import lookup
+from cartwheel.operators.ordered import with_position
 
 _CENSUS_ENTRY = ("senders", "tags", "counts", "leaders")
 _SHARD_BYTES = 4 << 20
@@ -53,6 +55,34 @@ def near_duplicates(
     return with_component(sets.select("doc_id", "n_shingles"), components, "doc_id")
 
 
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """Of each group of near copies, the row with the smallest id, with all its columns.
+
+    Rows that share an id but not their text are judged apart, so a text goes only if it has a near
+    copy. Ties on the id go by the text's hash, and of rows that repeat id and text one stays. Rows
+    without an id go, and no rows give no rows.
+    """
+    rows = docs.where(F.isnotnull("doc_id")).select(
+        F.col("doc_id").cast("long"), tasks.utf8("text").alias("text"), whole_row(docs)
+    )
+    if not rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        rows = _numbered_by_version(rows)
+    groups = near_duplicates(rows, shingle_words, min_percent)
+    copies = tasks.store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return rows.join(copies.rows, "doc_id", "left_anti").select("row.*")
+
+
+def _numbered_by_version(rows: DataFrame) -> DataFrame:
+    """One row per (doc_id, version), with its position in that order as its `doc_id`."""
+    keys = ["doc_id", "version"]
+    distinct = tasks.store(tasks.with_version(rows).drop("text").dropDuplicates(keys)).rows
+    positions = with_position(distinct.select(*keys), [F.col(key) for key in keys])
+    numbered = distinct.join(positions, keys).select(F.col("position").alias("doc_id"), "row")
+    return tasks.store(numbered).rows.withColumn("text", tasks.utf8("row.text"))
+
+
 @dataclass(frozen=True)
 class _Census:
     """Counts signatures: shards of documents report to buckets of signatures, which answer.

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.exact_dedup import drop_exact_duplicates
-from cartwheel.llm.jaccard_join import near_duplicates
+from cartwheel.llm.jaccard_join import drop_near_duplicates
 from cartwheel.llm.language_id import fit_language_model, keep_identified
 from cartwheel.llm.mixing import apply_mix, mix_sources
 from cartwheel.llm.queries import TRAINING_MIX, packed_pieces, read_corpus
-from cartwheel.llm.selection import keep_documents
 from cartwheel.scratch import ScratchFolder, scratch_scope
 from cartwheel.session import open_session
 
@@ -41,8 +40,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts connected by 80% of their five-word shingles, keep the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=5, min_percent=80)
-    return keep_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartwheel.llm import jaccard_join
 from cartwheel.llm.arrays import offsets_of
 from cartwheel.llm.jaccard_join import near_duplicates
@@ -61,6 +62,17 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, block_shingl
     assert_same_rows(result, by_all_pairs(rows, width, percent))
 
 
+def test_rows_that_share_an_id_go_only_if_their_own_text_has_a_near_copy(spark):
+    draw = random.Random(5)
+    a, b, c, d, e = (" ".join(prose(draw, 150)) for _ in range(5))
+    staying = [(1, a), (1, b), (2, c), (3, d), (4, e), (6, None)]
+    going = [(3, f"{c} end"), (4, e), (5, f"{b} end"), (None, "no id")]
+    docs = documents(spark, going + staying)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "unused")
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), staying)
+
+
 def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
     def refuse(tile, min_percent):
         raise AssertionError("A tile was compared.")
