@@ -209,6 +209,29 @@ def test_nodes_that_are_sure_of_their_place_read_no_deeper_into_a_huge_group(spa
     assert depths == [9]
 
 
+def test_near_ties_are_settled_without_reading_all_communities_of_a_huge_group(spark, monkeypatch):
+    # Node 10 c + 2 is tied between community c and the next, but for the huge group. That holds six
+    # nodes of each even community and three of each odd one, below 70 communities of eight.
+    sizes = {c: 3 if c % 2 else 6 for c in range(400)} | dict.fromkeys(range(400, 470), 8)
+    groups = [[10 * c + k for c, size in sizes.items() for k in range(size)]]
+    for first in range(0, 4_000, 10):
+        groups += [[first, first + 1]] * 3
+        groups += [[first + 1, first + 2], [first + 2, (first + 10) % 4_000]]
+    groups += [[5_000, 5_001]] * 3_000
+    join, joins = graphs.lookup, []
+
+    def recorded(rows, table, keys, *how):
+        joined = join(rows, table, keys, *how)
+        if "position" in table.columns:
+            joins.append(joined)
+        return joined
+
+    monkeypatch.setattr(graphs, "lookup", recorded)
+    best = judge_once(spark, groups, lambda node: node // 10, True)
+    assert [best[10 * c + 2] for c in range(400)] == [(c + c % 2) % 400 for c in range(400)]
+    assert max(entries.count() for entries in joins) <= 8 * sum(map(len, groups))
+
+
 @pytest.mark.parametrize(
     "job", [networks.navigation_rank, networks.browsing_communities, networks.basket_groups]
 )
