@@ -56,77 +56,120 @@ class Grammar:
 
 def compress(ids: np.ndarray, terminals: int) -> Grammar:
     """Replace frequent pairs by new symbols until no pair is worth a rule any more."""
-    sequence = ids.astype("<u4")
+    chain = _Chain(ids)
     spans, rules = np.ones(terminals, np.uint32), np.empty(0, "<u8")
-    # A sweep reads only the open places: those whose pair was frequent or has just changed.
-    is_open = np.ones(len(sequence), bool)
-
-    needed = len(sequence)
-    while len(sequence) > 1:
-        places = np.flatnonzero(is_open[:-1])
-        pairs = sequence[1:][places].astype("<u8") << 32 | sequence[places]
-        repeated, uses = _repeated(pairs)
-        is_new = pd.Index(rules).get_indexer(repeated) < 0
-        needed = max(min(needed, uses[is_new].max(initial=0)) // _FREQUENCY_SPREAD, _MIN_USES)
-        chosen = repeated[is_new & (uses >= needed)]
-        offered = np.append(rules, chosen)
-
-        slots = _slots_of(pairs)
-        is_open[places] = _may_be_among(repeated, slots)
-        suspects = np.flatnonzero(_may_be_among(offered, slots))
-        numbers = pd.Index(offered).get_indexer(pairs[suspects])
-        places, numbers = _winners(places[suspects[numbers >= 0]], numbers[numbers >= 0])
+
+    needed = len(ids)
+    while chain.length > 1:
+        places, pairs = chain.open_pairs()
+        is_whole = len(places) == chain.length - 1
+
+        # A pair has no more uses than its hash slot, so a collision only costs an exact count.
+        bits = min(len(pairs).bit_length() + 1, _SLOT_BITS)
+        slots = _slots_of(pairs, bits)
+        loads = np.bincount(slots, minlength=1 << bits)
+        needed = max(min(needed, loads.max()) // _FREQUENCY_SPREAD, _MIN_USES)
+        is_suspect = loads >= needed
+        is_suspect[_slots_of(rules, bits)] = True
+        chain.is_open[places] = (loads >= _MIN_USES).take(slots) if needed > _MIN_USES else False
+        suspects = np.flatnonzero(is_suspect.take(slots))
+        places = places.take(suspects)
+        kinds, distinct = pd.factorize(pairs.take(suspects), size_hint=len(rules) + 1)
+        uses = np.bincount(kinds)
+        chain.is_open[places] = (uses >= _MIN_USES).take(kinds)
+
+        offered, numbers = _offer(rules, distinct, uses, needed)
+        places, numbers = _winners(chain, places, numbers.take(kinds))
 
         # A pair that lost its uses to overlapping ones is counted again. A run overlaps itself.
-        halves = offered.view("<u4").reshape(-1, 2)
+        halves, old = offered.view("<u4").reshape(-1, 2), len(rules)
         is_rule = np.bincount(numbers, minlength=len(offered)) >= _MIN_USES
-        is_rule |= (np.arange(len(offered)) < len(rules)) | (halves[:, 0] == halves[:, 1])
+        is_rule |= halves[:, 0] == halves[:, 1]
+        is_rule[:old] = True
         rules = offered[is_rule]
-        spans = np.append(spans[:terminals], spans[halves[is_rule]].sum(1, dtype=np.uint32))
-        places, numbers = places[is_rule[numbers]], offsets_of(is_rule)[numbers[is_rule[numbers]]]
-        if needed == _MIN_USES and not len(places):
-            if len(pairs) == len(sequence) - 1:
+        spans = np.append(spans, spans[halves[old:][is_rule[old:]]].sum(1, dtype=np.uint32))
+        used = np.flatnonzero(is_rule.take(numbers))
+        if len(used):
+            symbols = (terminals + offsets_of(is_rule)).astype("<u4")
+            chain.replace(places.take(used), symbols.take(numbers.take(used)))
+        elif needed == _MIN_USES:
+            if is_whole:
                 break
             # A pair whose uses arose in different sweeps shows only in a count of all places.
-            is_open[:] = True
-            continue
-        sequence[places] = terminals + numbers
-        is_open[places] = is_open[places - 1] = True
-        stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        staying = np.flatnonzero(stays)
-        sequence, is_open = sequence[staying], is_open[staying]
-    return Grammar(terminals, rules.view("<u4").reshape(-1, 2), spans[terminals:], sequence)
-
-
-def _slots_of(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * _ODD_FACTOR >> 64 - _SLOT_BITS).view(np.int64)
+            chain = _Chain(chain.sequence())
+    return Grammar(terminals, rules.view("<u4").reshape(-1, 2), spans[terminals:], chain.sequence())
 
 
-def _may_be_among(pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Whether one of `pairs` hashes to each slot. A collision only costs an exact look-up."""
-    is_taken = np.zeros(1 << _SLOT_BITS, bool)
-    is_taken[_slots_of(pairs)] = True
-    return is_taken[slots]
+class _Chain:
+    """A sequence as a linked list, so that a sweep costs what it reads and changes, not its length.
 
+    A sweep reads only the open places: those whose pair was frequent or has just changed.
+    """
 
-def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that are worth a rule and their counts, most frequent first.
-
-    Ties go by hash. In the order of their ids, an ascending passage would lose one pair a sweep.
+    def __init__(self, symbols: np.ndarray) -> None:
+        self.length = len(symbols)
+        self.is_open = np.ones(self.length + 1, bool)
+        # One place beyond the symbols, which index -1 reaches too, closes the list to a ring.
+        self.after, self._before = np.arange(1, self.length + 1), np.arange(-1, self.length)
+        self._symbols, self._is_left = symbols.astype("<u4"), np.ones(self.length, bool)
+
+    def open_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The open places, ascending, and the two symbols from each on as one number."""
+        self.is_open[[self._before[-1], -1]] = False
+        places = np.flatnonzero(self.is_open)
+        pairs = np.empty((len(places), 2), "<u4")
+        if len(places) == len(self._symbols) - 1:
+            pairs[:, 0], pairs[:, 1] = self._symbols[:-1], self._symbols[1:]
+        else:
+            pairs[:, 0] = self._symbols.take(places)
+            pairs[:, 1] = self._symbols.take(self.after.take(places))
+        return places, pairs.view("<u8").ravel()
+
+    def replace(self, places: np.ndarray, symbols: np.ndarray) -> None:
+        """Put one symbol for the pair at each place. The pairs must not overlap."""
+        gone = self.after.take(places)
+        following = self.after.take(gone)
+        self._symbols[places], self.after[places] = symbols, following
+        self._before[following] = places
+        self._is_left[gone] = self.is_open[gone] = False
+        self.is_open[places] = self.is_open[self._before.take(places)] = True
+        self.length -= len(places)
+
+    def sequence(self) -> np.ndarray:
+        return self._symbols.take(np.flatnonzero(self._is_left))
+
+
+def _slots_of(pairs: np.ndarray, bits: int) -> np.ndarray:
+    slots = pairs * _ODD_FACTOR
+    slots >>= 64 - bits
+    return slots.view(np.int64)
+
+
+def _offer(
+    rules: np.ndarray, pairs: np.ndarray, uses: np.ndarray, needed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rules and then the new pairs with `needed` uses, and each pair's number there or -1.
+
+    New pairs come most frequent first, and ties go by hash. In the order of their ids, an ascending
+    passage would lose one pair a sweep.
     """
-    distinct, counts = np.unique(pairs, return_counts=True)
-    worthy = np.flatnonzero(counts >= _MIN_USES)
-    order = _slots_of(distinct[worthy]) - (counts[worthy] << _SLOT_BITS)
-    worthy = worthy[np.argsort(order, kind="stable")]
-    return distinct[worthy], counts[worthy]
+    numbers = pd.Index(rules).get_indexer(pairs)
+    new = np.flatnonzero((numbers < 0) & (uses >= needed))
+    order = _slots_of(pairs[new], _SLOT_BITS) - (uses[new] << _SLOT_BITS)
+    new = new[np.argsort(order, kind="stable")]
+    numbers[new] = len(rules) + np.arange(len(new))
+    return np.append(rules, pairs[new]), numbers
 
 
-def _winners(places: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _winners(
+    chain: _Chain, places: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The places to replace and their rules' numbers. Of overlapping pairs the older rule wins."""
+    is_winner = numbers >= 0
+    touches = chain.after.take(places[:-1]) == places[1:]
+    overlaps = np.flatnonzero(touches & is_winner[:-1] & is_winner[1:])
     # In a run of one symbol all pairs have the same rule, and every second one wins.
-    priority = 2 * numbers + (places & 1)
-    overlaps = np.flatnonzero(np.diff(places) == 1)
-    is_winner = np.ones(len(places), bool)
-    is_winner[overlaps + (priority[overlaps] < priority[overlaps + 1])] = False
-    return places[is_winner], numbers[is_winner]
+    left_wins = numbers.take(overlaps) + (overlaps & 1) <= numbers[1:].take(overlaps)
+    is_winner[overlaps + left_wins] = False
+    winners = np.flatnonzero(is_winner)
+    return places.take(winners), numbers.take(winners)

@@ -1,18 +1,21 @@
 """Token ids from a `tokenizers` file, asking it once for each distinct word a worker meets."""
 
+import codecs
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cartwheel.llm.arrays import offsets_of, pack, unpack
 from cartwheel.llm.tasks import Batches, in_slices
@@ -23,6 +26,7 @@ _SLICE_BYTES = 4 << 20
 _LEXICON_BYTES = 64 << 20
 _WORDS_PER_CALL = 200
 _SEPARATOR = b" ~"
+_WORD_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 _ALL_BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _ALL_BYTES])
@@ -31,6 +35,17 @@ _ENDS_WORD = np.isin(_ALL_BYTES, list(b"\n!,.:;?"))
 _IS_SURELY_VISIBLE = (_ALL_BYTES > ord(" ")) & ~np.isin(_ALL_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = "It's  a test, isn't it?\n\n Yes.\tNo!\nA\n\nb\n c 12 345 d.e,f \xa0 g é ΟΔΟΣ x. \n"
 
+# Latin, Greek, Cyrillic, Han and Hangul letters that NFC leaves alone, and whose lower case
+# has as many bytes and doesn't depend on their neighbours.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΤ-ώЀ-џ一-龥가-힣]+$"
+_PLAIN_PROBE = " aBéÉжЖ語"
+# Byte-level vocabularies spell a visible byte as itself, and number the others from U+0100.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+)
+_SPELLED_SPACE = _BYTE_SPELLING[ord(" ")]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, which defaults to $TOKENIZER_DIR."""
@@ -81,7 +96,10 @@ class _Lexicon:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._separator = self._tokenize([_SEPARATOR])[0]
+        self._plain = _PlainWords.of(self.tokenizer)
         self._words = self._ids = pa.array([], pa.binary())
+        # The words' hashes, ascending, and the entry of `_words` that each belongs to.
+        self._hashes, self._entries = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets."""
@@ -94,27 +112,45 @@ class _Lexicon:
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
     def _ids_of(self, distinct: pa.Array, by_words: bool) -> pa.Array:
-        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        hashes = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64)
+        order = np.argsort(hashes)
+        ranks = np.searchsorted(self._hashes, hashes[order])
         entries = np.full(len(distinct), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(self._words):
+            entries[order] = self._entries.take(ranks, mode="clip")
+            differs = pc.not_equal(self._words.take(entries), distinct)
+            entries[differs.to_numpy(zero_copy_only=False)] = -1
+        unknown = np.flatnonzero(entries[order] < 0)
 
-        is_spaced = pc.starts_with(distinct, " ").to_numpy(zero_copy_only=False) & by_words
+        ways = [("^", self._ask_each)]
+        if by_words:
+            ways = [(_PLAIN_WORD, self._ask_model), ("^ ", self._ask_together), *ways]
         words, answers = [self._words], [self._ids]
-        for ask, is_asked in ((self._ask_together, is_spaced), (self._ask_each, ~is_spaced)):
-            new = np.flatnonzero(is_asked & (entries < 0))
+        for pattern, ask in ways:
+            new = np.flatnonzero(entries < 0)
+            is_asked = pc.match_substring_regex(distinct.take(new).view(pa.string()), pattern)
+            new = new[is_asked.to_numpy(zero_copy_only=False)]
             entries[new] = sum(map(len, words)) + np.arange(len(new))
             words.append(distinct.take(new))
             starts = range(0, len(new), _WORDS_PER_CALL)
             answers += [ask(words[-1].slice(start, _WORDS_PER_CALL)) for start in starts]
         self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(answers)
+        self._hashes = np.insert(self._hashes, ranks[unknown], hashes[order[unknown]])
+        self._entries = np.insert(self._entries, ranks[unknown], entries[order[unknown]])
         found = self._ids.take(entries).cast(pa.large_binary())
 
         # The words that came first tend to be the frequent ones.
         while self._words.nbytes + self._ids.nbytes > _LEXICON_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
+            stays = self._entries < half
+            self._hashes, self._entries = self._hashes[stays], self._entries[stays]
         return found
 
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        ids = self._plain.encode(words) if self._plain else None
+        return self._ask_together(words) if ids is None else ids
+
     def _ask_together(self, words: pa.Array) -> pa.Array:
         """One text with a separator after each word costs much less than a text for each."""
         ids = np.array(self._tokenize([_SEPARATOR.join([*words.to_pylist(), b""])])[0], ID_TYPE)
@@ -133,6 +169,81 @@ class _Lexicon:
         return [each.ids for each in encodings]
 
 
+@dataclass(frozen=True)
+class _PlainWords:
+    """A tokenizer's byte-level BPE model alone, for words that are one space and plain letters.
+
+    Normalising and splitting cost more than merging. All they do to such a word is to lower-case
+    it, if at all, and spell its bytes behind a `prefix`. `sizes` has the bytes of letters per id.
+    """
+
+    merger: Tokenizer
+    lowers: bool
+    prefix: str
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """None unless the tokenizer is known to treat all such words alike."""
+        model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        steps = Tokenizer(models.BPE())
+        steps.normalizer, steps.pre_tokenizer = normalizer, splitter
+        described = json.loads(steps.to_str())
+        if not (
+            isinstance(model, models.BPE)
+            and not (model.dropout or model.continuing_subword_prefix)
+            and splitter is not None
+            and all(_keeps_words(described[step]) for step in ("normalizer", "pre_tokenizer"))
+            and all(set(content) & set(punctuation) for content in added)
+        ):
+            return None
+
+        word = _PLAIN_PROBE if normalizer is None else normalizer.normalize_str(_PLAIN_PROBE)
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(word)]
+        lowers = word != _PLAIN_PROBE
+        prefix = " ".join(pieces).removesuffix(_spelled(_PLAIN_PROBE[1:], lowers))
+        vocabulary, suffix = tokenizer.get_vocab(False), model.end_of_word_suffix or ""
+        singles = {byte + end for byte in _BYTE_SPELLING for end in ("", suffix)}
+        if prefix not in ("", _SPELLED_SPACE) or not vocabulary.keys() >= singles:
+            return None
+
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            sizes[number] = len(token.removeprefix(prefix).removesuffix(suffix))
+        merger = Tokenizer(model)
+        merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        return cls(merger, lowers, prefix, sizes)
+
+    def encode(self, words: pa.Array) -> pa.Array | None:
+        """The packed ids of each word, or None if the ids don't add up to the words' letters."""
+        data, bounds = unpack(words, np.uint8)
+        spelled = _spelled(data.tobytes().decode(), self.lowers)
+        text = spelled.replace(_SPELLED_SPACE, f" {self.prefix}")
+        (encoding,) = self.merger.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        reached, ends = offsets_of(self.sizes.take(ids)), bounds - np.arange(len(bounds))
+        return pack(ids, np.searchsorted(reached, ends)) if reached[-1] == ends[-1] else None
+
+
+def _spelled(text: str, lowers: bool) -> str:
+    data = (text.lower() if lowers else text).encode()
+    return codecs.charmap_decode(data, "strict", _BYTE_SPELLING)[0]
+
+
+def _keeps_words(step: dict | None) -> bool:
+    """Whether a normalizer or pre-tokenizer leaves any word of plain letters in one piece."""
+    if step is None:
+        return True
+    if step["type"] == "Sequence":
+        return all(map(_keeps_words, step.get("normalizers", step.get("pretokenizers"))))
+    if step["type"] == "Replace":
+        return (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " ")
+    if step["type"] == "Split":
+        return (step["pattern"], step["behavior"], step["invert"]) == (_WORD_SPLIT, "Removed", True)
+    return step["type"] in ("NFC", "Lowercase", "ByteLevel")
+
+
 @lru_cache(maxsize=1)
 def _worker_lexicon(definition: Broadcast) -> _Lexicon:
     """The lexicon that a worker's tasks share for as long as they use the same encoder."""
@@ -142,7 +253,12 @@ def _worker_lexicon(definition: Broadcast) -> _Lexicon:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks each space before a visible character, and each stop after a letter."""
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[:-2] = (data[:-1] == ord(" ")) & _IS_SURELY_VISIBLE[data[1:]]
-    stops = np.flatnonzero(_ENDS_WORD[data[1:]])
+    is_start[:-2] = (data[:-1] == ord(" ")) & _looked_up(_IS_SURELY_VISIBLE, data[1:])
+    stops = np.flatnonzero(_looked_up(_ENDS_WORD, data[1:]))
     is_start[stops[_IS_LETTER[data[stops]]] + 1] = True
     return is_start
+
+
+def _looked_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The same as `table[data]`, without widening every byte to an index first."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), bool)

@@ -1,6 +1,7 @@
 """Token shards: exact round trips, random access, and encoding by words against whole texts."""
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from cartwheel.llm import token_shards, tokens
 from cartwheel.llm.grammar import compress
@@ -151,3 +152,36 @@ def test_a_lexicon_that_overflows_still_gives_the_right_ids(monkeypatch):
         text = " ".join(prose(draw, words, 300))
         ids, _ = lexicon.encode(pa.array([text.encode()]), by_words=True)
         assert ids.tolist() == lexicon.tokenizer.encode(text).ids
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_words_of_plain_letters_need_only_the_model(monkeypatch, name):
+    draw, lexicon = random.Random(7), tokens._Lexicon(Path(tokenizer_file(name)).read_text())
+    letters = [chr(n) for n in range(0xD800) if re.match(tokens._PLAIN_WORD, f" {chr(n)}")]
+    mixed = ["".join(draw.choices(letters[:most], k=6)) for most in (52, 400, None) * 2_000]
+    text = "".join(f" {word}" for word in letters + mixed)
+    monkeypatch.setattr(lexicon, "_tokenize", lambda texts: pytest.fail("All steps were run."))
+    ids, _ = lexicon.encode(pa.array([text.encode()]), by_words=True)
+    assert ids.tolist() == lexicon.tokenizer.encode(text).ids
+
+
+@pytest.mark.parametrize("change", [None, "added token", "normalizer"])
+def test_words_that_a_tokenizer_treats_apart_take_all_its_steps(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    if change == "added token":
+        tokenizer.add_tokens(["artwh"])
+    if change == "normalizer":
+        tokenizer.normalizer = normalizers.Replace("wheel", "whale")
+    # The invalid UTF-8 at the end is made up for the test.
+    text = "a cartwheel in İzmir cafe\u0301".encode() + b" ab\xff \xc3 \xc1\xa1"
+    ids, _ = tokens._Lexicon(tokenizer.to_str()).encode(pa.array([text]), by_words=True)
+    assert ids.tolist() == tokenizer.encode(text.decode(errors="replace")).ids
+
+
+def test_sweeps_that_change_little_do_not_copy_the_sequence(monkeypatch):
+    draw, find, found = np.random.default_rng(8), np.flatnonzero, []
+    ids = np.append(draw.integers(0, 50_000, 100_000), np.tile(draw.integers(0, 50_000, 500), 5))
+    monkeypatch.setattr(np, "flatnonzero", lambda marks: found.append(find(marks)) or found[-1])
+    grammar = compress(ids, 50_000)
+    assert sum(map(len, found)) < 6 * len(ids)
+    assert grammar.lengths.max() == 500 and np.array_equal(grammar.decode(), ids)
