@@ -9,30 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import tasks
-from cartwheel.llm.arrays import offsets_of, pack, ranges
+from cartwheel.llm.arrays import offsets_of, pack, ranges, unpack
 from cartwheel.llm.cutting_stock import Configuration, plan_bins
 from cartwheel.llm.tasks import Batches, Output
-from cartwheel.llm.tokens import DocumentEncoder
+from cartwheel.llm.tokens import ID_TYPE, DocumentEncoder
 from cartwheel.operators.ordered import total, with_preceding
+from cartwheel.shipping import ship_package
 
 _SLOT = ["length", "first_rank", "end_rank", "first_bin", "per_bin", "base"]
 _MAX_BROADCAST_SLOTS = 1_000_000
+_PIECES_PER_BATCH = 1_000
 
 
-def token_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, encoder: DocumentEncoder, capacity: int, narrow: bool = False
+) -> DataFrame:
     """Encode each (doc_id, text), and cut only those of more than `capacity` tokens.
 
     Returns doc_id, piece, start, length and ids, as little-endian 32-bit integers. All pieces but a
     document's first are full. A null or empty text is just the end id. Rows without an id are left
     out, rows that repeat one are each encoded, other columns are ignored, and no rows give no rows.
+
+    `narrow` ids have only as many bytes as the vocabulary needs, so that packing stores and
+    shuffles less. `widen_ids` restores them afterwards.
     """
+    id_type = _narrow_type(encoder) if narrow else ID_TYPE
     return tasks.map_batches(
         tasks.texts_of(docs),
-        partial(_cut, encoder=encoder, capacity=capacity),
+        partial(_cut, encoder=encoder, capacity=capacity, id_type=id_type),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
+def widen_ids(pieces: DataFrame, encoder: DocumentEncoder) -> DataFrame:
+    """Turn the narrow `ids` of `token_pieces` into little-endian 32-bit integers."""
+    ship_package(pieces.sparkSession)
+    return pieces.mapInArrow(partial(_widen, id_type=_narrow_type(encoder)), pieces.schema)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each (doc_id, piece, length) a `sequence_id` and its `offset` there, without gaps.
 
@@ -77,7 +91,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Batches, encoder: DocumentEncoder, capacity: int) -> Output:
+def _narrow_type(encoder: DocumentEncoder) -> np.dtype:
+    return np.min_scalar_type(encoder.id_count - 1).newbyteorder("<")
+
+
+def _widen(batches: Batches, id_type: np.dtype) -> Batches:
+    for batch in batches:
+        place = batch.schema.get_field_index("ids")
+        for start in range(0, len(batch), _PIECES_PER_BATCH):
+            some = batch.slice(start, _PIECES_PER_BATCH)
+            ids, offsets = unpack(some["ids"], id_type)
+            yield some.set_column(place, "ids", pack(ids.astype(ID_TYPE), offsets))
+
+
+def _cut(batches: Batches, encoder: DocumentEncoder, capacity: int, id_type: np.dtype) -> Output:
     for doc_ids, ids, offsets in encoder.encode(batches):
         sizes = np.diff(offsets)
         counts = -(-sizes // capacity)
@@ -89,7 +116,7 @@ def _cut(batches: Batches, encoder: DocumentEncoder, capacity: int) -> Output:
             "piece": numbers,
             "start": ends - lengths,
             "length": lengths,
-            "ids": pack(ids, offsets_of(lengths)),
+            "ids": pack(ids.astype(id_type, copy=False), offsets_of(lengths)),
         }
 
 

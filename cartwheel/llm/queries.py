@@ -15,7 +15,7 @@ from cartwheel.llm.jaccard_join import near_duplicates
 from cartwheel.llm.language_id import fit_language_model, identify_languages
 from cartwheel.llm.line_dedup import remove_repeated_lines
 from cartwheel.llm.mixing import mix_sources
-from cartwheel.llm.packing import pack_pieces, token_pieces
+from cartwheel.llm.packing import pack_pieces, token_pieces, widen_ids
 from cartwheel.llm.substring_dedup import remove_repeated_passages
 from cartwheel.llm.tokens import ID_TYPE, DocumentEncoder, tokenizer_file
 from cartwheel.scratch import ScratchFolder
@@ -96,7 +96,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into training sequences: each piece's place, its `ids` and their checksum."""
     encoder = DocumentEncoder.load(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    placed = pack_pieces(token_pieces(docs, encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, encoder, SEQUENCE_TOKENS, narrow=True)
+    placed = widen_ids(pack_pieces(pieces, SEQUENCE_TOKENS), encoder)
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"

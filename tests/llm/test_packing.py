@@ -1,7 +1,9 @@
 """Packing: the plan against lower bounds, and the sequences against the tokenizer."""
 
+import json
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cartwheel.llm import queries
 from cartwheel.llm.cutting_stock import plan_bins
 from cartwheel.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from cartwheel.llm.tokens import DocumentEncoder, tokenizer_file
@@ -48,6 +51,27 @@ def test_sequences_are_gapless_nearly_full_and_hold_every_token(spark, encoder):
     assert dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids"))) == sequences
 
 
+@pytest.mark.parametrize("largest_id, width", [(65_535, 2), (65_536, 4)])
+def test_ids_are_packed_in_as_few_bytes_as_they_need(
+    spark, tmp_path, monkeypatch, largest_id, width
+):
+    definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text())
+    definition["model"]["vocab"]["Ġthe"] = largest_id
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps(definition))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    carried = []
+    monkeypatch.setattr(
+        queries, "pack_pieces", lambda *given: carried.append(given[0]) or pack_pieces(*given)
+    )
+    text = " over the hill" * 500
+    ids = Tokenizer.from_str(json.dumps(definition)).encode(text).ids + [2]
+
+    packed = queries.packed_pieces(documents(spark, [(1, text)])).orderBy("piece").collect()
+    assert max(ids) == largest_id
+    assert b"".join(piece.ids for piece in packed) == np.array(ids, "<u4").tobytes()
+    assert sum(len(piece.ids) for piece in carried[0].collect()) == width * len(ids)
+
+
 def test_other_columns_are_carried_even_if_their_names_clash(spark):
     schema = f"{PIECE}, rank string, row string, offset string"
     pieces = tuples(spark, [(None, 0, 2, "a", "b", "c")] * 2, schema)
