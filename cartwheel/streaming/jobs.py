stream_cart_order_match: make the join's state cheaper to keep

Symptom: Matching saves with orders took far more CPU than its few rows need, and held 0.36 GB of disk on a tiny log, which ended the run at its disk limit.
Evidence: At ten times sf0.1, with only disk preallocation off so that the run could finish, the three join stages took 25 task seconds. The join kept four RocksDB stores per partition and read each key before writing it, just to count rows.
Fix: Keep the join's state in one store per partition, with no row count and no preallocated files. Explicit settings win and old checkpoints resume; progress reports now show numRowsTotal as 0.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 863 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2063 -> 1483 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.72 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1218 -> 1076 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -14,6 +14,7 @@ from cartwheel.session import SHUFFLE_PARTITIONS, configured, not_yet_set, task_
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.topics import Subscription, Topics
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -67,7 +68,7 @@ class StreamJob(ABC):
         # No job drops late events, so state only grows and has to live on disk, not on the heap.
         state_settings = {
             SHUFFLE_PARTITIONS: str(task_count(spark)),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            _STATE_PROVIDER: _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
         with configured(spark, not_yet_set(spark, state_settings)):
@@ -108,6 +109,25 @@ class AppendedView(StreamJob):
         return lake.spark.read.schema(schema).parquet(lake.path("marts", self.name))
 
 
+@dataclass(frozen=True)
+class JoinedView(AppendedView):
+    """An appended view that joins two streams. Most of its work is writing both to its state."""
+
+    def start(self, records: DataFrame, lake: Lake, pace: Pace = UNTIL_STOPPED) -> StreamingQuery:
+        spark = records.sparkSession
+        rocksdb_settings = {
+            # One store per partition instead of four. A checkpoint keeps the format it began with.
+            "spark.sql.streaming.join.stateFormatVersion": "3",
+            # Counting the state's rows for the progress report costs a read before every write.
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+            # Otherwise every store reserves megabytes of local disk, however little it holds.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+        }
+        is_rocksdb = spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB
+        with configured(spark, not_yet_set(spark, rocksdb_settings) if is_rocksdb else {}):
+            return super().start(records, lake, pace)
+
+
 @dataclass(frozen=True)
 class UpdatedView(StreamJob):
     """A streaming aggregation whose changed groups are upserted into a table after each batch."""

@@ -19,7 +19,7 @@ from cartwheel.operators.ordered import exact_quantiles
 from cartwheel.operators.parsing import RECORD_PLACE, typed_events
 from cartwheel.schema import EVENT_TYPES, ITEM_TOPICS, ORDERED, REPORTED, REVENUE, SAVED, VIEWED
 from cartwheel.scratch import materialize
-from cartwheel.streaming.jobs import AppendedView, UpdatedView
+from cartwheel.streaming.jobs import AppendedView, JoinedView, UpdatedView
 
 EVENT_TOPICS = "|".join(EVENT_TYPES)
 CART_TOPICS = f"{SAVED}|{ORDERED}"
@@ -204,7 +204,7 @@ def _in_sliding_hours(events: DataFrame) -> DataFrame:
 
 
 FIRST_DELIVERIES = AppendedView("first_deliveries", ITEM_TOPICS, first_deliveries)
-CART_ORDER_MATCHES = AppendedView("cart_order_matches", CART_TOPICS, cart_order_matches)
+CART_ORDER_MATCHES = JoinedView("cart_order_matches", CART_TOPICS, cart_order_matches)
 LOG_PROGRESS = UpdatedView("log_progress", ".*", log_progress, ("topic", "partition"))
 WINDOW_COUNTS = UpdatedView("window_counts", ITEM_TOPICS, window_counts, ("topic", "window_start"))
 ITEM_COUNTERS = UpdatedView("item_counters", EVENT_TOPICS, item_counters, ("item_id",))

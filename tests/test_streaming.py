@@ -13,7 +13,7 @@ from cartwheel.session import configured
 from cartwheel.sources.topics import FolderTopics, Subscription
 from cartwheel.streaming import queries, views
 from cartwheel.streaming.ingest import ContinuousStaging, RawIngest
-from cartwheel.streaming.jobs import UNTIL_CAUGHT_UP, UNTIL_STOPPED, Pace
+from cartwheel.streaming.jobs import UNTIL_CAUGHT_UP, UNTIL_STOPPED, AppendedView, Pace
 from cartwheel.streaming.rehearsal import Rehearsal, instalments
 from cartwheel.streaming.sessions import LiveSessions
 from tests.support import (
@@ -134,6 +134,38 @@ def test_a_cart_is_filled_emptied_and_not_reopened_by_an_old_save(spark, lake):
     assert after(SAVED, 4) == [(1, 2, at(hours=4), at(hours=3))]
 
 
+def test_cart_matches_keep_one_uncounted_join_store_per_partition(spark, lake):
+    topics = FolderTopics(spark, lake.path("topics"))
+    topics.append(log_of(spark, event("save", SAVED), event("order", ORDERED)))
+    query = views.CART_ORDER_MATCHES.follow(topics, lake, UNTIL_CAUGHT_UP, starting="earliest")
+    query.awaitTermination()
+    (join,) = (each for each in query.lastProgress.stateOperators if "Join" in each.operatorName)
+    assert join.numStateStoreInstances == join.numShufflePartitions
+    assert join.numRowsUpdated > 0 and join.numRowsTotal == 0
+    assert spark.conf.get("spark.sql.streaming.join.stateFormatVersion", None) is None
+
+
+@pytest.mark.parametrize("first_start", ["usual", "four_stores", "on_heap"])
+def test_cart_matches_survive_odd_records_and_resume_any_checkpoint(spark, lake, first_start):
+    job = views.CART_ORDER_MATCHES
+    first_job, settings = job, {}
+    if first_start == "four_stores":
+        first_job = AppendedView(job.name, job.pattern, job.transform)
+    if first_start == "on_heap":
+        provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        settings = {"spark.sql.streaming.stateStore.providerClass": provider}
+    save, order = event("save", SAVED), event("order", ORDERED, at(hours=1))
+    unusable = [event("", SAVED), event(None, ORDERED)]
+    unusable += [event("no_user", kind, user_id=None) for kind in (SAVED, ORDERED)]
+    broken = frame(spark, [record(b"oops", SAVED), record(None, ORDERED)], RECORD)
+
+    with configured(spark, settings):
+        Rehearsal(first_job, lake).play([log_of(spark, order, order, *unusable).union(broken)])
+    too_late = event("too_late", ORDERED, at(hours=1, microseconds=1))
+    matches = Rehearsal(job, lake).play([log_of(spark, save, save, order, too_late, *unusable)])
+    assert rows_of(matches) == [(1, 2, "save", at(), "order", at(hours=1))]
+
+
 def test_published_messages_get_rising_offsets(spark, lake):
     topics = FolderTopics(spark, lake.path("topics"))
     for value in (b"first", b"second"):
