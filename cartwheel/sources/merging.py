@@ -1,12 +1,13 @@
 """Row-level upserts and deletes in a partitioned table whose format has no MERGE."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.scratch import Snapshot, snapshot
-from cartwheel.sources.tables import PartitionedTable
+from cartwheel.scratch import snapshot
+from cartwheel.sources.tables import Partition, PartitionedTable
 
 
 def differs(incoming: Column, stored: Column) -> Column:
@@ -31,19 +32,24 @@ def upsert(
     returned = [*table.schema.names, "action"]
     table, rows = table.finest(rows)
     columns = table.schema.names
-    incoming = snapshot(rows, partitions=table.partition_set())
-    stored = _matches(table, incoming, keys).select(*keys, F.struct(*columns).alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(
         replaces(F.struct(*columns), F.col("stored")), "updated"
     )
-    changes = snapshot(
-        incoming.rows.join(stored, list(keys), "left")
-        .select(*columns, action.alias("action"))
-        .where(F.isnotnull("action")),
-        touched=table.partition_set(),
-        updated=table.partition_set(F.col("action") == "updated"),
-    )
-    incoming.folder.remove()
+    # Deduplication leaves rows partitioned and sorted by their keys. Unlike a Parquet copy,
+    # persisted rows keep that layout, so the two joins needn't shuffle and sort them again.
+    incoming = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        matches = _matches(table, table.partitions_of(incoming), incoming, keys)
+        stored = matches.select(*keys, F.struct(*columns).alias("stored"))
+        changes = snapshot(
+            incoming.join(stored, list(keys), "left")
+            .select(*columns, action.alias("action"))
+            .where(F.isnotnull("action")),
+            touched=table.partition_set(),
+            updated=table.partition_set(F.col("action") == "updated"),
+        )
+    finally:
+        incoming.unpersist()
 
     rewritten = set(map(tuple, changes.measures["updated"]))
     appended = set(map(tuple, changes.measures["touched"])) - rewritten
@@ -61,7 +67,7 @@ def insert_missing(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]
     table.recover()
     table, rows = table.finest(rows)
     incoming = snapshot(rows, partitions=table.partition_set())
-    stored = _matches(table, incoming, keys)
+    stored = _matches(table, incoming.measures["partitions"], incoming.rows, keys)
     added = table.append(incoming.rows.join(stored, list(keys), "left_anti"))
     incoming.folder.remove()
     return added
@@ -75,10 +81,15 @@ def delete_where(table: PartitionedTable, condition: Column) -> None:
     table.rewrite_partitions(kept, affected, regroup=False)
 
 
-def _matches(table: PartitionedTable, incoming: Snapshot, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with an incoming key.
+def _matches(
+    table: PartitionedTable,
+    partitions: Collection[Partition],
+    incoming: DataFrame,
+    keys: Sequence[str],
+) -> DataFrame:
+    """The rows stored in `partitions` that have an incoming key.
 
     In a semi-join Spark can broadcast a batch that it measures to be small, which an outer join
     from the batch wouldn't allow. The stored partitions are then scanned but not shuffled.
     """
-    return table.read(incoming.measures["partitions"]).join(incoming.rows, list(keys), "left_semi")
+    return table.read(partitions).join(incoming, list(keys), "left_semi")

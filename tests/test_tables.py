@@ -1,5 +1,6 @@
 """Lake tables: creation, file layout, partition rewrites that are interrupted, and upserts."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.audits.messages import keep_dead_letters
+from cartwheel.operators.dedup import SILVER_KEY, dedup_silver, is_earlier_version
 from cartwheel.plans import maintenance, queries, raw, staging
 from cartwheel.schema import LIKED, RAW, RECORD, SAVED, SILVER, VIEWED, struct_of
 from cartwheel.scratch import materialize, scratch_scope, shared_folder, snapshot
 from cartwheel.session import configured
+from cartwheel.sources import merging
 from cartwheel.sources.datasets import read_table
 from cartwheel.sources.lake import Lake
 from cartwheel.sources.merging import upsert
@@ -23,6 +26,7 @@ from tests.support import (
     data_files,
     day,
     event,
+    final_plan,
     frame,
     raw_row,
     record,
@@ -169,6 +173,45 @@ def test_an_upsert_rewrites_only_partitions_with_a_replaced_row(spark, lake):
     assert data_files(lake.silver.location) == after
 
 
+def test_an_upsert_neither_copies_nor_reshuffles_deduplicated_rows(spark, lake, monkeypatch):
+    rows = [silver_row(VIEWED, user, 1) for user in range(40)]
+    lake.silver.append(frame(spark, rows[:30], SILVER))
+    plans = []
+
+    def recorded(rows, **measures):
+        plans.append(final_plan(rows))
+        return snapshot(rows, **measures)
+
+    monkeypatch.setattr(merging, "snapshot", recorded)
+    persisted = spark._jsc.getPersistentRDDs().size()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = upsert(lake.silver, dedup_silver(frame(spark, rows[20:], SILVER)), SILVER_KEY)
+    (plan,) = plans
+    as_run = plan.rpartition("== Initial Plan ==")[0]
+    # One shuffle deduplicates the rows, and one brings the stored rows to them.
+    assert len(set(re.findall(r"ShuffleQueryStage.*\n.*plan_id=(\d+)", as_run))) == 2
+    assert changes.count() == 10
+    assert spark._jsc.getPersistentRDDs().size() <= persisted
+
+
+def test_an_upsert_takes_null_keys_repeated_ids_and_no_rows(spark, lake):
+    twice = silver_row(VIEWED, 1, 1, at(hours=2))
+    keyless = [silver_row(VIEWED, 2, 1, event_id=None), silver_row(VIEWED, 3, 1, date=None)]
+    lake.silver.append(frame(spark, [twice, twice, *keyless], SILVER))
+
+    def actions(*rows: dict) -> list[tuple]:
+        incoming = dedup_silver(frame(spark, rows, SILVER))
+        changes = upsert(lake.silver, incoming, SILVER_KEY, is_earlier_version)
+        return rows_of(changes.select("user_id", "action"))
+
+    earlier = twice | {"event_ts": at(hours=1), "category": None}
+    assert actions() == []
+    assert actions(earlier, earlier, twice) == [(1, "updated")] * 2
+    assert actions(twice, *keyless) == [(2, "inserted"), (3, "inserted")]
+    expected = frame(spark, [earlier, *keyless] * 2, SILVER)
+    assert rows_of(lake.silver.read()) == rows_of(expected)
+
+
 def test_a_correction_touches_one_bucket_and_a_day_is_still_replaced_whole(spark):
     created = Lake.scratch(spark, silver_buckets=8)
     stored = [silver_row(VIEWED, user, 1) for user in range(400)]
